@@ -1,0 +1,41 @@
+"""Look up heading words in a ``map<string, string>`` column from keyword to section class."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The default heading keywords of each section class: introduction, literature, methods, results,
+# conclusion and limitations.
+KEYWORDS_BY_CLASS = {
+    "i": "introduction case purpose objective objectives aim summary background background/aims",
+    "l": "findings literature studies related",
+    "m": "methods method techniques methodology",
+    "r": "results result experiment experiments experimental",
+    "c": "discussion conclusion conclusions concluding",
+    "d": "limitations",
+}
+
+SECTION_KEYWORDS = {
+    keyword: section_class
+    for section_class, keywords in KEYWORDS_BY_CLASS.items()
+    for keyword in keywords.split()
+}
+
+
+def has_keyword(words: Column, lookup: Column) -> Column:
+    """Tell whether any of ``words`` is a keyword."""
+    return F.exists(words, lambda word: F.map_contains_key(lookup, word))
+
+
+def keywords_in(words: Column, lookup: Column) -> Column:
+    """Return those of ``words`` that are keywords, in order and with repeats."""
+    return F.filter(words, lambda word: F.map_contains_key(lookup, word))
+
+
+def last_keyword(words: Column, lookup: Column) -> Column:
+    """Return the keyword that decides a heading's class: its last one, or null."""
+    return F.try_element_at(keywords_in(words, lookup), F.lit(-1))
+
+
+def section_class(words: Column, lookup: Column) -> Column:
+    """Return the class of a heading with these words, or null if it has no keyword."""
+    return F.try_element_at(lookup, last_keyword(words, lookup))

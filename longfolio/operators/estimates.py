@@ -1,0 +1,140 @@
+"""Cheap estimates of corpus statistics, from sketches of fixed size and from samples."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from longfolio.functions.headings import canonical_heading
+from longfolio.functions.ordering import DEFAULT_SEED, unit_draw
+from longfolio.functions.text import join_sentences
+from longfolio.operators.counting import Tokenizers, with_body_counts
+from longfolio.operators.joins import join_picked
+from longfolio.operators.ranking import first_k_per_group
+from longfolio.operators.statistics import STORED_COUNTS, stack
+from longfolio.workspace import materialize
+
+PERCENTS = (25, 50, 75, 90, 95, 99)
+
+# 2**15 registers: at most 32 KB per sketch, for a standard error of 0.6%.
+_SKETCH_BITS = 15
+
+# What a paper weighs in the sample beyond its bytes. It stands for the special tokens and gives
+# empty papers a chance.
+_BASE_WEIGHT = 8
+
+
+def token_quantiles(
+    counted: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 10_000
+) -> DataFrame:
+    """Estimate quantiles of the stored counts, to a rank error of ``1 / accuracy`` of the papers."""
+    shares = [percent / 100 for percent in percents]
+    summaries = counted.agg(
+        *(
+            F.struct(
+                F.count(name).alias("n_papers"),
+                F.percentile_approx(name, shares, accuracy).alias("quantiles"),
+            ).alias(name)
+            for name in STORED_COUNTS.values()
+        )
+    )
+    return (
+        stack(summaries, value="summary")
+        .select("tokenizer", "summary.*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
+        .select("tokenizer", "pct", "n_papers", F.get("quantiles", "index").alias("tokens"))
+    )
+
+
+def daily_id_sketches(papers: DataFrame, time_column: str = "loaded_at") -> DataFrame:
+    """Summarize each day's article ids as their exact number and a HyperLogLog sketch."""
+    # The sketch would skip empty strings, which are ids like any other; their hashes it keeps.
+    id_hash = F.when(F.col("article_id").isNotNull(), F.xxhash64("article_id"))
+    return papers.groupBy(F.col(time_column).cast("date").alias("day")).agg(
+        F.count("article_id").alias("total_entries"),
+        F.hll_sketch_agg(id_hash, _SKETCH_BITS).alias("sketch"),
+    )
+
+
+def id_estimates(sketches: DataFrame) -> DataFrame:
+    """Estimate distinct ids per day and, as period ``all``, overall from stored sketches."""
+    figures = (
+        F.coalesce(F.sum("total_entries"), F.lit(0)).alias("total_entries"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_ids"),
+    )
+    daily = sketches.groupBy(F.col("day").cast("string").alias("period")).agg(*figures)
+    return daily.unionByName(sketches.agg(F.lit("all").alias("period"), *figures))
+
+
+def frequent_headings(
+    papers: DataFrame, min_share: float = 0.005, tolerance: float = 0.001
+) -> DataFrame:
+    """Find the headings that make up at least ``min_share`` of all, in one pass of fixed memory.
+
+    Counts are off by less than ``tolerance`` of all headings, and no heading rarer than
+    ``min_share - tolerance`` is reported.
+    """
+    threshold = min_share - tolerance / 2
+    # The sketch errs by at most 3.5 / counters of all items; that must stay below half the tolerance.
+    counters = int(10 / tolerance)
+    candidates = int(1 / (min_share - tolerance)) + 1
+    headings = papers.select(F.explode(F.transform("section_names", canonical_heading)).alias("h"))
+    return (
+        headings.where(F.col("h") != "")
+        .selectExpr(f"approx_top_k(h, {candidates}, {counters}) AS top", "count(*) AS total")
+        .select(F.inline("top").alias("heading", "estimated_count"), "total")
+        .where(F.col("estimated_count") >= threshold * F.col("total"))
+        .withColumnRenamed("total", "total_headings")
+    )
+
+
+def sampled_token_means(
+    papers: DataFrame,
+    tokenizers: Tokenizers,
+    share: float = 0.1,
+    min_sample: int = 1_000,
+    max_sample: int = 10_000,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Estimate the mean body length of each ``split`` while tokenizing only a sample of it.
+
+    The sample is ``share`` of the split, within the given bounds. A few very long papers hold much
+    of the text, so papers are drawn by priority sampling (Duffield, Lund and Thorup, 2007), with
+    chances in proportion to their bytes. The sampled papers count as measured; the bytes of the
+    others are converted at the rate found in the sampled papers that stand in for them.
+    """
+    weight = F.octet_length(join_sentences("article_text")) + _BASE_WEIGHT
+    weights = materialize(papers.select("line_id", "split", weight.alias("weight")))
+    totals = weights.groupBy("split").agg(
+        F.count("*").alias("n_papers"), F.sum("weight").alias("total_weight")
+    )
+    ranked = first_k_per_group(
+        weights.withColumn("priority", F.col("weight") / unit_draw("line_id", seed)),
+        "split",
+        [F.desc("priority"), F.asc("line_id")],
+        max_sample + 1,
+        "place",
+    )
+    size = F.least(F.greatest(F.col("n_papers") * share, F.lit(min_sample)), F.lit(max_sample))
+    drawn = F.col("place") <= size
+    best_left_out = F.max(F.when(~drawn, F.col("priority"))).over(Window.partitionBy("split"))
+    sample = materialize(
+        ranked.join(totals, "split")
+        .withColumn("stands_for", F.greatest(best_left_out / F.col("weight") - 1, F.lit(0.0)))
+        .where(drawn)
+        .select("line_id", "weight", "stands_for", "n_papers", "total_weight")
+    )
+    counted = with_body_counts(join_picked(papers, sample, "line_id"), tokenizers)
+    counts = {name: f"{name}_tokens" for name in tokenizers}
+    means = counted.groupBy("split", "n_papers", "total_weight").agg(
+        F.count("*").alias("n_sampled"),
+        *(
+            F.expr(
+                f"""(sum({tokens}) + (total_weight - sum(weight)) * coalesce(
+                    try_divide(sum({tokens} * stands_for), sum(weight * stands_for)),
+                    sum({tokens}) / sum(weight))) / n_papers"""
+            ).alias(tokens)
+            for tokens in counts.values()
+        ),
+    )
+    stacked = stack(means, counts, ["split", "n_papers", "n_sampled"], value="mean_tokens")
+    return stacked.select("split", "tokenizer", "n_papers", "n_sampled", "mean_tokens")
