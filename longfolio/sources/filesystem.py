@@ -14,6 +14,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     size: int
+    is_folder: bool
 
 
 class FileSystem:
@@ -57,9 +58,11 @@ class FileSystem:
         """List a folder by name; a missing one is empty."""
         if not self.exists(folder):
             return []
-        statuses = self._fs.listStatus(self._path(folder))
-        sizes = {status.getPath().getName(): status.getLen() for status in statuses}
-        return [Entry(name, f"{folder}/{name}", sizes[name]) for name in sorted(sizes)]
+        statuses = {s.getPath().getName(): s for s in self._fs.listStatus(self._path(folder))}
+        return sorted(
+            Entry(name, f"{folder}/{name}", status.getLen(), status.isDirectory())
+            for name, status in statuses.items()
+        )
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

@@ -56,7 +56,7 @@ def split_folders(spark: SparkSession, root: str) -> dict[str, str]:
     return {
         unquote(entry.name): entry.path
         for entry in FileSystem(spark, root).entries(root)
-        if not entry.name.startswith(("_", ".")) and entry.name not in (QUARANTINE, REJECTED)
+        if entry.is_folder and entry.name[0] not in "_." and entry.name not in (QUARANTINE, REJECTED)
     }
 
 
@@ -86,7 +86,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     key = F.struct(F.xxhash64("value"), F.monotonically_increasing_id())
     return spark.read.text(list(paths)).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        _file_name(),
         F.col("value").alias("raw_line"),
         key.alias(ROW_KEY),
     )
@@ -103,7 +103,7 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = spark.read.text(list(paths)).select(
         "value",
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        _file_name(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
@@ -128,6 +128,11 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def _file_name() -> Column:
+    """Return the name of the file that is being read. Spark gives it percent-encoded."""
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name")
+
+
 def without_blank_lines(lines: DataFrame) -> DataFrame:
     """Drop the lines that are null or hold only spaces and tabs."""
     return lines.where(F.col("raw_line").rlike(_NOT_BLANK))
