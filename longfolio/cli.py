@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from longfolio.operators.counting import Tokenizers
-from longfolio.operators.sections import DEFAULT_DICTIONARY, KeywordDictionary
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.plans import stages
 from longfolio.plans.compaction import compact_splits
 from longfolio.plans.curation import run_curate
@@ -123,7 +123,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="longfolio", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in COMMANDS.items():
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         for name in ("data_root", *options, "conf"):
             spellings = dict.fromkeys([f"--{name.replace('_', '-')}", f"--{name}"])

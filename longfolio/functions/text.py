@@ -13,9 +13,10 @@ def join_sentences(sentences: Column | str) -> Column:
     return F.concat_ws(" ", sentences)
 
 
-def strip_sentence_tags(text: Column | str) -> Column:
+def strip_sentence_tags(text: Column) -> Column:
     """Delete every ``<S>`` and ``</S>`` in one pass, leaving the spaces around them."""
-    return F.regexp_replace(text, SENTENCE_TAG, "")
+    # Few bodies have a tag, and searching their bytes is far cheaper than running the pattern.
+    return F.when(text.contains("S>"), F.regexp_replace(text, SENTENCE_TAG, "")).otherwise(text)
 
 
 def as_text(rows: DataFrame, name: str, strip_tags: bool = True) -> Column:

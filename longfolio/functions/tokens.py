@@ -30,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The pattern by which byte-level BPE models cut a text before merging.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The mark by which SentencePiece vocabularies show the start of a word.
+WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
+
 _CACHED_WORDS = 2**19
 _LONGEST_CACHED_WORD = 64
 _TIE_BREAK = 2.0**-36
@@ -42,7 +45,10 @@ class Tokenizer(Protocol):
     """The number of tokens that the model adds to every text."""
 
     counts_by_word: bool
-    """Whether cutting a text at the spaces after its words leaves its count unchanged."""
+    """Whether no token can reach from a word into the space after it."""
+
+    marks_start: bool
+    """Whether a word may count differently at the start of a text."""
 
     def load(self) -> Callable[[str], int]:
         """Return a function that counts a text's tokens, special ones left out."""
@@ -55,6 +61,7 @@ class BytePairTokenizer:
     merges: tuple[tuple[bytes, bytes], ...]
     special_tokens: int = 2
     counts_by_word = True
+    marks_start = False
 
     def load(self) -> Callable[[str], int]:
         # Latin-1 gives every byte a character of its own, which is all the model needs.
@@ -76,6 +83,7 @@ class UnigramTokenizer:
     pieces: tuple[tuple[str, float], ...]
     special_tokens: int = 1
     counts_by_word = True
+    marks_start = False
 
     def load(self) -> Callable[[str], int]:
         # A run of characters outside the alphabet is one unknown token, so no piece may cover one.
@@ -89,7 +97,7 @@ class UnigramTokenizer:
         tokenize = tokenizer_library.models.Unigram([("unknown token", 0.0), *usable], 0).tokenize
         cut = regex.compile(r"\S+").findall
         return lambda text: sum(
-            len(tokenize("▁" + word)) for word in cut(unicodedata.normalize("NFKC", text))
+            len(tokenize(WORD_START + word)) for word in cut(unicodedata.normalize("NFKC", text))
         )
 
 
@@ -99,6 +107,7 @@ class JsonTokenizer:
 
     definition: bytes
     special_tokens: int = 2
+    marks_start = False
 
     @functools.cached_property
     def counts_by_word(self) -> bool:
@@ -129,7 +138,19 @@ class SentencePieceTokenizer:
 
     definition: bytes
     special_tokens: int = 1
-    counts_by_word = False
+    marks_start = True
+
+    @functools.cached_property
+    def counts_by_word(self) -> bool:
+        """True if white space only ever starts a piece; any other model is given whole texts."""
+        model = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
+        pieces = model.id_to_piece(list(range(len(model))))
+        if WORD_START not in pieces or any(WORD_START in p.lstrip(WORD_START) for p in pieces):
+            return False
+        # Where runs of white space are kept, normalizing must not turn a word's end into one.
+        characters = "".join(map(chr, range(ord("!"), 0xD800)))
+        keeps_characters = model.normalize(characters).endswith(characters)
+        return keeps_characters or model.normalize("a  b") == model.normalize("a b")
 
     def load(self) -> Callable[[str], int]:
         model = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
@@ -145,54 +166,66 @@ def token_counts(texts: Mapping[str, Column], tokenizers: Mapping[str, Tokenizer
     models = list(tokenizers.values())
 
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counters = [_cached(model.load()) for model in models]
+        counters = [batch_counter(model) for model in models]
         for batch in batches:
-            columns = [c for text in batch.flatten() for c in count_batch(text, models, counters)]
+            batched_texts = map(TextBatch, batch.flatten())
+            columns = [count(text) for text in batched_texts for count in counters]
             yield pa.StructArray.from_arrays(columns, fields)
 
     result = StructType([StructField(name, LongType()) for name in fields])
     # Unmarked, the function would be copied into any filter on its result and so run twice.
-    count = F.arrow_udf(count_tokens, result).asNondeterministic()
-    return count(F.struct(*(text.alias(name) for name, text in texts.items())))
+    count_all = F.arrow_udf(count_tokens, result).asNondeterministic()
+    return count_all(F.struct(*(text.alias(name) for name, text in texts.items())))
 
 
-def count_batch(
-    texts: pa.Array, models: list[Tokenizer], counters: list[Callable[[str], int]]
-) -> Iterator[np.ndarray]:
-    """Yield, for each model and its loaded counter, the token counts of ``texts``."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    if any(model.counts_by_word for model in models):
-        words, first_word = _cut_into_words(texts)
+class TextBatch:
+    """An Arrow array of texts that is cut into words once, for all tokenizers."""
+
+    def __init__(self, texts: pa.Array):
+        self.texts = texts.cast(pa.large_binary()).fill_null(b"")
+
+    @functools.cached_property
+    def words(self) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Cut before each space that follows a word, so that words keep their leading white space.
+
+        Returns the distinct words, the code of every word and the index of each text's first word.
+        """
+        texts = self.texts
+        _, offsets, content = texts.buffers()
+        starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(content, np.uint8)[: starts[-1]]
+        ends = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" ")))
+        # White space beyond ASCII is two bytes from C2 or three from E1 to E3. Not cutting is safe.
+        second_last, third_last = (data.take(ends - back, mode="clip") for back in (1, 2))
+        spaces = ends[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))] + 1
+        spaces = np.delete(spaces, np.isin(spaces, starts, kind="table"))
+        places = np.searchsorted(spaces, starts)
+        cuts = np.insert(spaces, places, starts)
+        buffers = [None, pa.py_buffer(cuts), content]
+        words = pa.Array.from_buffers(texts.type, len(cuts) - 1, buffers)
         coded = words.dictionary_encode()
-        distinct_words, word_codes = _decoded(coded.dictionary), coded.indices.to_numpy()
-    for model, count in zip(models, counters):
-        if model.counts_by_word:
-            per_word = np.fromiter(map(count, distinct_words), np.int64)[word_codes]
-            per_text = np.diff(np.concatenate(([0], per_word.cumsum()))[first_word])
-        else:
-            per_text = np.fromiter(map(count, _decoded(texts)), np.int64)
-        yield per_text + model.special_tokens
+        first_words = places[:-1] + np.arange(len(texts))
+        return _decoded(coded.dictionary), coded.indices.to_numpy(), first_words
 
 
-def _cut_into_words(texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that follows a word, without copying the bytes.
+def batch_counter(tokenizer: Tokenizer) -> Callable[[TextBatch], np.ndarray]:
+    """Load a tokenizer and return a function that gives the token counts of a batch's texts."""
+    count = tokenizer.load()
+    count_first = count_later = _cached(count)
+    if tokenizer.marks_start:
+        count_later = _cached(lambda word: count("a" + word) - count_first("a"))
 
-    Returns the words, each with its leading white space, and the index of each text's first word
-    followed by the number of words.
-    """
-    _, offsets, content = texts.buffers()
-    starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(content, np.uint8)[: starts[-1]]
-    spaces = np.flatnonzero(data == ord(" "))
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # White space beyond ASCII is two bytes from C2 or three from E1 to E3. Not cutting is safe.
-    after_word = (last > ord(" ")) & (second_last != 0xC2)
-    after_word &= (third_last < 0xE1) | (third_last > 0xE3)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), content])
-    return words, np.searchsorted(cuts, starts)
+    def by_word(batch: TextBatch) -> np.ndarray:
+        distinct, codes, first_words = batch.words
+        counts = np.fromiter(map(count_later, distinct), np.int64)[codes]
+        if tokenizer.marks_start:
+            counts[first_words] = [count_first(distinct[code]) for code in codes[first_words]]
+        return np.add.reduceat(counts, first_words) + tokenizer.special_tokens
+
+    def by_text(batch: TextBatch) -> np.ndarray:
+        return np.fromiter(map(count, _decoded(batch.texts)), np.int64) + tokenizer.special_tokens
+
+    return by_word if tokenizer.counts_by_word else by_text
 
 
 def _decoded(values: pa.Array) -> list[str]:
@@ -200,6 +233,6 @@ def _decoded(values: pa.Array) -> list[str]:
 
 
 def _cached(count: Callable[[str], int]) -> Callable[[str], int]:
-    """Remember the counts of recent short texts, in bounded memory."""
+    """Remember the counts of recent short words, in bounded memory."""
     remembered = functools.lru_cache(_CACHED_WORDS)(count)
-    return lambda text: remembered(text) if len(text) <= _LONGEST_CACHED_WORD else count(text)
+    return lambda word: remembered(word) if len(word) <= _LONGEST_CACHED_WORD else count(word)

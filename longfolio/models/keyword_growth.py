@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.functions.headings import canonical_heading
-from longfolio.functions.keywords import section_class
-from longfolio.operators.sections import LOOKUP, MAX_INLINE_KEYWORDS, KeywordDictionary
+from longfolio.operators.dictionary import MAX_INLINE_KEYWORDS, KeywordDictionary
 from longfolio.workspace import materialize
 
 MIN_SUPPORT = 5
@@ -31,25 +30,27 @@ def grow_dictionary(
     entries = seeds.selectExpr(
         "keyword", "section_class", "0 AS added_round", "bigint(NULL) AS support"
     )
+    dictionary = KeywordDictionary.from_table(entries, max_inline)
     for iteration in count(1):
-        dictionary = KeywordDictionary.from_table(entries, max_inline)
-        learned = materialize(_qualifying_words(headings, dictionary))
-        if learned.isEmpty():
+        learned = _qualifying_words(headings, dictionary)
+        learned = learned.withColumn("added_round", F.lit(iteration))
+        entries = materialize(entries.unionByName(learned).hint("rebalance"))
+        earlier, dictionary = dictionary, KeywordDictionary.from_table(entries, max_inline)
+        if dictionary.size() == earlier.size():
             break
-        entries = entries.unionByName(learned.withColumn("added_round", F.lit(iteration)))
     return entries
 
 
 def _qualifying_words(headings: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
     """Find the words outside the dictionary whose headings clearly favour one class."""
-    words, lookup = F.array_remove(F.split("heading", " "), ""), F.col(LOOKUP)
-    new_words = F.filter(F.array_distinct(words), lambda word: ~F.map_contains_key(lookup, word))
+    words = F.array_remove(F.split("heading", " "), "")
+    new_words = F.filter(F.array_distinct(words), lambda word: ~dictionary.is_keyword(word))
     classified = F.when(F.col("section_class").isNotNull(), F.col("n"))
     support = F.col("support")
     return (
         dictionary.attach(headings, words, ["heading"])
-        .select("n", section_class(words, lookup).alias("section_class"), new_words.alias("new"))
-        .select("n", "section_class", F.explode("new").alias("keyword"))
+        .withColumn("section_class", dictionary.heading_class(words))
+        .select("n", "section_class", F.explode(new_words).alias("keyword"))
         .groupBy("keyword", "section_class")
         .agg(F.sum("n").alias("n"))
         .groupBy("keyword")

@@ -5,7 +5,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longfolio.functions.headings import heading_words
 from longfolio.functions.text import join_sentences
 
 # Words are hashed into this many buckets, which bounds the model whatever the corpus.
@@ -24,7 +23,7 @@ _SCHEMA = "section_class string, bucket int, n bigint"
 
 def _buckets(sentences: Column | str) -> Column:
     """Return the distinct buckets of a section's words, then the one that counts sections."""
-    words = heading_words(join_sentences(sentences))
+    words = F.split(F.lower(join_sentences(sentences)), " ")
     hashed = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(BUCKETS)))
     return F.concat(F.array_distinct(hashed), F.array(F.lit(_SECTIONS)))
 

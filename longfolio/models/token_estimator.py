@@ -10,30 +10,20 @@ from pyspark.sql import functions as F
 
 from longfolio.sources.filesystem import FileSystem
 
-MEASURES = ("constant", "bytes", "spaces", "unusual", "ascii_unusual", "unusual_bytes")
+# What is measured, by scans of the bytes that need no pattern matching. Scripts other than Latin,
+# which make many tokens, show as more bytes than characters.
+MEASURES = {
+    "constant": "1",
+    "bytes": "octet_length(_text)",
+    "extra_bytes": "octet_length(_text) - length(_text)",
+    "spaces": "octet_length(_text) - octet_length(replace(_text, ' '))",
+}
 
 
 def _with_measures(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the array ``_measures``.
-
-    Lower-case Latin words make few tokens per byte. Digits, capitals, symbols and other scripts,
-    here called unusual characters, make many more.
-    """
-    unusual = F.col("_unusual")
-    measures = F.array(
-        F.lit(1),
-        F.octet_length("_text"),
-        F.octet_length("_text") - F.octet_length(F.replace(F.col("_text"), F.lit(" "))),
-        F.length(unusual),
-        F.length(F.regexp_replace(unusual, r"[^\x00-\x7f]+", "")),
-        F.octet_length(unusual),
-    )
-    return (
-        rows.withColumn("_text", F.coalesce(text, F.lit("")))
-        .withColumn("_unusual", F.regexp_replace("_text", "[a-z ]+", ""))
-        .withColumn("_measures", measures.cast("array<double>"))
-        .drop("_text", "_unusual")
-    )
+    measures = F.expr(f"array({', '.join(MEASURES.values())})").cast("array<double>")
+    measured = rows.withColumn("_text", F.coalesce(text, F.lit("")))
+    return measured.withColumn("_measures", measures).drop("_text")
 
 
 @dataclass(frozen=True)
@@ -63,7 +53,7 @@ class TokenEstimator:
         return cls({name: _solve(system) for name, system in zip(tokenizers, sums)})
 
     def with_estimates(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add ``{tokenizer}_estimate``, never negative. It needs neither Python nor a vocabulary."""
+        """Add ``{tokenizer}_estimate``, never negative, with neither Python nor a vocabulary."""
         estimates = {}
         for name, weights in self.coefficients.items():
             terms = (f"_measures[{i}] * double({weight!r})" for i, weight in enumerate(weights))

@@ -1,8 +1,11 @@
-"""Cheap estimates of corpus statistics, from sketches of fixed size and from samples."""
+"""Cheap estimates of corpus statistics, from sketches of fixed size and from samples.
+
+Sketches are merged in two steps, so that no task receives one from every input split.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longfolio.functions.headings import canonical_heading
@@ -16,32 +19,44 @@ from longfolio.workspace import materialize
 
 PERCENTS = (25, 50, 75, 90, 95, 99)
 
+_LANES = 1024
+
 # 2**15 registers: at most 32 KB per sketch, for a standard error of 0.6%.
-_SKETCH_BITS = 15
+_ID_SKETCH_BITS = 15
+
+# About 400 KB per sketch, for a rank error below 0.02% of the papers.
+_QUANTILE_SKETCH_SIZE = 2**14
 
 # What a paper weighs in the sample beyond its bytes. It stands for the special tokens and gives
 # empty papers a chance.
 _BASE_WEIGHT = 8
 
 
-def token_quantiles(
-    counted: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 10_000
-) -> DataFrame:
-    """Estimate quantiles of the stored counts, to a rank error of ``1 / accuracy`` of the papers."""
-    shares = [percent / 100 for percent in percents]
-    summaries = counted.agg(
-        *(
-            F.struct(
-                F.count(name).alias("n_papers"),
-                F.percentile_approx(name, shares, accuracy).alias("quantiles"),
-            ).alias(name)
-            for name in STORED_COUNTS.values()
-        )
+def _lane() -> Column:
+    """Group the input splits for the first step of merging."""
+    return (F.spark_partition_id() % _LANES).alias("lane")
+
+
+def token_quantiles(counted: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """Estimate quantiles of the stored counts with a KLL sketch; each is one of the counts."""
+    names = STORED_COUNTS.values()
+    lanes = counted.groupBy(_lane()).agg(
+        *(F.kll_sketch_agg_bigint(name, _QUANTILE_SKETCH_SIZE).alias(name) for name in names)
+    )
+    sketches = lanes.agg(
+        *(F.kll_merge_agg_bigint(name, _QUANTILE_SKETCH_SIZE).alias(name) for name in names)
     )
+    n_papers = F.kll_sketch_get_n_bigint("sketch")
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
     return (
-        stack(summaries, value="summary")
-        .select("tokenizer", "summary.*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-        .select("tokenizer", "pct", "n_papers", F.get("quantiles", "index").alias("tokens"))
+        stack(sketches, value="sketch")
+        .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
+        .select(
+            "tokenizer",
+            "pct",
+            n_papers.alias("n_papers"),
+            F.when(n_papers > 0, F.get(quantiles, "index")).alias("tokens"),
+        )
     )
 
 
@@ -49,9 +64,11 @@ def daily_id_sketches(papers: DataFrame, time_column: str = "loaded_at") -> Data
     """Summarize each day's article ids as their exact number and a HyperLogLog sketch."""
     # The sketch would skip empty strings, which are ids like any other; their hashes it keeps.
     id_hash = F.when(F.col("article_id").isNotNull(), F.xxhash64("article_id"))
-    return papers.groupBy(F.col(time_column).cast("date").alias("day")).agg(
-        F.count("article_id").alias("total_entries"),
-        F.hll_sketch_agg(id_hash, _SKETCH_BITS).alias("sketch"),
+    lanes = papers.groupBy(F.col(time_column).cast("date").alias("day"), _lane()).agg(
+        F.count("article_id").alias("n"), F.hll_sketch_agg(id_hash, _ID_SKETCH_BITS).alias("sketch")
+    )
+    return lanes.groupBy("day").agg(
+        F.sum("n").alias("total_entries"), F.hll_union_agg("sketch").alias("sketch")
     )
 
 
@@ -74,13 +91,21 @@ def frequent_headings(
     ``min_share - tolerance`` is reported.
     """
     threshold = min_share - tolerance / 2
-    # The sketch errs by at most 3.5 / counters of all items; that must stay below half the tolerance.
+    # The sketch errs by at most 3.5 / counters of all items, which is below half the tolerance.
     counters = int(10 / tolerance)
     candidates = int(1 / (min_share - tolerance)) + 1
     headings = papers.select(F.explode(F.transform("section_names", canonical_heading)).alias("h"))
     return (
         headings.where(F.col("h") != "")
-        .selectExpr(f"approx_top_k(h, {candidates}, {counters}) AS top", "count(*) AS total")
+        .groupBy(_lane())
+        .agg(F.expr(f"approx_top_k_accumulate(h, {counters}) AS sketch"), F.count("*").alias("n"))
+        # Without a group, Spark would try to combine no sketches in an empty partition, and fail.
+        .groupBy(F.lit(0).alias("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("n").alias("total"),
+        )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
         .select(F.inline("top").alias("heading", "estimated_count"), "total")
         .where(F.col("estimated_count") >= threshold * F.col("total"))
         .withColumnRenamed("total", "total_headings")

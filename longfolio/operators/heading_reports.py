@@ -15,9 +15,8 @@ from longfolio.functions.headings import (
     plain_words,
     strip_markup,
 )
-from longfolio.functions.keywords import has_keyword, keywords_in, section_class
+from longfolio.operators.dictionary import KeywordDictionary
 from longfolio.operators.ranking import with_rank_among
-from longfolio.operators.sections import LOOKUP, KeywordDictionary
 from longfolio.operators.statistics import stack
 
 CLEANUPS = {
@@ -30,7 +29,7 @@ CLEANUPS = {
 
 def class_coverage(papers: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
     """Count, per ``split`` and section class, the headings and the papers that have one."""
-    classes = F.transform("section_names", lambda h: section_class(plain_words(h), F.col(LOOKUP)))
+    classes = F.transform("section_names", lambda h: dictionary.heading_class(plain_words(h)))
     found = _count_items(papers, dictionary, F.array_compact(classes), "section_class", "split")
     all_classes = dictionary.table(papers.sparkSession).select(F.collect_set("section_class"))
     return (
@@ -48,7 +47,7 @@ def class_coverage(papers: DataFrame, dictionary: KeywordDictionary) -> DataFram
 def keyword_hits(papers: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
     """Count, per keyword, its headings, its papers and the papers that have no other keyword."""
     hits = F.transform(
-        "section_names", lambda h: F.array_distinct(keywords_in(plain_words(h), F.col(LOOKUP)))
+        "section_names", lambda h: F.array_distinct(dictionary.keywords_in(plain_words(h)))
     )
     found = _count_items(papers, dictionary, F.flatten(hits), "keyword")
     return dictionary.table(papers.sparkSession).join(found, "keyword", "left").fillna(0)
@@ -58,7 +57,7 @@ def unmatched_headings(papers: DataFrame, dictionary: KeywordDictionary, k: int
     """Rank the ``k`` commonest headings without a keyword, ignoring case and punctuation."""
     unmatched = F.filter(
         F.transform("section_names", plain_words),
-        lambda words: (F.size(words) > 0) & ~has_keyword(words, F.col(LOOKUP)),
+        lambda words: (F.size(words) > 0) & ~dictionary.has_keyword(words),
     )
     spellings = F.transform(unmatched, lambda words: F.array_join(words, " "))
     order = [F.desc("n_headings"), F.asc("heading")]
@@ -79,7 +78,7 @@ def cleanup_effect(papers: DataFrame, dictionary: KeywordDictionary) -> DataFram
 
     def per_paper(name: str) -> Column:
         changed = F.filter(name, lambda heading, i: heading != F.get("section_names", i))
-        known = F.filter(name, lambda heading: has_keyword(heading_words(heading), F.col(LOOKUP)))
+        known = F.filter(name, lambda heading: dictionary.has_keyword(heading_words(heading)))
         return F.struct(F.array_size(changed).alias("changed"), F.array_size(known).alias("known"))
 
     def overall(name: str) -> Column:

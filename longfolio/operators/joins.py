@@ -1,4 +1,6 @@
-"""Joins that keep wide rows from being shuffled when they can, and withstand hot keys."""
+"""Combine tables, keeping wide rows from being shuffled where possible and hot keys harmless."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +11,15 @@ from longfolio.operators.ranking import MAX_BOUNDED_K
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_VALUE = 24
-_HOT_SHARE = 0.0002
+_HOT_IDS = 1_000
 _SALTS = 1024
 
 
+def pool(*tables: DataFrame) -> DataFrame:
+    """Unite tables by column name, keeping repeats; a column that one lacks is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def fits_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether a table of numbers and strings is small enough to broadcast."""
     row_bytes = F.lit(_BYTES_PER_VALUE * (len(keys.columns) + 1))
@@ -43,16 +50,16 @@ def exclude_ids(
 ) -> DataFrame:
     """Keep the rows whose ``key`` equals none in ``taken``. A null key equals nothing.
 
-    Few ids are broadcast. Otherwise both sides are shuffled, with the rows of null and very
-    frequent ids, found by a pass of bounded memory, salted over many tasks.
+    Few ids are broadcast. Otherwise both sides are shuffled, with the rows of the most frequent
+    ids, null among them, salted over many tasks.
     """
     ids = taken.select(key).where(F.col(key).isNotNull())
     if fits_broadcast(ids, max_broadcast_bytes):
         return rows.join(F.broadcast(ids.distinct()), key, "left_anti").select(*rows.columns)
 
     id_hash = F.xxhash64(key)
-    hot_hashes = rows.select(id_hash.alias("id")).stat.freqItems(["id"], _HOT_SHARE).first()[0]
-    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, hot_hashes or [0]))})")
+    sizes = rows.groupBy(id_hash.alias("id_hash")).count().where(F.col("count") > _SALTS)
+    is_hot = id_hash.isin([row.id_hash for row in sizes.orderBy(F.desc("count")).take(_HOT_IDS)])
     row_salt = F.pmod(F.spark_partition_id(), F.lit(_SALTS))
     salted_rows = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
     used_salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))

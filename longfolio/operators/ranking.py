@@ -22,7 +22,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``.
 
     A range-partitioned sort numbers each partition's rows, and the sizes of the partitions before
-    it turn these numbers into ranks. The sort is checkpointed because its ranges come from a sample.
+    it turn these numbers into ranks. The sort is checkpointed, as its ranges come from a sample.
     """
     numbered = materialize(
         rows.orderBy(*order).withColumns(

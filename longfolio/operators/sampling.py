@@ -108,9 +108,10 @@ def _among_first(
     for size in filter(None, sizes):
         index = bisect_left(before, size) - 1
         places[size] = buckets[index], size - before[index]
+    within_bucket = Window.partitionBy("bucket").orderBy("draw", "key")
     candidates = (
         drawn.where(F.col("bucket").isin([bucket for bucket, _ in places.values()]))
-        .withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("draw", "key")))
+        .withColumn("place", F.row_number().over(within_bucket))
         .where(F.col("place").isin([place for _, place in places.values()]))
     )
     ends = {(row.bucket, row.place): row for row in candidates.collect()}

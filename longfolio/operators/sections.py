@@ -1,72 +1,12 @@
 """Clean the section headings of papers and match them against a keyword dictionary."""
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.functions.headings import all_headings, heading_words, plain_words
-from longfolio.functions.keywords import SECTION_KEYWORDS, has_keyword, last_keyword
-
-MAX_INLINE_KEYWORDS = 1_000
-
-LOOKUP = "_keyword_classes"
-
-
-class KeywordDictionary:
-    """Lower-case heading keywords and their section classes.
-
-    A small dictionary is a constant in the plan, so matching needs no shuffle. A large one stays
-    a table and is joined. :meth:`attach` hides the difference.
-    """
-
-    def __init__(self, entries: Mapping[str, str] | DataFrame = SECTION_KEYWORDS):
-        self._entries = entries
-
-    @classmethod
-    def from_table(
-        cls, table: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS
-    ) -> "KeywordDictionary":
-        """Take the dictionary from a table with a unique ``keyword`` and its ``section_class``."""
-        table = table.select("keyword", "section_class")
-        head = table.limit(max_inline + 1).collect()
-        return cls(dict(head) if len(head) <= max_inline else table)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """Return the entries as rows of ``keyword`` and ``section_class``."""
-        if isinstance(self._entries, DataFrame):
-            return self._entries
-        one_row = spark.range(1, numPartitions=1)
-        return one_row.select(F.explode(self._constant()).alias("keyword", "section_class"))
-
-    def fingerprint(self) -> tuple:
-        """Return a value that changes when the entries do."""
-        if not isinstance(self._entries, DataFrame):
-            return tuple(sorted(self._entries.items()))
-        return tuple(self._entries.agg(F.bit_xor(F.xxhash64("keyword", "section_class"))).first())
-
-    def attach(self, rows: DataFrame, words: Column, key: Sequence[str]) -> DataFrame:
-        """Add the map column ``LOOKUP``, which knows at least the keywords among a row's ``words``.
-
-        ``key`` must identify the rows; only a large dictionary needs it.
-        """
-        if not isinstance(self._entries, DataFrame):
-            return rows.withColumn(LOOKUP, self._constant())
-        hits = (
-            rows.select(*key, F.explode(F.array_distinct(words)).alias("keyword"))
-            .join(self._entries, "keyword")
-            .groupBy(*key)
-            .agg(F.collect_list(F.struct("keyword", "section_class")).alias(LOOKUP))
-        )
-        lookup = F.map_from_entries(F.coalesce(LOOKUP, F.array()))
-        return rows.join(hits, list(key), "left").withColumn(LOOKUP, lookup)
-
-    def _constant(self) -> Column:
-        return F.from_json(F.lit(json.dumps(dict(self._entries))), "map<string,string>")
-
-
-DEFAULT_DICTIONARY = KeywordDictionary()
+from longfolio.operators.dictionary import KeywordDictionary
 
 
 def clean_headings(papers: DataFrame, cleanup: Callable[[Column], Column]) -> DataFrame:
@@ -80,7 +20,7 @@ def with_recognised(
     """Add ``recognised``: whether any heading, as it stands, has a keyword. Never null."""
     words = heading_words(all_headings("section_names"))
     matched = dictionary.attach(papers, words, [key])
-    return matched.withColumn("recognised", has_keyword(words, F.col(LOOKUP))).drop(LOOKUP)
+    return dictionary.detach(matched.withColumn("recognised", dictionary.has_keyword(words)))
 
 
 def keep_recognised(
@@ -116,9 +56,8 @@ def classify_headings(headings: DataFrame, dictionary: KeywordDictionary) -> Dat
     Punctuation is ignored, and the last keyword wins: "Results and Discussion" is a conclusion.
     """
     words = plain_words(F.col("heading"))
-    return (
+    return dictionary.detach(
         dictionary.attach(headings, words, ["line_id", "position"])
-        .withColumn("keyword", last_keyword(words, F.col(LOOKUP)))
-        .withColumn("section_class", F.try_element_at(LOOKUP, "keyword"))
-        .drop(LOOKUP)
+        .withColumn("keyword", dictionary.last_keyword(words))
+        .withColumn("section_class", dictionary.class_of("keyword"))
     )

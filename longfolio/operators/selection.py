@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.functions.ordering import LENGTH_COLUMNS, longest_first, share_of
+from longfolio.operators.dictionary import KeywordDictionary
 from longfolio.operators.ranking import first_k
-from longfolio.operators.sections import KeywordDictionary, keep_recognised
+from longfolio.operators.sections import keep_recognised
 from longfolio.schema import COUNT_FIELDS
 
 # The context window of LED and Pegasus-X, and the size of the curated corpus.
@@ -45,7 +46,7 @@ def eligible(
 
 
 def rank_longest(counted: DataFrame, k: int = SELECTED_PAPERS, key: str = "line_id") -> DataFrame:
-    """Return the ids, counts and ``length_rank`` of the ``k`` longest papers, without their texts."""
+    """Return ids, counts and ``length_rank`` of the ``k`` longest papers, without their texts."""
     lengths = counted.select(*dict.fromkeys([key, *LENGTH_COLUMNS]))
     return first_k(lengths, [*longest_first(), F.col(key)], k, "length_rank")
 

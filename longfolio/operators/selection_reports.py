@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longfolio.operators.dictionary import KeywordDictionary
 from longfolio.operators.joins import join_picked
-from longfolio.operators.sections import KeywordDictionary, with_recognised
+from longfolio.operators.sections import with_recognised
 from longfolio.operators.selection import SELECTED_PAPERS, TOKEN_BUDGET, rank_longest
 from longfolio.schema import POOLED_SPLITS
 from longfolio.workspace import materialize

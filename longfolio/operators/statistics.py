@@ -120,5 +120,5 @@ def length_ratios(counted: DataFrame, body: str, summary: str, by: str) -> DataF
 
 
 def _holds_middle(size: str) -> Column:
-    """Tell whether the ``size`` rows after the first ``before`` hold a middle row of their group."""
+    """Tell whether the ``size`` rows after the first ``before`` hold a middle row of the group."""
     return (F.col("n_papers") / 2).between(F.col("before"), F.col("before") + F.col(size))

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longfolio.sources.filesystem import protect_inputs
-from longfolio.sources.jsonl import (
-    pool,
-    read_lines,
-    read_numbered_lines,
-    split_folders,
-    without_blank_lines,
-)
+from longfolio.sources.jsonl import split_folders
+from longfolio.sources.lines import read_lines_by_split, read_numbered_lines, without_blank_lines
 from longfolio.sources.sinks import write_line_files
 
 _IDS = "line_id bigint, article_id string"
@@ -25,9 +20,7 @@ def compact_splits(spark: SparkSession, splits_root: str, output_root: str) -> l
     folders = {path.rpartition("/")[2]: path for path in split_folders(spark, splits_root).values()}
     files = [f"{output_root}/{name}.txt" for name in folders]
     protect_inputs(spark, folders.values(), *files)
-    lines = pool(
-        *(read_lines(spark, [path]).withColumn("set", F.lit(name)) for name, path in folders.items())
-    )
+    lines = read_lines_by_split(spark, folders).withColumnRenamed("split", "set")
     keyed = without_blank_lines(lines).select(
         "set", "raw_line", F.inline(F.array(F.from_json("raw_line", _IDS)))
     )

@@ -11,18 +11,14 @@ from longfolio.functions.headings import blank_punctuation
 from longfolio.functions.ordering import LENGTH_COLUMNS, longest_first
 from longfolio.functions.text import as_text
 from longfolio.operators.counting import Tokenizers, with_body_counts, with_token_counts
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.joins import join_picked
 from longfolio.operators.ranking import first_k_per_group
 from longfolio.operators.sampling import random_order, shuffle
-from longfolio.operators.sections import (
-    DEFAULT_DICTIONARY,
-    KeywordDictionary,
-    clean_headings,
-    keep_recognised,
-)
+from longfolio.operators.sections import clean_headings, keep_recognised
 from longfolio.operators.selection import limits_for, rank_longest, within_budget
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
-from longfolio.plans.stages import read_sets, split_papers
+from longfolio.plans.stages import read_sets, split_papers, tasks_for_selection
 from longfolio.schema import BAD_LINE, POOLED_SPLITS, REJECTED, ROW_KEY, SPLITS
 from longfolio.sources.sinks import write_sets
 from longfolio.workspace import materialize
@@ -57,9 +53,10 @@ def write_chosen(
 ) -> None:
     """Write the chosen papers, shuffled and with blanked headings, as one file per split."""
     places = chosen.select(key, "split", "length_rank")
-    wanted = F.col("split").isNotNull()
+    wanted, tasks = F.col("split").isNotNull(), tasks_for_selection(recipe)
     if BAD_LINE in papers.columns:
-        wanted |= F.col(BAD_LINE).isNotNull()
+        # Bad lines go to quarantine in the same pass. Unlike the selection, they have no bound.
+        wanted, tasks = wanted | F.col(BAD_LINE).isNotNull(), None
     rows = (
         join_picked(papers.drop("split"), places, key, at_most=recipe.papers, how="left")
         .where(wanted)
@@ -67,7 +64,7 @@ def write_chosen(
         .drop("length_rank")
     )
     write_sets(
-        shuffle(clean_headings(rows, blank_punctuation), ROW_KEY, recipe.seed),
+        shuffle(clean_headings(rows, blank_punctuation), ROW_KEY, recipe.seed, tasks),
         root,
         expected=(*SPLITS, REJECTED),
         merge=True,
@@ -82,7 +79,7 @@ def run_curate(
     dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> str:
-    """Curate ``val.txt`` and ``test.txt`` into ``curated/train.txt``, ``val.txt`` and ``test.txt``."""
+    """Curate ``val.txt`` and ``test.txt`` into ``curated/{train,val,test,rejected}.txt``."""
     output = f"{data_root}/curated"
     papers = read_sets(spark, data_root, POOLED_SPLITS, output)
     chosen = choose_papers(papers, tokenizers, dictionary, recipe, ROW_KEY)

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from longfolio.operators.counting import Tokenizers
-from longfolio.operators.sections import DEFAULT_DICTIONARY, KeywordDictionary
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.plans import stages
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
 from longfolio.plans.report import write_split_reports
 from longfolio.schema import POOLED_SPLITS
 from longfolio.sources.filesystem import FileSystem, protect_inputs
-from longfolio.sources.jsonl import locate_set, parse_lines, read_numbered_lines
+from longfolio.sources.jsonl import locate_set, parse_lines
+from longfolio.sources.lines import read_numbered_lines
 
 # The stages in order, with what each writes under the output root.
 STAGE_OUTPUTS = {

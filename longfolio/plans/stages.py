@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from longfolio.functions.headings import blank_punctuation, strip_markup
 from longfolio.functions.text import as_text
 from longfolio.operators.counting import Tokenizers, spread, with_body_counts
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.joins import join_picked
 from longfolio.operators.ranking import with_rank_among
 from longfolio.operators.sampling import random_order, with_split
-from longfolio.operators.sections import DEFAULT_DICTIONARY, KeywordDictionary, clean_headings
+from longfolio.operators.sections import clean_headings
 from longfolio.operators.selection import eligible, rank_longest
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
 from longfolio.schema import (
-    COUNT_FIELDS,
     COUNTED_LINE,
+    COUNT_FIELDS,
     PAPER_LINE,
     POOLED_SPLITS,
     REJECTED,
@@ -36,14 +37,8 @@ from longfolio.schema import (
     SPLITS,
 )
 from longfolio.sources.filesystem import FileSystem, newest, protect_inputs
-from longfolio.sources.jsonl import (
-    locate_set,
-    parse_lines,
-    pool,
-    read_lines,
-    read_papers,
-    require_well_formed,
-)
+from longfolio.sources.jsonl import locate_set, parse_lines, read_papers, require_well_formed
+from longfolio.sources.lines import read_lines_by_split
 from longfolio.sources.sinks import write_file, write_sets
 
 DEFAULT_PARTITIONS = 500
@@ -78,11 +73,16 @@ def run_count(
     partitions: int = DEFAULT_PARTITIONS,
     merge: bool = False,
 ) -> str:
-    """Pool the validation and test papers and count their tokens in at least ``partitions`` tasks."""
+    """Pool ``val.txt`` and ``test.txt`` and count their tokens in at least ``partitions`` tasks."""
     papers = read_sets(spark, data_root, POOLED_SPLITS, f"{data_root}/counted", partitions)
     return write_counted(count_papers(papers.drop("split"), tokenizers), data_root, merge)
 
 
+def tasks_for_selection(recipe: Recipe) -> int:
+    """Return how many tasks should write the selection: about 100 MB of full-length papers each."""
+    return math.ceil(recipe.papers / _SELECTED_PER_TASK)
+
+
 def select_samples(
     counted: DataFrame,
     dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
@@ -98,7 +98,7 @@ def select_samples(
     ranked = rank_longest(eligible(counted, dictionary, recipe.budget, key), recipe.papers, key)
     order = random_order("length_rank", recipe.seed)
     places = with_rank_among(ranked, order, recipe.papers, "_place").select(key, "_place")
-    tasks = min(partitions, math.ceil(recipe.papers / _SELECTED_PER_TASK))
+    tasks = min(partitions, tasks_for_selection(recipe))
     return (
         join_picked(counted, places, key, at_most=recipe.papers)
         .repartitionById(tasks, ((F.col("_place") - 1) * tasks / recipe.papers).cast("int"))
@@ -190,9 +190,7 @@ def read_sets(
     """Parse the named sets, tagged by ``split``, after checking that ``output`` won't harm them."""
     paths = {name: locate_set(spark, data_root, name) for name in names}
     protect_inputs(spark, paths.values(), output)
-    lines = pool(
-        *(read_lines(spark, [path]).withColumn("split", F.lit(name)) for name, path in paths.items())
-    )
+    lines = read_lines_by_split(spark, paths)
     if partitions:
         lines = spread(lines, partitions)
     return parse_lines(lines, PAPER_LINE).drop("file_name")

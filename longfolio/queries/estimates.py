@@ -15,7 +15,7 @@ def approx_token_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_id_counts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each load day's ids; estimate distinct ids per day and overall from them."""
+    """Store a sketch of each load day's ids; from these, estimate daily and total distinct ids."""
     path = f"{output or new_folder(spark, 'sketches')}/id_sketches"
     sketches = estimates.daily_id_sketches(read_table(spark, sf_dir, "papers"))
     sketches.write.mode("overwrite").parquet(path)

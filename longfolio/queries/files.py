@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from longfolio.operators.joins import pool
 from longfolio.operators.validation import list_faults
 from longfolio.plans.compaction import compact_splits, read_places
 from longfolio.plans.intake import ingest, separate_faulty, write_pool
 from longfolio.queries import sql_parts as sql
 from longfolio.queries.inputs import papers_by_split, pooled_lines
 from longfolio.schema import PAPER, PAPER_LINE
-from longfolio.sources.jsonl import pool, profile_fields, read_jsonl, read_splits
+from longfolio.sources.filesystem import FileSystem
+from longfolio.sources.jsonl import read_jsonl, read_shards, read_splits
+from longfolio.sources.profile import profile_fields
 from longfolio.sources.sinks import DEFAULT_SHARDS, write_folder, write_sets, write_shards
 from longfolio.sources.tables import read_table
-from longfolio.workspace import new_folder
+from longfolio.workspace import new_folder, shared_folder
 
 
 def jsonl_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +56,8 @@ def pool_splits(spark: SparkSession, sf_dir: str, output: str | None = None) ->
 
     Returns some fields of the written pool, of which ``subject`` and ``edition`` were undeclared.
     """
-    folder = write_pool(pooled_lines(spark, sf_dir), f"{output or new_folder(spark, 'pool')}/pooled")
+    root = f"{output or new_folder(spark, 'pool')}/pooled"
+    folder = write_pool(pooled_lines(spark, sf_dir), root)
     shown = (
         "line_id bigint, file_name string, article_id string, section_names array<string>, "
         "labels string, subject string, edition string"
@@ -97,19 +101,22 @@ def sharded_export(
     """Spread the papers over shards by article id and return where each row was found again."""
     root = f"{output or new_folder(spark, 'export')}/shards"
     write_shards(read_table(spark, sf_dir, "papers"), root, shards)
-    return read_jsonl(spark, root, "line_id bigint, article_id string, shard int")
+    return read_shards(spark, root, PAPER_LINE).select("line_id", "article_id", "shard")
 
 
 def compact_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Export the papers in parts, merge these into one ordered file per split and locate each row."""
-    parts = new_folder(spark, "parts")
-    write_sets(papers_by_split(spark, sf_dir), parts)
-    return read_places(spark, compact_splits(spark, parts, output or new_folder(spark, "compact")))
+    """Export the papers in parts, merge them into an ordered file per split and locate each row."""
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).staging(shared) as staging:
+        write_sets(papers_by_split(spark, sf_dir), f"{staging}/parts")
+        merged = compact_splits(spark, f"{staging}/parts", output or new_folder(spark, "compact"))
+    return read_places(spark, merged)
 
 
 COMPACT_EXPORT_SQL = """
 SELECT line_id, orig_split || '.txt' AS file_name,
-       row_number() OVER (PARTITION BY orig_split ORDER BY article_id NULLS LAST, line_id) AS line_no,
+       row_number() OVER (PARTITION BY orig_split ORDER BY article_id NULLS LAST, line_id)
+           AS line_no,
        article_id
 FROM papers"""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longfolio.functions.tokens import Tokenizer
-from longfolio.operators.sections import KeywordDictionary
+from longfolio.operators.dictionary import KeywordDictionary
 from longfolio.schema import POOLED_SPLITS
 from longfolio.sources.tables import read_table
 from longfolio.sources.vocabularies import byte_pair_tokenizer, unigram_tokenizer

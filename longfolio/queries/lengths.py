@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from longfolio.functions.text import as_text, join_sentences
 from longfolio.operators import statistics
-from longfolio.operators.counting import spread, with_token_counts
+from longfolio.operators.counting import spread_over_cores, with_token_counts
 from longfolio.operators.sections import classify_headings, explode_sections
 from longfolio.plans.report import report_figures, report_path, with_field_counts, write_report
 from longfolio.queries import sql_parts as sql
 from longfolio.queries.inputs import both_tokenizers, keywords, led_only, papers_by_split
-from longfolio.sources.jsonl import read_numbered_lines
+from longfolio.sources.lines import read_numbered_lines
 from longfolio.sources.tables import read_table
 from longfolio.workspace import new_folder
 
@@ -18,7 +18,7 @@ FIGURES = ("mean_tokens", "median_tokens", "min_tokens", "max_tokens")
 
 
 def corpus_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the 18-line report on the papers, whose texts are sentence lists; return its figures."""
+    """Write the 18-line report on papers whose texts are sentence lists; return its figures."""
     figures = report_figures(read_table(spark, sf_dir, "papers"), both_tokenizers(spark, sf_dir))
     root = output or new_folder(spark, "report")
     return write_report(figures, report_path(root, "corpus", "papers.txt"))
@@ -39,7 +39,7 @@ def flat_corpus_report(
     text_column: str = "body_text",
     summary_column: str = "summary_text",
 ) -> DataFrame:
-    """Write the 18-line report on the flat papers, whose strings count as they are, tags included."""
+    """Write the 18-line report on flat papers, whose strings count as they are, tags included."""
     flat = read_table(spark, sf_dir, "flat_papers")
     figures = report_figures(flat, both_tokenizers(spark, sf_dir), text_column, summary_column)
     root = output or new_folder(spark, "report")
@@ -96,7 +96,8 @@ def split_token_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def section_token_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show where the token budget goes: the LED lengths of sections by section class."""
     sections = explode_sections(read_table(spark, sf_dir, "papers"))
-    sections = classify_headings(sections, keywords(spark, sf_dir)).fillna({"section_class": "none"})
+    sections = classify_headings(sections, keywords(spark, sf_dir))
+    sections = sections.fillna({"section_class": "none"})
     texts = {"tokens": join_sentences("sentences")}
     counted = with_token_counts(sections, texts, led_only(spark, sf_dir))
     described = statistics.token_statistics(counted, {"led": "led_tokens"}, ["section_class"])
@@ -137,7 +138,7 @@ def summary_length_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_token_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size up another text table for both models: lengths and budget overruns per language."""
-    documents = spread(read_table(spark, sf_dir, "documents").select("lang", "text"))
+    documents = spread_over_cores(read_table(spark, sf_dir, "documents").select("lang", "text"))
     texts = {"tokens": F.col("text")}
     counted = with_token_counts(documents, texts, both_tokenizers(spark, sf_dir))
     described = statistics.token_statistics(counted, by=["lang"])

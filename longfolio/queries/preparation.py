@@ -24,7 +24,7 @@ from longfolio.queries.inputs import (
     pooled,
     pooled_lines,
 )
-from longfolio.schema import COUNT_FIELDS, COUNTED_LINE, FLAT_LINE, REJECTED
+from longfolio.schema import COUNTED_LINE, COUNT_FIELDS, FLAT_LINE, REJECTED
 from longfolio.sources.jsonl import read_jsonl, read_splits
 from longfolio.sources.sinks import write_sets
 from longfolio.sources.tables import read_table, table_path
@@ -109,7 +109,7 @@ FROM papers"""
 def curate_corpus(
     spark: SparkSession, sf_dir: str, output: str | None = None, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataFrame:
-    """Pool, count, filter, take the longest papers and write them as exact train, val and test sets.
+    """Pool, count, filter, take the longest papers and write exact train, val and test sets.
 
     Returns the accepted papers with their counts, length rank and split.
     """

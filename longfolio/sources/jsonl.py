@@ -6,24 +6,17 @@ back, so a file-to-file job needs one pass and no schema inference.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from longfolio.schema import (
-    BAD_LINE,
-    OTHER_FIELDS,
-    PAPER,
-    PAPER_LINE,
-    QUARANTINE,
-    REJECTED,
-    ROW_KEY,
-)
+from longfolio.operators.joins import pool
+from longfolio.schema import BAD_LINE, OTHER_FIELDS, PAPER, PAPER_LINE, QUARANTINE, REJECTED
+from longfolio.session import overridden
 from longfolio.sources.filesystem import FileSystem, newest
-from longfolio.workspace import materialize
+from longfolio.sources.lines import read_lines, without_blank_lines
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -31,9 +24,7 @@ STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 
-MAX_BROADCAST_BLOCKS = 1_000_000
-
-_NOT_BLANK = r"[^ \t]"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_jsonl(
@@ -56,7 +47,9 @@ def split_folders(spark: SparkSession, root: str) -> dict[str, str]:
     return {
         unquote(entry.name): entry.path
         for entry in FileSystem(spark, root).entries(root)
-        if entry.is_folder and entry.name[0] not in "_." and entry.name not in (QUARANTINE, REJECTED)
+        if entry.is_folder
+        and not entry.name.startswith(("_", "."))
+        and entry.name not in (QUARANTINE, REJECTED)
     }
 
 
@@ -73,69 +66,12 @@ def read_splits(spark: SparkSession, root: str, schema: StructType | str) -> Dat
     )
 
 
-def pool(*tables: DataFrame) -> DataFrame:
-    """Unite tables by column name, keeping repeats; a column that one lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read text files as ``file_name``, ``raw_line`` and a unique ``ROW_KEY``.
-
-    The key sorts by the line's content first. An order that ends in it is thus the same however
-    the lines are spread over files and tasks, but for swaps of identical lines.
-    """
-    key = F.struct(F.xxhash64("value"), F.monotonically_increasing_id())
-    return spark.read.text(list(paths)).select(
-        _file_name(),
-        F.col("value").alias("raw_line"),
-        key.alias(ROW_KEY),
-    )
-
-
-def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read text files as ``line_id``, ``file_name``, ``line_no`` and ``raw_line``.
-
-    ``line_no`` is the line's place in its file and ``line_id`` its place in all files, taken in
-    path order; both count from 1. Large files are still read in parallel blocks: a first pass
-    counts the lines of each block, and running sums of those counts tell where a block starts.
-    A task always reads its blocks in the same order, so the passes agree, also after a retry.
-    """
-    lines = spark.read.text(list(paths)).select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    sizes = lines.groupBy("path", "block").agg(
-        F.count("*").alias("size"), F.max("serial").alias("last")
-    )
-    in_file = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
-    overall = F.sum("size").over(Window.orderBy("path", "block"))
-    shifts = sizes.select(
-        "path",
-        "block",
-        (in_file - F.col("last")).alias("to_line_no"),
-        (overall - F.col("last")).alias("to_line_id"),
-    )
-    if len(lines.inputFiles()) + lines.rdd.getNumPartitions() <= MAX_BROADCAST_BLOCKS:
-        shifts = F.broadcast(shifts)
-    return lines.join(shifts, ["path", "block"]).select(
-        (F.col("serial") + F.col("to_line_id")).alias("line_id"),
-        "file_name",
-        (F.col("serial") + F.col("to_line_no")).alias("line_no"),
-        F.col("value").alias("raw_line"),
-    )
-
-
-def _file_name() -> Column:
-    """Return the name of the file that is being read. Spark gives it percent-encoded."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name")
-
-
-def without_blank_lines(lines: DataFrame) -> DataFrame:
-    """Drop the lines that are null or hold only spaces and tabs."""
-    return lines.where(F.col("raw_line").rlike(_NOT_BLANK))
+def read_shards(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Read shard folders as one table with a ``shard`` column."""
+    # Spark would start a task for every folder just to list it.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with overridden(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+        return read_jsonl(spark, root, schema[:].add("shard", "integer"))
 
 
 def parse_lines(
@@ -149,50 +85,30 @@ def parse_lines(
     raw = F.col("raw_line")
     # Parsed as a member of an outer object, a line with text after its object is caught too.
     envelope = StructType().add("line", schema).add("error", "string")
-    outcomes = {
-        "_parsed": F.from_json(
-            F.concat(F.lit('{"line":'), raw, F.lit("}")),
-            envelope,
-            {"columnNameOfCorruptRecord": "error", **STRICT_JSON},
-        )
-    }
-    fits = F.col("_parsed.line").isNotNull() & F.col("_parsed.error").isNull()
-    if keep_other_fields:
-        outcomes[OTHER_FIELDS] = _undeclared_fields(raw, schema.names)
-        fits &= F.col(OTHER_FIELDS).isNotNull()
-
+    enveloped = F.concat(F.lit('{"line":'), raw, F.lit("}"))
+    outcome = F.from_json(enveloped, envelope, STRICT_JSON | {"columnNameOfCorruptRecord": "error"})
     # Filters don't move below a generator, so none of them can cause a line to be parsed again.
-    outcome = F.struct(*(value.alias(name) for name, value in outcomes.items()))
-    parsed = without_blank_lines(lines).select("*", F.inline(F.array(outcome)))
+    parsed = without_blank_lines(lines).withColumn("_parsed", F.explode(F.array(outcome)))
+
+    fits = F.expr("_parsed.line IS NOT NULL AND _parsed.error IS NULL")
     origin = [name for name in ("line_id", "file_name", "line_no") if name in lines.columns]
-    return (
-        parsed.withColumns(
-            {
-                "_fields": F.when(fits, F.col("_parsed.line")),
-                BAD_LINE: F.when(~fits, F.struct(*origin, raw)),
-            }
-        )
-        .select("*", "_fields.*")
-        .drop("raw_line", "_parsed", "_fields")
-    )
+    added = {
+        "_parsed": F.when(fits, F.col("_parsed.line")),
+        BAD_LINE: F.when(~fits, F.struct(*origin, raw)),
+    }
+    if keep_other_fields:
+        added[OTHER_FIELDS] = F.when(fits, _undeclared_fields(raw, schema.names))
+    return parsed.withColumns(added).select("*", "_parsed.*").drop("raw_line", "_parsed")
 
 
 def _undeclared_fields(raw: Column, declared: list[str]) -> Column:
-    """Return a line's further fields as ``map<string, variant>``; null if they are unreadable."""
-    names = F.lit(declared)
-    has_more = F.size(F.array_except(F.json_object_keys(raw), names)) > 0
-    fields = F.from_json(F.when(has_more, raw).otherwise("{}"), "map<string,variant>", STRICT_JSON)
-    return F.map_filter(fields, lambda name, _: ~F.array_contains(names, name))
-
-
-def other_field(name: str, data_type: str = "string") -> Column:
-    """Return an undeclared field of parsed lines; null where it is absent or of another type."""
-    return F.try_element_at(OTHER_FIELDS, F.lit(name)).try_cast(data_type).alias(name)
-
-
-def well_formed(parsed: DataFrame) -> DataFrame:
-    """Keep the parsed lines that fit their schema."""
-    return parsed.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE)
+    """Return a line's further fields as ``map<string, variant>``, or null if it has none."""
+    has_more = F.exists(F.json_object_keys(raw), lambda name: ~name.isin(declared))
+    # A variant can't hold an object that repeats a name. Such a line's values are kept as text.
+    typed = F.from_json(raw, "map<string,variant>", STRICT_JSON)
+    as_text = F.from_json(raw, "map<string,string>", STRICT_JSON)
+    fields = F.coalesce(typed, as_text.cast("map<string,variant>"))
+    return F.when(has_more, F.map_filter(fields, lambda name, _: ~name.isin(declared)))
 
 
 def require_well_formed(parsed: DataFrame) -> DataFrame:
@@ -206,56 +122,3 @@ def read_papers(
 ) -> DataFrame:
     """Read JSON-lines files or folders of them; see :func:`parse_lines` for the result."""
     return parse_lines(read_lines(spark, paths), schema).drop("file_name")
-
-
-def profile_fields(lines: DataFrame) -> DataFrame:
-    """Count, per ``file_name``, the lines that have each top-level field with each kind of value.
-
-    Only lines that are one JSON object count; ``file_objects`` is their number. If a name comes
-    twice in an object, its last value counts.
-    """
-    # Read as text, the number 1 and the string "1" look alike. A space after every quote makes
-    # all strings, and nothing else, start with one. The list around the line exposes text after it.
-    marked = F.replace(F.col("raw_line"), F.lit('"'), F.lit('" '))
-    listed = F.from_json(
-        F.concat(F.lit("["), marked, F.lit(",null]")), "array<map<string,string>>", STRICT_JSON
-    )
-    objects = (
-        lines.select("file_name", "raw_line", F.explode(F.array(listed)).alias("listed"))
-        .where((F.size("listed") == 2) & F.get("listed", 0).isNotNull())
-        .select(
-            "file_name",
-            F.reverse(F.json_object_keys("raw_line")).alias("names"),
-            F.reverse(F.transform(F.map_values(F.get("listed", 0)), _json_kind)).alias("kinds"),
-        )
-    )
-    fields = F.transform(
-        F.array_distinct("names"),
-        lambda name: F.struct(
-            name.alias("field"),
-            F.get("kinds", F.array_position("names", name).cast("int") - 1).alias("json_kind"),
-        ),
-    )
-    # One null entry per object counts the objects in the same pass.
-    counts = (
-        objects.select("file_name", F.inline(F.concat(fields, F.array(F.lit(None)))))
-        .groupBy("file_name", "field", "json_kind")
-        .agg(F.count("*").alias("n_lines"))
-    )
-    counts = materialize(counts)
-    totals = counts.where(F.col("field").isNull()).select(
-        "file_name", F.col("n_lines").alias("file_objects")
-    )
-    return counts.where(F.col("field").isNotNull()).join(totals, "file_name")
-
-
-def _json_kind(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == " ", "string")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )

@@ -17,8 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def merge_parts(spark: SparkSession, fs: FileSystem, targets: Mapping[str, str]) -> None:
     """Turn each staging folder in ``targets`` into the file it maps to, parts in task order.
 
-    On a mounted file system one task per part copies it to its place in the file. A file gets its
-    final name only when it is whole.
+    On a mounted file system tasks copy the parts to their places in the file, side by side. A file
+    gets its final name only when it is whole.
     """
     drafts, copies = {}, []
     for folder, target in targets.items():
@@ -38,7 +38,8 @@ def merge_parts(spark: SparkSession, fs: FileSystem, targets: Mapping[str, str])
             fs.concatenate([part.path for part in parts], draft)
         drafts[target] = draft
     if copies:
-        spark.sparkContext.parallelize(copies, len(copies)).foreach(_copy_into_place)
+        tasks = min(len(copies), spark.sparkContext.defaultParallelism)
+        spark.sparkContext.parallelize(copies, tasks).foreach(_copy_into_place)
     for target, draft in drafts.items():
         fs.publish(draft, target)
 

@@ -30,17 +30,23 @@ def json_line(columns: Sequence[str]) -> Column:
     fields = [name for name in columns if name not in READER_COLUMNS]
     line = F.to_json(F.struct(*(f"`{name}`" for name in fields)), _MICROSECONDS)
     if OTHER_FIELDS in columns:
-        others = F.map_filter(OTHER_FIELDS, lambda name, _: ~name.isin(fields))
-        members = F.transform(
-            F.array(line, F.to_json(others)), lambda text: F.substring(text, 2, F.length(text) - 2)
-        )
-        both = F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
-        line = F.when(F.size(OTHER_FIELDS) > 0, both).otherwise(line)
+        line = _with_members(line, F.map_filter(OTHER_FIELDS, lambda name, _: ~name.isin(fields)))
     if BAD_LINE in columns:
         line = F.coalesce(F.to_json(BAD_LINE), line)
     return line.alias("raw_line")
 
 
+def _with_members(json_object: Column, members: Column) -> Column:
+    """Append the entries of a map to an encoded object. Done on bytes, this is a plain copy."""
+
+    def extended(encoded: Column) -> Column:
+        comma = F.when(F.length(encoded) > len("{}"), ",").otherwise("")
+        ending = F.when(F.size(members) > 0, F.overlay(F.to_json(members), comma, 1, 1))
+        return F.overlay(encoded, ending.otherwise("}").cast("binary"), F.length(encoded), 1)
+
+    return F.transform(F.array(json_object.cast("binary")), extended)[0].cast("string")
+
+
 def replace_partitioned(rows: DataFrame, by: str) -> DataFrameWriter:
     """Return a writer that replaces all earlier partitions, whatever mode the session prefers."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by)
@@ -79,14 +85,15 @@ def write_sets(
     fields = [column for column in rows.columns if column != by]
     routed = rows.withColumn(by, name).sortWithinPartitions(by, *order)
     lines = routed.select(F.col(by).alias("set"), json_line(fields))
-    if merge:
-        # Writing no rows lets Spark clear the sets of an earlier run, whatever their form.
-        replace_partitioned(lines.limit(0), "set").text(root)
-        write_line_files(lines, root, expected)
-        return
     fs = FileSystem(rows.sparkSession, root)
-    for set_name, folder in _write_parts(fs, lines, root, expected).items():
-        fs.move(folder, f"{root}/{set_name}")
+    if not merge:
+        for set_name, folder in _write_parts(fs, lines, root, expected).items():
+            fs.move(folder, f"{root}/{set_name}")
+        return
+    if fs.exists(root):
+        # Overwriting with no rows drops the sets of an earlier run, whatever their form.
+        replace_partitioned(lines.limit(0), "set").text(root)
+    write_line_files(lines, root, expected)
 
 
 def write_line_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> None:

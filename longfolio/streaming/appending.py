@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.operators.counting import Tokenizers
-from longfolio.operators.sections import DEFAULT_DICTIONARY, KeywordDictionary, with_recognised
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
+from longfolio.operators.sections import with_recognised
 from longfolio.operators.selection import TOKEN_BUDGET, fits, limits_for
 from longfolio.plans.stages import count_papers, flatten
 from longfolio.schema import BAD_LINE, FLAT_LINE

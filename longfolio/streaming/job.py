@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from longfolio.session import overridden
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -25,18 +27,10 @@ class StreamJob:
         """Start the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
         writer = self.writer.option("checkpointLocation", f"{self.root}/checkpoint")
         writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
-        earlier = {name: self.spark.conf.get(name) for name in self.settings}
-        try:
-            self._apply(self.settings)
+        with overridden(self.spark, self.settings):
             return writer.start()
-        finally:
-            self._apply(earlier)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
-
-    def _apply(self, settings: Mapping[str, str]) -> None:
-        for name, value in settings.items():
-            self.spark.conf.set(name, value)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.operators.counting import Tokenizers
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.joins import join_picked
-from longfolio.operators.sections import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.selection import eligible, rank_longest
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
 from longfolio.plans.revisions import merge_revisions
@@ -39,7 +39,8 @@ def longest_eligible_job(
         selection = join_picked(field, ranked, "line_id", at_most=recipe.papers)
         table.replace(selection.hint("rebalance"))
 
-    return StreamJob(counted.sparkSession, counted.writeStream.foreachBatch(merge), root, table.read)
+    writer = counted.writeStream.foreachBatch(merge)
+    return StreamJob(counted.sparkSession, writer, root, table.read)
 
 
 def revision_upsert_job(revisions: DataFrame, root: str, tokenizers: Tokenizers) -> StreamJob:

@@ -14,6 +14,9 @@ from longfolio.operators.statistics import stack
 from longfolio.sources.stored_table import StoredTable
 from longfolio.streaming.job import StreamJob
 
+# Every state partition commits files in every batch, so a few rows of state get few partitions.
+_LITTLE_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +39,7 @@ def daily_token_stats_job(counted: DataFrame, root: str, budget: int = TOKEN_BUD
             F.count_if(F.col("tokens") > budget).alias("over_budget"),
         )
     )
-    return _keep_current(totals, root, {})
+    return _keep_current(totals, root, _LITTLE_STATE)
 
 
 def id_counts_job(papers: DataFrame, root: str) -> StreamJob:

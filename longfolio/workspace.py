@@ -1,7 +1,10 @@
 """The shared folder that holds checkpoints and the outputs of jobs run without an output path."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +14,22 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder
+    that lasts as long as the process.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not folder and not context.master.startswith("local"):
+    folder, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if folder:
+        if urlparse(folder).path.rstrip("/") not in (in_use or ""):
+            context.setCheckpointDir(folder)
+        return folder
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="longfolio-"))
-    return folder or context.getCheckpointDir()
+        own = tempfile.mkdtemp(prefix="longfolio-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

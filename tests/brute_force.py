@@ -23,7 +23,9 @@ def led_counter(merges):
     @functools.cache
     def symbols_left(match):
         symbols = [bytes([byte]) for byte in match.encode()]
-        while found := [(ranks[p], i) for i, p in enumerate(itertools.pairwise(symbols)) if p in ranks]:
+        while found := [
+            (ranks[pair], i) for i, pair in enumerate(itertools.pairwise(symbols)) if pair in ranks
+        ]:
             _, at = min(found)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return len(symbols)

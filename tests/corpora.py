@@ -21,10 +21,12 @@ FIXED_TABLES = ("section_keywords", "bpe_merges", "unigram_pieces")
 HOT_ID = "0000.000000"
 
 WORDS = (
-    "the of stirity zalli we'll it's @eq12 3.14 . , ... <S> </S> <s> <<S>S> QRV x² ½ ﬁn e\u0301 \u0301x "
+    "the of stirity zalli we'll it's @eq12 3.14 . , ... <S> </S> <s> <<S>S> QRV "
+    "x² ½ ﬁn e\u0301 \u0301x "
     'λόγος слово 漢字かな 🔭 "quoted" back\\slash ▁ <unk> ¨'
 ).split()
-GAPS = [" "] * 12 + ["", "  ", "   ", "\t", "\n", " \n ", "\r\n", "\xa0", "\xa0 ", " \u2028 ", "\x1f", "\0"]
+GAPS = [" "] * 12 + ["", "  ", "   ", "\t", "\n", " \n ", "\r\n"]
+GAPS += ["\xa0", "\xa0 ", " \u2028 ", "\x1f", "\0"]
 HEADINGS = [
     "Introduction",
     "1. introduction.",
@@ -110,7 +112,9 @@ class Corpus:
         return [paper for paper in self.counted if paper["orig_split"] in ("val", "test")]
 
 
-def write_corpus(folder: Path, like: Corpus, tables: dict[str, list[dict]], files: int = 1) -> Corpus:
+def write_corpus(
+    folder: Path, like: Corpus, tables: dict[str, list[dict]], files: int = 1
+) -> Corpus:
     """Write ``tables``, each as ``files`` files, with the schemas and vocabularies of ``like``."""
     for name in TABLE_SCHEMAS:
         (folder / f"{name}.parquet").mkdir(parents=True)
@@ -140,7 +144,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         return "".join(rng.choice(WORDS) + rng.choice(GAPS) for _ in range(rng.randrange(6)))
 
     def paper():
-        ids = [HOT_ID, rng.choice(ODD_IDS + [f"id{n}" for n in range(30)]), f"x{rng.randrange(999)}"]
+        repeated = ODD_IDS + [f"id{n}" for n in range(30)]
+        ids = [HOT_ID, rng.choice(repeated), f"x{rng.randrange(999)}"]
         return {
             "article_id": rng.choice(ids),
             "article_text": listed(sentence, 6),
@@ -151,7 +156,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         }
 
     def moment():
-        return datetime(2024, 3, 1) + timedelta(days=rng.randrange(3), microseconds=-rng.randrange(2))
+        midnight = datetime(2024, 3, 1) + timedelta(days=rng.randrange(3))
+        return midnight - timedelta(microseconds=rng.randrange(2))
 
     def stored_count():
         return rng.choice([None, 0, 1, 2, 512, 513, 16_384, 16_385, 7, 7, 7, rng.randrange(9_000)])
@@ -174,7 +180,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     papers = [paper() | {"orig_split": rng.choice(splits)} for _ in range(240)]
     papers = [row | {"loaded_at": moment()} for row in papers + papers[:10] + giants]
     counted = [
-        paper() | {"led_tokens": stored_count(), "px_tokens": stored_count(), "counted_at": moment()}
+        paper()
+        | {"led_tokens": stored_count(), "px_tokens": stored_count(), "counted_at": moment()}
         for _ in range(240)
     ]
     lines = [line() for _ in range(120)] + ["{}"] + (BAD_LINES + BLANK_LINES) * 2
@@ -191,7 +198,10 @@ def awkward_tables() -> dict[str, list[dict]]:
         "papers": numbered(papers),
         "counted_papers": numbered(counted + counted[:10]),
         "paper_lines": numbered(
-            [{"file_name": f"{rng.choice(splits)}.txt", "raw_line": text} for text in lines + lines[:5]]
+            [
+                {"file_name": f"{rng.choice(splits)}.txt", "raw_line": text}
+                for text in lines + lines[:5]
+            ]
         ),
         "paper_revisions": revisions + revisions[:7],
         "flat_papers": flat + flat[:3],

@@ -112,8 +112,12 @@ def test_clean_flatten_compact_and_report(awkward, root, command):
         assert_same_rows(read_sets(command("compact", flat).parent, ".txt"), expected)
 
     summaries = [paper["abstract_text"] for paper in papers if paper["orig_split"] == "val"]
-    for folder, file, form in ((cleaned, "val.txt", brute_force.untagged), (flat, "val", brute_force.joined)):
-        report = command("report", folder, "--file", file, "--type", "x", "--sum_col", "abstract_text")
+    for folder, file, form in (
+        (cleaned, "val.txt", brute_force.untagged),
+        (flat, "val", brute_force.joined),
+    ):
+        options = "--file", file, "--type", "x", "--sum_col", "abstract_text"
+        report = command("report", folder, *options)
         assert report == folder / f"analysis/analysis_x_{file}"
         longest = max(awkward.led(form(summary)) for summary in summaries)
         assert report.read_text().splitlines()[5] == f"LED: Max Summary Tokens:{longest}"
@@ -131,7 +135,9 @@ def test_a_stopped_curation_resumes_and_redoes_only_what_changed(
 
     def curation(**changes):
         recipe = Recipe(**{"papers": 30} | changes)
-        return ResumableCuration.from_files(spark, str(root), str(output), tokenizers, recipe=recipe)
+        return ResumableCuration.from_files(
+            spark, str(root), str(output), tokenizers, recipe=recipe
+        )
 
     def stop_halfway(*_):
         (output / "splits/train").mkdir(parents=True)

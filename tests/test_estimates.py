@@ -16,7 +16,8 @@ def test_quantiles_hold_their_ranks(spark, corpus):
     rows = estimates.approx_token_quantiles(spark, corpus.folder).collect()
     assert len({(row.tokenizer, row.pct) for row in rows}) == len(rows) == 12
     for row in rows:
-        counts = sorted(corpus.table("counted_papers")[f"{row.tokenizer}_tokens"].drop_null().to_pylist())
+        stored = corpus.table("counted_papers")[f"{row.tokenizer}_tokens"]
+        counts = sorted(stored.drop_null().to_pylist())
         assert row.n_papers == len(counts)
         if not counts:
             assert row.tokens is None
@@ -39,7 +40,8 @@ def test_distinct_ids_per_day_and_overall(spark, corpus):
 
 def test_sketches_stay_small_and_count_the_empty_id(spark):
     ids = "CASE id WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id) END AS article_id"
-    papers = spark.range(300_002).selectExpr(ids, "DATE'2024-03-01' + int(least(id, 2)) AS loaded_at")
+    days = "DATE'2024-03-01' + int(least(id, 2)) AS loaded_at"
+    papers = spark.range(300_002).selectExpr(ids, days)
     sketches = operators.daily_id_sketches(papers)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 40_000
     found = {row.period: row.distinct_ids for row in operators.id_estimates(sketches).collect()}

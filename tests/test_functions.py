@@ -6,16 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from longfolio.functions import headings
-from longfolio.functions.keywords import SECTION_KEYWORDS
 from longfolio.functions.text import as_text
 from longfolio.operators import heading_reports
-from longfolio.operators.sections import (
-    DEFAULT_DICTIONARY,
-    KeywordDictionary,
-    classify_headings,
-    explode_headings,
-    with_recognised,
-)
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, SECTION_KEYWORDS, KeywordDictionary
+from longfolio.operators.sections import classify_headings, explode_headings, with_recognised
 from longfolio.operators.selection import within_budget
 from longfolio.queries.inputs import papers_by_split
 from longfolio.sources.tables import read_table
@@ -35,7 +29,12 @@ def values_of(rows, column):
     [
         (
             headings.blank_punctuation,
-            {'.,;:!?*&()[]{}|"': " " * 16, "a\\b-c/d'e": "a\\b-c/d'e", "1. aim.": "1  aim ", None: None},
+            {
+                '.,;:!?*&()[]{}|"': " " * 16,
+                "a\\b-c/d'e": "a\\b-c/d'e",
+                "1. aim.": "1  aim ",
+                None: None,
+            },
         ),
         (
             headings.strip_markup,

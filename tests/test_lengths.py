@@ -3,15 +3,7 @@
 import statistics
 
 from longfolio.queries import lengths, selection, tokens
-from tests.brute_force import (
-    figures,
-    grouped,
-    joined,
-    longest,
-    recognised,
-    sections_of,
-    untagged,
-)
+from tests.brute_force import figures, grouped, joined, longest, recognised, sections_of, untagged
 from tests.helpers import assert_same_rows
 
 FIELDS = {"summary": "abstract_text", "text": "article_text"}
@@ -43,7 +35,10 @@ def check_report(result, file, expected):
 
 
 def test_counts_per_paper(spark, corpus):
-    for query, count in ((tokens.bpe_token_counts, corpus.led), (tokens.unigram_token_counts, corpus.px)):
+    for query, count in (
+        (tokens.bpe_token_counts, corpus.led),
+        (tokens.unigram_token_counts, corpus.px),
+    ):
         expected = [
             (p["line_id"], count(joined(p["article_text"])), count(joined(p["abstract_text"])))
             for p in corpus.rows("papers")
@@ -106,7 +101,8 @@ def test_summary_length_ratio(spark, corpus):
     expected = []
     for split, papers in grouped(corpus.rows("papers"), "orig_split").items():
         texts = ((untagged(p["article_text"]), untagged(p["abstract_text"])) for p in papers)
-        ratios = [corpus.led(body) / corpus.led(summary) for body, summary in texts if body and summary]
+        filled = ((body, summary) for body, summary in texts if body and summary)
+        ratios = [corpus.led(body) / corpus.led(summary) for body, summary in filled]
         expected.append((split, len(ratios), *figures(ratios)[:2], sum(r <= 1 for r in ratios)))
     assert_same_rows(lengths.summary_length_ratio(spark, corpus.folder), expected)
 
@@ -125,7 +121,9 @@ def test_selection_funnel(spark, corpus):
     left = {"input": corpus.counted, "pooled": corpus.pooled}
     left["led_budget"] = [p for p in left["pooled"] if p["led_tokens"] <= 16_384]
     left["px_budget"] = [p for p in left["led_budget"] if p["px_tokens"] <= 16_384]
-    left["heading"] = [p for p in left["px_budget"] if recognised(p["section_names"], corpus.keywords)]
+    left["heading"] = [
+        p for p in left["px_budget"] if recognised(p["section_names"], corpus.keywords)
+    ]
     left["longest"] = longest(left["heading"], 5_000)
     expected = [
         (number, stage, len(ps), sum(p["led_tokens"] for p in ps), sum(p["px_tokens"] for p in ps))

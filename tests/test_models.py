@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from longfolio.models.keyword_growth import grow_dictionary
 from longfolio.models.section_classifier import SectionClassifier
 from longfolio.models.token_estimator import TokenEstimator
-from longfolio.operators.sections import KeywordDictionary, keep_recognised
+from longfolio.operators.dictionary import KeywordDictionary
+from longfolio.operators.sections import keep_recognised
 from longfolio.queries import learning
 from longfolio.sources.tables import read_table
 from tests.brute_force import blanked, heading_class, joined, recognised, sections_of, words
@@ -67,7 +68,8 @@ def test_a_classifier_separates_plain_classes_and_abstains_when_untrained(spark)
         "sentences array<string>, section_class string",
     )
     for training, expected in ((sections, ["m", "m", "r", "r"]), (sections.limit(0), [None] * 4)):
-        predicted = sections.select(SectionClassifier.fit(training.union(training).union(training)).predict("sentences"))
+        model = SectionClassifier.fit(training.union(training).union(training))
+        predicted = sections.select(model.predict("sentences"))
         assert [row[0] for row in predicted.collect()] == expected
 
 
@@ -102,7 +104,8 @@ def test_the_grown_dictionary_is_right_and_usable_as_a_filter(spark, corpus, tmp
     stored = KeywordDictionary.from_table(spark.read.parquet(f"{tmp_path}/grown_keywords"))
     kept = keep_recognised(read_table(spark, corpus.folder, "papers"), stored).select("line_id")
     grown = {keyword: section_class for keyword, section_class, _, _ in expected}
-    assert_same_rows(kept, [p for p in corpus.rows("papers") if recognised(p["section_names"], grown)])
+    papers = corpus.rows("papers")
+    assert_same_rows(kept, [p for p in papers if recognised(p["section_names"], grown)])
 
 
 def test_growth_continues_when_the_dictionary_becomes_too_large_to_inline(spark, awkward):

@@ -38,7 +38,8 @@ def test_whole_papers_are_counted_split_sampled_and_flattened_in_place(papers, t
 def test_texts_pass_through_python_once(papers, tokenizers):
     filtered = within_budget(with_body_counts(papers, tokenizers), limits_for(100))
     for rows in (filtered, report_figures(papers, tokenizers)):
-        assert re.findall(r"\w+EvalPython|FileScan", plan_of(rows)) == ["ArrowEvalPython", "FileScan"]
+        steps = re.findall(r"\w+EvalPython|FileScan", plan_of(rows))
+        assert steps == ["ArrowEvalPython", "FileScan"]
 
 
 def test_heading_matching_needs_no_python_no_shuffle_and_no_texts(spark, sample):

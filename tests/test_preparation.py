@@ -111,11 +111,12 @@ def test_curate_from_files(spark, corpus, tmp_path):
     assert sorted(rejected) == sorted(p["line_id"] for p in chosen if p["article_id"] is None)
     for split in SPLITS:
         members = {row.line_id for row in rows if row["split"] == split}
-        summaries = [brute_force.untagged(p["abstract_text"]) for p in chosen if p["line_id"] in members]
+        summaries = [p["abstract_text"] for p in chosen if p["line_id"] in members]
+        longest = max((corpus.led(brute_force.untagged(s)) for s in summaries), default="null")
         report = (tmp_path / f"analysis/analysis_split_{split}.txt").read_text().splitlines()
         assert len(report) == 18
         assert report[0] == f"Total entries:{len(members)}"
-        assert report[5] == f"LED: Max Summary Tokens:{max(map(corpus.led, summaries), default='null')}"
+        assert report[5] == f"LED: Max Summary Tokens:{longest}"
 
 
 def test_curate_short_context(spark, corpus, tmp_path):
@@ -123,7 +124,8 @@ def test_curate_short_context(spark, corpus, tmp_path):
     for split, papers in brute_force.grouped(corpus.counted, "orig_split").items():
         flat = []
         for paper in papers:
-            body, summary = map(brute_force.untagged, (paper["article_text"], paper["abstract_text"]))
+            body = brute_force.untagged(paper["article_text"])
+            summary = brute_force.untagged(paper["abstract_text"])
             counts = {"led_tokens": corpus.led(body), "px_tokens": corpus.px(body)}
             flat.append(paper | counts | {"split": split, "body": body, "summary": summary})
         expected += brute_force.selection(flat, corpus.keywords, 1_024, 65)

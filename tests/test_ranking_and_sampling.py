@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from longfolio.functions.ordering import share_of
+from longfolio.functions.ordering import longest_first, share_of
 from longfolio.operators import joins, ranking, sampling
 from longfolio.operators.selection import rank_longest, rank_longest_fraction
 from longfolio.operators.statistics import length_ratios, token_statistics
@@ -71,7 +71,11 @@ def test_split_sizes_add_up(total, train_share, val_share):
 
 
 def test_settings_out_of_range_are_refused():
-    for make in (lambda: share_of(1, 1.5), lambda: Recipe(papers=0), lambda: Recipe(train_share=80)):
+    for make in (
+        lambda: share_of(1, 1.5),
+        lambda: Recipe(papers=0),
+        lambda: Recipe(train_share=80),
+    ):
         with pytest.raises(ValueError):
             make()
 
@@ -83,7 +87,7 @@ def test_top_k_is_exact_below_and_above_the_bound(skewed, monkeypatch, bound):
     assert_same_rows(rank_longest(skewed, 2_000), brute_force.longest(papers, 2_000))
     assert_same_rows(rank_longest_fraction(skewed, 0.4), brute_force.longest(papers, 12_000))
 
-    order = [F.desc("led_tokens"), F.desc("px_tokens"), F.asc_nulls_last("article_id"), F.col("line_id")]
+    order = longest_first()
     groups = brute_force.grouped(papers, "split").values()
     assert_same_rows(
         ranking.first_k_per_group(skewed, "split", order, 700, "length_rank"),
@@ -120,7 +124,8 @@ def test_fractions_are_exact(spark, fraction, taken):
 
 def test_take_fraction(spark, corpus):
     rows = sorted(selection.take_fraction(spark, corpus.folder).collect())
-    assert_same_rows([r[:2] for r in rows], [(p["line_id"], p["article_id"]) for p in corpus.counted])
+    papers = corpus.rows("papers")
+    assert_same_rows([row[:2] for row in rows], [(p["line_id"], p["article_id"]) for p in papers])
     assert sum(row.taken for row in rows) == round(0.8 * len(rows))
     if lower_half := [row.taken for row in rows[: len(rows) // 2]]:
         assert abs(sum(lower_half) / len(lower_half) - 0.8) <= 2 / math.sqrt(len(rows))
@@ -138,7 +143,8 @@ def test_shuffled_files_follow_the_positions(spark, corpus, tmp_path):
 
 def test_a_shuffle_depends_only_on_the_seed(skewed):
     def order(rows, **options):
-        return [row.line_id for row in sampling.shuffle(rows.select("line_id"), **options).collect()]
+        shuffled = sampling.shuffle(rows.select("line_id"), **options)
+        return [row.line_id for row in shuffled.collect()]
 
     first = order(skewed, partitions=1)
     assert order(skewed.repartition(7), partitions=13) == first

@@ -22,7 +22,8 @@ def test_upsert_and_repeating_it(spark, corpus, tmp_path):
     kept = [p for p in corpus.counted if p["article_id"] not in winners]
     expected = [p | {"origin": "paper", "row_id": p["line_id"]} for p in kept]
     expected += [
-        corpus.count(r) | {"origin": "revision", "row_id": r["revision_id"]} for r in winners.values()
+        corpus.count(revision) | {"origin": "revision", "row_id": revision["revision_id"]}
+        for revision in winners.values()
     ]
     for _ in range(2):
         assert_same_rows(counted_corpus_upsert(spark, corpus.folder, tmp_path), expected)

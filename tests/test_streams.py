@@ -38,7 +38,7 @@ STREAMS = {
 
 
 def forget_last_commit(output):
-    """Make it look as if the stream had stopped after writing its last batch, before noting that."""
+    """Make it look as if the stream stopped after writing its last batch, before noting that."""
     commits = output / "checkpoint/commits"
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
@@ -65,7 +65,7 @@ def test_a_restart_that_replays_a_batch_loses_and_doubles_nothing(spark, awkward
     assert_same_rows(result, expected(awkward))
 
     if table == "paper_lines":
-        quarantined = [r for folder in output.glob("flat/status=bad/*") for r in read_output(folder)]
+        quarantined = [r for path in output.glob("flat/status=bad/*") for r in read_output(path)]
         assert_same_rows(quarantined, sort_lines(rows)[1])
     if table == "paper_revisions":
         rejected = [r for folder in output.glob("rejected/batch=*") for r in read_output(folder)]

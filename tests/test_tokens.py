@@ -15,8 +15,9 @@ from longfolio.functions.tokens import (
     BytePairTokenizer,
     JsonTokenizer,
     SentencePieceTokenizer,
+    TextBatch,
     UnigramTokenizer,
-    count_batch,
+    batch_counter,
 )
 from longfolio.operators.counting import with_token_counts
 from longfolio.queries import tokens
@@ -26,26 +27,22 @@ from tests import brute_force
 from tests.corpora import GAPS, WORDS
 from tests.helpers import assert_same_rows
 
-FRAGMENTS = [*WORDS, *GAPS, *GAPS, "'", "s", "<mask>", "\x85", " ", " ", "\u3000", "—"]
+FRAGMENTS = [*WORDS, *GAPS, *GAPS, "'", "s", "<mask>"]
+FRAGMENTS += ["\x85", "\u1680", "\u2003", "\u3000", "—", "\x7f", "\ufeff", "\u200b"]
 
 texts = st.lists(
     st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6
 )
 
 
-def batch_counter(tokenizer):
-    loaded = tokenizer.load()
-
-    def count(batch):
-        padded = pa.array(["before ", *batch, " after"], pa.string())
-        (counts,) = count_batch(padded.slice(1, len(batch)), [tokenizer], [loaded])
-        return counts.tolist()
-
-    return count
+def list_counter(tokenizer):
+    """Count a list of texts as a slice from the middle of an Arrow array."""
+    count = batch_counter(tokenizer)
+    return lambda batch: count(TextBatch(pa.array(["x y", *batch, " z"])[1:-1])).tolist()
 
 
 def check_against(tokenizer, count_whole_text):
-    count = batch_counter(tokenizer)
+    count = list_counter(tokenizer)
 
     @given(texts)
     @settings(max_examples=300, deadline=None, database=None)
@@ -96,18 +93,18 @@ def test_vocabulary_tables_agree_with_brute_force(sample, tokenizers, name):
 
 def test_merges_go_by_the_rank_of_the_pair_and_leftmost_first():
     merges = ((b"b", b"c"), (b"a", b"b"), (b"ab", b"c"), (b"x", b"x"), (b"x", b"xx"))
-    assert batch_counter(BytePairTokenizer(merges, 0))(["abc", "xxx", "xxxx", ""]) == [2, 2, 2, 0]
+    assert list_counter(BytePairTokenizer(merges, 0))(["abc", "xxx", "xxxx", ""]) == [2, 2, 2, 0]
 
 
 def test_unigram_ties_go_to_the_fewest_pieces_and_unknown_runs_are_one_token():
     pieces = dict.fromkeys("▁abcd", -1.0) | {"cd": -2.0, "abc": -3.0, "a?": -0.1}
-    count = batch_counter(UnigramTokenizer(tuple(pieces.items()), 0))
+    count = list_counter(UnigramTokenizer(tuple(pieces.items()), 0))
     assert count(["abcd", "a?!b", "? ?", " \t", "ａ"]) == [3, 4, 4, 0, 2]
 
 
 def test_a_very_long_word_is_counted_whole(tokenizers):
     for tokenizer in tokenizers.values():
-        short, long = batch_counter(tokenizer)(["qz" * 100, "qz" * 100_000])
+        short, long = list_counter(tokenizer)(["qz" * 100, "qz" * 100_000])
         assert long > 900 * short
 
 
@@ -155,7 +152,7 @@ def test_queries_with_published_files(spark, awkward, byte_level, training_text,
     expected = []
     for paper in awkward.rows("papers"):
         both = [brute_force.joined(paper[name]) for name in ("article_text", "abstract_text")]
-        counts = [len(led.encode(text)) for text in both] + [len(px.encode(text)) + 1 for text in both]
+        counts = [len(led.encode(t)) for t in both] + [len(px.encode(t)) + 1 for t in both]
         expected.append((paper["line_id"], *counts))
     paths = f"{tmp_path}/led.json", f"{tmp_path}/px.model"
     assert_same_rows(tokens.pretrained_token_counts(spark, awkward.folder, *paths), expected)
