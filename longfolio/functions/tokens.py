@@ -33,7 +33,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # The mark by which SentencePiece vocabularies show the start of a word.
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_CACHED_WORDS = 2**19
+_CACHED_WORDS = 2**18
 _LONGEST_CACHED_WORD = 64
 _TIE_BREAK = 2.0**-36
 

@@ -6,21 +6,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The default heading keywords of each section class: introduction, literature, methods, results,
-# conclusion and limitations.
-KEYWORDS_BY_CLASS = {
-    "i": "introduction case purpose objective objectives aim summary background background/aims",
-    "l": "findings literature studies related",
-    "m": "methods method techniques methodology",
-    "r": "results result experiment experiments experimental",
-    "c": "discussion conclusion conclusions concluding",
-    "d": "limitations",
-}
-
+# The default heading keywords and their section classes: i introduction, l literature, m methods,
+# r results, c conclusion, d limitations.
 SECTION_KEYWORDS = {
-    keyword: section_class
-    for section_class, keywords in KEYWORDS_BY_CLASS.items()
-    for keyword in keywords.split()
+    "introduction": "i",
+    "case": "i",
+    "purpose": "i",
+    "objective": "i",
+    "objectives": "i",
+    "aim": "i",
+    "summary": "i",
+    "background": "i",
+    "background/aims": "i",
+    "findings": "l",
+    "literature": "l",
+    "studies": "l",
+    "related": "l",
+    "methods": "m",
+    "method": "m",
+    "techniques": "m",
+    "methodology": "m",
+    "results": "r",
+    "result": "r",
+    "experiment": "r",
+    "experiments": "r",
+    "experimental": "r",
+    "discussion": "c",
+    "conclusion": "c",
+    "conclusions": "c",
+    "concluding": "c",
+    "limitations": "d",
 }
 
 MAX_INLINE_KEYWORDS = 2_000

@@ -67,13 +67,13 @@ def split_sizes(
     return train, val, total - train - val
 
 
-def with_split(
+def split_by_id(
     papers: DataFrame,
     train_share: float = TRAIN_SHARE,
     val_share_of_rest: float = VAL_SHARE_OF_REST,
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Add ``split``, giving train, val and test exact shares of the distinct article ids.
+) -> Column:
+    """Return each paper's split, giving train, val and test exact shares of the distinct ids.
 
     Rows that share an id share a split, so no paper leaks from one into another. The result
     depends only on the set of ids. Rows without an id get a null split.
@@ -85,7 +85,7 @@ def with_split(
         lambda total: list(accumulate(split_sizes(total, train_share, val_share_of_rest)[:2])),
     )
     split = F.when(in_train, "train").when(in_train_or_val, "val").otherwise("test")
-    return papers.withColumn("split", F.when(has_id, split))
+    return F.when(has_id, split).alias("split")
 
 
 def _among_first(

@@ -1,7 +1,9 @@
 """Choose papers by their token counts."""
 
+from bisect import bisect_left
 from collections.abc import Mapping
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from longfolio.schema import COUNT_FIELDS
 TOKEN_BUDGET = 16_384
 SELECTED_PAPERS = 5_000
 
-_QUANTILE_ACCURACY = 1_000
+_BANDS_PER_DOUBLING = 64
 
 
 def limits_for(budget: int) -> dict[str, int]:
@@ -54,14 +56,15 @@ def rank_longest(counted: DataFrame, k: int = SELECTED_PAPERS, key: str = "line_
 def rank_longest_fraction(counted: DataFrame, fraction: float) -> DataFrame:
     """Like :func:`rank_longest`, for a share of the papers that have both counts.
 
-    The pass that counts the papers also finds a length that is safely below the cut, so that only
-    about the wanted share of them is sorted.
+    The papers are first counted in a few thousand bands of length at most. That tells in which
+    band the cut lies, so that the papers below it need not be sorted.
     """
     known = counted.dropna(subset=list(COUNT_FIELDS))
-    below_cut = max(0.0, 1 - fraction - 10 / _QUANTILE_ACCURACY)
-    total, floor = known.agg(
-        F.count("*"), F.percentile_approx("led_tokens", below_cut, _QUANTILE_ACCURACY)
-    ).first()
-    if total >= _QUANTILE_ACCURACY:
-        known = known.where(F.col("led_tokens") >= floor)
-    return rank_longest(known, share_of(total, fraction))
+    band = F.floor(F.log2("led_tokens") * _BANDS_PER_DOUBLING)
+    bands = known.groupBy(band).agg(F.min("led_tokens").alias("shortest"), F.count("*").alias("n"))
+    bands = sorted(bands.collect(), key=lambda row: -row.shortest)
+    k = share_of(sum(row.n for row in bands), fraction)
+    if bands:
+        cut = bands[bisect_left(list(accumulate(row.n for row in bands)), k)]
+        known = known.where(F.col("led_tokens") >= cut.shortest)
+    return rank_longest(known, k)

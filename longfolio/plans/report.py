@@ -17,27 +17,33 @@ from longfolio.workspace import materialize
 
 
 class ReportLine(NamedTuple):
-    """A label and the column that holds its figure."""
+    """A label, the column that holds its figure and the type in which that is written."""
 
     label: str
     figure: str
-    is_whole: bool
+    shown_as: type
 
 
 # The labels of the report file, in order.
 REPORT_LINES = (
-    ReportLine("Total entries:", "total_entries", True),
-    ReportLine("Distinct article_ids:", "distinct_ids", True),
-    *(
-        ReportLine(
-            f"{title} {statistic} {field} Tokens:",
-            f"{model}_{field.lower()}.{figure}_tokens",
-            figure in ("min", "max"),
-        )
-        for model, title in (("led", "LED:"), ("px", "Pegasus-X"))
-        for field in ("Summary", "Text")
-        for figure, statistic in dict(mean="Avg", median="Median", min="Min", max="Max").items()
-    ),
+    ReportLine("Total entries:", "total_entries", int),
+    ReportLine("Distinct article_ids:", "distinct_ids", int),
+    ReportLine("LED: Avg Summary Tokens:", "led_summary.mean_tokens", float),
+    ReportLine("LED: Median Summary Tokens:", "led_summary.median_tokens", float),
+    ReportLine("LED: Min Summary Tokens:", "led_summary.min_tokens", int),
+    ReportLine("LED: Max Summary Tokens:", "led_summary.max_tokens", int),
+    ReportLine("LED: Avg Text Tokens:", "led_text.mean_tokens", float),
+    ReportLine("LED: Median Text Tokens:", "led_text.median_tokens", float),
+    ReportLine("LED: Min Text Tokens:", "led_text.min_tokens", int),
+    ReportLine("LED: Max Text Tokens:", "led_text.max_tokens", int),
+    ReportLine("Pegasus-X Avg Summary Tokens:", "px_summary.mean_tokens", float),
+    ReportLine("Pegasus-X Median Summary Tokens:", "px_summary.median_tokens", float),
+    ReportLine("Pegasus-X Min Summary Tokens:", "px_summary.min_tokens", int),
+    ReportLine("Pegasus-X Max Summary Tokens:", "px_summary.max_tokens", int),
+    ReportLine("Pegasus-X Avg Text Tokens:", "px_text.mean_tokens", float),
+    ReportLine("Pegasus-X Median Text Tokens:", "px_text.median_tokens", float),
+    ReportLine("Pegasus-X Min Text Tokens:", "px_text.min_tokens", int),
+    ReportLine("Pegasus-X Max Text Tokens:", "px_text.max_tokens", int),
 )
 
 
@@ -87,7 +93,7 @@ def format_report(figures: Iterable[Row]) -> str:
 
     def shown(number: int, line: ReportLine) -> object:
         value = values.get(number)
-        return "null" if value is None else int(value) if line.is_whole else value
+        return "null" if value is None else line.shown_as(value)
 
     lines = enumerate(REPORT_LINES, start=1)
     return "".join(f"{line.label}{shown(number, line)}\n" for number, line in lines)

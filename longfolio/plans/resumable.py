@@ -54,7 +54,7 @@ class ResumableCuration:
         protect_inputs(self._spark, self.sources, *outputs)
         recipe = self.recipe
         settings = {
-            "count": ([self._state_of(path) for path in self.sources], dict(self.tokenizers)),
+            "count": (self._input_fingerprint(), dict(self.tokenizers)),
             "select": (self.dictionary.fingerprint(), recipe.budget, recipe.papers, recipe.seed),
             "split": (recipe.train_share, recipe.val_share_of_rest, recipe.seed),
         }
@@ -133,6 +133,7 @@ class ResumableCuration:
     def _marker_path(self, stage: str) -> str:
         return f"{self.output_root}/_stages/{stage}.json"
 
-    def _state_of(self, path: str) -> tuple[str, int, int]:
-        fs = FileSystem(self._spark, path)
-        return fs.qualified(path), fs.total_size(path), fs.modified(path)
+    def _input_fingerprint(self) -> int | None:
+        """Hash the names, sizes and times of the input files, without reading them."""
+        files = self._spark.read.format("binaryFile").load(list(self.sources))
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

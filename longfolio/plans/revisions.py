@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.operators.counting import Tokenizers
+from longfolio.operators.joins import fits_broadcast
 from longfolio.plans.stages import count_papers
 from longfolio.sources.sinks import write_folder
 from longfolio.sources.stored_table import StoredTable
@@ -36,11 +37,18 @@ def merge_revisions(
     write_folder(revisions.where(F.col("article_id").isNull()), rejects_path)
     winners = latest_revisions(revisions)
     stored = table.read_all_versions()
-    if "revision_id" in stored.columns:
-        known = stored.where(F.col("revision_id").isNotNull()).select(
-            F.col("article_id").alias("known_id"), F.struct(*_VERSION).alias("known_version")
-        )
-        outdated = F.struct(*_VERSION) <= F.col("known_version")
-        same_paper = F.col("article_id") == F.col("known_id")
-        winners = winners.join(known, same_paper & outdated, "left_anti")
+    if "revision_id" in stored.columns and not table.is_blank():
+        known = stored.where(F.col("revision_id").isNotNull())
+        revised = revisions.select("article_id")
+        if fits_broadcast(revised):
+            # A small batch then costs a scan of the stored ids, but no shuffle of them.
+            known = known.join(F.broadcast(revised), "article_id", "left_semi")
+        winners = _newer_than(winners, known)
     table.upsert(count_papers(winners, tokenizers))
+
+
+def _newer_than(revisions: DataFrame, known: DataFrame) -> DataFrame:
+    version = F.struct(*_VERSION)
+    known = known.select(F.col("article_id").alias("_known_id"), version.alias("_known_version"))
+    outdated = (F.col("article_id") == F.col("_known_id")) & (version <= F.col("_known_version"))
+    return revisions.join(known, outdated, "left_anti")

@@ -16,6 +16,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from longfolio.functions.headings import blank_punctuation, strip_markup
 from longfolio.functions.text import as_text
@@ -23,7 +24,7 @@ from longfolio.operators.counting import Tokenizers, spread, with_body_counts
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.joins import join_picked
 from longfolio.operators.ranking import with_rank_among
-from longfolio.operators.sampling import random_order, with_split
+from longfolio.operators.sampling import random_order, split_by_id
 from longfolio.operators.sections import clean_headings
 from longfolio.operators.selection import eligible, rank_longest
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
@@ -38,8 +39,9 @@ from longfolio.schema import (
 )
 from longfolio.sources.filesystem import FileSystem, newest, protect_inputs
 from longfolio.sources.jsonl import locate_set, parse_lines, read_papers, require_well_formed
-from longfolio.sources.lines import read_lines_by_split
+from longfolio.sources.lines import read_lines, read_lines_by_split
 from longfolio.sources.sinks import write_file, write_sets
+from longfolio.workspace import materialize
 
 DEFAULT_PARTITIONS = 500
 
@@ -47,6 +49,7 @@ COUNTED = "countedTokens"
 SELECTED = "selectedSamples"
 
 _SELECTED_PER_TASK = 625
+_TEXT_FIELDS = ("article_text", "abstract_text", "sections")
 
 
 def count_papers(papers: DataFrame, tokenizers: Tokenizers) -> DataFrame:
@@ -89,18 +92,21 @@ def select_samples(
     recipe: Recipe = DEFAULT_RECIPE,
     partitions: int = DEFAULT_PARTITIONS,
     key: str = "line_id",
+    fetch_from: DataFrame | None = None,
 ) -> DataFrame:
     """Return the longest eligible papers without their counts, laid out in random order.
 
-    Only ids and counts compete; the texts of the winners are fetched afterwards. They are shuffled
-    so that a reader of the output doesn't meet them by length, over at most ``partitions`` tasks.
+    Only ids and counts compete. The winners are then fetched by their unique ``key``, from
+    ``counted`` itself or from ``fetch_from``, and shuffled over at most ``partitions`` tasks, so
+    that a reader of the output doesn't meet them by length.
     """
     ranked = rank_longest(eligible(counted, dictionary, recipe.budget, key), recipe.papers, key)
     order = random_order("length_rank", recipe.seed)
     places = with_rank_among(ranked, order, recipe.papers, "_place").select(key, "_place")
     tasks = min(partitions, tasks_for_selection(recipe))
+    source = counted if fetch_from is None else fetch_from
     return (
-        join_picked(counted, places, key, at_most=recipe.papers)
+        join_picked(source, places, key, at_most=recipe.papers)
         .repartitionById(tasks, ((F.col("_place") - 1) * tasks / recipe.papers).cast("int"))
         .sortWithinPartitions("_place")
         .drop("_place", *COUNT_FIELDS)
@@ -123,16 +129,26 @@ def run_select(
 ) -> str:
     """Select from the counted corpus, merged or not, whichever was written last."""
     source = newest(spark, f"{data_root}/{COUNTED}.txt", f"{data_root}/counted/{COUNTED}")
-    counted = require_well_formed(read_papers(spark, [source], COUNTED_LINE))
+    lines = read_lines(spark, [source])
+    # Of all lines only the deciding fields are decoded, and only the winners in full.
+    deciding = StructType([field for field in COUNTED_LINE if field.name not in _TEXT_FIELDS])
+    counted = require_well_formed(parse_lines(lines, deciding, keep_other_fields=False))
     counted = counted.withColumnsRenamed({field: name for name, field in COUNT_FIELDS.items()})
-    selected = select_samples(counted, dictionary, recipe, partitions, ROW_KEY)
-    return write_selected(selected, data_root)
+    winners = select_samples(counted, dictionary, recipe, partitions, ROW_KEY, fetch_from=lines)
+    selected = require_well_formed(parse_lines(winners, COUNTED_LINE))
+    return write_selected(selected.drop("file_name", *COUNT_FIELDS.values()), data_root)
 
 
-def split_papers(papers: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
-    """Add ``split``: train, val or test by article id, and ``rejected`` where there is no id."""
-    assigned = with_split(papers, recipe.train_share, recipe.val_share_of_rest, recipe.seed)
-    return assigned.fillna({"split": REJECTED})
+def split_papers(
+    papers: DataFrame, recipe: Recipe = DEFAULT_RECIPE, ids: DataFrame | None = None
+) -> DataFrame:
+    """Add ``split``: train, val or test by article id, and ``rejected`` where there is no id.
+
+    The ids are read twice; ``ids`` may give a copy of them that is cheaper to read than ``papers``.
+    """
+    ids = papers if ids is None else ids
+    split = split_by_id(ids, recipe.train_share, recipe.val_share_of_rest, recipe.seed)
+    return papers.withColumn("split", F.coalesce(split, F.lit(REJECTED)))
 
 
 def write_splits(assigned: DataFrame, root: str, merge: bool = False) -> None:
@@ -146,7 +162,8 @@ def run_split(
     """Split the selected papers into train, validation and test sets of exact sizes."""
     output = f"{data_root}/splits"
     selected = read_papers(spark, [locate_set(spark, data_root, SELECTED)])
-    write_splits(split_papers(selected, recipe), output, merge)
+    ids = materialize(selected.select("article_id"))
+    write_splits(split_papers(selected, recipe, ids), output, merge)
     return output
 
 

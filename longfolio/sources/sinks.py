@@ -73,27 +73,26 @@ def write_sets(
     merge: bool = False,
     order: Sequence[Column] = (),
 ) -> None:
-    """Replace ``root`` by one set of lines per value of the column ``by``, in a single pass.
+    """Write one set of lines per value of the column ``by``, in a single pass.
 
-    A set is the folder ``root/NAME`` or, with ``merge``, the file ``root/NAME.txt``. The
-    ``expected`` sets exist even when they are empty. Bad lines form the set ``quarantine``.
-    ``order`` sorts the lines that come from one partition.
+    The sets are the folders ``root/NAME``, which replace all of ``root``, or with ``merge`` the
+    files ``root/NAME.txt``, which replace only their namesakes. The ``expected`` sets are written
+    even when they are empty. Bad lines form the set ``quarantine``. ``order`` sorts the lines that
+    come from one partition.
     """
     name = F.col(by)
     if BAD_LINE in rows.columns:
         name = F.when(F.col(BAD_LINE).isNull(), name).otherwise(QUARANTINE)
+        expected = [*expected, QUARANTINE]
     fields = [column for column in rows.columns if column != by]
     routed = rows.withColumn(by, name).sortWithinPartitions(by, *order)
     lines = routed.select(F.col(by).alias("set"), json_line(fields))
-    fs = FileSystem(rows.sparkSession, root)
-    if not merge:
-        for set_name, folder in _write_parts(fs, lines, root, expected).items():
-            fs.move(folder, f"{root}/{set_name}")
+    if merge:
+        write_line_files(lines, root, expected)
         return
-    if fs.exists(root):
-        # Overwriting with no rows drops the sets of an earlier run, whatever their form.
-        replace_partitioned(lines.limit(0), "set").text(root)
-    write_line_files(lines, root, expected)
+    fs = FileSystem(rows.sparkSession, root)
+    for set_name, folder in _write_parts(fs, lines, root, expected).items():
+        fs.move(folder, f"{root}/{set_name}")
 
 
 def write_line_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> None:
@@ -119,6 +118,8 @@ def _write_parts(
         for entry in fs.entries(root)
         if entry.name.startswith("set=")
     }
+    if any(name.startswith(("_", ".")) for name in folders):
+        raise ValueError("readers would skip a set whose name is null, empty or starts with _ or .")
     for name in set(expected) - set(folders):
         folders[name] = f"{root}/set={name}"
         fs.make_folder(folders[name])

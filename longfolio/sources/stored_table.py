@@ -1,6 +1,7 @@
 """A Parquet table that changes all at once or not at all."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ class StoredTable:
 
     New rows go to a new folder, and renaming the manifest into place commits them, so a stop
     leaves the old table or the new one. The first folder is the base. An upsert adds a patch,
-    which costs only its own rows; too many patches are folded into a new base.
+    which costs only its own rows; when there are too many, the newest are folded together.
 
-    One writer at a time is assumed. A folder that this object wrote is removed two commits after
-    it was last in force. Those of earlier runs stay; :meth:`unused_folders` lists them.
+    One writer at a time is assumed. A replaced folder stays for one more commit, for the sake of
+    readers, and is then removed if this object wrote it. :meth:`unused_folders` lists the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_patches: int = MAX_PATCHES):
@@ -29,7 +30,7 @@ class StoredTable:
         self._manifest_path = f"{path}/_manifest.json"
         self._max_patches = max_patches
         self._fs = FileSystem(spark, path)
-        self._retired: list[str] = []
+        self._retired: Sequence[str] = ()
 
     def exists(self) -> bool:
         return self._fs.exists(self._manifest_path)
@@ -46,17 +47,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Return the table: a patch's row replaces all earlier rows with its article id."""
-        folders, schema = self._manifest()
-        base = self._read(folders[:1], schema)
-        if len(folders) < 2:
-            return base
-        patches = latest = self._read(folders[1:], schema)
-        if len(folders) > 2:
-            # Folder names, and so file paths, sort in the order of their commits.
-            located = patches.withColumn("_file", F.col("_metadata.file_path"))
-            last_files = located.groupBy("article_id").agg(F.max("_file").alias("_file"))
-            latest = located.join(last_files, ["article_id", "_file"], "left_semi").drop("_file")
-        return exclude_ids(base, patches).unionByName(latest)
+        return self._patched(*self._manifest())
 
     def read_all_versions(self) -> DataFrame:
         """Return the rows together with those that patches replace, which needs no join."""
@@ -65,16 +56,20 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the table, its whole content."""
         earlier = self._manifest()[0] if self.exists() else []
-        self._commit([self._write(rows, 0)], rows.schema)
-        self._retired = earlier
+        self._commit([self._write(rows, 0)], rows.schema, retired=earlier)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, one per non-null article id, in place of the stored rows with their ids."""
         folders, schema = self._manifest()
-        added = [field for field in rows.schema if field.name not in schema.names]
-        self._commit([*folders, self._write(rows, len(folders))], StructType([*schema, *added]))
-        if len(folders) > self._max_patches:
-            self.replace(self.read())
+        patch = self._write(rows, len(folders))
+        if self._read([patch], rows.schema).isEmpty():
+            self._fs.discard_if_own(f"{self._path}/{patch}")
+        else:
+            folders.append(patch)
+        schema = StructType([*schema, *(f for f in rows.schema if f.name not in schema.names)])
+        self._commit(folders, schema)
+        if len(folders) - 1 > self._max_patches:
+            self._fold(folders, schema)
 
     def unused_folders(self) -> list[str]:
         """List the folders that are no longer, or never became, part of the table."""
@@ -82,6 +77,27 @@ class StoredTable:
         entries = self._fs.entries(self._path)
         return [e.path for e in entries if e.name.startswith("rows-") and e.name not in used]
 
+    def _fold(self, folders: list[str], schema: StructType) -> None:
+        """Rewrite the newest folders as one, stopping short of any that is much larger."""
+        sizes = [self._fs.total_size(f"{self._path}/{folder}") for folder in folders]
+        start = len(folders) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        folded = self._write(self._patched(folders[start:], schema), start)
+        self._commit([*folders[:start], folded], schema, retired=folders[start:])
+
+    def _patched(self, folders: list[str], schema: StructType) -> DataFrame:
+        base = self._read(folders[:1], schema)
+        if len(folders) < 2:
+            return base
+        patches = latest = self._read(folders[1:], schema)
+        if len(folders) > 2:
+            # Folder names, and so file paths, sort in the order of the manifest.
+            located = patches.withColumn("_file", F.col("_metadata.file_path"))
+            last_files = located.groupBy("article_id").agg(F.max("_file").alias("_file"))
+            latest = located.join(last_files, ["article_id", "_file"], "left_semi").drop("_file")
+        return exclude_ids(base, patches).unionByName(latest)
+
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
@@ -96,8 +112,9 @@ class StoredTable:
         manifest = json.loads(self._fs.read_bytes(self._manifest_path))
         return manifest["folders"], StructType.fromJson(manifest["schema"])
 
-    def _commit(self, folders: list[str], schema: StructType) -> None:
+    def _commit(self, folders: list[str], schema: StructType, retired: Sequence[str] = ()) -> None:
         manifest = {"folders": folders, "schema": schema.jsonValue()}
         self._fs.write_text(self._manifest_path, json.dumps(manifest))
-        while self._retired:
-            self._fs.discard_if_own(f"{self._path}/{self._retired.pop()}")
+        for folder in self._retired:
+            self._fs.discard_if_own(f"{self._path}/{folder}")
+        self._retired = retired

@@ -47,7 +47,10 @@ def counted_corpus_job(
     dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
     budget: int = TOKEN_BUDGET,
 ) -> StreamJob:
-    """Append papers to the Parquet table ``root/counted``, counted and marked as ``eligible``."""
+    """Append papers to the Parquet table ``root/counted``, counted and marked as ``eligible``.
+
+    The dictionary must be small enough to be inlined; joining one would make the stream stateful.
+    """
     spark, path = papers.sparkSession, f"{root}/counted"
     counted = (
         with_recognised(count_papers(papers, tokenizers), dictionary)

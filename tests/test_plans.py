@@ -5,10 +5,10 @@ import re
 import pytest
 
 from longfolio.operators.counting import with_body_counts
-from longfolio.operators.sampling import shuffle, with_split, with_taken
+from longfolio.operators.sampling import shuffle, with_taken
 from longfolio.operators.selection import limits_for, within_budget
 from longfolio.plans.report import report_figures
-from longfolio.plans.stages import count_papers, flatten, select_samples
+from longfolio.plans.stages import count_papers, flatten, select_samples, split_papers
 from longfolio.queries import headings, ids, selection
 from longfolio.sources.jsonl import parse_lines
 from longfolio.sources.tables import read_table
@@ -28,7 +28,7 @@ def scanned_columns(rows):
 def test_whole_papers_are_counted_split_sampled_and_flattened_in_place(papers, tokenizers):
     for rows in (
         count_papers(papers, tokenizers),
-        with_split(papers),
+        split_papers(papers),
         with_taken(papers, 0.8),
         flatten(papers),
     ):

@@ -47,6 +47,10 @@ def skewed(uncoalesced):
     )
 
 
+def with_split(papers, **options):
+    return papers.withColumn("split", sampling.split_by_id(papers, **options))
+
+
 def test_split_sizes_round_halves_to_even():
     expected = {
         0: (0, 0, 0),
@@ -98,12 +102,12 @@ def test_top_k_is_exact_below_and_above_the_bound(skewed, monkeypatch, bound):
 @pytest.mark.parametrize("n", [0, 1, 3, 25, 35])
 def test_small_splits(spark, n):
     papers = spark.range(2 * n).selectExpr("string(id DIV 2) AS article_id")
-    assert_exact_split(sampling.with_split(papers).collect())
+    assert_exact_split(with_split(papers).collect())
 
 
 def test_a_split_depends_only_on_the_set_of_ids_and_the_seed(skewed):
     def assignment(papers, seed=42):
-        return set(sampling.with_split(papers, seed=seed).select("article_id", "split").collect())
+        return set(with_split(papers, seed=seed).select("article_id", "split").collect())
 
     first = assignment(skewed)
     assert (None, None) in first
@@ -114,7 +118,7 @@ def test_a_split_depends_only_on_the_set_of_ids_and_the_seed(skewed):
 
 def test_sizes_stay_exact_when_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(sampling, "draw", lambda key, seed: F.pmod(F.xxhash64(key), F.lit(3)))
-    assert_exact_split(sampling.with_split(spark.range(50).toDF("article_id")).collect())
+    assert_exact_split(with_split(spark.range(50).toDF("article_id")).collect())
 
 
 @pytest.mark.parametrize(("fraction", "taken"), [(0, 0), (0.1, 2), (0.3, 8), (1, 25)])

@@ -66,3 +66,15 @@ def test_patches_are_folded_and_replaced_folders_removed(spark, tmp_path):
         expected |= changes
         assert_same_rows(table.read(), expected.items())
     assert len(list(tmp_path.glob("rows-*"))) == 2
+
+
+def test_small_patches_never_rewrite_a_large_base_and_empty_ones_leave_no_trace(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_patches=1)
+    table.replace(spark.range(5_000).selectExpr("md5(string(id)) AS article_id", "0 AS version"))
+    base = list(tmp_path.glob("rows-*"))
+    table.upsert(versions(spark))
+    assert list(tmp_path.glob("rows-*")) == base
+    for version in range(1, 4):
+        table.upsert(versions(spark, ("a", version)))
+    assert list(tmp_path.glob("rows-000000-*")) == base
+    assert_same_rows(table.read().groupBy("version").count(), [(0, 5_000), (3, 1)])

@@ -102,6 +102,12 @@ def test_unigram_ties_go_to_the_fewest_pieces_and_unknown_runs_are_one_token():
     assert count(["abcd", "a?!b", "? ?", " \t", "ａ"]) == [3, 4, 4, 0, 2]
 
 
+@pytest.mark.parametrize("batch", [[None], [""], [None, ""], [" "], ["a"], ["a", " b", "", " "]])
+def test_batches_with_hardly_any_bytes(sample, tokenizers, batch):
+    counts = batch_counter(tokenizers["led"])(TextBatch(pa.array(batch, pa.string())))
+    assert counts.tolist() == [sample.led(text or "") for text in batch]
+
+
 def test_a_very_long_word_is_counted_whole(tokenizers):
     for tokenizer in tokenizers.values():
         short, long = list_counter(tokenizer)(["qz" * 100, "qz" * 100_000])
