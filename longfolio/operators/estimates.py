@@ -12,7 +12,7 @@ from longfolio.functions.headings import canonical_heading
 from longfolio.functions.ordering import DEFAULT_SEED, unit_draw
 from longfolio.functions.text import join_sentences
 from longfolio.operators.counting import Tokenizers, with_body_counts
-from longfolio.operators.joins import join_picked
+from longfolio.operators.joins import fetch_picked
 from longfolio.operators.ranking import first_k_per_group
 from longfolio.operators.statistics import STORED_COUNTS, stack
 from longfolio.workspace import materialize
@@ -148,7 +148,7 @@ def sampled_token_means(
         .where(drawn)
         .select("line_id", "weight", "stands_for", "n_papers", "total_weight")
     )
-    counted = with_body_counts(join_picked(papers, sample, "line_id"), tokenizers)
+    counted = with_body_counts(fetch_picked(papers, sample, "line_id"), tokenizers)
     counts = {name: f"{name}_tokens" for name in tokenizers}
     means = counted.groupBy("split", "n_papers", "total_weight").agg(
         F.count("*").alias("n_sampled"),

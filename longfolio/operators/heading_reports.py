@@ -76,10 +76,21 @@ def cleanup_effect(papers: DataFrame, dictionary: KeywordDictionary) -> DataFram
     )
     every_word = heading_words(all_headings(F.concat(*CLEANUPS)))
 
+    def is_known(heading: Column) -> Column:
+        return dictionary.has_keyword(heading_words(heading))
+
+    def is_changed(heading: Column, index: Column) -> Column:
+        return heading != F.get("section_names", index)
+
+    def is_now_known(heading: Column, index: Column) -> Column:
+        as_stored = F.get("known_as_stored", index)
+        return F.when(is_changed(heading, index), is_known(heading)).otherwise(as_stored)
+
     def per_paper(name: str) -> Column:
-        changed = F.filter(name, lambda heading, i: heading != F.get("section_names", i))
-        known = F.filter(name, lambda heading: dictionary.has_keyword(heading_words(heading)))
-        return F.struct(F.array_size(changed).alias("changed"), F.array_size(known).alias("known"))
+        return F.struct(
+            F.array_size(F.filter(name, is_changed)).alias("changed"),
+            F.array_size(F.filter(name, is_now_known)).alias("known"),
+        )
 
     def overall(name: str) -> Column:
         return F.struct(
@@ -90,6 +101,7 @@ def cleanup_effect(papers: DataFrame, dictionary: KeywordDictionary) -> DataFram
 
     totals = (
         dictionary.attach(cleaned, every_word, ["line_id"])
+        .withColumn("known_as_stored", F.transform("section_names", is_known))
         .select(*(per_paper(name).alias(name) for name in CLEANUPS))
         .agg(*(overall(name).alias(name) for name in CLEANUPS))
     )

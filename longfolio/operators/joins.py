@@ -2,13 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from longfolio.operators.ranking import MAX_BOUNDED_K
+from longfolio.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MIN_FILES_TO_SKIP = 2_000
 
 _BYTES_PER_VALUE = 24
 _HOT_IDS = 1_000
@@ -42,6 +45,32 @@ def join_picked(
     return rows.join(F.broadcast(picked) if small else picked, key, how)
 
 
+def fetch_picked(
+    rows: DataFrame, picked: DataFrame, key: str, at_most: int | None = None
+) -> DataFrame:
+    """Like an inner :func:`join_picked`, but skip the files of a large table that hold no pick.
+
+    A few thousand papers lie in a small part of a large table's files. A scan of the stored ``key``
+    alone finds these files, and texts are read from no others.
+    """
+    path = _file_path(rows) if len(rows.inputFiles()) >= MIN_FILES_TO_SKIP else None
+    if path is not None:
+        picked = materialize(picked)
+        if fits_broadcast(picked):
+            located = rows.select(key, path.alias("_file")).join(F.broadcast(picked), key, "semi")
+            files = located.select("_file").distinct().collect()
+            rows = rows.where(path.isin([file for (file,) in files]))
+    return join_picked(rows, picked, key, at_most)
+
+
+def _file_path(rows: DataFrame) -> Column | None:
+    """Return the column of each row's file, or None if the rows aren't those of one file scan."""
+    try:
+        return rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return None
+
+
 def exclude_ids(
     rows: DataFrame,
     taken: DataFrame,

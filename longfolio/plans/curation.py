@@ -12,7 +12,7 @@ from longfolio.functions.ordering import LENGTH_COLUMNS, longest_first
 from longfolio.functions.text import as_text
 from longfolio.operators.counting import Tokenizers, with_body_counts, with_token_counts
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
-from longfolio.operators.joins import join_picked
+from longfolio.operators.joins import fetch_picked, join_picked
 from longfolio.operators.ranking import first_k_per_group
 from longfolio.operators.sampling import random_order, shuffle
 from longfolio.operators.sections import clean_headings, keep_recognised
@@ -52,17 +52,14 @@ def write_chosen(
     key: str = "line_id",
 ) -> None:
     """Write the chosen papers, shuffled and with blanked headings, as one file per split."""
-    places = chosen.select(key, "split", "length_rank")
-    wanted, tasks = F.col("split").isNotNull(), tasks_for_selection(recipe)
+    papers, places = papers.drop("split"), chosen.select(key, "split", "length_rank")
     if BAD_LINE in papers.columns:
         # Bad lines go to quarantine in the same pass. Unlike the selection, they have no bound.
-        wanted, tasks = wanted | F.col(BAD_LINE).isNotNull(), None
-    rows = (
-        join_picked(papers.drop("split"), places, key, at_most=recipe.papers, how="left")
-        .where(wanted)
-        .withColumn(ROW_KEY, F.coalesce("length_rank", F.xxhash64(key)))
-        .drop("length_rank")
-    )
+        marked = join_picked(papers, places, key, at_most=recipe.papers, how="left")
+        rows, tasks = marked.where(F.col("split").isNotNull() | F.col(BAD_LINE).isNotNull()), None
+    else:
+        rows, tasks = fetch_picked(papers, places, key, recipe.papers), tasks_for_selection(recipe)
+    rows = rows.withColumn(ROW_KEY, F.coalesce("length_rank", F.xxhash64(key))).drop("length_rank")
     write_sets(
         shuffle(clean_headings(rows, blank_punctuation), ROW_KEY, recipe.seed, tasks),
         root,
@@ -104,6 +101,6 @@ def short_context_set(
     counted = with_token_counts(candidates, {"tokens": F.col("body")}, tokenizers)
     lengths = within_budget(counted, limits_for(budget)).select("split", *LENGTH_COLUMNS)
     ranked = first_k_per_group(lengths, "split", longest_first(), papers_per_split, "length_rank")
-    return join_picked(flat, materialize(ranked), "line_id").select(
+    return fetch_picked(flat, materialize(ranked), "line_id").select(
         "line_id", "article_id", "split", "length_rank", "led_tokens", "px_tokens", *texts
     )

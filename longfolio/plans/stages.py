@@ -22,7 +22,7 @@ from longfolio.functions.headings import blank_punctuation, strip_markup
 from longfolio.functions.text import as_text
 from longfolio.operators.counting import Tokenizers, spread, with_body_counts
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
-from longfolio.operators.joins import join_picked
+from longfolio.operators.joins import fetch_picked, join_picked
 from longfolio.operators.ranking import with_rank_among
 from longfolio.operators.sampling import random_order, split_by_id
 from longfolio.operators.sections import clean_headings
@@ -91,26 +91,30 @@ def select_samples(
     dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
     recipe: Recipe = DEFAULT_RECIPE,
     partitions: int = DEFAULT_PARTITIONS,
-    key: str = "line_id",
-    fetch_from: DataFrame | None = None,
 ) -> DataFrame:
     """Return the longest eligible papers without their counts, laid out in random order.
 
-    Only ids and counts compete. The winners are then fetched by their unique ``key``, from
-    ``counted`` itself or from ``fetch_from``, and shuffled over at most ``partitions`` tasks, so
-    that a reader of the output doesn't meet them by length.
+    Only ids and counts compete; the texts of the winners are fetched afterwards. They are shuffled,
+    over at most ``partitions`` tasks, so that a reader of the output doesn't meet them by length.
     """
+    places = _draw_places(counted, dictionary, recipe, "line_id")
+    winners = fetch_picked(counted, places, "line_id", at_most=recipe.papers)
+    return _in_place_order(winners, recipe, partitions).drop(*COUNT_FIELDS)
+
+
+def _draw_places(
+    counted: DataFrame, dictionary: KeywordDictionary, recipe: Recipe, key: str
+) -> DataFrame:
+    """Return the ``key`` of each selected paper and its random ``_place`` in the output."""
     ranked = rank_longest(eligible(counted, dictionary, recipe.budget, key), recipe.papers, key)
     order = random_order("length_rank", recipe.seed)
-    places = with_rank_among(ranked, order, recipe.papers, "_place").select(key, "_place")
+    return with_rank_among(ranked, order, recipe.papers, "_place").select(key, "_place")
+
+
+def _in_place_order(winners: DataFrame, recipe: Recipe, partitions: int) -> DataFrame:
     tasks = min(partitions, tasks_for_selection(recipe))
-    source = counted if fetch_from is None else fetch_from
-    return (
-        join_picked(source, places, key, at_most=recipe.papers)
-        .repartitionById(tasks, ((F.col("_place") - 1) * tasks / recipe.papers).cast("int"))
-        .sortWithinPartitions("_place")
-        .drop("_place", *COUNT_FIELDS)
-    )
+    task = ((F.col("_place") - 1) * tasks / recipe.papers).cast("int")
+    return winners.repartitionById(tasks, task).sortWithinPartitions("_place").drop("_place")
 
 
 def write_selected(selected: DataFrame, data_root: str) -> str:
@@ -134,8 +138,10 @@ def run_select(
     deciding = StructType([field for field in COUNTED_LINE if field.name not in _TEXT_FIELDS])
     counted = require_well_formed(parse_lines(lines, deciding, keep_other_fields=False))
     counted = counted.withColumnsRenamed({field: name for name, field in COUNT_FIELDS.items()})
-    winners = select_samples(counted, dictionary, recipe, partitions, ROW_KEY, fetch_from=lines)
-    selected = require_well_formed(parse_lines(winners, COUNTED_LINE))
+    places = _draw_places(counted, dictionary, recipe, ROW_KEY)
+    winners = join_picked(lines, places, ROW_KEY, at_most=recipe.papers)
+    ordered = _in_place_order(winners, recipe, partitions)
+    selected = require_well_formed(parse_lines(ordered, COUNTED_LINE))
     return write_selected(selected.drop("file_name", *COUNT_FIELDS.values()), data_root)
 
 

@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from longfolio.operators import joins
 from longfolio.operators.counting import with_body_counts
 from longfolio.operators.sampling import shuffle, with_taken
 from longfolio.operators.selection import limits_for, within_budget
 from longfolio.plans.report import report_figures
 from longfolio.plans.stages import count_papers, flatten, select_samples, split_papers
-from longfolio.queries import headings, ids, selection
+from longfolio.queries import estimates, headings, ids, preparation, selection
 from longfolio.sources.jsonl import parse_lines
 from longfolio.sources.tables import read_table
-from tests.helpers import plan_of
+from tests.helpers import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -77,3 +79,30 @@ def test_ids_are_aggregated_before_every_shuffle(spark, sample):
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, sample):
     parsed = parse_lines(read_table(spark, sample.folder, "paper_lines"), keep_other_fields=False)
     assert plan_of(parsed.where("article_id IS NOT NULL")).count("from_json") == 1
+
+
+def test_fetching_from_a_table_of_many_files_opens_only_those_with_a_pick(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "MIN_FILES_TO_SKIP", 5)
+    texts = spark.range(100, numPartitions=10).selectExpr("id AS line_id", "string(id) AS text")
+    texts.write.parquet(f"{tmp_path}/a table")
+    rows = spark.read.parquet(f"{tmp_path}/a table").withColumn("split", F.lit("val"))
+    picked = spark.createDataFrame([(3, 1), (77, 2)], "line_id bigint, place int")
+    fetched = joins.fetch_picked(rows.where("line_id > 0"), picked, "line_id")
+    assert joins.fetch_picked(rows.union(rows), picked, "line_id").count() == 4
+
+    # Damaged for the test, the other files would fail the job if it opened them.
+    for file in (tmp_path / "a table").glob("part-0000[!07]*"):
+        file.write_bytes(b"damaged")
+    assert_same_rows(fetched, [(3, "3", "val", 1), (77, "77", "val", 2)])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [preparation.selected_samples, preparation.curate_short_context, estimates.sampled_token_means],
+)
+def test_skipping_files_changes_no_result(spark, awkward, monkeypatch, query):
+    expected = query(spark, awkward.folder).collect()
+    monkeypatch.setattr(joins, "MIN_FILES_TO_SKIP", 1)
+    assert_same_rows(query(spark, awkward.folder), expected)
