@@ -1,6 +1,7 @@
 """Prepare a corpus of JSON-lines papers from the command line."""
 
 import dataclasses
+import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -14,6 +15,7 @@ from longfolio.plans.curation import run_curate
 from longfolio.plans.recipe import Recipe
 from longfolio.plans.report import run_report
 from longfolio.plans.resumable import STAGES, ResumableCuration
+from longfolio.queries import all_queries
 from longfolio.session import build_session
 from longfolio.sources.vocabularies import load_tokenizers
 
@@ -75,6 +77,16 @@ def compact(spark: SparkSession, args: Namespace) -> str:
     return "\n".join(compact_splits(spark, args.data_root, args.output_root or args.data_root))
 
 
+def query(spark: SparkSession, args: Namespace) -> str:
+    """Run a ready-made job over a folder of Parquet tables and store its result as Parquet."""
+    job = all_queries()[args.name]
+    writes_files = "output" in inspect.signature(job).parameters
+    result = job(spark, args.data_root, **({"output": args.output} if writes_files else {}))
+    path = f"{args.output}/{args.name}.parquet"
+    result.write.mode("overwrite").parquet(path)
+    return path
+
+
 _TOKENIZER_FILE = "a tokenizer.json, a SentencePiece .model or a Parquet vocabulary"
 
 OPTIONS = {
@@ -98,6 +110,8 @@ OPTIONS = {
     "type": dict(required=True, help="word for the name of the report"),
     "text_col": dict(default="article_text", help="field with the body"),
     "sum_col": dict(default="abstract_text", help="field with the summary"),
+    "name": dict(required=True, choices=list(all_queries()), metavar="NAME", help="%(choices)s"),
+    "output": dict(required=True, help="folder for the result and the job's files"),
     "only": dict(choices=STAGES, help="run just this stage"),
 }
 
@@ -115,6 +129,7 @@ COMMANDS = {
     curate: (*_TOKENIZERS, *_SELECTION, *_SHARES, "seed"),
     run: ("output_root", *_TOKENIZERS, *_SELECTION, *_SHARES, "seed", "only"),
     compact: ("output_root",),
+    query: ("name", "output"),
 }
 
 
@@ -138,7 +153,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(
         dict(setting.split("=", 1) for setting in args.conf)
     )
-    print(args.command(spark, args))
+    try:
+        print(args.command(spark, args))
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"longfolio: error: {error}") from error
 
 
 def _tokenizers(spark: SparkSession, args: Namespace) -> Tokenizers:

@@ -1,7 +1,7 @@
 """Count the tokens of whole texts, one Arrow batch at a time.
 
 No token of the LED or PX kind spans two words, so a text's count is the sum of its words' counts.
-Each batch is cut into words with array operations, and only the words that the task hasn't met
+Each batch is cut into words with array operations, and only the words that a worker hasn't met
 yet reach the tokenizer library. Counting therefore needs no shuffle, and a frequent word costs
 less than a rare one instead of becoming a hot key.
 """
@@ -20,7 +20,7 @@ import regex
 import sentencepiece
 import tokenizers as tokenizer_library
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -164,9 +164,14 @@ def token_counts(texts: Mapping[str, Column], tokenizers: Mapping[str, Tokenizer
     """
     fields = [f"{model}_{text}" for text in texts for model in tokenizers]
     models = list(tokenizers.values())
+    # A Python worker keeps its copy of a broadcast value from task to task. Stored in this one,
+    # the tokenizers are loaded once per worker and remember the words of earlier tasks.
+    worker_memory = SparkSession.active().sparkContext.broadcast([])
 
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counters = [batch_counter(model) for model in models]
+        counters = worker_memory.value
+        if not counters:
+            counters += [batch_counter(model) for model in models]
         for batch in batches:
             batched_texts = map(TextBatch, batch.flatten())
             columns = [count(text) for text in batched_texts for count in counters]

@@ -3,3 +3,34 @@
 Jobs that write do so under ``output``, by default a new folder in ``spark.checkpoint.dir``. The
 ``_SQL`` constants state the same results in DuckDB's SQL; the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_MODULES = (
+    "preparation",
+    "files",
+    "tokens",
+    "headings",
+    "selection",
+    "ids",
+    "lengths",
+    "revisions",
+    "streams",
+    "estimates",
+    "learning",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Return every query by its name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -15,7 +15,10 @@ def approx_token_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_id_counts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each load day's ids; from these, estimate daily and total distinct ids."""
+    """Store a sketch of each load day's ids; from these, estimate daily and total distinct ids.
+
+    The sketches have a bounded size and can later be combined for any span of days.
+    """
     path = f"{output or new_folder(spark, 'sketches')}/id_sketches"
     sketches = estimates.daily_id_sketches(read_table(spark, sf_dir, "papers"))
     sketches.write.mode("overwrite").parquet(path)
@@ -28,6 +31,9 @@ def approx_frequent_headings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sampled_token_means(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Estimate each split's mean body length under both tokenizers from a sample."""
+    """Estimate each split's mean body length under both tokenizers from a sample.
+
+    A tenth of each split is tokenized, but no fewer than 1,000 papers and no more than 10,000.
+    """
     papers = papers_by_split(spark, sf_dir)
     return estimates.sampled_token_means(papers, both_tokenizers(spark, sf_dir), seed=seed)

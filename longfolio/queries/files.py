@@ -18,7 +18,10 @@ from longfolio.workspace import new_folder, shared_folder
 
 
 def jsonl_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Parse the raw lines into a typed table, with status ``bad`` for the quarantined ones."""
+    """Parse the raw lines into a typed table, with status ``bad`` for the quarantined ones.
+
+    One row per line that isn't blank. A bad line has null fields here and is stored verbatim.
+    """
     path = f"{output or new_folder(spark, 'ingest')}/ingested"
     table = ingest(read_table(spark, sf_dir, "paper_lines"), path)
     return table.select("line_id", "file_name", "status", *PAPER.names)
@@ -30,7 +33,11 @@ FROM {sql.PARSED_LINES}"""
 
 
 def jsonl_schema_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show which fields, of which kinds, each raw file holds, before files are pooled."""
+    """Show which fields, of which kinds, each raw file holds, before files are pooled.
+
+    One row per file, field and JSON kind, with its number of lines and the file's number of
+    objects.
+    """
     return profile_fields(read_table(spark, sf_dir, "paper_lines"))
 
 
@@ -86,7 +93,11 @@ JSONL_ROUNDTRIP_SQL = f"SELECT {', '.join(PAPER_LINE.names)} FROM papers"
 
 
 def split_roundtrip(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the papers as a JSON-lines folder per split and read them back as one table."""
+    """Write the papers as a JSON-lines folder per split and read them back as one table.
+
+    Nothing is lost on the way: nulls, empty lists, padded ids and all Unicode come back as they
+    were.
+    """
     root = f"{output or new_folder(spark, 'export')}/splits"
     write_sets(papers_by_split(spark, sf_dir), root)
     return read_splits(spark, root, PAPER_LINE).select("line_id", "split", *PAPER.names)
@@ -98,14 +109,20 @@ SPLIT_ROUNDTRIP_SQL = f"SELECT line_id, orig_split AS split, {', '.join(PAPER.na
 def sharded_export(
     spark: SparkSession, sf_dir: str, output: str | None = None, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
-    """Spread the papers over shards by article id and return where each row was found again."""
+    """Spread the papers over shards by article id and return where each row was found again.
+
+    All rows of an id lie in one shard, so a tool that works by id can take shards one at a time.
+    """
     root = f"{output or new_folder(spark, 'export')}/shards"
     write_shards(read_table(spark, sf_dir, "papers"), root, shards)
     return read_shards(spark, root, PAPER_LINE).select("line_id", "article_id", "shard")
 
 
 def compact_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Export the papers in parts, merge them into an ordered file per split and locate each row."""
+    """Export the papers in parts, merge them into an ordered file per split and locate each row.
+
+    Lines are ordered by article id, then line id; ``line_no`` is counted in the finished file.
+    """
     shared = shared_folder(spark)
     with FileSystem(spark, shared).staging(shared) as staging:
         write_sets(papers_by_split(spark, sf_dir), f"{staging}/parts")
@@ -122,7 +139,11 @@ FROM papers"""
 
 
 def validate_papers(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write sound and faulty papers apart, and list what is wrong with the faulty ones."""
+    """Write sound and faulty papers apart, and list what is wrong with the faulty ones.
+
+    A paper is faulty if it has no id, if a list of it is null, empty or holds a null, or if its
+    sections and headings differ in number. One row per paper, field and fault.
+    """
     papers = read_table(spark, sf_dir, "papers")
     separate_faulty(papers, f"{output or new_folder(spark, 'validation')}/validated")
     return list_faults(papers)

@@ -44,7 +44,11 @@ SELECT line_id, position, heading, {sql.words("heading")} AS words FROM {sql.HEA
 
 
 def normalize_headings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Strip markup, then blank punctuation, and split every heading into words."""
+    """Strip markup, then blank punctuation, and split every heading into words.
+
+    The other order fails, because blanking destroys the brackets of the markup. One row per
+    heading.
+    """
     cleaned = headings.normalize_heading(F.col("heading"))
     return (
         _headings(spark, sf_dir)
@@ -60,7 +64,10 @@ FROM {sql.HEADINGS}"""
 
 
 def section_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give every heading its deciding keyword and section class."""
+    """Give every heading its deciding keyword and section class.
+
+    Case and punctuation are ignored and the last keyword wins; without one, both columns are null.
+    """
     return classify_headings(_headings(spark, sf_dir), keywords(spark, sf_dir))
 
 
@@ -80,7 +87,10 @@ SELECT line_id, article_id, orig_split FROM papers WHERE {sql.HAS_RECOGNISED_HEA
 
 
 def section_class_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show per split how many papers have an introduction, methods, results and so on."""
+    """Show per split how many papers have an introduction, methods, results and so on.
+
+    One row per split and class of the dictionary, with zeros where nothing matches.
+    """
     return heading_reports.class_coverage(papers_by_split(spark, sf_dir), keywords(spark, sf_dir))
 
 
@@ -111,7 +121,10 @@ GROUP BY heading QUALIFY heading_rank <= 100"""
 
 
 def keyword_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show how often each keyword matches and how many papers would be lost without it."""
+    """Show how often each keyword matches and how many papers would be lost without it.
+
+    One row per keyword; ``sole_papers`` are those in which no other keyword matches.
+    """
     papers = read_table(spark, sf_dir, "papers")
     return heading_reports.keyword_hits(papers, keywords(spark, sf_dir))
 
@@ -126,7 +139,10 @@ FROM section_keywords LEFT JOIN hits USING (keyword) GROUP BY keyword, section_c
 
 
 def heading_cleanup_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measure how each heading cleanup changes which headings and papers are recognised."""
+    """Measure how each heading cleanup changes which headings and papers are recognised.
+
+    One row each for ``none``, ``markup``, ``punctuation`` and ``both``.
+    """
     papers = read_table(spark, sf_dir, "papers")
     return heading_reports.cleanup_effect(papers, keywords(spark, sf_dir))
 

@@ -25,7 +25,10 @@ UNION ALL SELECT 'all', count(*), count(article_id), count(DISTINCT article_id)
 
 
 def repeated_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the ids on several rows, and show whether these are copies or different papers."""
+    """List the ids on several rows, and show whether these are copies or different papers.
+
+    ``n_bodies`` is 1 where all rows of an id have the same body.
+    """
     return identity.repeated_ids(papers_by_split(spark, sf_dir))
 
 
@@ -36,7 +39,10 @@ FROM papers WHERE article_id IS NOT NULL GROUP BY article_id HAVING count(*) > 1
 
 
 def split_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check that the delivered splits are disjoint by id, and measure any overlap."""
+    """Check that the delivered splits are disjoint by id, and measure any overlap.
+
+    One row per split and other split: the ids they share and the first one's rows that carry them.
+    """
     return identity.split_overlap(papers_by_split(spark, sf_dir))
 
 

@@ -21,7 +21,10 @@ def _train_and_rest(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFr
 
 
 def token_count_estimator(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Learn token counts from the training papers; show estimate and true count for the others."""
+    """Learn token counts from the training papers; show estimate and true count for the others.
+
+    The estimates come from the saved model, which looks only at the size and make-up of the body.
+    """
     path = f"{output or new_folder(spark, 'model')}/token_estimator.json"
     train, rest = _train_and_rest(spark, sf_dir)
     tokenizers, body = both_tokenizers(spark, sf_dir), join_sentences("article_text")
@@ -54,7 +57,11 @@ def section_class_model(spark: SparkSession, sf_dir: str, output: str | None = N
 
 
 def keyword_expansion(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Grow the keyword dictionary from the headings and store it as a table that filters accept."""
+    """Grow the keyword dictionary from the headings and store it as a table that filters accept.
+
+    A word joins a class once at least 5 of its headings, 80% of its classified ones and 25% of all,
+    have that class. ``added_round`` tells in which iteration it did; the given keywords have 0.
+    """
     path = f"{output or new_folder(spark, 'model')}/grown_keywords"
     seeds = read_table(spark, sf_dir, "section_keywords")
     grown = grow_dictionary(read_table(spark, sf_dir, "papers"), seeds)

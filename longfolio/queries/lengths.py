@@ -18,7 +18,11 @@ FIGURES = ("mean_tokens", "median_tokens", "min_tokens", "max_tokens")
 
 
 def corpus_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the 18-line report on papers whose texts are sentence lists; return its figures."""
+    """Write the 18-line report on papers whose texts are sentence lists; return its figures.
+
+    Sentence tags are not counted. :func:`longfolio.plans.report.run_report` does the same for a
+    file.
+    """
     figures = report_figures(read_table(spark, sf_dir, "papers"), both_tokenizers(spark, sf_dir))
     root = output or new_folder(spark, "report")
     return write_report(figures, report_path(root, "corpus", "papers.txt"))
@@ -39,7 +43,11 @@ def flat_corpus_report(
     text_column: str = "body_text",
     summary_column: str = "summary_text",
 ) -> DataFrame:
-    """Write the 18-line report on flat papers, whose strings count as they are, tags included."""
+    """Write the 18-line report on flat papers, whose strings count as they are, tags included.
+
+    Either column may also be a sentence list. Other columns, such as leftover token ids, are not
+    read.
+    """
     flat = read_table(spark, sf_dir, "flat_papers")
     figures = report_figures(flat, both_tokenizers(spark, sf_dir), text_column, summary_column)
     root = output or new_folder(spark, "report")
@@ -79,7 +87,10 @@ FROM bands"""
 
 
 def split_token_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the token statistics of the splits side by side, to check that they are alike."""
+    """Put the token statistics of the splits side by side, to check that they are alike.
+
+    One row per split, tokenizer and field (``summary`` or ``text``); sentence tags are not counted.
+    """
     tokenizers = both_tokenizers(spark, sf_dir)
     counted = with_field_counts(papers_by_split(spark, sf_dir), tokenizers)
     names = [f"{model}_{field}" for model in tokenizers for field in ("summary", "text")]
@@ -94,7 +105,10 @@ def split_token_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def section_token_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show where the token budget goes: the LED lengths of sections by section class."""
+    """Show where the token budget goes: the LED lengths of sections by section class.
+
+    A section takes the class of the heading at its position, or ``none``.
+    """
     sections = explode_sections(read_table(spark, sf_dir, "papers"))
     sections = classify_headings(sections, keywords(spark, sf_dir))
     sections = sections.fillna({"section_class": "none"})

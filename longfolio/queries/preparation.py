@@ -34,7 +34,8 @@ from longfolio.workspace import new_folder
 def counted_corpus(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Pool the validation and test papers, blank heading punctuation and count body tokens.
 
-    Returns the counted corpus as read back from its JSON lines.
+    Returns the counted corpus as read back from its JSON lines, one row per pooled paper.
+    :func:`longfolio.plans.stages.run_count` does the same for files under a data root.
     """
     papers = pooled(read_table(spark, sf_dir, "papers"))
     counted = stages.count_papers(papers, both_tokenizers(spark, sf_dir))
@@ -47,7 +48,11 @@ def counted_corpus(spark: SparkSession, sf_dir: str, output: str | None = None)
 def selected_samples(
     spark: SparkSession, sf_dir: str, output: str | None = None, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataFrame:
-    """Write the longest eligible counted papers in random order; return each one's line number."""
+    """Write the longest eligible counted papers in random order; return each one's line number.
+
+    A paper is eligible if both stored counts fit the budget and a heading has a keyword. The file
+    has no counts. :func:`longfolio.plans.stages.run_select` does the same for a counted file.
+    """
     counted = read_table(spark, sf_dir, "counted_papers")
     selected = stages.select_samples(counted, keywords(spark, sf_dir), recipe)
     path = stages.write_selected(selected, output or new_folder(spark, "selected"))
@@ -57,7 +62,11 @@ def selected_samples(
 def exact_split(
     spark: SparkSession, sf_dir: str, output: str | None = None, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataFrame:
-    """Split all papers anew by article id, write the sets and return each accepted row's split."""
+    """Split all papers anew by article id, write the sets and return each accepted row's split.
+
+    Train, val and test get exactly 80, 10 and 10 percent of the distinct ids; rows without an id
+    are written to ``rejected``. :func:`longfolio.plans.stages.run_split` does the same for files.
+    """
     assigned = stages.split_papers(read_table(spark, sf_dir, "papers"), recipe)
     stages.write_splits(assigned, f"{output or new_folder(spark, 'split')}/splits")
     return assigned.where(F.col("split") != REJECTED).select("line_id", "article_id", "split")
@@ -80,7 +89,11 @@ WHERE n_ids > 0"""
 
 
 def cleaned_splits(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Strip the markup from the headings of every split and write the splits again."""
+    """Strip the markup from the headings of every split and write the splits again.
+
+    Returns every paper's cleaned headings. :func:`longfolio.plans.stages.run_clean` does the same
+    for files under a data root.
+    """
     cleaned = clean_headings(papers_by_split(spark, sf_dir), strip_markup)
     write_sets(cleaned, f"{output or new_folder(spark, 'cleaned')}/cleaned")
     return cleaned.select("line_id", "split", "article_id", "section_names")
@@ -93,7 +106,11 @@ FROM papers"""
 
 
 def basic_dataset(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write each split as plain body and abstract strings, and return what was written."""
+    """Write each split as plain body and abstract strings, and return what was written.
+
+    This is the form that training code reads: no labels, no sections, sentence tags kept.
+    :func:`longfolio.plans.stages.run_flatten` does the same for files under a data root.
+    """
     root = stages.flat_folder(output or new_folder(spark, "flat"))
     write_sets(stages.flatten(papers_by_split(spark, sf_dir)), root)
     written = read_splits(spark, root, FLAT_LINE)
@@ -112,6 +129,7 @@ def curate_corpus(
     """Pool, count, filter, take the longest papers and write exact train, val and test sets.
 
     Returns the accepted papers with their counts, length rank and split.
+    :func:`longfolio.plans.curation.run_curate` does the same for files under a data root.
     """
     papers = pooled(read_table(spark, sf_dir, "papers"))
     chosen = choose_papers(papers, both_tokenizers(spark, sf_dir), keywords(spark, sf_dir), recipe)
@@ -148,7 +166,10 @@ def curate_short_context(
     budget: int = SHORT_BUDGET,
     papers_per_split: int = SHORT_PAPERS_PER_SPLIT,
 ) -> DataFrame:
-    """Write and return a flat, tag-free set for a short-context model, keeping the given splits."""
+    """Write and return a flat, tag-free set for a short-context model, keeping the given splits.
+
+    Each split keeps its longest papers that fit ``budget`` and have a recognised heading.
+    """
     chosen = short_context_set(
         papers_by_split(spark, sf_dir),
         both_tokenizers(spark, sf_dir),

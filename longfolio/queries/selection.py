@@ -53,7 +53,10 @@ LONGEST_FRACTION_SQL = f"{_RANKED_SQL} QUALIFY length_rank <= round_even(count(*
 def seeded_shuffle(
     spark: SparkSession, sf_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write all papers in a repeatable random order and return each one's position in it."""
+    """Write all papers in a repeatable random order and return each one's position in it.
+
+    The part files, read in name order, follow ``position``.
+    """
     papers = read_table(spark, sf_dir, "papers")
     folder = f"{output or new_folder(spark, 'shuffle')}/shuffled"
     write_folder(sampling.shuffle(papers, seed=seed), folder)
@@ -63,13 +66,19 @@ def seeded_shuffle(
 def take_fraction(
     spark: SparkSession, sf_dir: str, fraction: float = 0.8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Mark a repeatable random sample of exactly ``fraction`` of the papers as ``taken``."""
+    """Mark a repeatable random sample of exactly ``fraction`` of the papers as ``taken``.
+
+    Rows are drawn one by one, whatever their id; use the exact split to keep ids together.
+    """
     papers = read_table(spark, sf_dir, "papers").select("line_id", "article_id")
     return sampling.with_taken(papers, fraction, seed=seed)
 
 
 def exclude_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove the papers whose id an earlier release has taken."""
+    """Remove the papers whose id an earlier release has taken.
+
+    Ids are compared exactly. Papers without an id stay.
+    """
     papers = read_table(spark, sf_dir, "papers").select("line_id", "article_id", "orig_split")
     return joins.exclude_ids(papers, read_table(spark, sf_dir, "held_ids"))
 
@@ -79,13 +88,20 @@ SELECT line_id, article_id, orig_split FROM papers ANTI JOIN held_ids USING (art
 
 
 def selection_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show how many papers and tokens survive each step of the recipe."""
+    """Show how many papers and tokens survive each step of the recipe.
+
+    Six rows: the input, pooling, the LED budget, the PX budget, the heading rule and the cut.
+    """
     counted = count_papers(read_table(spark, sf_dir, "papers"), both_tokenizers(spark, sf_dir))
     return selection_reports.funnel(counted, keywords(spark, sf_dir))
 
 
 def selection_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tell for every counted paper whether it is selected or which rule removed it."""
+    """Tell for every counted paper whether it is selected or which rule removed it.
+
+    The verdicts are, in order of precedence, ``no_count``, ``over_both``, ``over_led``,
+    ``over_px``, ``no_heading``, and then ``selected`` or ``below_cut``.
+    """
     counted = read_table(spark, sf_dir, "counted_papers")
     judged = selection_reports.with_verdict(counted, keywords(spark, sf_dir))
     return judged.select("line_id", "article_id", "verdict")
@@ -105,7 +121,10 @@ LEFT JOIN (SELECT line_id, length_rank FROM {sql.RANKED_ELIGIBLE}) USING (line_i
 
 
 def budget_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare context budgets by the papers that fit them and stay eligible."""
+    """Compare context budgets by the papers that fit them and stay eligible.
+
+    One row per budget from 512 to 16,384 tokens, all from one pass over the stored counts.
+    """
     counted = read_table(spark, sf_dir, "counted_papers")
     return selection_reports.budget_sweep(counted, keywords(spark, sf_dir))
 

@@ -16,7 +16,10 @@ from longfolio.workspace import new_folder
 
 
 def stream_basic_dataset(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Parse and flatten raw lines as they arrive, appending them to the flat set of their split."""
+    """Parse and flatten raw lines as they arrive, appending them to the flat set of their split.
+
+    Blank lines are skipped and bad ones quarantined.
+    """
     lines = stream_table(spark, sf_dir, "paper_lines")
     flat = flat_dataset_job(lines, output or new_folder(spark, "stream")).catch_up()
     return flat.select("line_id", "split", "article_id", "article_text", "abstract_text")
@@ -29,7 +32,10 @@ FROM {sql.PARSED_LINES} WHERE doc IS NOT NULL"""
 
 
 def stream_counted_corpus(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Count validation and test papers as they arrive and mark the eligible ones."""
+    """Count validation and test papers as they arrive and mark the eligible ones.
+
+    A paper is eligible if both counts fit the budget and a heading has a keyword.
+    """
     job = counted_corpus_job(
         pooled(stream_table(spark, sf_dir, "papers")),
         output or new_folder(spark, "stream"),
@@ -76,7 +82,10 @@ def stream_id_counts(spark: SparkSession, sf_dir: str, output: str | None = None
 def stream_revision_upsert(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a table of each paper's latest revision and its token counts as revisions arrive."""
+    """Keep a table of each paper's latest revision and its token counts as revisions arrive.
+
+    The latest revision is that with the latest time, however late or often it is delivered.
+    """
     revisions = stream_table(spark, sf_dir, "paper_revisions")
     root = output or new_folder(spark, "stream")
     job = revision_upsert_job(revisions, root, both_tokenizers(spark, sf_dir))

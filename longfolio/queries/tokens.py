@@ -44,7 +44,10 @@ def bpe_token_counts(
     merges: DataFrame | None = None,
     special_tokens: int = SPECIAL_TOKENS["led"],
 ) -> DataFrame:
-    """Count the byte-level BPE tokens of every whole body and abstract."""
+    """Count the byte-level BPE tokens of every whole body and abstract.
+
+    This is the LED way of counting. ``merges`` replaces the vocabulary table; tags are counted.
+    """
     merges = read_table(spark, sf_dir, "bpe_merges") if merges is None else merges
     return _count_papers(spark, sf_dir, byte_pair_tokenizer(merges, special_tokens))
 
@@ -55,7 +58,11 @@ def unigram_token_counts(
     pieces: DataFrame | None = None,
     special_tokens: int = SPECIAL_TOKENS["px"],
 ) -> DataFrame:
-    """Count the unigram tokens of every whole body and abstract."""
+    """Count the unigram tokens of every whole body and abstract.
+
+    This is the Pegasus-X way of counting. ``pieces`` replaces the vocabulary table; tags are
+    counted.
+    """
     pieces = read_table(spark, sf_dir, "unigram_pieces") if pieces is None else pieces
     return _count_papers(spark, sf_dir, unigram_tokenizer(pieces, special_tokens))
 
@@ -74,7 +81,10 @@ def sentencepiece_token_counts(
 def pretrained_token_counts(
     spark: SparkSession, sf_dir: str, led_path: str | None = None, px_path: str | None = None
 ) -> DataFrame:
-    """Count every whole body and abstract with two published tokenizer files, as the models do."""
+    """Count every whole body and abstract with two published tokenizer files, as the models do.
+
+    Each path names a ``tokenizer.json`` or a SentencePiece ``.model``. Special tokens are included.
+    """
     tokenizers = load_tokenizers(
         spark,
         led_path or _default_path(DEFAULT_LED_FILE),

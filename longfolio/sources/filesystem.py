@@ -109,6 +109,8 @@ class FileSystem:
 
     def read_bytes(self, path: str, max_bytes: int = 2**20) -> bytes:
         """Read a small file, such as a marker or a tokenizer."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
         if self.total_size(path) > max_bytes:
             raise ValueError(f"{path} is larger than {max_bytes:,} bytes")
         with closing(self._fs.open(self._path(path))) as stream:
@@ -152,7 +154,7 @@ def newest(spark: SparkSession, *paths: str) -> str:
     fs = FileSystem(spark, paths[0])
     found = [path for path in paths if fs.exists(path)]
     if not found:
-        raise FileNotFoundError(" or ".join(paths))
+        raise FileNotFoundError(f"found no input at {' or '.join(paths)}")
     return max(found, key=fs.modified)
 
 

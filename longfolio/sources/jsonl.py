@@ -17,6 +17,7 @@ from longfolio.schema import BAD_LINE, OTHER_FIELDS, PAPER, PAPER_LINE, QUARANTI
 from longfolio.session import overridden
 from longfolio.sources.filesystem import FileSystem, newest
 from longfolio.sources.lines import read_lines, without_blank_lines
+from longfolio.sources.sinks import UNFINISHED_SET
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -44,12 +45,13 @@ def locate_set(spark: SparkSession, root: str, name: str) -> str:
 
 def split_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """Map the name of each split that has a folder under ``root`` to that folder."""
+    folders = [entry for entry in FileSystem(spark, root).entries(root) if entry.is_folder]
+    if not folders or any(entry.name.startswith(UNFINISHED_SET) for entry in folders):
+        raise FileNotFoundError(f"{root} holds no finished split folders")
     return {
         unquote(entry.name): entry.path
-        for entry in FileSystem(spark, root).entries(root)
-        if entry.is_folder
-        and not entry.name.startswith(("_", "."))
-        and entry.name not in (QUARANTINE, REJECTED)
+        for entry in folders
+        if not entry.name.startswith(("_", ".")) and entry.name not in (QUARANTINE, REJECTED)
     }
 
 
@@ -80,17 +82,18 @@ def parse_lines(
     """Replace ``raw_line`` by the fields of ``schema``, skipping blank lines.
 
     A line is bad unless it is exactly one JSON object whose declared fields are absent, null or
-    of their type. A bad line has null fields and stands verbatim, with its origin, in ``BAD_LINE``.
+    of their type; only in a string's place is another value accepted, as its text. A bad line has
+    null fields and stands verbatim, with its origin, in ``BAD_LINE``.
     """
     raw = F.col("raw_line")
     # Parsed as a member of an outer object, a line with text after its object is caught too.
-    envelope = StructType().add("line", schema).add("error", "string")
-    enveloped = F.concat(F.lit('{"line":'), raw, F.lit("}"))
+    envelope = StructType().add("line", schema).add("end", "boolean").add("error", "string")
+    enveloped = F.concat(F.lit('{"line":'), raw, F.lit(',"end":true}'))
     outcome = F.from_json(enveloped, envelope, STRICT_JSON | {"columnNameOfCorruptRecord": "error"})
     # Filters don't move below a generator, so none of them can cause a line to be parsed again.
     parsed = without_blank_lines(lines).withColumn("_parsed", F.explode(F.array(outcome)))
 
-    fits = F.expr("_parsed.line IS NOT NULL AND _parsed.error IS NULL")
+    fits = F.expr("_parsed.line IS NOT NULL AND _parsed.end <=> true AND _parsed.error IS NULL")
     origin = [name for name in ("line_id", "file_name", "line_no") if name in lines.columns]
     added = {
         "_parsed": F.when(fits, F.col("_parsed.line")),

@@ -14,6 +14,9 @@ from longfolio.sources.merging import merge_parts
 
 DEFAULT_SHARDS = 500
 
+# How the folder of a set is named until it gets its plain name.
+UNFINISHED_SET = "set="
+
 # Spark's default formats would cut timestamps to milliseconds.
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -114,14 +117,14 @@ def _write_parts(
     """Write ``lines`` partitioned by ``set`` and return the folder of each set."""
     replace_partitioned(lines, "set").text(root)
     folders = {
-        entry.name.removeprefix("set="): entry.path
+        entry.name.removeprefix(UNFINISHED_SET): entry.path
         for entry in fs.entries(root)
-        if entry.name.startswith("set=")
+        if entry.name.startswith(UNFINISHED_SET)
     }
     if any(name.startswith(("_", ".")) for name in folders):
         raise ValueError("readers would skip a set whose name is null, empty or starts with _ or .")
     for name in set(expected) - set(folders):
-        folders[name] = f"{root}/set={name}"
+        folders[name] = f"{root}/{UNFINISHED_SET}{name}"
         fs.make_folder(folders[name])
     return folders
 

@@ -121,10 +121,17 @@ def test_clean_flatten_compact_and_report(awkward, root, command):
         assert report == folder / f"analysis/analysis_x_{file}"
         longest = max(awkward.led(form(summary)) for summary in summaries)
         assert report.read_text().splitlines()[5] == f"LED: Max Summary Tokens:{longest}"
-    with pytest.raises(ValueError, match="has the field body"):
+    with pytest.raises(SystemExit, match="has the field body"):
         command("report", flat, "--file", "val", "--type", "x", "--text-col", "body")
 
 
+def test_any_ready_made_job_runs_by_name(spark, awkward, command, tmp_path):
+    for name, rows in (("token_stats", 2), ("flat_corpus_report", 18)):
+        result = command("query", awkward.folder, "--name", name, "--output", tmp_path)
+        assert spark.read.parquet(str(result)).count() == rows
+    assert (tmp_path / "analysis/analysis_flat_flat_papers.txt").exists()
+
+
 def test_a_stopped_curation_resumes_and_redoes_only_what_changed(
     spark, root, tokenizers, command, tmp_path, monkeypatch
 ):
