@@ -81,7 +81,8 @@ class KeywordDictionary:
     def attach(self, rows: DataFrame, words: Column, key: Sequence[str]) -> DataFrame:
         """Prepare ``rows``, which ``key`` identifies, for looking up any of their ``words``.
 
-        A large dictionary joins to each row the few entries that it needs.
+        A large dictionary joins to each row the few entries that it needs. Frequent words skew that
+        join, which is a plain one so that adaptive execution can split them.
         """
         if not self._is_table:
             return rows

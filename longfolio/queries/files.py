@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from longfolio.operators.counting import spread
 from longfolio.operators.joins import pool
 from longfolio.operators.validation import list_faults
 from longfolio.plans.compaction import compact_splits, read_places
@@ -16,6 +17,8 @@ from longfolio.sources.sinks import DEFAULT_SHARDS, write_folder, write_sets, wr
 from longfolio.sources.tables import read_table
 from longfolio.workspace import new_folder, shared_folder
 
+_MIN_PARTS = 4
+
 
 def jsonl_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Parse the raw lines into a typed table, with status ``bad`` for the quarantined ones.
@@ -125,7 +128,7 @@ def compact_export(spark: SparkSession, sf_dir: str, output: str | None = None)
     """
     shared = shared_folder(spark)
     with FileSystem(spark, shared).staging(shared) as staging:
-        write_sets(papers_by_split(spark, sf_dir), f"{staging}/parts")
+        write_sets(spread(papers_by_split(spark, sf_dir), _MIN_PARTS), f"{staging}/parts")
         merged = compact_splits(spark, f"{staging}/parts", output or new_folder(spark, "compact"))
     return read_places(spark, merged)
 

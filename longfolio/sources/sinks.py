@@ -88,7 +88,9 @@ def write_sets(
         name = F.when(F.col(BAD_LINE).isNull(), name).otherwise(QUARANTINE)
         expected = [*expected, QUARANTINE]
     fields = [column for column in rows.columns if column != by]
-    routed = rows.withColumn(by, name).sortWithinPartitions(by, *order)
+    routed = rows.withColumn(by, name)
+    if order:
+        routed = routed.sortWithinPartitions(by, *order)
     lines = routed.select(F.col(by).alias("set"), json_line(fields))
     if merge:
         write_line_files(lines, root, expected)
