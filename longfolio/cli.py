@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from longfolio.operators.counting import Tokenizers
-from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary, load_dictionary
 from longfolio.plans import stages
 from longfolio.plans.compaction import compact_splits
 from longfolio.plans.curation import run_curate
@@ -166,7 +166,7 @@ def _tokenizers(spark: SparkSession, args: Namespace) -> Tokenizers:
 def _dictionary(spark: SparkSession, args: Namespace) -> KeywordDictionary:
     if not args.keywords:
         return DEFAULT_DICTIONARY
-    return KeywordDictionary.from_table(spark.read.parquet(args.keywords))
+    return load_dictionary(spark.read.parquet(args.keywords))
 
 
 def _recipe(args: Namespace) -> Recipe:

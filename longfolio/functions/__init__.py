@@ -1 +1 @@
-"""Column expressions for texts, headings, keywords, orderings and token counts."""
+"""Column expressions for texts, headings, orderings and token counts."""

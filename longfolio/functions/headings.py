@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 # The punctuation marks that are blanked in headings.
 PUNCTUATION_MARKS = '.,;:!?*&()[]{}|"'
 
-# Typesetting leftovers in headings. Each pattern is deleted from the result of the one before.
-MARKUP_PATTERNS = (r"\[sec\p{Nd}*\]", r"\[sec:level\p{Nd}*\]", r"\*")
+# The typesetting leftovers in headings, in the order in which they are deleted.
+SECTION_MARK = r"\[sec\p{Nd}*\]"
+LEVEL_MARK = r"\[sec:level\p{Nd}*\]"
+EMPHASIS_MARK = "*"
 
 # A run of characters other than Unicode white space and the separators U+001C to U+001F.
-WORD_PATTERN = r"[^\p{Z}\x09-\x0d\x1c-\x1f\x85]+"
+WORD_PATTERN = r"[^\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]+"
 
-PUNCTUATION_PATTERN = "[" + "".join("\\" + mark for mark in PUNCTUATION_MARKS) + "]"
+_PUNCTUATION_PATTERN = "[" + "".join("\\" + mark for mark in PUNCTUATION_MARKS) + "]"
 
 
 def blank_punctuation(heading: Column) -> Column:
     """Replace each punctuation mark by one space, so that ``results:`` reads as ``results``."""
-    return F.regexp_replace(heading, PUNCTUATION_PATTERN, " ")
+    return F.regexp_replace(heading, _PUNCTUATION_PATTERN, " ")
 
 
 def strip_markup(heading: Column) -> Column:
-    """Delete ``[sec2]``, ``[sec:level1]`` and asterisks."""
-    for pattern in MARKUP_PATTERNS:
-        heading = F.regexp_replace(heading, pattern, "")
-    return heading
+    """Delete ``[sec2]``, then ``[sec:level1]``, then asterisks, each from what is left."""
+    unmarked = F.regexp_replace(F.regexp_replace(heading, SECTION_MARK, ""), LEVEL_MARK, "")
+    # Few headings have a mark, and searching their bytes is far cheaper than running the patterns.
+    unmarked = F.when(heading.contains("[sec"), unmarked).otherwise(heading)
+    return F.replace(unmarked, F.lit(EMPHASIS_MARK))
 
 
 def normalize_heading(heading: Column) -> Column:
@@ -44,7 +47,7 @@ def plain_words(heading: Column) -> Column:
 
 def canonical_heading(heading: Column) -> Column:
     """Return one spelling for headings that differ only in case, punctuation and spacing."""
-    return F.array_join(plain_words(heading), " ")
+    return F.concat_ws(" ", plain_words(heading))
 
 
 def all_headings(headings: Column | str) -> Column:

@@ -6,155 +6,25 @@ yet reach the tokenizer library. Counting therefore needs no shuffle, and a freq
 less than a rare one instead of becoming a hot key.
 """
 
-import functools
-import json
 import sys
-import unicodedata
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
-import sentencepiece
-import tokenizers as tokenizer_library
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from longfolio.functions.tokenizers import Tokenizer
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The pattern by which byte-level BPE models cut a text before merging.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# The mark by which SentencePiece vocabularies show the start of a word.
-WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-
-_CACHED_WORDS = 2**18
-_LONGEST_CACHED_WORD = 64
-_TIE_BREAK = 2.0**-36
-
-
-class Tokenizer(Protocol):
-    """A vocabulary as plain data that can be sent to tasks and loaded there."""
-
-    special_tokens: int
-    """The number of tokens that the model adds to every text."""
-
-    counts_by_word: bool
-    """Whether no token can reach from a word into the space after it."""
-
-    marks_start: bool
-    """Whether a word may count differently at the start of a text."""
-
-    def load(self) -> Callable[[str], int]:
-        """Return a function that counts a text's tokens, special ones left out."""
-
-
-@dataclass(frozen=True)
-class BytePairTokenizer:
-    """Byte-level BPE, as in LED, given by its merges from first to last."""
-
-    merges: tuple[tuple[bytes, bytes], ...]
-    special_tokens: int = 2
-    counts_by_word = True
-    marks_start = False
-
-    def load(self) -> Callable[[str], int]:
-        # Latin-1 gives every byte a character of its own, which is all the model needs.
-        pairs = [(left.decode("latin-1"), right.decode("latin-1")) for left, right in self.merges]
-        symbols = {chr(byte) for byte in range(256)}
-        symbols.update(symbol for left, right in pairs for symbol in (left, right, left + right))
-        ids = {symbol: number for number, symbol in enumerate(symbols)}
-        tokenize = tokenizer_library.models.BPE(ids, pairs, cache_capacity=0).tokenize
-        cut = regex.compile(BYTE_LEVEL_PATTERN).findall
-        return lambda text: sum(
-            len(tokenize(match.encode().decode("latin-1"))) for match in cut(text)
-        )
-
-
-@dataclass(frozen=True)
-class UnigramTokenizer:
-    """A unigram model, as in Pegasus-X, given by its pieces and their log probabilities."""
-
-    pieces: tuple[tuple[str, float], ...]
-    special_tokens: int = 1
-    counts_by_word = True
-    marks_start = False
-
-    def load(self) -> Callable[[str], int]:
-        # A run of characters outside the alphabet is one unknown token, so no piece may cover one.
-        # Every piece pays a trifle, which makes the fewest pieces win among cuts of equal score.
-        alphabet = {piece for piece, _ in self.pieces if len(piece) == 1}
-        usable = [
-            (piece, score - _TIE_BREAK)
-            for piece, score in self.pieces
-            if piece and alphabet.issuperset(piece)
-        ]
-        tokenize = tokenizer_library.models.Unigram([("unknown token", 0.0), *usable], 0).tokenize
-        cut = regex.compile(r"\S+").findall
-        return lambda text: sum(
-            len(tokenize(WORD_START + word)) for word in cut(unicodedata.normalize("NFKC", text))
-        )
-
-
-@dataclass(frozen=True)
-class JsonTokenizer:
-    """The contents of a published ``tokenizer.json``, used without truncation or padding."""
-
-    definition: bytes
-    special_tokens: int = 2
-    marks_start = False
-
-    @functools.cached_property
-    def counts_by_word(self) -> bool:
-        """True for plain byte-level models; any other kind is given whole texts."""
-        settings = json.loads(self.definition)
-        cutter = settings.get("pre_tokenizer") or {}
-        return (
-            not settings.get("normalizer")
-            and cutter.get("type") == "ByteLevel"
-            and cutter.get("use_regex", True)
-            and not cutter.get("add_prefix_space", True)
-            and not any(
-                token.get("rstrip") or " " in token["content"]
-                for token in settings.get("added_tokens", ())
-            )
-        )
-
-    def load(self) -> Callable[[str], int]:
-        model = tokenizer_library.Tokenizer.from_buffer(self.definition)
-        model.no_truncation()
-        model.no_padding()
-        return lambda text: len(model.encode(text, add_special_tokens=False))
-
-
-@dataclass(frozen=True)
-class SentencePieceTokenizer:
-    """The contents of a published SentencePiece ``.model`` file."""
-
-    definition: bytes
-    special_tokens: int = 1
-    marks_start = True
-
-    @functools.cached_property
-    def counts_by_word(self) -> bool:
-        """True if white space only ever starts a piece; any other model is given whole texts."""
-        model = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
-        pieces = model.id_to_piece(list(range(len(model))))
-        if WORD_START not in pieces or any(WORD_START in p.lstrip(WORD_START) for p in pieces):
-            return False
-        # Where runs of white space are kept, normalizing must not turn a word's end into one.
-        characters = "".join(map(chr, range(ord("!"), 0xD800)))
-        keeps_characters = model.normalize(characters).endswith(characters)
-        return keeps_characters or model.normalize("a  b") == model.normalize("a b")
-
-    def load(self) -> Callable[[str], int]:
-        model = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
-        return lambda text: len(model.encode(text))
+# A worker remembers this many words per tokenizer, in about 50 MB.
+MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORD_BYTES = 64
 
 
 def token_counts(texts: Mapping[str, Column], tokenizers: Mapping[str, Tokenizer]) -> Column:
@@ -163,18 +33,12 @@ def token_counts(texts: Mapping[str, Column], tokenizers: Mapping[str, Tokenizer
     Returns a struct with one bigint field ``{tokenizer}_{text}`` per pair. Null counts as empty.
     """
     fields = [f"{model}_{text}" for text in texts for model in tokenizers]
-    models = list(tokenizers.values())
-    # A Python worker keeps its copy of a broadcast value from task to task. Stored in this one,
-    # the tokenizers are loaded once per worker and remember the words of earlier tasks.
-    worker_memory = SparkSession.active().sparkContext.broadcast([])
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    counter = SparkSession.active().sparkContext.broadcast(BatchCounter(tokenizers.values()))
 
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counters = worker_memory.value
-        if not counters:
-            counters += [batch_counter(model) for model in models]
         for batch in batches:
-            batched_texts = map(TextBatch, batch.flatten())
-            columns = [count(text) for text in batched_texts for count in counters]
+            columns = [counts for text in batch.flatten() for counts in counter.value.count(text)]
             yield pa.StructArray.from_arrays(columns, fields)
 
     result = StructType([StructField(name, LongType()) for name in fields])
@@ -183,61 +47,91 @@ def token_counts(texts: Mapping[str, Column], tokenizers: Mapping[str, Tokenizer
     return count_all(F.struct(*(text.alias(name) for name, text in texts.items())))
 
 
-class TextBatch:
-    """An Arrow array of texts that is cut into words once, for all tokenizers."""
-
-    def __init__(self, texts: pa.Array):
-        self.texts = texts.cast(pa.large_binary()).fill_null(b"")
-
-    @functools.cached_property
-    def words(self) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Cut before each space that follows a word, so that words keep their leading white space.
-
-        Returns the distinct words, the code of every word and the index of each text's first word.
-        """
-        texts = self.texts
-        _, offsets, content = texts.buffers()
-        starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(content, np.uint8)[: starts[-1]]
-        ends = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" ")))
-        # White space beyond ASCII is two bytes from C2 or three from E1 to E3. Not cutting is safe.
-        second_last, third_last = (data.take(ends - back, mode="clip") for back in (1, 2))
-        spaces = ends[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))] + 1
-        spaces = np.delete(spaces, np.isin(spaces, starts, kind="table"))
-        places = np.searchsorted(spaces, starts)
-        cuts = np.insert(spaces, places, starts)
-        buffers = [None, pa.py_buffer(cuts), content]
-        words = pa.Array.from_buffers(texts.type, len(cuts) - 1, buffers)
-        coded = words.dictionary_encode()
-        first_words = places[:-1] + np.arange(len(texts))
-        return _decoded(coded.dictionary), coded.indices.to_numpy(), first_words
-
-
-def batch_counter(tokenizer: Tokenizer) -> Callable[[TextBatch], np.ndarray]:
-    """Load a tokenizer and return a function that gives the token counts of a batch's texts."""
-    count = tokenizer.load()
-    count_first = count_later = _cached(count)
-    if tokenizer.marks_start:
-        count_later = _cached(lambda word: count("a" + word) - count_first("a"))
-
-    def by_word(batch: TextBatch) -> np.ndarray:
-        distinct, codes, first_words = batch.words
-        counts = np.fromiter(map(count_later, distinct), np.int64)[codes]
-        if tokenizer.marks_start:
-            counts[first_words] = [count_first(distinct[code]) for code in codes[first_words]]
-        return np.add.reduceat(counts, first_words) + tokenizer.special_tokens
+class BatchCounter:
+    """Counts Arrow arrays of texts under several tokenizers, which it loads on first use."""
+
+    def __init__(self, tokenizers: Iterable[Tokenizer]):
+        self._tokenizers = list(tokenizers)
+        self._loaded: list[_LoadedTokenizer] = []
 
-    def by_text(batch: TextBatch) -> np.ndarray:
-        return np.fromiter(map(count, _decoded(batch.texts)), np.int64) + tokenizer.special_tokens
+    def count(self, texts: pa.Array) -> list[np.ndarray]:
+        """Return, for each tokenizer, the counts of the texts, special tokens included."""
+        if not self._loaded:
+            self._loaded = [_LoadedTokenizer(tokenizer) for tokenizer in self._tokenizers]
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        words = _cut_into_words(texts)
+        return [tokenizer.count(texts, words) for tokenizer in self._loaded]
 
-    return by_word if tokenizer.counts_by_word else by_text
 
+class _Words(NamedTuple):
+    """The words of text ``i`` are ``distinct[codes[bounds[i] : bounds[i + 1]]]``."""
 
-def _decoded(values: pa.Array) -> list[str]:
-    return [value.decode(errors="replace") for value in values.to_numpy(zero_copy_only=False)]
+    distinct: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
 
 
-def _cached(count: Callable[[str], int]) -> Callable[[str], int]:
-    """Remember the counts of recent short words, in bounded memory."""
-    remembered = functools.lru_cache(_CACHED_WORDS)(count)
-    return lambda word: remembered(word) if len(word) <= _LONGEST_CACHED_WORD else count(word)
+def _cut_into_words(texts: pa.LargeBinaryArray) -> _Words:
+    """Cut before the spaces that follow a word, so that words keep their leading white space.
+
+    The words are only new offsets into the bytes of the texts.
+    """
+    _, offsets, content = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(content, np.uint8)[: starts[-1]]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[starts] = is_cut[_spaces_after_words(data)] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return _Words(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, starts))
+
+
+def _spaces_after_words(utf8: np.ndarray) -> np.ndarray:
+    """Find the spaces that surely follow no white space. Missing one only makes a longer word."""
+    last = np.flatnonzero((utf8[1:] == ord(" ")) & (utf8[:-1] > ord(" ")))
+    # White space beyond ASCII is two bytes that start with C2 or three that start with E1 to E3.
+    second_last, third_last = utf8[last - 1], utf8[last - 2]
+    doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    return last[~doubtful] + 1
+
+
+class _RememberedCounts(dict):
+    """Maps encoded texts to their counts, working out new ones and keeping the short ones."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, text: bytes) -> int:
+        count = self._count(text.decode(errors="replace"))
+        if len(text) <= MAX_REMEMBERED_WORD_BYTES:
+            if len(self) >= MAX_REMEMBERED_WORDS:
+                self.clear()
+            self[text] = count
+        return count
+
+    def of(self, texts: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, texts), np.int64, len(texts))
+
+
+class _LoadedTokenizer:
+    def __init__(self, tokenizer: Tokenizer):
+        count = tokenizer.load()
+        self._special_tokens = tokenizer.special_tokens
+        self._by_word = tokenizer.counts_by_word()
+        self._at_start = self._after_word = _RememberedCounts(count)
+        if tokenizer.marks_start:
+            lead_in = count("a")
+            self._after_word = _RememberedCounts(lambda word: count("a" + word) - lead_in)
+
+    def count(self, texts: pa.Array, words: _Words) -> np.ndarray:
+        if not self._by_word:
+            return self._at_start.of(texts.to_numpy(zero_copy_only=False)) + self._special_tokens
+        has_words = np.diff(words.bounds) > 0
+        firsts = words.bounds[:-1][has_words]
+        per_word = self._after_word.of(words.distinct)[words.codes]
+        per_word[firsts] = self._at_start.of(words.distinct[words.codes[firsts]])
+        totals = np.full(len(texts), self._special_tokens, np.int64)
+        totals[has_words] += np.add.reduceat(per_word, firsts)
+        return totals

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.functions.headings import canonical_heading
-from longfolio.operators.dictionary import MAX_INLINE_KEYWORDS, KeywordDictionary
+from longfolio.operators.dictionary import MAX_INLINE_KEYWORDS, KeywordDictionary, load_dictionary
 from longfolio.workspace import materialize
 
 MIN_SUPPORT = 5
@@ -30,12 +30,12 @@ def grow_dictionary(
     entries = seeds.selectExpr(
         "keyword", "section_class", "0 AS added_round", "bigint(NULL) AS support"
     )
-    dictionary = KeywordDictionary.from_table(entries, max_inline)
+    dictionary = load_dictionary(entries, max_inline)
     for iteration in count(1):
         learned = _qualifying_words(headings, dictionary)
         learned = learned.withColumn("added_round", F.lit(iteration))
         entries = materialize(entries.unionByName(learned).hint("rebalance"))
-        earlier, dictionary = dictionary, KeywordDictionary.from_table(entries, max_inline)
+        earlier, dictionary = dictionary, load_dictionary(entries, max_inline)
         if dictionary.size() == earlier.size():
             break
     return entries
@@ -48,7 +48,7 @@ def _qualifying_words(headings: DataFrame, dictionary: KeywordDictionary) -> Dat
     classified = F.when(F.col("section_class").isNotNull(), F.col("n"))
     support = F.col("support")
     return (
-        dictionary.attach(headings, words, ["heading"])
+        dictionary.attach(headings, words)
         .withColumn("section_class", dictionary.heading_class(words))
         .select("n", "section_class", F.explode(new_words).alias("keyword"))
         .groupBy("keyword", "section_class")

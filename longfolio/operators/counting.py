@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 
 from longfolio.functions.text import join_sentences
-from longfolio.functions.tokens import Tokenizer, token_counts
+from longfolio.functions.tokenizers import Tokenizer
+from longfolio.functions.tokens import token_counts
 
 Tokenizers = Mapping[str, Tokenizer]
 

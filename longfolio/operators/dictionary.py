@@ -1,11 +1,15 @@
 """The dictionary of heading keywords and their section classes."""
 
-import json
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longfolio.functions.constants import constant
+from longfolio.operators.joins import join_lookup
+from longfolio.workspace import materialize
+
 # The default heading keywords and their section classes: i introduction, l literature, m methods,
 # r results, c conclusion, d limitations.
 SECTION_KEYWORDS = {
@@ -40,71 +44,43 @@ SECTION_KEYWORDS = {
 
 MAX_INLINE_KEYWORDS = 2_000
 
-_ROW_ENTRIES = "_keyword_classes"
-
 
-class KeywordDictionary:
+class KeywordDictionary(ABC):
     """Lower-case keywords and their classes, with expressions that look words up.
 
-    A small dictionary is a constant in the plan, so matching needs no shuffle. A large one stays
-    a table and is joined. The expressions work alike on rows that went through :meth:`attach`.
+    The expressions work on rows that went through :meth:`attach`.
     """
 
-    def __init__(self, entries: Mapping[str, str] | DataFrame):
-        self._entries = entries
-        self._is_table = isinstance(entries, DataFrame)
-
-    @classmethod
-    def from_table(
-        cls, table: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS
-    ) -> "KeywordDictionary":
-        """Take the dictionary from a table with a unique ``keyword`` and its ``section_class``."""
-        table = table.select("keyword", "section_class")
-        head = table.limit(max_inline + 1).collect()
-        return cls(dict(head) if len(head) <= max_inline else table)
-
+    @abstractmethod
     def table(self, spark: SparkSession) -> DataFrame:
         """Return the entries as rows of ``keyword`` and ``section_class``."""
-        if self._is_table:
-            return self._entries
-        return spark.tvf.explode(self._classes()).toDF("keyword", "section_class")
 
+    @abstractmethod
     def size(self) -> int:
-        return self._entries.count() if self._is_table else len(self._entries)
+        """Return the number of keywords."""
 
+    @abstractmethod
     def fingerprint(self) -> tuple:
         """Return a value that changes when the entries do."""
-        if self._is_table:
-            return tuple(self._entries.selectExpr("bit_xor(xxhash64(*))").first())
-        return tuple(sorted(self._entries.items()))
 
-    def attach(self, rows: DataFrame, words: Column, key: Sequence[str]) -> DataFrame:
-        """Prepare ``rows``, which ``key`` identifies, for looking up any of their ``words``.
-
-        A large dictionary joins to each row the few entries that it needs. Frequent words skew that
-        join, which is a plain one so that adaptive execution can split them.
-        """
-        if not self._is_table:
-            return rows
-        hits = (
-            rows.select(*key, F.explode(F.array_distinct(words)).alias("keyword"))
-            .join(self._entries, "keyword")
-            .groupBy(*key)
-            .agg(F.collect_list(F.struct("keyword", "section_class")).alias(_ROW_ENTRIES))
-        )
-        entries = F.map_from_entries(F.coalesce(_ROW_ENTRIES, F.array()))
-        return rows.join(hits, list(key), "left").withColumn(_ROW_ENTRIES, entries)
+    @abstractmethod
+    def is_keyword(self, word: Column) -> Column:
+        """Tell whether a lower-case word is in the dictionary."""
+
+    @abstractmethod
+    def class_of(self, keyword: Column | str) -> Column:
+        """Return a keyword's class, or null for any other word."""
+
+    def attach(self, rows: DataFrame, words: Column) -> DataFrame:
+        """Prepare ``rows`` for looking up any of their ``words``."""
+        return rows
 
     def detach(self, rows: DataFrame) -> DataFrame:
         """Drop what :meth:`attach` added."""
-        return rows.drop(_ROW_ENTRIES) if self._is_table else rows
-
-    def is_keyword(self, word: Column) -> Column:
-        if self._is_table:
-            return F.map_contains_key(_ROW_ENTRIES, word)
-        return word.isin(list(self._entries))
+        return rows
 
     def has_keyword(self, words: Column) -> Column:
+        """Tell whether any of ``words`` is a keyword."""
         return F.exists(words, self.is_keyword)
 
     def keywords_in(self, words: Column) -> Column:
@@ -115,17 +91,79 @@ class KeywordDictionary:
         """Return the keyword that decides a heading's class: its last one, or null."""
         return F.try_element_at(self.keywords_in(words), F.lit(-1))
 
-    def class_of(self, keyword: Column | str) -> Column:
-        return F.try_element_at(self._classes(), keyword)
-
     def heading_class(self, words: Column) -> Column:
         """Return the class of a heading with these words, or null if it has no keyword."""
         return self.class_of(self.last_keyword(words))
 
-    def _classes(self) -> Column:
-        if self._is_table:
-            return F.col(_ROW_ENTRIES)
-        return F.from_json(F.lit(json.dumps(dict(self._entries))), "map<string,string>")
+
+class InlineDictionary(KeywordDictionary):
+    """A small dictionary. It is a constant in the plan, so matching needs no shuffle."""
+
+    def __init__(self, entries: Mapping[str, str]):
+        self._entries = dict(entries)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.tvf.explode(self._as_map()).toDF("keyword", "section_class")
+
+    def size(self) -> int:
+        return len(self._entries)
+
+    def fingerprint(self) -> tuple:
+        return tuple(sorted(self._entries.items()))
+
+    def is_keyword(self, word: Column) -> Column:
+        return word.isin(list(self._entries))
+
+    def class_of(self, keyword: Column | str) -> Column:
+        return F.try_element_at(self._as_map(), keyword)
+
+    def _as_map(self) -> Column:
+        return constant(self._entries, "map<string,string>")
+
+
+class JoinedDictionary(KeywordDictionary):
+    """A dictionary of any size. Each row is joined to the few entries that its words need."""
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return self._table
+
+    def size(self) -> int:
+        return self._table.count()
+
+    def fingerprint(self) -> tuple:
+        return tuple(self._table.agg(F.bit_xor(F.xxhash64("keyword", "section_class"))).first())
+
+    def is_keyword(self, word: Column) -> Column:
+        return self.class_of(word).isNotNull()
+
+    def class_of(self, keyword: Column | str) -> Column:
+        return F.try_element_at("_entries", keyword)
+
+    def attach(self, rows: DataFrame, words: Column) -> DataFrame:
+        if rows.isStreaming:
+            raise ValueError(f"a stream can match at most {MAX_INLINE_KEYWORDS:,} keywords")
+        keyed = rows.withColumn("_wording", F.sha2(F.concat_ws(" ", words), 256))
+        wanted = keyed.select("_wording", F.explode(words).alias("keyword")).distinct()
+        found = (
+            join_lookup(wanted, self._table, "keyword", "inner")
+            .groupBy("_wording")
+            .agg(F.collect_list(F.struct("keyword", "section_class")).alias("_entries"))
+        )
+        attached = join_lookup(keyed, materialize(found), "_wording", "left").drop("_wording")
+        return attached.withColumn("_entries", F.map_from_entries("_entries"))
+
+    def detach(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("_entries")
+
+
+def load_dictionary(table: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS) -> KeywordDictionary:
+    """Take a dictionary from a table with a unique ``keyword`` and its ``section_class``."""
+    table = table.select("keyword", "section_class")
+    head = table.limit(max_inline + 1).collect()
+    return InlineDictionary(dict(head)) if len(head) <= max_inline else JoinedDictionary(table)
 
 
-DEFAULT_DICTIONARY = KeywordDictionary(SECTION_KEYWORDS)
+DEFAULT_DICTIONARY = InlineDictionary(SECTION_KEYWORDS)

@@ -17,7 +17,7 @@ from longfolio.functions.headings import (
 )
 from longfolio.operators.dictionary import KeywordDictionary
 from longfolio.operators.ranking import with_rank_among
-from longfolio.operators.statistics import stack
+from longfolio.operators.reshaping import aggregate_into_rows
 
 CLEANUPS = {
     "none": lambda heading: heading,
@@ -69,12 +69,6 @@ def unmatched_headings(papers: DataFrame, dictionary: KeywordDictionary, k: int
 
 def cleanup_effect(papers: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
     """Count, for each of :data:`CLEANUPS`, the headings it changes and what is then recognised."""
-    cleaned = papers.select(
-        "line_id",
-        "section_names",
-        *(F.transform("section_names", cleanup).alias(name) for name, cleanup in CLEANUPS.items()),
-    )
-    every_word = heading_words(all_headings(F.concat(*CLEANUPS)))
 
     def is_known(heading: Column) -> Column:
         return dictionary.has_keyword(heading_words(heading))
@@ -86,27 +80,28 @@ def cleanup_effect(papers: DataFrame, dictionary: KeywordDictionary) -> DataFram
         as_stored = F.get("known_as_stored", index)
         return F.when(is_changed(heading, index), is_known(heading)).otherwise(as_stored)
 
-    def per_paper(name: str) -> Column:
-        return F.struct(
-            F.array_size(F.filter(name, is_changed)).alias("changed"),
-            F.array_size(F.filter(name, is_now_known)).alias("known"),
-        )
-
-    def overall(name: str) -> Column:
+    def per_paper(cleanup: str) -> Column:
         return F.struct(
-            F.coalesce(F.sum(f"{name}.changed"), F.lit(0)).alias("changed_headings"),
-            F.coalesce(F.sum(f"{name}.known"), F.lit(0)).alias("recognised_headings"),
-            F.count_if(F.col(f"{name}.known") > 0).alias("recognised_papers"),
+            F.array_size(F.filter(cleanup, is_changed)).alias("changed"),
+            F.array_size(F.filter(cleanup, is_now_known)).alias("known"),
         )
 
-    totals = (
-        dictionary.attach(cleaned, every_word, ["line_id"])
+    def line(cleanup: str) -> dict[str, Column]:
+        return {
+            "cleanup": F.lit(cleanup),
+            "changed_headings": F.zeroifnull(F.sum(f"{cleanup}.changed")),
+            "recognised_headings": F.zeroifnull(F.sum(f"{cleanup}.known")),
+            "recognised_papers": F.count_if(F.col(f"{cleanup}.known") > 0),
+        }
+
+    forms = {name: F.transform("section_names", cleanup) for name, cleanup in CLEANUPS.items()}
+    every_word = heading_words(all_headings(F.concat(*forms)))
+    judged = (
+        dictionary.attach(papers.select("section_names").withColumns(forms), every_word)
         .withColumn("known_as_stored", F.transform("section_names", is_known))
         .select(*(per_paper(name).alias(name) for name in CLEANUPS))
-        .agg(*(overall(name).alias(name) for name in CLEANUPS))
     )
-    stacked = stack(totals, {name: name for name in CLEANUPS}, label="cleanup", value="figures")
-    return stacked.select("cleanup", "figures.*")
+    return aggregate_into_rows(judged, map(line, CLEANUPS))
 
 
 def _count_items(
@@ -117,7 +112,7 @@ def _count_items(
     Each paper emits its distinct items and then all of them, so one aggregation gives all three.
     """
     every_word = plain_words(all_headings("section_names"))
-    listed = dictionary.attach(papers, every_word, ["line_id"]).select(*by, items.alias("items"))
+    listed = dictionary.attach(papers, every_word).select(*by, items.alias("items"))
     listed = listed.withColumn("distinct", F.array_distinct("items"))
     emitted = listed.select(
         *by,

@@ -1,20 +1,27 @@
-"""Combine tables, keeping wide rows from being shuffled where possible and hot keys harmless."""
+"""Combine tables, keeping wide rows from being shuffled where possible and hot keys harmless.
+
+Nothing is broadcast unless its size has a known bound or has been measured.
+"""
 
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from longfolio.operators.ranking import MAX_BOUNDED_K
-from longfolio.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+
 MIN_FILES_TO_SKIP = 2_000
+"""With fewer files than this, a few thousand picks lie in nearly all of them."""
 
 _BYTES_PER_VALUE = 24
-_HOT_IDS = 1_000
+_BYTES_PER_NESTED_CHARACTER = 16
+
+# Every key outside the commonest 1,000 is on less than a thousandth of the rows.
+_HOT_KEYS = 1_000
 _SALTS = 1024
 
 
@@ -23,13 +30,50 @@ def pool(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def fits_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether a table of numbers and strings is small enough to broadcast."""
-    row_bytes = F.lit(_BYTES_PER_VALUE * (len(keys.columns) + 1))
-    for field in keys.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure, erring on the large side, whether a table is small enough to broadcast."""
+    row_bytes = F.lit(_BYTES_PER_VALUE * (len(rows.columns) + 1)).cast("bigint")
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType):
+            weight = 1 if isinstance(field.dataType, StringType) else _BYTES_PER_NESTED_CHARACTER
+            length = F.octet_length(rows[field.name].cast("string")).cast("bigint")
+            row_bytes += F.coalesce(length, F.lit(0)) * weight
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join ``rows``, any share of which may have one ``key``, to the distinct rows of ``lookup``.
+
+    A small lookup table is broadcast. Otherwise both sides are shuffled, with the rows of the most
+    frequent keys, null among them, salted over many tasks. ``how`` is inner or a left join.
+    """
+    if fits_broadcast(lookup, max_broadcast_bytes):
+        return rows.join(F.broadcast(lookup.distinct()), key, how)
+
+    key_hash = F.xxhash64(key)
+    sizes = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > _SALTS)
+    is_hot = key_hash.isin([row.hash for row in sizes.orderBy(F.desc("count")).take(_HOT_KEYS)])
+    own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+    salted_lookup = lookup.distinct().withColumn("_salt", F.explode(all_salts))
+    return rows.withColumn("_salt", own_salt).join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
+def exclude_ids(
+    rows: DataFrame,
+    taken: DataFrame,
+    key: str = "article_id",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Keep the rows whose ``key`` equals none in ``taken``. A null key equals nothing."""
+    ids = taken.select(key).where(F.col(key).isNotNull())
+    return join_lookup(rows, ids, key, "left_anti", max_broadcast_bytes).select(*rows.columns)
 
 
 def join_picked(
@@ -37,12 +81,11 @@ def join_picked(
 ) -> DataFrame:
     """Join ``rows`` to the narrow table ``picked`` from them, adding the columns that they lack.
 
-    ``key`` is unique in both. ``picked`` is broadcast if it is known to have ``at_most`` a bounded
-    number of rows; without such a bound it is measured, and so should be materialized.
+    ``key`` identifies the rows. ``picked`` is broadcast if it is known to have ``at_most`` a
+    bounded number of rows; without such a bound it is measured, and so should be materialized.
     """
     picked = picked.select(key, *(name for name in picked.columns if name not in rows.columns))
-    small = fits_broadcast(picked) if at_most is None else at_most <= MAX_BOUNDED_K
-    return rows.join(F.broadcast(picked) if small else picked, key, how)
+    return rows.join(F.broadcast(picked) if _is_small(picked, at_most) else picked, key, how)
 
 
 def fetch_picked(
@@ -51,46 +94,28 @@ def fetch_picked(
     """Like an inner :func:`join_picked`, but skip the files of a large table that hold no pick.
 
     A few thousand papers lie in a small part of a large table's files. A scan of the stored ``key``
-    alone finds these files, and texts are read from no others.
+    alone finds these files, and texts are read from no others. ``picked`` should be materialized.
     """
-    path = _file_path(rows) if len(rows.inputFiles()) >= MIN_FILES_TO_SKIP else None
-    if path is not None:
-        picked = materialize(picked)
-        if fits_broadcast(picked):
-            located = rows.select(key, path.alias("_file")).join(F.broadcast(picked), key, "semi")
-            files = located.select("_file").distinct().collect()
-            rows = rows.where(path.isin([file for (file,) in files]))
+    path = _file_path(rows) if has_many_files(rows) else None
+    if path is not None and _is_small(picked, at_most):
+        located = rows.select(key, path.alias("_file"))
+        files = located.join(F.broadcast(picked), key, "left_semi").select("_file").distinct()
+        rows = rows.where(path.isin([file for (file,) in files.collect()]))
     return join_picked(rows, picked, key, at_most)
 
 
+def has_many_files(rows: DataFrame) -> bool:
+    """Tell whether it pays to find out which files hold the wanted rows."""
+    return len(rows.inputFiles()) >= MIN_FILES_TO_SKIP
+
+
+def _is_small(picked: DataFrame, at_most: int | None) -> bool:
+    return fits_broadcast(picked) if at_most is None else at_most <= MAX_BOUNDED_K
+
+
 def _file_path(rows: DataFrame) -> Column | None:
     """Return the column of each row's file, or None if the rows aren't those of one file scan."""
     try:
         return rows.metadataColumn("_metadata")["file_path"]
     except AnalysisException:
         return None
-
-
-def exclude_ids(
-    rows: DataFrame,
-    taken: DataFrame,
-    key: str = "article_id",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Keep the rows whose ``key`` equals none in ``taken``. A null key equals nothing.
-
-    Few ids are broadcast. Otherwise both sides are shuffled, with the rows of the most frequent
-    ids, null among them, salted over many tasks.
-    """
-    ids = taken.select(key).where(F.col(key).isNotNull())
-    if fits_broadcast(ids, max_broadcast_bytes):
-        return rows.join(F.broadcast(ids.distinct()), key, "left_anti").select(*rows.columns)
-
-    id_hash = F.xxhash64(key)
-    sizes = rows.groupBy(id_hash.alias("id_hash")).count().where(F.col("count") > _SALTS)
-    is_hot = id_hash.isin([row.id_hash for row in sizes.orderBy(F.desc("count")).take(_HOT_IDS)])
-    row_salt = F.pmod(F.spark_partition_id(), F.lit(_SALTS))
-    salted_rows = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
-    used_salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    salted_ids = ids.distinct().withColumn("_salt", F.explode(used_salts))
-    return salted_rows.join(salted_ids, [key, "_salt"], "left_anti").select(*rows.columns)

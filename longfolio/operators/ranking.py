@@ -4,17 +4,18 @@ The orders must be total, which a unique last column ensures; ties on the other
 no skew. Pass only the columns that the order needs, and join wide rows to the result.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from longfolio.functions.constants import constant
 from longfolio.workspace import materialize
 
 MAX_BOUNDED_K = 100_000
 """Up to this many narrow rows may be numbered in one task and broadcast."""
 
+_MAX_HEATS = 1024
 _MAX_FINALISTS = 2_000_000
 
 
@@ -24,30 +25,14 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     A range-partitioned sort numbers each partition's rows, and the sizes of the partitions before
     it turn these numbers into ranks. The sort is checkpointed, as its ranges come from a sample.
     """
-    numbered = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    sizes = numbered.groupBy("_part").agg(F.count("*"), F.max("_serial")).collect()
-    shifts, total = [0] * (max((part for part, _, _ in sizes), default=0) + 1), 0
-    for part, size, last_serial in sorted(sizes):
-        total += size
-        shifts[part] = total - last_serial
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_part")
-    return numbered.withColumn(name, F.col("_serial") + shift).drop("_part", "_serial")
-
-
-def first_k(rows: DataFrame, order: Sequence[Column], k: int, name: str) -> DataFrame:
-    """Keep the first ``k`` rows in ``order`` and number them from 1.
-
-    Spark's own top-k sends ``k`` rows per input split to one task, which for a large table is most
-    of it. Gathering the rows in a fixed number of heats first bounds what that task receives.
-    """
-    if k > MAX_BOUNDED_K:
-        return with_rank(rows, order, name).where(F.col(name) <= k)
-    finalists = rows.repartition(_heat(rows, k)).orderBy(*order).limit(k)
-    return with_rank_among(finalists, order, k, name)
+    places = {"_part": F.spark_partition_id(), name: _place_in_partition()}
+    numbered = materialize(rows.orderBy(*order).withColumns(places))
+    sizes = dict(numbered.groupBy("_part").count().collect())
+    rows_before = [0]
+    for part in range(max(sizes, default=0)):
+        rows_before.append(rows_before[-1] + sizes.get(part, 0))
+    offset = F.get(constant(rows_before, "array<bigint>"), "_part")
+    return numbered.withColumn(name, F.col(name) + offset).drop("_part")
 
 
 def with_rank_among(rows: DataFrame, order: Sequence[Column], at_most: int, name: str) -> DataFrame:
@@ -57,6 +42,20 @@ def with_rank_among(rows: DataFrame, order: Sequence[Column], at_most: int, name
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def first_k(rows: DataFrame, order: Sequence[Column], k: int, name: str) -> DataFrame:
+    """Keep the first ``k`` rows in ``order`` and number them from 1.
+
+    Spark's own top-k sends ``k`` rows per input split to one task, which for a large table is
+    billions. Here they meet in a bounded number of heats first, whose winners go to that task.
+    """
+    entrants = rows.sortWithinPartitions(*order).where(_place_in_partition() <= k)
+    if k > MAX_BOUNDED_K:
+        # Sorting reads its input twice, and the rows may come straight from the tokenizers.
+        return with_rank(materialize(entrants), order, name).where(F.col(name) <= k)
+    heats = entrants.withColumn("_heat", _heat(k)).repartition("_heat").drop("_heat")
+    return with_rank_among(heats.orderBy(*order).limit(k), order, k, name)
+
+
 def first_k_per_group(
     rows: DataFrame, group: str, order: Sequence[Column], k: int, name: str
 ) -> DataFrame:
@@ -65,7 +64,7 @@ def first_k_per_group(
     Each group is split into heats whose winners meet in a final, so its size doesn't matter.
     """
     if k > MAX_BOUNDED_K:
-        ranked = with_rank(rows, [F.col(group), *order], name)
+        ranked = with_rank(materialize(rows), [F.col(group), *order], name)
         starts = ranked.groupBy(F.col(group).alias("_group")).agg(F.min(name).alias("_start"))
         return (
             ranked.join(starts, F.col(group).eqNullSafe(F.col("_group")))
@@ -73,13 +72,18 @@ def first_k_per_group(
             .where(F.col(name) <= k)
             .drop("_group", "_start")
         )
-    ranked = rows
-    for field in ([group, _heat(rows, k)], [group]):
+    ranked = rows.withColumn("_heat", _heat(k))
+    for field in ([group, "_heat"], [group]):
         place = F.row_number().over(Window.partitionBy(*field).orderBy(*order))
         ranked = ranked.withColumn(name, place).where(F.col(name) <= k)
-    return ranked.withColumn(name, F.col(name).cast("bigint"))
+    return ranked.drop("_heat").withColumn(name, F.col(name).cast("bigint"))
+
+
+def _place_in_partition() -> Column:
+    """Count from 1. The lower 33 bits of Spark's row id are the row's index in its partition."""
+    return F.monotonically_increasing_id() % 2**33 + 1
 
 
-def _heat(rows: DataFrame, k: int) -> Column:
-    heats = min(1024, _MAX_FINALISTS // max(k, 1))
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(heats))
+def _heat(k: int) -> Column:
+    """Put whole input splits into heats, so that rows can drop out before they are shuffled."""
+    return F.spark_partition_id() % min(_MAX_HEATS, _MAX_FINALISTS // max(k, 1))

@@ -14,20 +14,16 @@ def clean_headings(papers: DataFrame, cleanup: Callable[[Column], Column]) -> Da
     return papers.withColumn("section_names", F.transform("section_names", cleanup))
 
 
-def with_recognised(
-    papers: DataFrame, dictionary: KeywordDictionary, key: str = "line_id"
-) -> DataFrame:
+def with_recognised(papers: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
     """Add ``recognised``: whether any heading, as it stands, has a keyword. Never null."""
-    words = heading_words(all_headings("section_names"))
-    matched = dictionary.attach(papers, words, [key])
-    return dictionary.detach(matched.withColumn("recognised", dictionary.has_keyword(words)))
+    found = F.exists("section_names", lambda name: dictionary.has_keyword(heading_words(name)))
+    attached = dictionary.attach(papers, heading_words(all_headings("section_names")))
+    return dictionary.detach(attached.withColumn("recognised", F.coalesce(found, F.lit(False))))
 
 
-def keep_recognised(
-    papers: DataFrame, dictionary: KeywordDictionary, key: str = "line_id"
-) -> DataFrame:
+def keep_recognised(papers: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
     """Keep the papers with a keyword in at least one heading."""
-    return with_recognised(papers, dictionary, key).where("recognised").drop("recognised")
+    return with_recognised(papers, dictionary).where("recognised").drop("recognised")
 
 
 def explode_headings(papers: DataFrame) -> DataFrame:
@@ -57,7 +53,7 @@ def classify_headings(headings: DataFrame, dictionary: KeywordDictionary) -> Dat
     """
     words = plain_words(F.col("heading"))
     return dictionary.detach(
-        dictionary.attach(headings, words, ["line_id", "position"])
+        dictionary.attach(headings, words)
         .withColumn("keyword", dictionary.last_keyword(words))
         .withColumn("section_class", dictionary.class_of("keyword"))
     )

@@ -38,13 +38,10 @@ def within_budget(counted: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 
 
 def eligible(
-    counted: DataFrame,
-    dictionary: KeywordDictionary,
-    budget: int = TOKEN_BUDGET,
-    key: str = "line_id",
+    counted: DataFrame, dictionary: KeywordDictionary, budget: int = TOKEN_BUDGET
 ) -> DataFrame:
     """Keep the papers that fit the budget and have a recognised heading."""
-    return keep_recognised(within_budget(counted, limits_for(budget)), dictionary, key)
+    return keep_recognised(within_budget(counted, limits_for(budget)), dictionary)
 
 
 def rank_longest(counted: DataFrame, k: int = SELECTED_PAPERS, key: str = "line_id") -> DataFrame:

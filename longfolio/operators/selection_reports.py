@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longfolio.operators.dictionary import KeywordDictionary
 from longfolio.operators.joins import join_picked
+from longfolio.operators.reshaping import aggregate_into_rows
 from longfolio.operators.sections import with_recognised
 from longfolio.operators.selection import SELECTED_PAPERS, TOKEN_BUDGET, rank_longest
 from longfolio.schema import POOLED_SPLITS
@@ -50,7 +51,8 @@ def funnel(
 ) -> DataFrame:
     """Count the papers and tokens that are left after each of :data:`FUNNEL_STAGES`.
 
-    ``counted`` is evaluated once, so its counts may come straight from the tokenizers.
+    ``counted`` is evaluated once, so its counts may come straight from the tokenizers. What is
+    kept of it is a tally: how many papers have each pair of counts and get equally far.
     """
     last_stage = (
         F.when(~F.col("orig_split").isin(*POOLED_SPLITS), 1)
@@ -59,40 +61,55 @@ def funnel(
         .when(~F.col("recognised"), 4)
         .otherwise(5)
     )
-    reached = materialize(
-        with_recognised(counted, dictionary).select(
-            "line_id", "article_id", "led_tokens", "px_tokens", last_stage.alias("reached")
-        )
+    tally = materialize(
+        with_recognised(counted, dictionary)
+        .groupBy("led_tokens", "px_tokens", last_stage.alias("stage_no"))
+        .agg(F.count("*").alias("n"))
     )
-    # The longest papers are listed a second time, under the last stage only.
-    longest = rank_longest(reached.where("reached = 5"), k).withColumn("reached", F.lit(6))
-    conditions = [f"reached BETWEEN {number} AND 5" for number in range(1, 6)] + ["reached = 6"]
-    stages = (
-        f"""named_struct(
-            'stage_no', {number}, 'stage', '{stage}', 'n_papers', count_if({left}),
-            'led_total', coalesce(sum(led_tokens) FILTER (WHERE {left}), 0),
-            'px_total', coalesce(sum(px_tokens) FILTER (WHERE {left}), 0))"""
-        for number, (stage, left) in enumerate(zip(FUNNEL_STAGES, conditions), start=1)
-    )
-    return _report(reached.unionByName(longest.drop("length_rank")), list(stages))
+    passed = tally.withColumn("stage_no", F.explode(F.sequence(F.lit(1), "stage_no")))
+    longest = _longest_of_tally(tally.where(F.col("stage_no") == 5), k)
+
+    def line(number: int, stage: str) -> dict[str, Column]:
+        papers = F.when(F.col("stage_no") == number, F.col("n"))
+        return {
+            "stage_no": F.lit(number),
+            "stage": F.lit(stage),
+            "n_papers": _total(papers),
+            "led_total": _total(papers * F.col("led_tokens")),
+            "px_total": _total(papers * F.col("px_tokens")),
+        }
+
+    stages = passed.unionByName(longest.withColumn("stage_no", F.lit(6)))
+    return aggregate_into_rows(stages, (line(*stage) for stage in enumerate(FUNNEL_STAGES, 1)))
+
+
+def _longest_of_tally(tally: DataFrame, k: int) -> DataFrame:
+    """Cut a tally of lengths down to its ``k`` longest papers, which fill ``k`` rows at most."""
+    order = [F.desc("led_tokens"), F.desc("px_tokens")]
+    room = k - (F.sum("n").over(Window.orderBy(*order)) - F.col("n"))
+    return tally.orderBy(*order).limit(k).withColumn("n", F.least("n", room)).where(F.col("n") > 0)
 
 
 def budget_sweep(
     counted: DataFrame, dictionary: KeywordDictionary, budgets: Sequence[int] = CONTEXT_BUDGETS
 ) -> DataFrame:
     """Count, for each budget, the papers that fit it and those that are also recognised."""
+    led, px, recognised = F.col("led_tokens"), F.col("px_tokens"), F.col("recognised")
 
-    def figures(budget: int) -> str:
-        led, px = f"led_tokens <= {budget}", f"px_tokens <= {budget}"
-        eligible = f"{led} AND {px} AND recognised"
-        return f"""named_struct(
-            'budget', {budget}, 'fits_led', count_if({led}), 'fits_px', count_if({px}),
-            'fits_both', count_if({led} AND {px}), 'eligible', count_if({eligible}),
-            'eligible_led_total', coalesce(sum(led_tokens) FILTER (WHERE {eligible}), 0))"""
+    def line(budget: int) -> dict[str, Column]:
+        fits_led, fits_px = led <= budget, px <= budget
+        eligible = fits_led & fits_px & recognised
+        return {
+            "budget": F.lit(budget),
+            "fits_led": F.count_if(fits_led),
+            "fits_px": F.count_if(fits_px),
+            "fits_both": F.count_if(fits_led & fits_px),
+            "eligible": F.count_if(eligible),
+            "eligible_led_total": _total(F.when(eligible, led)),
+        }
 
-    return _report(with_recognised(counted, dictionary), [figures(int(b)) for b in budgets])
+    return aggregate_into_rows(with_recognised(counted, dictionary), map(line, budgets))
 
 
-def _report(rows: DataFrame, lines: Sequence[str]) -> DataFrame:
-    """Evaluate structs of aggregates in one pass and return one row each, even for no input."""
-    return rows.selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))
+def _total(values: Column) -> Column:
+    return F.zeroifnull(F.sum(values))

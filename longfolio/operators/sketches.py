@@ -1,21 +1,16 @@
-"""Cheap estimates of corpus statistics, from sketches of fixed size and from samples.
+"""Cheap estimates of corpus statistics, from sketches of fixed size.
 
 Sketches are merged in two steps, so that no task receives one from every input split.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.functions.headings import canonical_heading
-from longfolio.functions.ordering import DEFAULT_SEED, unit_draw
-from longfolio.functions.text import join_sentences
-from longfolio.operators.counting import Tokenizers, with_body_counts
-from longfolio.operators.joins import fetch_picked
-from longfolio.operators.ranking import first_k_per_group
-from longfolio.operators.statistics import STORED_COUNTS, stack
-from longfolio.workspace import materialize
+from longfolio.operators.reshaping import stack
+from longfolio.schema import COUNT_COLUMNS
 
 PERCENTS = (25, 50, 75, 90, 95, 99)
 
@@ -27,10 +22,6 @@ _ID_SKETCH_BITS = 15
 # About 400 KB per sketch, for a rank error below 0.02% of the papers.
 _QUANTILE_SKETCH_SIZE = 2**14
 
-# What a paper weighs in the sample beyond its bytes. It stands for the special tokens and gives
-# empty papers a chance.
-_BASE_WEIGHT = 8
-
 
 def _lane() -> Column:
     """Group the input splits for the first step of merging."""
@@ -39,7 +30,7 @@ def _lane() -> Column:
 
 def token_quantiles(counted: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Estimate quantiles of the stored counts with a KLL sketch; each is one of the counts."""
-    names = STORED_COUNTS.values()
+    names = COUNT_COLUMNS.values()
     lanes = counted.groupBy(_lane()).agg(
         *(F.kll_sketch_agg_bigint(name, _QUANTILE_SKETCH_SIZE).alias(name) for name in names)
     )
@@ -49,7 +40,7 @@ def token_quantiles(counted: DataFrame, percents: Sequence[int] = PERCENTS) -> D
     n_papers = F.kll_sketch_get_n_bigint("sketch")
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
     return (
-        stack(sketches, value="sketch")
+        stack(sketches, COUNT_COLUMNS, value="sketch")
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
         .select(
             "tokenizer",
@@ -110,56 +101,3 @@ def frequent_headings(
         .where(F.col("estimated_count") >= threshold * F.col("total"))
         .withColumnRenamed("total", "total_headings")
     )
-
-
-def sampled_token_means(
-    papers: DataFrame,
-    tokenizers: Tokenizers,
-    share: float = 0.1,
-    min_sample: int = 1_000,
-    max_sample: int = 10_000,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Estimate the mean body length of each ``split`` while tokenizing only a sample of it.
-
-    The sample is ``share`` of the split, within the given bounds. A few very long papers hold much
-    of the text, so papers are drawn by priority sampling (Duffield, Lund and Thorup, 2007), with
-    chances in proportion to their bytes. The sampled papers count as measured; the bytes of the
-    others are converted at the rate found in the sampled papers that stand in for them.
-    """
-    weight = F.octet_length(join_sentences("article_text")) + _BASE_WEIGHT
-    weights = materialize(papers.select("line_id", "split", weight.alias("weight")))
-    totals = weights.groupBy("split").agg(
-        F.count("*").alias("n_papers"), F.sum("weight").alias("total_weight")
-    )
-    ranked = first_k_per_group(
-        weights.withColumn("priority", F.col("weight") / unit_draw("line_id", seed)),
-        "split",
-        [F.desc("priority"), F.asc("line_id")],
-        max_sample + 1,
-        "place",
-    )
-    size = F.least(F.greatest(F.col("n_papers") * share, F.lit(min_sample)), F.lit(max_sample))
-    drawn = F.col("place") <= size
-    best_left_out = F.max(F.when(~drawn, F.col("priority"))).over(Window.partitionBy("split"))
-    sample = materialize(
-        ranked.join(totals, "split")
-        .withColumn("stands_for", F.greatest(best_left_out / F.col("weight") - 1, F.lit(0.0)))
-        .where(drawn)
-        .select("line_id", "weight", "stands_for", "n_papers", "total_weight")
-    )
-    counted = with_body_counts(fetch_picked(papers, sample, "line_id"), tokenizers)
-    counts = {name: f"{name}_tokens" for name in tokenizers}
-    means = counted.groupBy("split", "n_papers", "total_weight").agg(
-        F.count("*").alias("n_sampled"),
-        *(
-            F.expr(
-                f"""(sum({tokens}) + (total_weight - sum(weight)) * coalesce(
-                    try_divide(sum({tokens} * stands_for), sum(weight * stands_for)),
-                    sum({tokens}) / sum(weight))) / n_papers"""
-            ).alias(tokens)
-            for tokens in counts.values()
-        ),
-    )
-    stacked = stack(means, counts, ["split", "n_papers", "n_sampled"], value="mean_tokens")
-    return stacked.select("split", "tokenizer", "n_papers", "n_sampled", "mean_tokens")

@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from longfolio.operators.reshaping import stack
 from longfolio.operators.selection import TOKEN_BUDGET
+from longfolio.schema import COUNT_COLUMNS
 from longfolio.workspace import materialize
 
-STORED_COUNTS = {"led": "led_tokens", "px": "px_tokens"}
-
 _RATIO_BANDS_PER_DOUBLING = 1024
 
 
@@ -42,7 +42,7 @@ def describe_tally(column: str, budget: int = TOKEN_BUDGET) -> Column:
 
 def token_statistics(
     counted: DataFrame,
-    columns: Mapping[str, str] = STORED_COUNTS,
+    columns: Mapping[str, str] = COUNT_COLUMNS,
     by: Sequence[str] = (),
     label: str = "tokenizer",
     budget: int = TOKEN_BUDGET,
@@ -57,23 +57,11 @@ def token_statistics(
     return stack(described, columns, by, label, "figures").select(*by, label, "figures.*")
 
 
-def stack(
-    rows: DataFrame,
-    columns: Mapping[str, str] = STORED_COUNTS,
-    by: Sequence[str] = (),
-    label: str = "tokenizer",
-    value: str = "tokens",
-) -> DataFrame:
-    """Turn ``columns`` into rows of their ``label`` and ``value``, keeping nulls."""
-    labelled = rows.select(*by, *(F.col(name).alias(shown) for shown, name in columns.items()))
-    return labelled.unpivot(list(by), list(columns), label, value)
-
-
 def length_histogram(counted: DataFrame) -> DataFrame:
     """Count papers and tokens per tokenizer in bands whose ``upper_bound`` doubles."""
     upper_bound = F.expr("IF(tokens <= 1, 1L, shiftleft(1L, length(bin(tokens - 1))))")
     bands = (
-        stack(counted)
+        stack(counted, COUNT_COLUMNS)
         .where(F.col("tokens").isNotNull())
         .groupBy("tokenizer", upper_bound.alias("upper_bound"))
         .agg(F.count("*").alias("n_papers"), F.sum("tokens").alias("total_tokens"))

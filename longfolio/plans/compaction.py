@@ -1,37 +1,53 @@
-"""Merge the many small files of each split into one ordered file, for tools that want just one."""
+"""Make one ordered file of each split, for tools that want just one.
 
-from pyspark.sql import DataFrame, SparkSession
+Lines are ordered by article id, nulls last, then line id. The sort is range-partitioned on the
+whole key, so neither a large split nor a frequent id fills one task. Each task writes a small file
+of its own, and these are joined in order.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longfolio.schema import LINE_KEY
+from longfolio.sources.codec import STRICT_JSON, without_blank_lines
 from longfolio.sources.filesystem import protect_inputs
-from longfolio.sources.jsonl import split_folders
-from longfolio.sources.lines import read_lines_by_split, read_numbered_lines, without_blank_lines
-from longfolio.sources.sinks import write_line_files
+from longfolio.sources.lines import read_lines_by_split, read_numbered_lines
+from longfolio.sources.sets import SET_COLUMN, set_folders
+from longfolio.sources.sinks import write_set_files, write_sets
+
 
-_IDS = "line_id bigint, article_id string"
+def export_ordered(papers: DataFrame, root: str) -> list[str]:
+    """Write each ``split`` of a table to ``root/SPLIT.txt`` and return these files."""
+    ranges = papers.repartitionByRange("split", *_id_order())
+    return write_sets(ranges, root, merge=True, order=_id_order())
 
 
 def compact_splits(spark: SparkSession, splits_root: str, output_root: str) -> list[str]:
-    """Turn each split's folder into ``output_root/NAME.txt`` and return these files.
+    """Turn each folder under ``splits_root`` into ``output_root/NAME.txt``; return these files.
 
-    Lines are ordered by article id, nulls last, then line id, and are copied verbatim. The sort is
-    range-partitioned on the whole key, so neither a large split nor a frequent id fills one task.
+    The parts may be in any order. Their lines are copied verbatim.
     """
-    folders = {path.rpartition("/")[2]: path for path in split_folders(spark, splits_root).values()}
-    files = [f"{output_root}/{name}.txt" for name in folders]
-    protect_inputs(spark, folders.values(), *files)
-    lines = read_lines_by_split(spark, folders).withColumnRenamed("split", "set")
-    keyed = without_blank_lines(lines).select(
-        "set", "raw_line", F.inline(F.array(F.from_json("raw_line", _IDS)))
+    folders = set_folders(spark, splits_root)
+    names = [folder.rpartition("/")[2] for folder in folders.values()]
+    protect_inputs(spark, folders.values(), *(f"{output_root}/{name}.txt" for name in names))
+    lines = without_blank_lines(read_lines_by_split(spark, folders))
+    ordered = (
+        lines.select(F.col("split").alias(SET_COLUMN), "raw_line", LINE_KEY, _ids_of_line())
+        .select("*", "ids.*")
+        .orderBy(SET_COLUMN, *_id_order(), LINE_KEY)
     )
-    order = ["set", F.asc_nulls_last("article_id"), "line_id", "content"]
-    ordered = keyed.withColumn("content", F.xxhash64("raw_line")).orderBy(order)
-    write_line_files(ordered.select("set", "raw_line"), output_root, list(folders))
-    return files
+    return write_set_files(ordered.select(SET_COLUMN, "raw_line"), output_root, names)
 
 
 def read_places(spark: SparkSession, files: list[str]) -> DataFrame:
     """Tell where each paper stands: ``line_id``, ``file_name``, ``line_no`` and ``article_id``."""
-    lines = read_numbered_lines(spark, files)
-    places = lines.select("file_name", "line_no", F.inline(F.array(F.from_json("raw_line", _IDS))))
-    return places.select("line_id", "file_name", "line_no", "article_id")
+    lines = read_numbered_lines(spark, files, _ids_of_line())
+    return lines.select("ids.line_id", "file_name", "line_no", "ids.article_id")
+
+
+def _id_order() -> list[Column]:
+    return [F.asc_nulls_last("article_id"), F.asc("line_id")]
+
+
+def _ids_of_line() -> Column:
+    return F.from_json("raw_line", "line_id bigint, article_id string", STRICT_JSON).alias("ids")

@@ -12,14 +12,24 @@ from longfolio.functions.ordering import LENGTH_COLUMNS, longest_first
 from longfolio.functions.text import as_text
 from longfolio.operators.counting import Tokenizers, with_body_counts, with_token_counts
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
-from longfolio.operators.joins import fetch_picked, join_picked
+from longfolio.operators.joins import fetch_picked
 from longfolio.operators.ranking import first_k_per_group
 from longfolio.operators.sampling import random_order, shuffle
-from longfolio.operators.sections import clean_headings, keep_recognised
+from longfolio.operators.sections import clean_headings, keep_recognised, with_recognised
 from longfolio.operators.selection import limits_for, rank_longest, within_budget
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
-from longfolio.plans.stages import read_sets, split_papers, tasks_for_selection
-from longfolio.schema import BAD_LINE, POOLED_SPLITS, REJECTED, ROW_KEY, SPLITS
+from longfolio.plans.stages import read_set_lines, split_papers, tasks_for_selection
+from longfolio.schema import (
+    BAD_LINE,
+    LINE_KEY,
+    PAPER_LINE,
+    POOLED_SPLITS,
+    QUARANTINE,
+    REJECTED,
+    SPLITS,
+)
+from longfolio.sources.codec import parse_lines, require_well_formed
+from longfolio.sources.lines import fetch_lines
 from longfolio.sources.sinks import write_sets
 from longfolio.workspace import materialize
 
@@ -27,46 +37,22 @@ SHORT_BUDGET = 1_024
 SHORT_PAPERS_PER_SPLIT = 65
 
 
-def choose_papers(
+def curate(
     papers: DataFrame,
+    root: str,
     tokenizers: Tokenizers,
     dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
     recipe: Recipe = DEFAULT_RECIPE,
-    key: str = "line_id",
 ) -> DataFrame:
-    """Return ids, counts, ``length_rank`` and ``split`` of the longest eligible papers.
+    """Curate a table with a unique ``line_id`` into ``root/{train,val,test,rejected}.txt``.
 
-    A chosen paper without an id has the split ``rejected``. The result is checkpointed, so using
-    it twice doesn't tokenize twice.
+    Returns ids, counts, ``length_rank`` and ``split`` of the written papers.
     """
-    candidates = keep_recognised(clean_headings(papers, blank_punctuation), dictionary, key)
-    fitting = within_budget(with_body_counts(candidates, tokenizers), limits_for(recipe.budget))
-    return split_papers(materialize(rank_longest(fitting, recipe.papers, key)), recipe)
-
-
-def write_chosen(
-    papers: DataFrame,
-    chosen: DataFrame,
-    root: str,
-    recipe: Recipe = DEFAULT_RECIPE,
-    key: str = "line_id",
-) -> None:
-    """Write the chosen papers, shuffled and with blanked headings, as one file per split."""
-    papers, places = papers.drop("split"), chosen.select(key, "split", "length_rank")
-    if BAD_LINE in papers.columns:
-        # Bad lines go to quarantine in the same pass. Unlike the selection, they have no bound.
-        marked = join_picked(papers, places, key, at_most=recipe.papers, how="left")
-        rows, tasks = marked.where(F.col("split").isNotNull() | F.col(BAD_LINE).isNotNull()), None
-    else:
-        rows, tasks = fetch_picked(papers, places, key, recipe.papers), tasks_for_selection(recipe)
-    rows = rows.withColumn(ROW_KEY, F.coalesce("length_rank", F.xxhash64(key))).drop("length_rank")
-    write_sets(
-        shuffle(clean_headings(rows, blank_punctuation), ROW_KEY, recipe.seed, tasks),
-        root,
-        expected=(*SPLITS, REJECTED),
-        merge=True,
-        order=random_order(ROW_KEY, recipe.seed),
-    )
+    candidates = keep_recognised(clean_headings(papers, blank_punctuation), dictionary)
+    chosen = _choose(with_body_counts(candidates, tokenizers), recipe, "line_id")
+    places = _places(chosen, "line_id")
+    _write(fetch_picked(papers.drop("split"), places, "line_id", recipe.papers), root, recipe)
+    return chosen
 
 
 def run_curate(
@@ -76,14 +62,51 @@ def run_curate(
     dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> str:
-    """Curate ``val.txt`` and ``test.txt`` into ``curated/{train,val,test,rejected}.txt``."""
+    """Curate ``val.txt`` and ``test.txt`` into ``curated/{train,val,test,rejected}.txt``.
+
+    One pass parses the files, for the lengths of the candidates and for the bad lines, which go to
+    ``curated/quarantine.txt``. The second only picks out the chosen lines.
+    """
     output = f"{data_root}/curated"
-    papers = read_sets(spark, data_root, POOLED_SPLITS, output)
-    chosen = choose_papers(papers, tokenizers, dictionary, recipe, ROW_KEY)
-    write_chosen(papers, chosen, output, recipe, ROW_KEY)
+    lines = read_set_lines(spark, data_root, POOLED_SPLITS, output)
+    papers = parse_lines(lines, PAPER_LINE, keep_other_fields=False)
+    is_bad = F.col(BAD_LINE).isNotNull()
+    judged = with_recognised(clean_headings(papers, blank_punctuation), dictionary)
+    counted = with_body_counts(judged.where(F.col("recognised") | is_bad), tokenizers)
+    findings = materialize(counted.select(LINE_KEY, *LENGTH_COLUMNS, BAD_LINE))
+
+    chosen = _choose(findings.where(~is_bad), recipe, LINE_KEY)
+    winners = fetch_lines(lines, _places(chosen, LINE_KEY), recipe.papers)
+    _write(require_well_formed(parse_lines(winners, PAPER_LINE)), output, recipe)
+    bad_lines = findings.where(is_bad).select(BAD_LINE)
+    write_sets(bad_lines, output, F.lit(QUARANTINE), expected=(), merge=True)
     return output
 
 
+def _choose(candidates: DataFrame, recipe: Recipe, key: str) -> DataFrame:
+    """Rank and split the longest candidates. Checkpointing them keeps tokenizing to one pass."""
+    fitting = within_budget(candidates, limits_for(recipe.budget))
+    return split_papers(materialize(rank_longest(fitting, recipe.papers, key)), recipe)
+
+
+def _places(chosen: DataFrame, key: str) -> DataFrame:
+    return chosen.select(key, "split", F.col("length_rank").alias("_rank"))
+
+
+def _write(winners: DataFrame, root: str, recipe: Recipe) -> None:
+    """Write whole papers, shuffled and with blanked headings, as one file per split."""
+    cleaned = clean_headings(winners, blank_punctuation)
+    # As the line's key the rank can decide the order without becoming a field.
+    keyed = cleaned.drop(LINE_KEY).withColumnRenamed("_rank", LINE_KEY)
+    write_sets(
+        shuffle(keyed, LINE_KEY, recipe.seed, tasks_for_selection(recipe)),
+        root,
+        expected=(*SPLITS, REJECTED),
+        merge=True,
+        order=random_order(LINE_KEY, recipe.seed),
+    )
+
+
 def short_context_set(
     papers: DataFrame,
     tokenizers: Tokenizers,
@@ -96,11 +119,11 @@ def short_context_set(
     The budget applies to the body as the model will see it, that is without sentence tags.
     """
     texts = {"body": as_text(papers, "article_text"), "summary": as_text(papers, "abstract_text")}
-    flat = clean_headings(papers.withColumns(texts), blank_punctuation)
-    candidates = keep_recognised(flat, dictionary)
-    counted = with_token_counts(candidates, {"tokens": F.col("body")}, tokenizers)
+    candidates = keep_recognised(clean_headings(papers, blank_punctuation), dictionary)
+    counted = with_token_counts(candidates, {"tokens": texts["body"]}, tokenizers)
     lengths = within_budget(counted, limits_for(budget)).select("split", *LENGTH_COLUMNS)
     ranked = first_k_per_group(lengths, "split", longest_first(), papers_per_split, "length_rank")
-    return fetch_picked(flat, materialize(ranked), "line_id").select(
+    chosen = fetch_picked(papers, materialize(ranked), "line_id").withColumns(texts)
+    return chosen.select(
         "line_id", "article_id", "split", "length_rank", "led_tokens", "px_tokens", *texts
     )

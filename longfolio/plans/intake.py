@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from longfolio.operators.validation import faults
 from longfolio.schema import BAD_LINE
-from longfolio.sources.jsonl import parse_lines
-from longfolio.sources.sinks import replace_partitioned, write_sets
+from longfolio.sources.codec import parse_lines
+from longfolio.sources.sinks import write_partitioned, write_sets
 
 
 def ingest(lines: DataFrame, path: str) -> DataFrame:
@@ -22,7 +22,7 @@ def ingest(lines: DataFrame, path: str) -> DataFrame:
             "status": F.when(F.col(BAD_LINE).isNull(), "ok").otherwise("bad"),
         }
     ).drop(BAD_LINE)
-    replace_partitioned(typed, "status").parquet(path)
+    write_partitioned(typed, path, "status", "parquet")
     return lines.sparkSession.read.schema(typed.schema).parquet(path)
 
 
@@ -31,11 +31,11 @@ def write_pool(lines: DataFrame, root: str) -> str:
 
     Fields are matched by name, and each line keeps whatever further fields it has.
     """
-    write_sets(parse_lines(lines).withColumn("_set", F.lit("pool")), root, "_set", ["pool"])
+    write_sets(parse_lines(lines), root, F.lit("pool"), ["pool"])
     return f"{root}/pool"
 
 
 def separate_faulty(papers: DataFrame, root: str) -> None:
     """Write each paper to either ``root/sound`` or ``root/faulty``."""
     verdict = F.when(F.size(faults()) == 0, "sound").otherwise("faulty")
-    write_sets(papers.withColumn("_set", verdict), root, "_set", ["sound", "faulty"])
+    write_sets(papers, root, verdict, ["sound", "faulty"])

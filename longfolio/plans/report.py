@@ -140,7 +140,7 @@ def write_split_reports(
     spark: SparkSession, splits_root: str, output_root: str, tokenizers: Tokenizers
 ) -> None:
     """Write ``analysis_split_NAME.txt`` for each split's folder, from one pass over them all."""
-    corpus = read_splits(spark, splits_root, PAPER).where(F.col("split").isin(*SPLITS))
+    corpus = read_splits(spark, splits_root, PAPER, SPLITS)
     figures = report_figures(corpus, tokenizers, by=["split"]).collect()
     fs = FileSystem(spark, output_root)
     for split in SPLITS:

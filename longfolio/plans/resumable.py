@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,10 +14,11 @@ from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.plans import stages
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
 from longfolio.plans.report import write_split_reports
-from longfolio.schema import POOLED_SPLITS
+from longfolio.schema import PAPER, PAPER_LINE, POOLED_SPLITS
+from longfolio.sources.codec import parse_lines
 from longfolio.sources.filesystem import FileSystem, protect_inputs
-from longfolio.sources.jsonl import locate_set, parse_lines
-from longfolio.sources.lines import read_numbered_lines
+from longfolio.sources.lines import read_lines
+from longfolio.sources.sets import locate_set
 
 # The stages in order, with what each writes under the output root.
 STAGE_OUTPUTS = {
@@ -28,6 +30,8 @@ STAGE_OUTPUTS = {
 }
 STAGES = tuple(STAGE_OUTPUTS)
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class ResumableCuration:
@@ -37,7 +41,7 @@ class ResumableCuration:
     digest of its input and settings. A stage counts as finished only while that digest still
     holds, so a half-written stage is never read and a changed setting redoes what depends on it.
 
-    ``lines`` has ``line_id``, ``file_name`` and ``raw_line``; ``sources`` are the paths behind it.
+    ``lines`` has ``file_name``, ``raw_line`` and perhaps ``line_id``; ``sources`` are its paths.
     """
 
     lines: DataFrame
@@ -69,8 +73,7 @@ class ResumableCuration:
     ) -> "ResumableCuration":
         """Start from ``val.txt`` and ``test.txt`` under ``data_root``."""
         sources = [locate_set(spark, data_root, name) for name in POOLED_SPLITS]
-        lines = read_numbered_lines(spark, sources)
-        return cls(lines, sources, output_root, *settings, **named_settings)
+        return cls(read_lines(spark, sources), sources, output_root, *settings, **named_settings)
 
     def run(self) -> list[str]:
         """Run the stages that aren't finished and return their names."""
@@ -88,10 +91,13 @@ class ResumableCuration:
         self._execute(stage, markers[:number])
 
     def finished_stages(self) -> list[str]:
+        """Return the names of the stages that a run would skip."""
         return list(STAGES[: len(self._valid_markers())])
 
     def _execute(self, stage: str, earlier: list[dict]) -> dict:
-        self._fs.write_text(self._marker_path(stage), "{}")
+        logger.info("Running the %s stage under %s", stage, self.output_root)
+        if self._fs.exists(self._marker_path(stage)):
+            self._fs.write_text(self._marker_path(stage), "{}")
         self._jobs()[stage]()
         marker = {"basis": self._basis(stage, earlier), "run": uuid.uuid4().hex}
         self._fs.write_text(self._marker_path(stage), json.dumps(marker))
@@ -111,7 +117,8 @@ class ResumableCuration:
         }
 
     def _count(self) -> None:
-        papers = parse_lines(self.lines).drop("file_name", "line_no")
+        schema = PAPER if "line_id" in self.lines.columns else PAPER_LINE
+        papers = parse_lines(self.lines, schema).drop("file_name")
         stages.write_counted(stages.count_papers(papers, self.tokenizers), self.output_root)
 
     def _valid_markers(self) -> list[dict]:

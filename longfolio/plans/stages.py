@@ -13,6 +13,7 @@ A stage replaces its earlier output but never its input. Fields that it doesn't
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +23,26 @@ from longfolio.functions.headings import blank_punctuation, strip_markup
 from longfolio.functions.text import as_text
 from longfolio.operators.counting import Tokenizers, spread, with_body_counts
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
-from longfolio.operators.joins import fetch_picked, join_picked
+from longfolio.operators.joins import fetch_picked
 from longfolio.operators.ranking import with_rank_among
 from longfolio.operators.sampling import random_order, split_by_id
 from longfolio.operators.sections import clean_headings
 from longfolio.operators.selection import eligible, rank_longest
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
 from longfolio.schema import (
-    COUNTED_LINE,
     COUNT_FIELDS,
+    COUNTED_LINE,
+    LINE_KEY,
     PAPER_LINE,
     POOLED_SPLITS,
     REJECTED,
-    ROW_KEY,
     SPLITS,
 )
+from longfolio.sources.codec import parse_lines, require_well_formed
 from longfolio.sources.filesystem import FileSystem, newest, protect_inputs
-from longfolio.sources.jsonl import locate_set, parse_lines, read_papers, require_well_formed
-from longfolio.sources.lines import read_lines, read_lines_by_split
+from longfolio.sources.jsonl import read_papers
+from longfolio.sources.lines import fetch_lines, read_lines, read_lines_by_split
+from longfolio.sources.sets import locate_set
 from longfolio.sources.sinks import write_file, write_sets
 from longfolio.workspace import materialize
 
@@ -48,7 +51,12 @@ DEFAULT_PARTITIONS = 500
 COUNTED = "countedTokens"
 SELECTED = "selectedSamples"
 
+# A selected paper's line number in the output.
+POSITION = "_position"
+
+# So many full-length papers are about 100 MB.
 _SELECTED_PER_TASK = 625
+
 _TEXT_FIELDS = ("article_text", "abstract_text", "sections")
 
 
@@ -59,13 +67,12 @@ def count_papers(papers: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
 def write_counted(counted: DataFrame, data_root: str, merge: bool = False) -> str:
     """Write the counted corpus, with the counts under the names that they have in files."""
-    rows = counted.withColumnsRenamed(COUNT_FIELDS).withColumn("_set", F.lit(COUNTED))
-    write_sets(rows, f"{data_root}/counted", "_set", [COUNTED], merge)
-    written = f"{data_root}/counted/{COUNTED}"
+    folder = f"{data_root}/counted"
+    write_sets(counted.withColumnsRenamed(COUNT_FIELDS), folder, F.lit(COUNTED), [COUNTED], merge)
     if not merge:
-        return written
+        return f"{folder}/{COUNTED}"
     target = f"{data_root}/{COUNTED}.txt"
-    FileSystem(counted.sparkSession, data_root).publish(f"{written}.txt", target)
+    FileSystem(counted.sparkSession, data_root).publish(f"{folder}/{COUNTED}.txt", target)
     return target
 
 
@@ -77,44 +84,40 @@ def run_count(
     merge: bool = False,
 ) -> str:
     """Pool ``val.txt`` and ``test.txt`` and count their tokens in at least ``partitions`` tasks."""
-    papers = read_sets(spark, data_root, POOLED_SPLITS, f"{data_root}/counted", partitions)
-    return write_counted(count_papers(papers.drop("split"), tokenizers), data_root, merge)
+    lines = read_set_lines(spark, data_root, POOLED_SPLITS, f"{data_root}/counted")
+    papers = _parse_papers(spread(lines.drop("split"), partitions))
+    return write_counted(count_papers(papers, tokenizers), data_root, merge)
 
 
-def tasks_for_selection(recipe: Recipe) -> int:
-    """Return how many tasks should write the selection: about 100 MB of full-length papers each."""
-    return math.ceil(recipe.papers / _SELECTED_PER_TASK)
-
-
-def select_samples(
-    counted: DataFrame,
-    dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
-    recipe: Recipe = DEFAULT_RECIPE,
-    partitions: int = DEFAULT_PARTITIONS,
+def draw_positions(
+    counted: DataFrame, dictionary: KeywordDictionary, recipe: Recipe, key: str = "line_id"
 ) -> DataFrame:
-    """Return the longest eligible papers without their counts, laid out in random order.
+    """Return ``key``, article id and a random :data:`POSITION` of the longest eligible papers.
 
-    Only ids and counts compete; the texts of the winners are fetched afterwards. They are shuffled,
-    over at most ``partitions`` tasks, so that a reader of the output doesn't meet them by length.
+    Only ids and counts compete. The positions keep a reader from meeting the papers by length.
     """
-    places = _draw_places(counted, dictionary, recipe, "line_id")
-    winners = fetch_picked(counted, places, "line_id", at_most=recipe.papers)
-    return _in_place_order(winners, recipe, partitions).drop(*COUNT_FIELDS)
+    ranked = rank_longest(eligible(counted, dictionary, recipe.budget), recipe.papers, key)
+    order = random_order("length_rank", recipe.seed)
+    placed = with_rank_among(ranked, order, recipe.papers, POSITION)
+    return materialize(placed.select(key, "article_id", POSITION))
 
 
-def _draw_places(
-    counted: DataFrame, dictionary: KeywordDictionary, recipe: Recipe, key: str
+def fetch_in_order(
+    counted: DataFrame, positions: DataFrame, recipe: Recipe, partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
-    """Return the ``key`` of each selected paper and its random ``_place`` in the output."""
-    ranked = rank_longest(eligible(counted, dictionary, recipe.budget, key), recipe.papers, key)
-    order = random_order("length_rank", recipe.seed)
-    return with_rank_among(ranked, order, recipe.papers, "_place").select(key, "_place")
+    """Return the whole papers that have ``positions``, in that order and without their counts."""
+    winners = fetch_picked(counted, positions, "line_id", at_most=recipe.papers)
+    return _in_position_order(winners.drop(*COUNT_FIELDS), recipe, partitions)
 
 
-def _in_place_order(winners: DataFrame, recipe: Recipe, partitions: int) -> DataFrame:
-    tasks = min(partitions, tasks_for_selection(recipe))
-    task = ((F.col("_place") - 1) * tasks / recipe.papers).cast("int")
-    return winners.repartitionById(tasks, task).sortWithinPartitions("_place").drop("_place")
+def select_samples(
+    counted: DataFrame,
+    dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
+    recipe: Recipe = DEFAULT_RECIPE,
+    partitions: int = DEFAULT_PARTITIONS,
+) -> DataFrame:
+    """Return the longest eligible papers, shuffled over at most ``partitions`` tasks."""
+    return fetch_in_order(counted, draw_positions(counted, dictionary, recipe), recipe, partitions)
 
 
 def write_selected(selected: DataFrame, data_root: str) -> str:
@@ -131,18 +134,30 @@ def run_select(
     dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> str:
-    """Select from the counted corpus, merged or not, whichever was written last."""
+    """Select from the counted corpus, merged or not, whichever was written last.
+
+    Of all lines only the deciding fields are decoded, and only the winners in full.
+    """
     source = newest(spark, f"{data_root}/{COUNTED}.txt", f"{data_root}/counted/{COUNTED}")
     lines = read_lines(spark, [source])
-    # Of all lines only the deciding fields are decoded, and only the winners in full.
     deciding = StructType([field for field in COUNTED_LINE if field.name not in _TEXT_FIELDS])
     counted = require_well_formed(parse_lines(lines, deciding, keep_other_fields=False))
     counted = counted.withColumnsRenamed({field: name for name, field in COUNT_FIELDS.items()})
-    places = _draw_places(counted, dictionary, recipe, ROW_KEY)
-    winners = join_picked(lines, places, ROW_KEY, at_most=recipe.papers)
-    ordered = _in_place_order(winners, recipe, partitions)
-    selected = require_well_formed(parse_lines(ordered, COUNTED_LINE))
-    return write_selected(selected.drop("file_name", *COUNT_FIELDS.values()), data_root)
+    positions = draw_positions(counted, dictionary, recipe, LINE_KEY).drop("article_id")
+    winners = _in_position_order(fetch_lines(lines, positions, recipe.papers), recipe, partitions)
+    selected = require_well_formed(parse_lines(winners, COUNTED_LINE))
+    return write_selected(selected.drop(*COUNT_FIELDS.values()), data_root)
+
+
+def tasks_for_selection(recipe: Recipe) -> int:
+    """Return how many tasks should write the selected papers."""
+    return math.ceil(recipe.papers / _SELECTED_PER_TASK)
+
+
+def _in_position_order(winners: DataFrame, recipe: Recipe, partitions: int) -> DataFrame:
+    tasks = min(partitions, tasks_for_selection(recipe))
+    task = ((F.col(POSITION) - 1) * tasks / recipe.papers).cast("int")
+    return winners.repartitionById(tasks, task).sortWithinPartitions(POSITION).drop(POSITION)
 
 
 def split_papers(
@@ -178,7 +193,7 @@ def run_clean(
 ) -> str:
     """Strip the markup from the headings of all three splits, in at least ``partitions`` tasks."""
     output = f"{data_root}/cleaned"
-    papers = read_sets(spark, data_root, SPLITS, output, partitions)
+    papers = _parse_papers(spread(read_set_lines(spark, data_root, SPLITS, output), partitions))
     write_sets(clean_headings(papers, strip_markup), output, merge=merge)
     return output
 
@@ -199,21 +214,19 @@ def run_flatten(
 ) -> str:
     """Flatten all three splits into folders under ``output_root``, by default the data root."""
     output = flat_folder(output_root or data_root)
-    write_sets(flatten(read_sets(spark, data_root, SPLITS, output), strip_tags), output)
+    papers = _parse_papers(read_set_lines(spark, data_root, SPLITS, output))
+    write_sets(flatten(papers, strip_tags), output)
     return output
 
 
-def read_sets(
-    spark: SparkSession,
-    data_root: str,
-    names: tuple[str, ...],
-    output: str,
-    partitions: int | None = None,
+def read_set_lines(
+    spark: SparkSession, data_root: str, names: Sequence[str], output: str
 ) -> DataFrame:
-    """Parse the named sets, tagged by ``split``, after checking that ``output`` won't harm them."""
+    """Read the named sets, tagged by ``split``, after checking that ``output`` won't harm them."""
     paths = {name: locate_set(spark, data_root, name) for name in names}
     protect_inputs(spark, paths.values(), output)
-    lines = read_lines_by_split(spark, paths)
-    if partitions:
-        lines = spread(lines, partitions)
+    return read_lines_by_split(spark, paths)
+
+
+def _parse_papers(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, PAPER_LINE).drop("file_name")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from longfolio.functions.ordering import DEFAULT_SEED
-from longfolio.operators import estimates
+from longfolio.operators import sampled_means, sketches
 from longfolio.queries.inputs import both_tokenizers, papers_by_split
 from longfolio.sources.tables import read_table
 from longfolio.workspace import new_folder
@@ -11,7 +11,7 @@ from longfolio.workspace import new_folder
 
 def approx_token_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of paper length, to choose a token budget."""
-    return estimates.token_quantiles(read_table(spark, sf_dir, "counted_papers"))
+    return sketches.token_quantiles(read_table(spark, sf_dir, "counted_papers"))
 
 
 def approx_id_counts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -20,14 +20,14 @@ def approx_id_counts(spark: SparkSession, sf_dir: str, output: str | None = None
     The sketches have a bounded size and can later be combined for any span of days.
     """
     path = f"{output or new_folder(spark, 'sketches')}/id_sketches"
-    sketches = estimates.daily_id_sketches(read_table(spark, sf_dir, "papers"))
-    sketches.write.mode("overwrite").parquet(path)
-    return estimates.id_estimates(spark.read.schema(sketches.schema).parquet(path))
+    daily = sketches.daily_id_sketches(read_table(spark, sf_dir, "papers"))
+    daily.write.mode("overwrite").parquet(path)
+    return sketches.id_estimates(spark.read.schema(daily.schema).parquet(path))
 
 
 def approx_frequent_headings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the headings that make up half a percent of all, without counting the rare ones."""
-    return estimates.frequent_headings(read_table(spark, sf_dir, "papers"))
+    return sketches.frequent_headings(read_table(spark, sf_dir, "papers"))
 
 
 def sampled_token_means(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,4 +36,4 @@ def sampled_token_means(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SE
     A tenth of each split is tokenized, but no fewer than 1,000 papers and no more than 10,000.
     """
     papers = papers_by_split(spark, sf_dir)
-    return estimates.sampled_token_means(papers, both_tokenizers(spark, sf_dir), seed=seed)
+    return sampled_means.sampled_token_means(papers, both_tokenizers(spark, sf_dir), seed=seed)

@@ -2,22 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from longfolio.operators.counting import spread
 from longfolio.operators.joins import pool
 from longfolio.operators.validation import list_faults
-from longfolio.plans.compaction import compact_splits, read_places
+from longfolio.plans.compaction import export_ordered, read_places
 from longfolio.plans.intake import ingest, separate_faulty, write_pool
 from longfolio.queries import sql_parts as sql
 from longfolio.queries.inputs import papers_by_split, pooled_lines
 from longfolio.schema import PAPER, PAPER_LINE
-from longfolio.sources.filesystem import FileSystem
 from longfolio.sources.jsonl import read_jsonl, read_shards, read_splits
 from longfolio.sources.profile import profile_fields
 from longfolio.sources.sinks import DEFAULT_SHARDS, write_folder, write_sets, write_shards
 from longfolio.sources.tables import read_table
-from longfolio.workspace import new_folder, shared_folder
-
-_MIN_PARTS = 4
+from longfolio.workspace import new_folder
 
 
 def jsonl_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -125,11 +121,9 @@ def compact_export(spark: SparkSession, sf_dir: str, output: str | None = None)
     """Export the papers in parts, merge them into an ordered file per split and locate each row.
 
     Lines are ordered by article id, then line id; ``line_no`` is counted in the finished file.
+    :func:`longfolio.plans.compaction.compact_splits` merges parts that other jobs have written.
     """
-    shared = shared_folder(spark)
-    with FileSystem(spark, shared).staging(shared) as staging:
-        write_sets(spread(papers_by_split(spark, sf_dir), _MIN_PARTS), f"{staging}/parts")
-        merged = compact_splits(spark, f"{staging}/parts", output or new_folder(spark, "compact"))
+    merged = export_ordered(papers_by_split(spark, sf_dir), output or new_folder(spark, "compact"))
     return read_places(spark, merged)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longfolio.functions.tokens import Tokenizer
-from longfolio.operators.dictionary import KeywordDictionary
+from longfolio.functions.tokenizers import Tokenizer
+from longfolio.operators.dictionary import KeywordDictionary, load_dictionary
 from longfolio.schema import POOLED_SPLITS
 from longfolio.sources.tables import read_table
 from longfolio.sources.vocabularies import byte_pair_tokenizer, unigram_tokenizer
@@ -27,7 +27,7 @@ def pooled_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keywords(spark: SparkSession, sf_dir: str) -> KeywordDictionary:
-    return KeywordDictionary.from_table(read_table(spark, sf_dir, "section_keywords"))
+    return load_dictionary(read_table(spark, sf_dir, "section_keywords"))
 
 
 def led_only(spark: SparkSession, sf_dir: str) -> dict[str, Tokenizer]:

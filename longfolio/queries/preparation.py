@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from longfolio.functions.headings import strip_markup
 from longfolio.operators.sections import clean_headings
 from longfolio.plans import stages
-from longfolio.plans.compaction import read_places
-from longfolio.plans.curation import (
-    SHORT_BUDGET,
-    SHORT_PAPERS_PER_SPLIT,
-    choose_papers,
-    short_context_set,
-    write_chosen,
-)
+from longfolio.plans.curation import SHORT_BUDGET, SHORT_PAPERS_PER_SPLIT, curate, short_context_set
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
 from longfolio.plans.resumable import ResumableCuration
 from longfolio.queries import sql_parts as sql
@@ -24,7 +17,7 @@ from longfolio.queries.inputs import (
     pooled,
     pooled_lines,
 )
-from longfolio.schema import COUNTED_LINE, COUNT_FIELDS, FLAT_LINE, REJECTED
+from longfolio.schema import COUNT_FIELDS, COUNTED_LINE, FLAT_LINE, REJECTED, SPLITS
 from longfolio.sources.jsonl import read_jsonl, read_splits
 from longfolio.sources.sinks import write_sets
 from longfolio.sources.tables import read_table, table_path
@@ -54,9 +47,10 @@ def selected_samples(
     has no counts. :func:`longfolio.plans.stages.run_select` does the same for a counted file.
     """
     counted = read_table(spark, sf_dir, "counted_papers")
-    selected = stages.select_samples(counted, keywords(spark, sf_dir), recipe)
-    path = stages.write_selected(selected, output or new_folder(spark, "selected"))
-    return read_places(spark, [path]).selectExpr("line_id", "article_id", "line_no AS position")
+    positions = stages.draw_positions(counted, keywords(spark, sf_dir), recipe)
+    selected = stages.fetch_in_order(counted, positions, recipe)
+    stages.write_selected(selected, output or new_folder(spark, "selected"))
+    return positions.withColumnRenamed(stages.POSITION, "position")
 
 
 def exact_split(
@@ -132,8 +126,8 @@ def curate_corpus(
     :func:`longfolio.plans.curation.run_curate` does the same for files under a data root.
     """
     papers = pooled(read_table(spark, sf_dir, "papers"))
-    chosen = choose_papers(papers, both_tokenizers(spark, sf_dir), keywords(spark, sf_dir), recipe)
-    write_chosen(papers, chosen, f"{output or new_folder(spark, 'curated')}/curated", recipe)
+    root = f"{output or new_folder(spark, 'curated')}/curated"
+    chosen = curate(papers, root, both_tokenizers(spark, sf_dir), keywords(spark, sf_dir), recipe)
     return chosen.where(F.col("split") != REJECTED).select(
         "line_id", "article_id", "led_tokens", "px_tokens", "length_rank", "split"
     )
@@ -155,7 +149,7 @@ def curate_from_files(
         keywords(spark, sf_dir),
         recipe,
     ).run()
-    flat = read_splits(spark, stages.flat_folder(output), FLAT_LINE)
+    flat = read_splits(spark, stages.flat_folder(output), FLAT_LINE, SPLITS)
     return flat.select("line_id", "article_id", "split", "article_text", "abstract_text")
 
 

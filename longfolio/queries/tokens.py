@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from longfolio.functions.text import as_text
-from longfolio.functions.tokens import Tokenizer
+from longfolio.functions.tokenizers import Tokenizer
 from longfolio.plans.report import with_field_counts
 from longfolio.queries import sql_parts as sql
 from longfolio.sources.tables import read_table

@@ -21,7 +21,8 @@ PAPER = StructType(
 # Article ids repeat and may be null, so rows are told apart by the line they came from.
 LINE_ID = StructField("line_id", LongType())
 
-# The body token counts: column name -> field name in JSON-lines files.
+# The body token counts: tokenizer -> column name, and column name -> field name in files.
+COUNT_COLUMNS = {"led": "led_tokens", "px": "px_tokens"}
 COUNT_FIELDS = {"led_tokens": "LEDtextT", "px_tokens": "PXtextT"}
 
 PAPER_LINE = StructType([LINE_ID, *PAPER])
@@ -40,8 +41,8 @@ FLAT_LINE = StructType(
 # Columns that the JSON-lines reader adds and the writers understand. They never become fields.
 OTHER_FIELDS = "_other_fields"
 BAD_LINE = "_bad_line"
-ROW_KEY = "_row_key"
-READER_COLUMNS = (OTHER_FIELDS, BAD_LINE, ROW_KEY)
+LINE_KEY = "_line_key"
+READER_COLUMNS = (OTHER_FIELDS, BAD_LINE, LINE_KEY)
 
 # Output sets for lines that don't fit the schema and for papers without an id.
 QUARANTINE = "quarantine"

@@ -1,29 +1,17 @@
-"""Read papers from JSON lines without losing a line or a field.
-
-Lines that don't fit the schema travel on in the ``BAD_LINE`` column, and fields that the schema
-doesn't declare in ``OTHER_FIELDS``. The writers send the former to quarantine and put the latter
-back, so a file-to-file job needs one pass and no schema inference.
-"""
+"""Read JSON-lines files as tables: plain files, a folder per split and shards."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longfolio.operators.joins import pool
-from longfolio.schema import BAD_LINE, OTHER_FIELDS, PAPER, PAPER_LINE, QUARANTINE, REJECTED
+from longfolio.schema import PAPER_LINE
 from longfolio.session import overridden
-from longfolio.sources.filesystem import FileSystem, newest
-from longfolio.sources.lines import read_lines, without_blank_lines
-from longfolio.sources.sinks import UNFINISHED_SET
-
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-}
+from longfolio.sources.codec import STRICT_JSON, parse_lines
+from longfolio.sources.lines import read_lines
+from longfolio.sources.sets import set_folders
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -38,32 +26,25 @@ def read_jsonl(
     return spark.read.options(mode="FAILFAST", **STRICT_JSON).json(paths, schema=schema)
 
 
-def locate_set(spark: SparkSession, root: str, name: str) -> str:
-    """Find the set ``name`` under ``root``, be it the file ``name.txt`` or a folder of parts."""
-    return newest(spark, f"{root}/{name}.txt", f"{root}/{name}")
-
-
-def split_folders(spark: SparkSession, root: str) -> dict[str, str]:
-    """Map the name of each split that has a folder under ``root`` to that folder."""
-    folders = [entry for entry in FileSystem(spark, root).entries(root) if entry.is_folder]
-    if not folders or any(entry.name.startswith(UNFINISHED_SET) for entry in folders):
-        raise FileNotFoundError(f"{root} holds no finished split folders")
-    return {
-        unquote(entry.name): entry.path
-        for entry in folders
-        if not entry.name.startswith(("_", ".")) and entry.name not in (QUARANTINE, REJECTED)
-    }
+def read_papers(
+    spark: SparkSession, paths: Sequence[str], schema: StructType = PAPER_LINE
+) -> DataFrame:
+    """Read JSON lines that may be bad or have further fields, keeping both for the writers."""
+    return parse_lines(read_lines(spark, paths), schema).drop("file_name")
 
 
-def read_splits(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """Read a folder per split as one table with a ``split`` column.
+def read_splits(
+    spark: SparkSession, root: str, schema: StructType | str, names: Sequence[str] = ()
+) -> DataFrame:
+    """Read the folders under ``root``, or only those in ``names``, as one table with a ``split``.
 
     A filter on ``split`` removes the other folders from the plan.
     """
+    folders = set_folders(spark, root)
     return pool(
         *(
-            read_jsonl(spark, folder, schema).withColumn("split", F.lit(name))
-            for name, folder in split_folders(spark, root).items()
+            read_jsonl(spark, folders[name], schema).withColumn("split", F.lit(name))
+            for name in names or folders
         )
     )
 
@@ -73,55 +54,4 @@ def read_shards(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     # Spark would start a task for every folder just to list it.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with overridden(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
-        return read_jsonl(spark, root, schema[:].add("shard", "integer"))
-
-
-def parse_lines(
-    lines: DataFrame, schema: StructType = PAPER, keep_other_fields: bool = True
-) -> DataFrame:
-    """Replace ``raw_line`` by the fields of ``schema``, skipping blank lines.
-
-    A line is bad unless it is exactly one JSON object whose declared fields are absent, null or
-    of their type; only in a string's place is another value accepted, as its text. A bad line has
-    null fields and stands verbatim, with its origin, in ``BAD_LINE``.
-    """
-    raw = F.col("raw_line")
-    # Parsed as a member of an outer object, a line with text after its object is caught too.
-    envelope = StructType().add("line", schema).add("end", "boolean").add("error", "string")
-    enveloped = F.concat(F.lit('{"line":'), raw, F.lit(',"end":true}'))
-    outcome = F.from_json(enveloped, envelope, STRICT_JSON | {"columnNameOfCorruptRecord": "error"})
-    # Filters don't move below a generator, so none of them can cause a line to be parsed again.
-    parsed = without_blank_lines(lines).withColumn("_parsed", F.explode(F.array(outcome)))
-
-    fits = F.expr("_parsed.line IS NOT NULL AND _parsed.end <=> true AND _parsed.error IS NULL")
-    origin = [name for name in ("line_id", "file_name", "line_no") if name in lines.columns]
-    added = {
-        "_parsed": F.when(fits, F.col("_parsed.line")),
-        BAD_LINE: F.when(~fits, F.struct(*origin, raw)),
-    }
-    if keep_other_fields:
-        added[OTHER_FIELDS] = F.when(fits, _undeclared_fields(raw, schema.names))
-    return parsed.withColumns(added).select("*", "_parsed.*").drop("raw_line", "_parsed")
-
-
-def _undeclared_fields(raw: Column, declared: list[str]) -> Column:
-    """Return a line's further fields as ``map<string, variant>``, or null if it has none."""
-    has_more = F.exists(F.json_object_keys(raw), lambda name: ~name.isin(declared))
-    # A variant can't hold an object that repeats a name. Such a line's values are kept as text.
-    typed = F.from_json(raw, "map<string,variant>", STRICT_JSON)
-    as_text = F.from_json(raw, "map<string,string>", STRICT_JSON)
-    fields = F.coalesce(typed, as_text.cast("map<string,variant>"))
-    return F.when(has_more, F.map_filter(fields, lambda name, _: ~name.isin(declared)))
-
-
-def require_well_formed(parsed: DataFrame) -> DataFrame:
-    """Fail the job at a bad line, for files that an earlier stage wrote and that must be whole."""
-    failure = F.raise_error(F.concat(F.lit("bad JSON line: "), F.to_json(BAD_LINE)))
-    return parsed.where(F.when(F.col(BAD_LINE).isNull(), True).otherwise(failure)).drop(BAD_LINE)
-
-
-def read_papers(
-    spark: SparkSession, paths: Sequence[str], schema: StructType = PAPER_LINE
-) -> DataFrame:
-    """Read JSON-lines files or folders of them; see :func:`parse_lines` for the result."""
-    return parse_lines(read_lines(spark, paths), schema).drop("file_name")
+        return read_jsonl(spark, root, StructType([*schema]).add("shard", "integer"))

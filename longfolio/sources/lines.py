@@ -1,31 +1,32 @@
-"""Read text files as lines that know where they came from."""
+"""Read text files as lines that can be found again or told their line numbers."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from longfolio.operators.joins import pool
-from longfolio.schema import ROW_KEY
+from longfolio.operators.joins import has_many_files, join_picked, pool
+from longfolio.operators.ranking import MAX_BOUNDED_K
+from longfolio.schema import LINE_KEY
+from longfolio.workspace import materialize
 
-MAX_BROADCAST_BLOCKS = 1_000_000
-
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-_NOT_BLANK = r"[^ \t]"
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read text files as ``file_name``, ``raw_line`` and a unique ``ROW_KEY``.
+    """Read text files as ``file_name``, ``raw_line`` and ``LINE_KEY``.
 
-    The key sorts by the line's content first. An order that ends in it is thus the same however
-    the lines are spread over files and tasks, but for swaps of identical lines.
+    The key is a digest of the line and of its file's path, so every pass over the files gives a
+    line the same key, however Spark splits them. Only identical lines of one file share a key. It
+    sorts by content first, so an order that ends in it doesn't depend on where the lines lie.
     """
-    key = F.struct(F.xxhash64("value"), F.monotonically_increasing_id())
-    return _scan_text(spark, paths).select(
-        _file_name(),
-        F.col("value").alias("raw_line"),
-        key.alias(ROW_KEY),
+    key = F.struct(
+        F.xxhash64("value").alias("content"),
+        F.hash("value").alias("check"),
+        F.xxhash64("_metadata.file_path").alias("file"),
     )
+    text = spark.read.text(list(paths))
+    return text.select(_file_name(), F.col("value").alias("raw_line"), key.alias(LINE_KEY))
 
 
 def read_lines_by_split(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -33,55 +34,46 @@ def read_lines_by_split(spark: SparkSession, paths: Mapping[str, str]) -> DataFr
     return pool(*(read_lines(spark, [paths[s]]).withColumn("split", F.lit(s)) for s in paths))
 
 
-def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read text files as ``line_id``, ``file_name``, ``line_no`` and ``raw_line``.
+def fetch_lines(lines: DataFrame, picked: DataFrame, at_most: int) -> DataFrame:
+    """Add ``raw_line`` to each of ``at_most`` rows that were ``picked``, with their ``LINE_KEY``.
 
-    ``line_no`` is the line's place in its file and ``line_id`` its place in all files, taken in
-    path order; both count from 1. Large files are still read in parallel blocks: a first pass
-    counts the lines of each block, and running sums of those counts tell where a block starts.
+    No line is parsed, and of many files only those with a pick are opened. A line comes back as
+    often as it was picked, however many copies it has. ``picked`` should be materialized.
     """
-    lines = _scan_text(spark, paths).select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    sizes = lines.groupBy("path", "block").agg(
-        F.count("*").alias("size"), F.max("serial").alias("last")
-    )
-    in_file = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
-    overall = F.sum("size").over(Window.orderBy("path", "block"))
-    shifts = sizes.select(
-        "path",
-        "block",
-        (in_file - F.col("last")).alias("to_line_no"),
-        (overall - F.col("last")).alias("to_line_id"),
-    )
-    if len(lines.inputFiles()) + lines.rdd.getNumPartitions() <= MAX_BROADCAST_BLOCKS:
-        shifts = F.broadcast(shifts)
-    return lines.join(shifts, ["path", "block"]).select(
-        (F.col("serial") + F.col("to_line_id")).alias("line_id"),
-        "file_name",
-        (F.col("serial") + F.col("to_line_no")).alias("line_no"),
-        F.col("value").alias("raw_line"),
-    )
-
-
-def without_blank_lines(lines: DataFrame) -> DataFrame:
-    """Drop the lines that are null or hold only spaces and tabs."""
-    return lines.where(F.col("raw_line").rlike(_NOT_BLANK))
+    if at_most <= MAX_BOUNDED_K and has_many_files(lines):
+        file = F.col(LINE_KEY)["file"]
+        files = picked.select(file).distinct().collect()
+        lines = lines.where(file.isin([digest for (digest,) in files]))
+    found = join_picked(lines, picked.select(LINE_KEY), LINE_KEY, at_most, "left_semi")
+    return join_picked(found.select(LINE_KEY, "raw_line").distinct(), picked, LINE_KEY, at_most)
 
 
-def _scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Scan text files so that every pass, and every retry, gives each task the same lines.
+def read_numbered_lines(
+    spark: SparkSession, files: Sequence[str], content: Column | str = "raw_line"
+) -> DataFrame:
+    """Return ``file_name``, ``line_no`` from 1 and ``content``, an expression of ``raw_line``.
 
-    Spark sizes the splits of a small input by the cores that are alive at that moment, unless the
-    session names a number. Executors may come and go between passes, so it is given one.
+    Large files are still read in parallel blocks. The lines are numbered within their blocks and
+    checkpointed, and running sums of the blocks' sizes tell where each block starts.
     """
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    return spark.read.text(list(paths))
+    text = spark.read.text(list(files))
+    places = {
+        "file_name": _file_name(),
+        "_file": F.xxhash64("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_serial": F.monotonically_increasing_id(),
+    }
+    placed = text.withColumns(places).withColumnRenamed("value", "raw_line")
+    lines = materialize(placed.select(*places, content))
+    blocks = lines.groupBy("_file", "_block").agg(
+        F.count("*").alias("size"), F.max("_serial").alias("last")
+    )
+    last_line_no = F.sum("size").over(Window.partitionBy("_file").orderBy("_block"))
+    shifts = blocks.select("_file", "_block", (last_line_no - F.col("last")).alias("_shift"))
+    if len(files) + lines.rdd.getNumPartitions() <= MAX_BROADCAST_BLOCKS:
+        shifts = F.broadcast(shifts)
+    line_no = (F.col("_serial") + F.col("_shift")).alias("line_no")
+    return lines.join(shifts, ["_file", "_block"]).select("file_name", line_no, lines.columns[-1])
 
 
 def _file_name() -> Column:

@@ -1,45 +1,41 @@
 """Join the part files that Spark writes into single files, without a single-task stage."""
 
-import shutil
 import sys
 from collections.abc import Mapping
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from longfolio.sources.filesystem import Entry, FileSystem
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_BYTES = 32 * 2**20
+"""A file is copied in blocks of this size; one that fits a single block isn't worth a job."""
+
 
 def merge_parts(spark: SparkSession, fs: FileSystem, targets: Mapping[str, str]) -> None:
     """Turn each staging folder in ``targets`` into the file it maps to, parts in task order.
 
-    On a mounted file system tasks copy the parts to their places in the file, side by side. A file
-    gets its final name only when it is whole.
+    On a mounted file system tasks copy the parts to their places in the file, side by side; other
+    stores are asked to concatenate them. A file gets its final name only when it is whole.
     """
     drafts, copies = {}, []
     for folder, target in targets.items():
         parts = _parts_in_order(fs, folder)
-        draft = f"{folder}/merged"
+        drafts[target] = draft = f"{folder}/merged"
         if len(parts) == 1:
-            draft = parts[0].path
-        elif fs.is_mounted:
+            drafts[target] = parts[0].path
+        elif fs.is_mounted and sum(part.size for part in parts) > BLOCK_BYTES:
             fs.concatenate([], draft)
-            offsets = accumulate((part.size for part in parts), initial=0)
-            place = fs.mounted_path(folder)
-            copies += [
-                (f"{place}/{part.name}", f"{place}/merged", offset)
-                for part, offset in zip(parts, offsets)
-            ]
+            copies += _places_in_file(parts, fs.mounted_path(folder), fs.mounted_path(draft))
         else:
             fs.concatenate([part.path for part in parts], draft)
-        drafts[target] = draft
     if copies:
-        tasks = min(len(copies), spark.sparkContext.defaultParallelism)
-        spark.sparkContext.parallelize(copies, tasks).foreach(_copy_into_place)
+        _copy_side_by_side(spark, copies)
     for target, draft in drafts.items():
         fs.publish(draft, target)
 
@@ -49,9 +45,35 @@ def _parts_in_order(fs: FileSystem, folder: str) -> list[Entry]:
     return sorted(parts, key=lambda part: (int(part.name.split("-")[1]), len(part.name), part.name))
 
 
-def _copy_into_place(copy: tuple[str, str, int]) -> None:
-    """Write one part at its offset. A retried task just writes the same bytes again."""
-    part, merged, offset = copy
-    with open(part, "rb") as source, open(merged, "r+b") as target:
-        target.seek(offset)
-        shutil.copyfileobj(source, target)
+def _places_in_file(parts: list[Entry], folder: str, file: str) -> list[dict]:
+    places, offset = [], 0
+    for part in parts:
+        places.append(dict(part=f"{folder}/{part.name}", size=part.size, file=file, offset=offset))
+        offset += part.size
+    return places
+
+
+def _copy_side_by_side(spark: SparkSession, places: list[dict]) -> None:
+    """Cut the parts where the file's blocks end, and give all pieces of a block to one task.
+
+    No two machines then write to the same page, which a network file system could mix up.
+    """
+    pieces = (
+        spark.createDataFrame(pa.Table.from_pylist(places))
+        .withColumn("end", F.col("offset") + F.col("size"))
+        .withColumn("first", F.col("offset") - F.col("offset") % BLOCK_BYTES)
+        .withColumn("block", F.explode(F.sequence("first", F.col("end") - 1, F.lit(BLOCK_BYTES))))
+        .withColumn("start", F.greatest("offset", "block"))
+        .withColumn("end", F.least("end", F.col("block") + BLOCK_BYTES))
+    )
+    blocks = sum(place["size"] for place in places) // BLOCK_BYTES
+    tasks = min(blocks, spark.sparkContext.defaultParallelism)
+    pieces.repartition(tasks, "file", "block").foreach(_copy_piece)
+
+
+def _copy_piece(piece: Row) -> None:
+    """Write one piece at its place. A retried task just writes the same bytes again."""
+    with open(piece.part, "rb") as part, open(piece.file, "r+b") as file:
+        part.seek(piece.start - piece.offset)
+        file.seek(piece.start)
+        file.write(part.read(piece.end - piece.start))

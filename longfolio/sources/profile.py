@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
-from longfolio.sources.jsonl import STRICT_JSON
+from longfolio.operators.joins import join_lookup
+from longfolio.sources.codec import with_json_object
 from longfolio.workspace import materialize
 
 
@@ -13,39 +15,32 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     Only lines that are one JSON object count; ``file_objects`` is their number. If a name comes
     twice in an object, its last value counts.
     """
+    shapes = materialize(_count_shapes(lines))
+    totals = shapes.groupBy("file_name").agg(F.sum("n").alias("file_objects"))
+    from_end = F.array_position(F.reverse("names"), F.col("field")).cast("int")
+    counts = (
+        shapes.withColumn("field", F.explode(F.array_distinct("names")))
+        .groupBy("file_name", "field", F.element_at("kinds", -from_end).alias("json_kind"))
+        .agg(F.sum("n").alias("n_lines"))
+    )
+    return join_lookup(counts, totals, "file_name", "inner")
+
+
+def _count_shapes(lines: DataFrame) -> DataFrame:
+    """Count each file's objects by their fields' ``names`` and their values' ``kinds``."""
     # Read as text, the number 1 and the string "1" look alike. A space after every quote makes
-    # all strings, and nothing else, start with one. The list around the line exposes text after it.
+    # all strings, and nothing else, start with one.
     marked = F.replace(F.col("raw_line"), F.lit('"'), F.lit('" '))
-    listed = F.from_json(
-        F.concat(F.lit("["), marked, F.lit(",null]")), "array<map<string,string>>", STRICT_JSON
-    )
-    objects = (
-        lines.select("file_name", "raw_line", F.explode(F.array(listed)).alias("listed"))
-        .where((F.size("listed") == 2) & F.get("listed", 0).isNotNull())
-        .select(
+    decoded = with_json_object(lines, "members", marked, MapType(StringType(), StringType()))
+    return (
+        decoded.where(F.col("members").isNotNull())
+        .groupBy(
             "file_name",
-            F.reverse(F.json_object_keys("raw_line")).alias("names"),
-            F.reverse(F.transform(F.map_values(F.get("listed", 0)), _json_kind)).alias("kinds"),
+            F.json_object_keys("raw_line").alias("names"),
+            F.transform(F.map_values("members"), _json_kind).alias("kinds"),
         )
+        .agg(F.count("*").alias("n"))
     )
-    fields = F.transform(
-        F.array_distinct("names"),
-        lambda name: F.struct(
-            name.alias("field"),
-            F.get("kinds", F.array_position("names", name).cast("int") - 1).alias("json_kind"),
-        ),
-    )
-    # One null entry per object counts the objects in the same pass.
-    counts = (
-        objects.select("file_name", F.inline(F.concat(fields, F.array(F.lit(None)))))
-        .groupBy("file_name", "field", "json_kind")
-        .agg(F.count("*").alias("n_lines"))
-    )
-    counts = materialize(counts)
-    totals = counts.where(F.col("field").isNull()).select(
-        "file_name", F.col("n_lines").alias("file_objects")
-    )
-    return counts.where(F.col("field").isNotNull()).join(totals, "file_name")
 
 
 def _json_kind(marked_value: Column) -> Column:

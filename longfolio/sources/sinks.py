@@ -1,63 +1,39 @@
-"""Write papers as JSON lines: folders of parts, single ordered files and shards.
+"""Write papers as JSON lines: folders of parts, single ordered files, named sets and shards.
 
-Every writer replaces its earlier output. Null fields are left out of the lines.
+Every writer replaces its earlier output.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.schema import BAD_LINE, OTHER_FIELDS, QUARANTINE, READER_COLUMNS, SPLITS
+from longfolio.schema import BAD_LINE, QUARANTINE, REJECTED, SPLITS
+from longfolio.session import overridden
+from longfolio.sources.codec import encode_lines
 from longfolio.sources.filesystem import FileSystem, parent_of
 from longfolio.sources.merging import merge_parts
+from longfolio.sources.sets import SET_COLUMN, UNFINISHED_SET, plain_name
 
 DEFAULT_SHARDS = 500
 
-# How the folder of a set is named until it gets its plain name.
-UNFINISHED_SET = "set="
+# With a file open for each of a few partitions, a task need not sort, and spill, whole papers.
+_FILES_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
-# Spark's default formats would cut timestamps to milliseconds.
-_MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+logger = logging.getLogger(__name__)
 
 
-def json_line(columns: Sequence[str]) -> Column:
-    """Encode ``columns`` as one JSON object, putting back what the reader set aside.
-
-    Undeclared fields follow the columns, unless a column has taken their name. A bad line is
-    encoded as its quarantine record.
-    """
-    fields = [name for name in columns if name not in READER_COLUMNS]
-    line = F.to_json(F.struct(*(f"`{name}`" for name in fields)), _MICROSECONDS)
-    if OTHER_FIELDS in columns:
-        line = _with_members(line, F.map_filter(OTHER_FIELDS, lambda name, _: ~name.isin(fields)))
-    if BAD_LINE in columns:
-        line = F.coalesce(F.to_json(BAD_LINE), line)
-    return line.alias("raw_line")
-
-
-def _with_members(json_object: Column, members: Column) -> Column:
-    """Append the entries of a map to an encoded object. Done on bytes, this is a plain copy."""
-
-    def extended(encoded: Column) -> Column:
-        comma = F.when(F.length(encoded) > len("{}"), ",").otherwise("")
-        ending = F.when(F.size(members) > 0, F.overlay(F.to_json(members), comma, 1, 1))
-        return F.overlay(encoded, ending.otherwise("}").cast("binary"), F.length(encoded), 1)
-
-    return F.transform(F.array(json_object.cast("binary")), extended)[0].cast("string")
-
-
-def replace_partitioned(rows: DataFrame, by: str) -> DataFrameWriter:
-    """Return a writer that replaces all earlier partitions, whatever mode the session prefers."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by)
+def write_partitioned(rows: DataFrame, path: str, by: str, file_format: str) -> None:
+    """Write a folder per value of ``by``, in place of all earlier ones under ``path``."""
+    with overridden(rows.sparkSession, _FILES_SIDE_BY_SIDE):
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(by).format(file_format).save(path)
 
 
 def write_folder(rows: DataFrame, path: str) -> None:
     """Write a folder of parts that, read in name order, follow the order of ``rows``."""
-    rows.select(json_line(rows.columns)).write.mode("overwrite").text(path)
+    encode_lines(rows).write.mode("overwrite").text(path)
 
 
 def write_file(rows: DataFrame, path: str) -> None:
@@ -71,64 +47,69 @@ def write_file(rows: DataFrame, path: str) -> None:
 def write_sets(
     rows: DataFrame,
     root: str,
-    by: str = "split",
+    by: Column | str = "split",
     expected: Sequence[str] = SPLITS,
     merge: bool = False,
     order: Sequence[Column] = (),
-) -> None:
-    """Write one set of lines per value of the column ``by``, in a single pass.
+) -> list[str]:
+    """Write one set of lines per value of ``by``, in a single pass, and return their paths.
 
     The sets are the folders ``root/NAME``, which replace all of ``root``, or with ``merge`` the
     files ``root/NAME.txt``, which replace only their namesakes. The ``expected`` sets are written
     even when they are empty. Bad lines form the set ``quarantine``. ``order`` sorts the lines that
-    come from one partition.
+    come from one partition. If ``by`` names a column, that column doesn't become a field.
     """
-    name = F.col(by)
+    name = rows[by] if isinstance(by, str) else by
     if BAD_LINE in rows.columns:
         name = F.when(F.col(BAD_LINE).isNull(), name).otherwise(QUARANTINE)
         expected = [*expected, QUARANTINE]
-    fields = [column for column in rows.columns if column != by]
-    routed = rows.withColumn(by, name)
+    routed = rows.withColumn(SET_COLUMN, name)
     if order:
-        routed = routed.sortWithinPartitions(by, *order)
-    lines = routed.select(F.col(by).alias("set"), json_line(fields))
-    if merge:
-        write_line_files(lines, root, expected)
-        return
-    fs = FileSystem(rows.sparkSession, root)
-    for set_name, folder in _write_parts(fs, lines, root, expected).items():
-        fs.move(folder, f"{root}/{set_name}")
+        routed = routed.sortWithinPartitions(SET_COLUMN, *order)
+    lines = encode_lines(routed.drop(by) if isinstance(by, str) else routed, SET_COLUMN)
+    return (write_set_files if merge else write_set_folders)(lines, root, expected)
+
+
+def write_set_folders(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> list[str]:
+    """Write each ``raw_line`` to the folder under ``root`` that its ``SET_COLUMN`` names."""
+    fs = FileSystem(lines.sparkSession, root)
+    folders = _write_parts(fs, lines, root, expected)
+    for name, folder in folders.items():
+        fs.move(folder, f"{root}/{name}")
+    return _announce(fs, {name: f"{root}/{name}" for name in folders})
 
 
-def write_line_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> None:
-    """Write each ``raw_line`` to the file ``root/SET.txt`` that its ``set`` column names.
+def write_set_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> list[str]:
+    """Write each ``raw_line`` to the file under ``root`` that its ``SET_COLUMN`` names.
 
-    Lines sorted by ``set`` first keep their order. Other files in ``root`` are left alone, and an
-    earlier file stays until its successor is whole.
+    Lines sorted by that column first keep their order. Other files in ``root`` are left alone, and
+    an earlier file stays until its successor is whole.
     """
     fs = FileSystem(lines.sparkSession, root)
     with fs.staging(root) as staging:
         folders = _write_parts(fs, lines, f"{staging}/parts", expected)
-        targets = {folder: f"{root}/{name}.txt" for name, folder in folders.items()}
-        merge_parts(lines.sparkSession, fs, targets)
+        files = {name: f"{root}/{name}.txt" for name in folders}
+        merge_parts(lines.sparkSession, fs, {folders[name]: files[name] for name in folders})
+    return _announce(fs, files)
 
 
 def _write_parts(
     fs: FileSystem, lines: DataFrame, root: str, expected: Sequence[str]
 ) -> dict[str, str]:
-    """Write ``lines`` partitioned by ``set`` and return the folder of each set."""
-    replace_partitioned(lines, "set").text(root)
-    folders = {
-        entry.name.removeprefix(UNFINISHED_SET): entry.path
-        for entry in fs.entries(root)
-        if entry.name.startswith(UNFINISHED_SET)
-    }
-    if any(name.startswith(("_", ".")) for name in folders):
-        raise ValueError("readers would skip a set whose name is null, empty or starts with _ or .")
-    for name in set(expected) - set(folders):
-        folders[name] = f"{root}/{UNFINISHED_SET}{name}"
-        fs.make_folder(folders[name])
-    return folders
+    """Write ``lines`` partitioned by set and map each set's plain name to its present folder."""
+    write_partitioned(lines, root, SET_COLUMN, "text")
+    for name in expected:
+        fs.make_folder(f"{root}/{UNFINISHED_SET}{name}")
+    entries = fs.entries(root)
+    return {plain_name(e.name): e.path for e in entries if e.name.startswith(UNFINISHED_SET)}
+
+
+def _announce(fs: FileSystem, paths: dict[str, str]) -> list[str]:
+    """Warn of any lines that were set aside, and return the paths of all sets."""
+    for name in (QUARANTINE, REJECTED):
+        if name in paths and fs.total_size(paths[name]):
+            logger.warning("Some lines were set aside in %s", paths[name])
+    return list(paths.values())
 
 
 def shard_of(article_id: Column | str, shards: int = DEFAULT_SHARDS) -> Column:
@@ -144,5 +125,6 @@ def write_shards(papers: DataFrame, root: str, shards: int = DEFAULT_SHARDS) ->
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    lines = papers.select(shard_of("article_id", shards).alias("shard"), json_line(papers.columns))
-    replace_partitioned(lines.hint("rebalance", "shard"), "shard").text(root)
+    lines = encode_lines(papers.withColumn("_shard", shard_of("article_id", shards)), "_shard")
+    balanced = lines.withColumnRenamed("_shard", "shard").hint("rebalance", "shard")
+    write_partitioned(balanced, root, "shard", "text")

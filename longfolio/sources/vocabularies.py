@@ -5,7 +5,7 @@ Every task needs a whole vocabulary, so its size is checked before it is fetched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from longfolio.functions.tokens import (
+from longfolio.functions.tokenizers import (
     BytePairTokenizer,
     JsonTokenizer,
     SentencePieceTokenizer,

@@ -6,6 +6,7 @@ go by that log, so they see every row exactly once.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from longfolio.operators.counting import Tokenizers
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
@@ -13,8 +14,7 @@ from longfolio.operators.sections import with_recognised
 from longfolio.operators.selection import TOKEN_BUDGET, fits, limits_for
 from longfolio.plans.stages import count_papers, flatten
 from longfolio.schema import BAD_LINE, FLAT_LINE
-from longfolio.sources.jsonl import STRICT_JSON, parse_lines
-from longfolio.sources.sinks import json_line
+from longfolio.sources.codec import STRICT_JSON, encode_lines, parse_lines
 from longfolio.streaming.job import StreamJob
 
 
@@ -24,19 +24,20 @@ def flat_dataset_job(lines: DataFrame, root: str) -> StreamJob:
     The split is the name of the line's file. Bad lines are quarantined under ``status=bad``.
     """
     spark, path = lines.sparkSession, f"{root}/flat"
-    flat = flatten(parse_lines(lines))
-    routed = flat.select(
-        json_line([name for name in flat.columns if name != "file_name"]),
-        F.when(F.col(BAD_LINE).isNull(), "ok").otherwise("bad").alias("status"),
-        F.regexp_replace("file_name", r"\.txt\z", "").alias("split"),
-    )
+    routes = {
+        "status": F.when(F.col(BAD_LINE).isNull(), "ok").otherwise("bad"),
+        "split": F.regexp_replace("file_name", r"\.txt\z", ""),
+    }
+    flat = flatten(parse_lines(lines)).withColumns(routes).drop("file_name")
 
     def read() -> DataFrame:
-        schema = FLAT_LINE[:].add("status", "string").add("split", "string")
+        schema = StructType([*FLAT_LINE]).add("status", "string").add("split", "string")
         stored = spark.read.options(**STRICT_JSON).json(path, schema)
-        return stored.where(F.col("status") == "ok").drop("status")
+        # The folder of an empty name reads as null.
+        return stored.where(F.col("status") == "ok").drop("status").fillna({"split": ""})
 
-    writer = routed.writeStream.format("text").partitionBy("status", "split").option("path", path)
+    writer = encode_lines(flat, *routes).writeStream.partitionBy(*routes)
+    writer = writer.format("text").option("path", path)
     return StreamJob(spark, writer, root, read)
 
 
@@ -49,7 +50,7 @@ def counted_corpus_job(
 ) -> StreamJob:
     """Append papers to the Parquet table ``root/counted``, counted and marked as ``eligible``.
 
-    The dictionary must be small enough to be inlined; joining one would make the stream stateful.
+    The dictionary must be an inline one; joining a large one would make the stream stateful.
     """
     spark, path = papers.sparkSession, f"{root}/counted"
     counted = (

@@ -30,13 +30,14 @@ def longest_eligible_job(
     table = _open_table(counted, f"{root}/selection", "length_rank")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        field = eligible(batch, dictionary, recipe.budget)
+        papers = batch
         if not table.is_blank():
             held = table.read().drop("length_rank")
-            unseen = join_picked(field, held, "line_id", at_most=recipe.papers, how="left_anti")
-            field = held.unionByName(unseen)
-        ranked = rank_longest(field, recipe.papers)
-        selection = join_picked(field, ranked, "line_id", at_most=recipe.papers)
+            held_lines = held.select("line_id")
+            unseen = join_picked(batch, held_lines, "line_id", recipe.papers, how="left_anti")
+            papers = held.unionByName(unseen)
+        ranked = rank_longest(eligible(papers, dictionary, recipe.budget), recipe.papers)
+        selection = join_picked(papers, ranked, "line_id", at_most=recipe.papers)
         table.replace(selection.hint("rebalance"))
 
     writer = counted.writeStream.foreachBatch(merge)

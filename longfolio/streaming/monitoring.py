@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longfolio.operators.reshaping import stack
 from longfolio.operators.selection import TOKEN_BUDGET
-from longfolio.operators.statistics import stack
+from longfolio.schema import COUNT_COLUMNS
 from longfolio.sources.stored_table import StoredTable
 from longfolio.streaming.job import StreamJob
 
@@ -29,7 +30,7 @@ def daily_token_stats_job(counted: DataFrame, root: str, budget: int = TOKEN_BUD
     """Track volume, lengths and budget overruns by day of ``counted_at``: two state rows a day."""
     dated = counted.withColumn("day", F.col("counted_at").cast("date"))
     totals = (
-        stack(dated, by=["day"])
+        stack(dated, COUNT_COLUMNS, by=["day"])
         .groupBy("day", "tokenizer")
         .agg(
             F.count("*").alias("n_papers"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from longfolio.cli import main
+from longfolio.operators import joins
 from longfolio.plans import stages
 from longfolio.plans.recipe import Recipe
 from longfolio.plans.resumable import STAGES, ResumableCuration
@@ -15,6 +16,7 @@ from tests.corpora import BAD_LINES
 from tests.helpers import as_written, assert_exact_split, assert_same_rows, read_output, write_lines
 
 INTERNAL = ("line_id", "led_tokens", "px_tokens", "length_rank")
+QUARANTINED = [{"file_name": name, "raw_line": BAD_LINES[0]} for name in ("val.txt", "test.txt")]
 
 
 @pytest.fixture
@@ -55,8 +57,7 @@ def test_count_select_and_split_give_what_curating_in_one_go_does(awkward, root,
         for p in awkward.pooled
     ]
     assert_same_rows(read_output(root / "countedTokens.txt"), counted)
-    bad = [{"file_name": name, "raw_line": BAD_LINES[0]} for name in ("val.txt", "test.txt")]
-    assert_same_rows(read_output(root / "counted/quarantine.txt"), bad)
+    assert_same_rows(read_output(root / "counted/quarantine.txt"), QUARANTINED)
 
     selected = read_output(command("select", root))
     chosen = brute_force.selection(awkward.pooled, awkward.keywords)
@@ -69,7 +70,7 @@ def test_count_select_and_split_give_what_curating_in_one_go_does(awkward, root,
 
     curated = command("curate", root, "--papers", 40, "--budget", 60)
     assert_same_rows(read_sets(curated, ".txt"), splits)
-    assert_same_rows(read_output(curated / "quarantine.txt"), bad)
+    assert_same_rows(read_output(curated / "quarantine.txt"), QUARANTINED)
 
 
 def test_selection_ignores_the_order_of_lines_and_lets_copies_compete(tmp_path, command):
@@ -82,6 +83,19 @@ def test_selection_ignores_the_order_of_lines_and_lets_copies_compete(tmp_path,
     assert len(results[0]) == 7 and results[0] == results[1]
 
 
+@pytest.mark.parametrize(("papers", "written"), [(4, 4), (100, 6)])
+@pytest.mark.parametrize("many_files", [1, joins.MIN_FILES_TO_SKIP])
+def test_identical_lines_are_written_as_often_as_they_are_chosen(
+    tmp_path, command, monkeypatch, papers, written, many_files
+):
+    monkeypatch.setattr(joins, "MIN_FILES_TO_SKIP", many_files)
+    paper = {"article_id": "a", "article_text": ["x"], "section_names": ["aim"]}
+    for name in ("val.txt", "test.txt"):
+        write_lines(tmp_path / name, [paper] * 3)
+    curated = command("curate", tmp_path, "--papers", papers)
+    assert read_output(curated / "train.txt") == [paper] * written
+
+
 def test_selection_refuses_a_damaged_counted_file(tmp_path, command):
     write_lines(tmp_path / "countedTokens.txt", [{"article_id": "a"}, BAD_LINES[0]])
     with pytest.raises(PySparkException, match="bad JSON line"):
@@ -136,7 +150,9 @@ def test_a_stopped_curation_resumes_and_redoes_only_what_changed(
     spark, root, tokenizers, command, tmp_path, monkeypatch
 ):
     unbroken = command("run", root, "--output-root", tmp_path / "unbroken", "--papers", 30)
-    assert [row["line_no"] for row in read_output(unbroken / "counted/quarantine")] == [3, 3]
+    assert_same_rows(read_output(unbroken / "counted/quarantine"), QUARANTINED)
+    curated = command("curate", root, "--papers", 30)
+    assert_same_rows(read_sets(unbroken / "splits"), read_sets(curated, ".txt"))
 
     output = tmp_path / "resumed"
 

@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from longfolio.operators import estimates as operators
+from longfolio.operators import sketches
+from longfolio.operators.sampled_means import sampled_token_means
 from longfolio.queries import estimates
 from longfolio.queries.inputs import papers_by_split
 from tests.brute_force import blanked, grouped, words
@@ -42,9 +43,9 @@ def test_sketches_stay_small_and_count_the_empty_id(spark):
     ids = "CASE id WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id) END AS article_id"
     days = "DATE'2024-03-01' + int(least(id, 2)) AS loaded_at"
     papers = spark.range(300_002).selectExpr(ids, days)
-    sketches = operators.daily_id_sketches(papers)
-    assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 40_000
-    found = {row.period: row.distinct_ids for row in operators.id_estimates(sketches).collect()}
+    daily = sketches.daily_id_sketches(papers)
+    assert daily.agg(F.max(F.length("sketch"))).first()[0] < 40_000
+    found = {row.period: row.distinct_ids for row in sketches.id_estimates(daily).collect()}
     assert (found["2024-03-01"], found["2024-03-02"]) == (1, 0)
     assert found["all"] == pytest.approx(300_001, rel=0.03)
 
@@ -68,7 +69,7 @@ def test_frequent_headings(spark, corpus):
 def test_frequent_headings_among_more_rare_ones_than_the_sketch_holds(spark):
     heading = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 260 = 1 THEN 'out' ELSE string(id) END"
     papers = spark.range(260_000).selectExpr(f"array({heading}) AS section_names")
-    (row,) = operators.frequent_headings(papers).collect()
+    (row,) = sketches.frequent_headings(papers).collect()
     assert (row.heading, row.total_headings) == ("in", 260_000)
     assert abs(row.estimated_count - 1_300) <= 260
 
@@ -91,7 +92,7 @@ def test_sampled_means(spark, corpus):
 def test_a_small_sample_is_close_and_the_same_under_any_partitioning(spark, sample, tokenizers):
     papers = papers_by_split(spark, sample.folder)
     first, second = (
-        sorted(operators.sampled_token_means(rows, tokenizers, min_sample=100).collect())
+        sorted(sampled_token_means(rows, tokenizers, min_sample=100).collect())
         for rows in (papers, papers.repartition(5))
     )
     check_means(first, sample, lambda n: 100)

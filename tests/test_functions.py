@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from longfolio.functions import headings
 from longfolio.functions.text import as_text
 from longfolio.operators import heading_reports
-from longfolio.operators.dictionary import DEFAULT_DICTIONARY, SECTION_KEYWORDS, KeywordDictionary
+from longfolio.operators.dictionary import (
+    DEFAULT_DICTIONARY,
+    SECTION_KEYWORDS,
+    InlineDictionary,
+    load_dictionary,
+)
 from longfolio.operators.sections import classify_headings, explode_headings, with_recognised
 from longfolio.operators.selection import within_budget
 from longfolio.queries.inputs import papers_by_split
@@ -92,8 +97,8 @@ def test_the_last_keyword_of_the_given_dictionary_decides(spark):
     papers = frame(spark, "section_names array<string>", [["Results and Discussion", 'it\'s "x"']])
     for dictionary, expected in (
         (DEFAULT_DICTIONARY, [("discussion", "c"), (None, None)]),
-        (KeywordDictionary({"results": "r", "it's": "z"}), [("results", "r"), ("it's", "z")]),
-        (KeywordDictionary({}), [(None, None)] * 2),
+        (InlineDictionary({"results": "r", "it's": "z"}), [("results", "r"), ("it's", "z")]),
+        (InlineDictionary({}), [(None, None)] * 2),
     ):
         classified = classify_headings(explode_headings(papers), dictionary)
         assert_same_rows(classified.select("keyword", "section_class"), expected)
@@ -117,9 +122,9 @@ def test_the_built_in_dictionary_is_that_of_the_sample_corpus(sample):
 def test_a_joined_dictionary_gives_what_an_inlined_one_does(spark, awkward, job):
     papers = papers_by_split(spark, awkward.folder)
     table = read_table(spark, awkward.folder, "section_keywords")
-    joined = job(papers, KeywordDictionary.from_table(table, max_inline=3))
+    joined = job(papers, load_dictionary(table, max_inline=3))
     assert "Join" in plan_of(joined)
-    assert_same_rows(joined, job(papers, KeywordDictionary.from_table(table)).collect())
+    assert_same_rows(joined, job(papers, load_dictionary(table)).collect())
 
 
 def test_the_budget_is_inclusive_per_column_and_fails_nulls(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from longfolio.models.keyword_growth import grow_dictionary
 from longfolio.models.section_classifier import SectionClassifier
 from longfolio.models.token_estimator import TokenEstimator
-from longfolio.operators.dictionary import KeywordDictionary
+from longfolio.operators.dictionary import load_dictionary
 from longfolio.operators.sections import keep_recognised
 from longfolio.queries import learning
 from longfolio.sources.tables import read_table
@@ -101,7 +101,7 @@ def test_the_grown_dictionary_is_right_and_usable_as_a_filter(spark, corpus, tmp
     expected = grown_by_hand(corpus)
     assert_same_rows(learning.keyword_expansion(spark, corpus.folder, tmp_path), expected)
 
-    stored = KeywordDictionary.from_table(spark.read.parquet(f"{tmp_path}/grown_keywords"))
+    stored = load_dictionary(spark.read.parquet(f"{tmp_path}/grown_keywords"))
     kept = keep_recognised(read_table(spark, corpus.folder, "papers"), stored).select("line_id")
     grown = {keyword: section_class for keyword, section_class, _, _ in expected}
     papers = corpus.rows("papers")

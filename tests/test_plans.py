@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from longfolio.operators import joins
 from longfolio.operators.counting import with_body_counts
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY
 from longfolio.operators.sampling import shuffle, with_taken
-from longfolio.operators.selection import limits_for, within_budget
+from longfolio.operators.selection import eligible, limits_for, rank_longest, within_budget
 from longfolio.plans.report import report_figures
 from longfolio.plans.stages import count_papers, flatten, select_samples, split_papers
 from longfolio.queries import estimates, headings, ids, preparation, selection
-from longfolio.sources.jsonl import parse_lines
+from longfolio.sources.codec import parse_lines
 from longfolio.sources.tables import read_table
 from tests.helpers import assert_same_rows, plan_of
 
@@ -59,10 +60,15 @@ def test_the_budget_reaches_the_scan(spark, sample):
 
 
 def test_only_ids_counts_and_headings_compete_in_the_selection(spark, sample):
-    rows = select_samples(read_table(spark, sample.folder, "counted_papers"))
-    assert {*selection.LENGTHS, "section_names"} in scanned_columns(rows)
-    assert re.search(r"(?s)BroadcastExchange.*TakeOrdered.*hashpartitioning\(pmod", plan_of(rows))
-    assert "rangepartitioning" not in plan_of(rows)
+    counted = read_table(spark, sample.folder, "counted_papers")
+    ranked = rank_longest(eligible(counted, DEFAULT_DICTIONARY))
+    assert scanned_columns(ranked) == [{*selection.LENGTHS, "section_names"}]
+    steps = re.findall(r"- (TakeOrdered|Exchange|Filter|Sort)", plan_of(ranked))
+    assert steps == ["TakeOrdered", "Exchange", "Filter", "Sort", "Filter"]
+
+    fetched = plan_of(select_samples(counted))
+    assert re.search(r"(?s)Exchange.*BroadcastHashJoin.*FileScan.*BroadcastExchange", fetched)
+    assert "rangepartitioning" not in plan_of(ranked) + fetched
 
 
 def test_shuffling_takes_one_exchange_and_no_sampling_pass(papers):

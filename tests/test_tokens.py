@@ -11,14 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from longfolio.functions.tokens import (
+from longfolio.functions.tokenizers import (
     BytePairTokenizer,
     JsonTokenizer,
     SentencePieceTokenizer,
-    TextBatch,
     UnigramTokenizer,
-    batch_counter,
 )
+from longfolio.functions.tokens import BatchCounter
 from longfolio.operators.counting import with_token_counts
 from longfolio.queries import tokens
 from longfolio.sources import vocabularies
@@ -37,8 +36,8 @@ texts = st.lists(
 
 def list_counter(tokenizer):
     """Count a list of texts as a slice from the middle of an Arrow array."""
-    count = batch_counter(tokenizer)
-    return lambda batch: count(TextBatch(pa.array(["x y", *batch, " z"])[1:-1])).tolist()
+    counter = BatchCounter([tokenizer])
+    return lambda batch: counter.count(pa.array(["x y", *batch, " z"])[1:-1])[0].tolist()
 
 
 def check_against(tokenizer, count_whole_text):
@@ -104,10 +103,15 @@ def test_unigram_ties_go_to_the_fewest_pieces_and_unknown_runs_are_one_token():
 
 @pytest.mark.parametrize("batch", [[None], [""], [None, ""], [" "], ["a"], ["a", " b", "", " "]])
 def test_batches_with_hardly_any_bytes(sample, tokenizers, batch):
-    counts = batch_counter(tokenizers["led"])(TextBatch(pa.array(batch, pa.string())))
+    (counts,) = BatchCounter([tokenizers["led"]]).count(pa.array(batch, pa.string()))
     assert counts.tolist() == [sample.led(text or "") for text in batch]
 
 
+def test_forgetting_words_changes_no_count(sample, tokenizers, monkeypatch):
+    monkeypatch.setattr("longfolio.functions.tokens.MAX_REMEMBERED_WORDS", 3)
+    check_against(tokenizers["led"], sample.led)
+
+
 def test_a_very_long_word_is_counted_whole(tokenizers):
     for tokenizer in tokenizers.values():
         short, long = list_counter(tokenizer)(["qz" * 100, "qz" * 100_000])
@@ -116,7 +120,7 @@ def test_a_very_long_word_is_counted_whole(tokenizers):
 
 def test_a_published_byte_level_tokenizer_agrees_with_its_library(byte_level):
     model, definition = byte_level
-    assert JsonTokenizer(definition).counts_by_word
+    assert JsonTokenizer(definition).counts_by_word()
     check_against(JsonTokenizer(definition), lambda text: len(model.encode(text)))
 
 
@@ -125,7 +129,7 @@ def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts(training_text)
     trainer = tokenizer_library.trainers.BpeTrainer(vocab_size=500, show_progress=False)
     model.train_from_iterator(training_text, trainer)
     tokenizer = JsonTokenizer(model.to_str().encode(), 0)
-    assert not tokenizer.counts_by_word
+    assert not tokenizer.counts_by_word()
     check_against(tokenizer, lambda text: len(model.encode(text)))
 
 
