@@ -2,6 +2,7 @@
 
 import dataclasses
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -12,6 +13,7 @@ from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.plans import stages
 from longfolio.plans.compaction import compact_splits
 from longfolio.plans.curation import run_curate
+from longfolio.plans.loading import load_tables
 from longfolio.plans.recipe import Recipe
 from longfolio.plans.report import run_report
 from longfolio.plans.resumable import STAGES, ResumableCuration
@@ -77,6 +79,14 @@ def compact(spark: SparkSession, args: Namespace) -> str:
     return "\n".join(compact_splits(spark, args.data_root, args.output_root or args.data_root))
 
 
+def load(spark: SparkSession, args: Namespace) -> str:
+    """Load train, val and test into the Parquet tables that the ready-made jobs read."""
+    folder = f"{args.output_root or args.data_root}/tables"
+    tokenizer_paths = args.led_tokenizer, args.px_tokenizer
+    load_tables(spark, args.data_root, folder, *tokenizer_paths, _dictionary(spark, args))
+    return folder
+
+
 def query(spark: SparkSession, args: Namespace) -> str:
     """Run a ready-made job over a folder of Parquet tables and store its result as Parquet."""
     job = all_queries()[args.name]
@@ -129,6 +139,7 @@ COMMANDS = {
     curate: (*_TOKENIZERS, *_SELECTION, *_SHARES, "seed"),
     run: ("output_root", *_TOKENIZERS, *_SELECTION, *_SHARES, "seed", "only"),
     compact: ("output_root",),
+    load: ("output_root", *_TOKENIZERS, "keywords"),
     query: ("name", "output"),
 }
 
@@ -150,6 +161,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the path that it wrote."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("longfolio").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(
         dict(setting.split("=", 1) for setting in args.conf)
     )

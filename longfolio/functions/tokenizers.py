@@ -4,7 +4,6 @@ Each is plain data that can be sent to tasks, where it sets up the library that
 """
 
 import json
-import sys
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,10 +12,10 @@ from typing import Protocol
 import regex
 import sentencepiece
 import tokenizers
-from pyspark import cloudpickle
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from longfolio.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The pattern by which byte-level BPE models cut a text before merging.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -6,21 +6,19 @@ yet reach the tokenizer library. Counting therefore needs no shuffle, and a freq
 less than a rare one instead of becoming a hot key.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from longfolio.functions.tokenizers import Tokenizer
+from longfolio.shipping import broadcast_with_code, ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # A worker remembers this many words per tokenizer, in about 50 MB.
 MAX_REMEMBERED_WORDS = 600_000
@@ -34,7 +32,7 @@ def token_counts(texts: Mapping[str, Column], tokenizers: Mapping[str, Tokenizer
     """
     fields = [f"{model}_{text}" for text in texts for model in tokenizers]
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
-    counter = SparkSession.active().sparkContext.broadcast(BatchCounter(tokenizers.values()))
+    counter = broadcast_with_code(BatchCounter(tokenizers.values()))
 
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -10,27 +10,14 @@ from pyspark.sql import functions as F
 
 from longfolio.sources.filesystem import FileSystem
 
-# What is measured, by scans of the bytes that need no pattern matching. Scripts other than Latin,
-# which make many tokens, show as more bytes than characters.
-MEASURES = {
-    "constant": "1",
-    "bytes": "octet_length(_text)",
-    "extra_bytes": "octet_length(_text) - length(_text)",
-    "spaces": "octet_length(_text) - octet_length(replace(_text, ' '))",
-}
-
-
-def _with_measures(rows: DataFrame, text: Column) -> DataFrame:
-    measures = F.expr(f"array({', '.join(MEASURES.values())})").cast("array<double>")
-    measured = rows.withColumn("_text", F.coalesce(text, F.lit("")))
-    return measured.withColumn("_measures", measures).drop("_text")
+MEASURES = ("constant", "bytes", "extra_bytes", "spaces")
 
 
 @dataclass(frozen=True)
 class TokenEstimator:
     """One linear model per tokenizer, with a coefficient for each of :data:`MEASURES`."""
 
-    coefficients: dict[str, list[float]]
+    coefficients: dict[str, dict[str, float]]
 
     @classmethod
     def fit(
@@ -38,40 +25,53 @@ class TokenEstimator:
     ) -> "TokenEstimator":
         """Learn to predict the columns ``{tokenizer}_tokens`` from ``text``.
 
-        It minimizes the squared relative error, or a few huge papers would decide everything.
-        One aggregation sums the normal equations of all models; they have a few dozen numbers.
+        It minimizes the squared relative error, or a few huge papers would decide everything. One
+        aggregation serves all models, so the counts may come straight from the tokenizers.
         """
-        size = range(len(MEASURES))
-
-        def equations(name: str) -> str:
-            x = [f"(_measures[{i}] / greatest({name}_tokens, 1))" for i in size]
-            known = f"FILTER (WHERE {name}_tokens IS NOT NULL)"
-            sums = [f"sum({x[i]} * {other}) {known}" for i in size for other in [*x, "1"]]
-            return f"array({', '.join(sums)})"
-
-        sums = _with_measures(counted, text).selectExpr(*map(equations, tokenizers)).first()
-        return cls({name: _solve(system) for name, system in zip(tokenizers, sums)})
+        equations = (_normal_equations(F.col(f"{name}_tokens")) for name in tokenizers)
+        systems = _with_measures(counted, text).agg(*equations).first()
+        return cls({name: _solve(system) for name, system in zip(tokenizers, systems)})
 
     def with_estimates(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``{tokenizer}_estimate``, never negative, with neither Python nor a vocabulary."""
         estimates = {}
         for name, weights in self.coefficients.items():
-            terms = (f"_measures[{i}] * double({weight!r})" for i, weight in enumerate(weights))
-            estimates[f"{name}_estimate"] = F.expr(f"greatest({' + '.join(terms)}, 0D)")
+            estimate = sum(F.col("_measures")[measure] * weights[measure] for measure in MEASURES)
+            estimates[f"{name}_estimate"] = F.greatest(estimate, F.lit(0.0))
         return _with_measures(rows, text).withColumns(estimates).drop("_measures")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a small JSON file."""
-        named = {name: dict(zip(MEASURES, values)) for name, values in self.coefficients.items()}
-        FileSystem(spark, path).write_text(path, json.dumps(named, indent=2))
+        FileSystem(spark, path).write_text(path, json.dumps(self.coefficients, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TokenEstimator":
-        named = json.loads(FileSystem(spark, path).read_bytes(path))
-        return cls({name: [float(values[m]) for m in MEASURES] for name, values in named.items()})
+        """Read a model that :meth:`save` stored."""
+        return cls(json.loads(FileSystem(spark, path).read_bytes(path)))
 
 
-def _solve(flat_system: list[float | None]) -> list[float]:
-    """Solve normal equations, given row by row with their right side last, even if singular."""
-    system = np.nan_to_num(np.array(flat_system, float)).reshape(len(MEASURES), -1)
-    return np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-10)[0].tolist()
+def _with_measures(rows: DataFrame, text: Column) -> DataFrame:
+    """Measure ``text`` by scans of its bytes that need no pattern matching."""
+    size = F.octet_length("_text")
+    measures = F.struct(
+        F.lit(1).alias("constant"),
+        size.alias("bytes"),
+        # Scripts other than Latin, which make many tokens, show as more bytes than characters.
+        (size - F.length("_text")).alias("extra_bytes"),
+        (size - F.octet_length(F.replace("_text", F.lit(" ")))).alias("spaces"),
+    )
+    with_text = rows.withColumn("_text", F.coalesce(text, F.lit("")))
+    return with_text.withColumn("_measures", measures).drop("_text")
+
+
+def _normal_equations(tokens: Column) -> Column:
+    """Aggregate the equations, right side last, by which estimate / tokens comes closest to 1."""
+    scaled = [F.try_divide(F.col("_measures")[measure], tokens) for measure in MEASURES]
+    return F.array(*(F.array(*(F.sum(x * y) for y in scaled), F.sum(x)) for x in scaled))
+
+
+def _solve(equations: list[list[float | None]]) -> dict[str, float]:
+    """Solve normal equations, even singular ones or those of no rows at all."""
+    system = np.nan_to_num(np.array(equations, float))
+    solution = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-10)[0]
+    return dict(zip(MEASURES, solution.tolist()))

@@ -23,14 +23,3 @@ def with_token_counts(
 def with_body_counts(papers: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """Add ``led_tokens`` and ``px_tokens``: the length of the whole body, tags included."""
     return with_token_counts(papers, {"tokens": join_sentences("article_text")}, tokenizers)
-
-
-def spread(scan: DataFrame, partitions: int) -> DataFrame:
-    """Deal a scan out to ``partitions`` tasks, unless it has that many splits, as large ones do."""
-    return scan if scan.rdd.getNumPartitions() >= partitions else scan.repartition(partitions)
-
-
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Deal a small Parquet scan out to all cores; its few splits may hide a single row group."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= 4 * cores else scan.repartition(cores)

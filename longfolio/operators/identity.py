@@ -23,25 +23,15 @@ def repeated_ids(papers: DataFrame) -> DataFrame:
 
     Bodies are compared by SHA-256 digest, so no text is shuffled.
     """
-    body = F.unhex(F.sha2(join_sentences("article_text"), 256)).alias("body")
-    versions = (
-        papers.where(F.col("article_id").isNotNull())
-        .groupBy("article_id", body)
-        .agg(
-            F.count("*").alias("n"),
-            F.min("line_id").alias("first"),
-            F.collect_set("split").alias("splits"),
-        )
-    )
-    once = F.col("nth") == 0
+    body = F.unhex(F.sha2(join_sentences("article_text"), 256))
     return (
-        versions.select("*", F.posexplode("splits").alias("nth", "split"))
+        papers.where(F.col("article_id").isNotNull())
         .groupBy("article_id")
         .agg(
-            F.sum(F.when(once, F.col("n"))).alias("n_rows"),
-            F.size(F.collect_set("split")).cast("bigint").alias("n_splits"),
-            F.count_if(once).alias("n_bodies"),
-            F.min("first").alias("first_line_id"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("split").alias("n_splits"),
+            F.count_distinct(body).alias("n_bodies"),
+            F.min("line_id").alias("first_line_id"),
         )
         .where(F.col("n_rows") > 1)
     )

@@ -48,10 +48,10 @@ def first_k(rows: DataFrame, order: Sequence[Column], k: int, name: str) -> Data
     Spark's own top-k sends ``k`` rows per input split to one task, which for a large table is
     billions. Here they meet in a bounded number of heats first, whose winners go to that task.
     """
-    entrants = rows.sortWithinPartitions(*order).where(_place_in_partition() <= k)
     if k > MAX_BOUNDED_K:
         # Sorting reads its input twice, and the rows may come straight from the tokenizers.
-        return with_rank(materialize(entrants), order, name).where(F.col(name) <= k)
+        return with_rank(materialize(rows), order, name).where(F.col(name) <= k)
+    entrants = rows.sortWithinPartitions(*order).where(_place_in_partition() <= k)
     heats = entrants.withColumn("_heat", _heat(k)).repartition("_heat").drop("_heat")
     return with_rank_among(heats.orderBy(*order).limit(k), order, k, name)
 
@@ -81,7 +81,7 @@ def first_k_per_group(
 
 def _place_in_partition() -> Column:
     """Count from 1. The lower 33 bits of Spark's row id are the row's index in its partition."""
-    return F.monotonically_increasing_id() % 2**33 + 1
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
 
 
 def _heat(k: int) -> Column:

@@ -9,10 +9,11 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from longfolio.functions.ordering import DEFAULT_SEED, draw, share_of, unit_draw
+from longfolio.operators.partitioning import MAX_ORDERED_PARTS, tasks_to_reorder
 from longfolio.operators.ranking import with_rank
 
 TRAIN_SHARE = 0.8
@@ -20,9 +21,6 @@ VAL_SHARE_OF_REST = 0.5
 
 _BUCKET_BITS = 14
 
-# Part files are numbered with five digits; beyond that their names no longer sort by number.
-_MAX_ORDERED_PARTS = 100_000
-
 
 def random_order(key: str, seed: int = DEFAULT_SEED) -> list[Column]:
     """Return the pseudo-random order that ``seed`` gives the values of ``key``."""
@@ -44,8 +42,7 @@ def shuffle(
     The hash is uniform, so equal ranges of it make equal partitions. That saves the extra read of
     the input in which a global sort samples its ranges.
     """
-    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(partitions, _MAX_ORDERED_PARTS)
+    partitions = min(partitions or tasks_to_reorder(rows), MAX_ORDERED_PARTS)
     partition = F.least((unit_draw(key, seed) * partitions).cast("int"), F.lit(partitions - 1))
     return rows.repartitionById(partitions, partition).sortWithinPartitions(random_order(key, seed))
 
@@ -99,25 +96,30 @@ def _among_first(
     (key,) = keys.columns
     drawn = keys.select(F.col(key).alias("key"), draw(key, seed).alias("draw"))
     drawn = drawn.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
-    histogram = drawn.groupBy("bucket").count().toArrow().sort_by("bucket")
-    buckets = histogram["bucket"].to_pylist()
-    before = [0, *accumulate(histogram["count"].to_pylist())]
-    sizes = sizes_for(before[-1])
+    histogram = dict(drawn.groupBy("bucket").count().collect())
+    sizes = sizes_for(sum(histogram.values()))
+    ends = _keys_at(drawn, histogram, ranks=[size for size in sizes if size])
+
+    def up_to(end: Row) -> Column:
+        own = draw(key, seed)
+        return (own < end.draw) | ((own == end.draw) & (F.col(key) <= end.key))
+
+    return [up_to(ends[size]) if size else F.lit(False) for size in sizes]
 
+
+def _keys_at(drawn: DataFrame, histogram: dict[int, int], ranks: list[int]) -> dict[int, Row]:
+    """Find the key at each rank, counted from 1, by sorting only the bucket that holds it."""
+    buckets = sorted(histogram)
+    keys_before = [0, *accumulate(histogram[bucket] for bucket in buckets)]
     places = {}
-    for size in filter(None, sizes):
-        index = bisect_left(before, size) - 1
-        places[size] = buckets[index], size - before[index]
+    for rank in ranks:
+        index = bisect_left(keys_before, rank) - 1
+        places[rank] = buckets[index], rank - keys_before[index]
     within_bucket = Window.partitionBy("bucket").orderBy("draw", "key")
     candidates = (
         drawn.where(F.col("bucket").isin([bucket for bucket, _ in places.values()]))
         .withColumn("place", F.row_number().over(within_bucket))
         .where(F.col("place").isin([place for _, place in places.values()]))
     )
-    ends = {(row.bucket, row.place): row for row in candidates.collect()}
-
-    def up_to(end) -> Column:
-        own = draw(key, seed)
-        return (own < end.draw) | ((own == end.draw) & (F.col(key) <= end.key))
-
-    return [up_to(ends[places[size]]) if size else F.lit(False) for size in sizes]
+    found = {(row.bucket, row.place): row for row in candidates.collect()}
+    return {rank: found[place] for rank, place in places.items()}

@@ -8,6 +8,7 @@ of its own, and these are joined in order.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longfolio.operators.partitioning import tasks_to_reorder
 from longfolio.schema import LINE_KEY
 from longfolio.sources.codec import STRICT_JSON, without_blank_lines
 from longfolio.sources.filesystem import protect_inputs
@@ -18,7 +19,7 @@ from longfolio.sources.sinks import write_set_files, write_sets
 
 def export_ordered(papers: DataFrame, root: str) -> list[str]:
     """Write each ``split`` of a table to ``root/SPLIT.txt`` and return these files."""
-    ranges = papers.repartitionByRange("split", *_id_order())
+    ranges = papers.repartitionByRange(tasks_to_reorder(papers), "split", *_id_order())
     return write_sets(ranges, root, merge=True, order=_id_order())
 
 
@@ -31,10 +32,12 @@ def compact_splits(spark: SparkSession, splits_root: str, output_root: str) -> l
     names = [folder.rpartition("/")[2] for folder in folders.values()]
     protect_inputs(spark, folders.values(), *(f"{output_root}/{name}.txt" for name in names))
     lines = without_blank_lines(read_lines_by_split(spark, folders))
+    order = [SET_COLUMN, *_id_order(), LINE_KEY]
     ordered = (
         lines.select(F.col("split").alias(SET_COLUMN), "raw_line", LINE_KEY, _ids_of_line())
         .select("*", "ids.*")
-        .orderBy(SET_COLUMN, *_id_order(), LINE_KEY)
+        .repartitionByRange(tasks_to_reorder(lines), *order)
+        .sortWithinPartitions(*order)
     )
     return write_set_files(ordered.select(SET_COLUMN, "raw_line"), output_root, names)
 

@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from longfolio.functions.headings import blank_punctuation, strip_markup
 from longfolio.functions.text import as_text
-from longfolio.operators.counting import Tokenizers, spread, with_body_counts
+from longfolio.operators.counting import Tokenizers, with_body_counts
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.joins import fetch_picked
+from longfolio.operators.partitioning import spread
 from longfolio.operators.ranking import with_rank_among
 from longfolio.operators.sampling import random_order, split_by_id
 from longfolio.operators.sections import clean_headings

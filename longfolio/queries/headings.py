@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from longfolio.functions import headings
 from longfolio.operators import heading_reports
+from longfolio.operators.dictionary import KeywordDictionary
 from longfolio.operators.sections import classify_headings, explode_headings, keep_recognised
 from longfolio.queries import sql_parts as sql
 from longfolio.queries.inputs import keywords, papers_by_split
@@ -63,12 +64,15 @@ SELECT line_id, position, {sql.blanked(sql.unmarked("heading"))} AS cleaned,
 FROM {sql.HEADINGS}"""
 
 
-def section_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def section_classes(
+    spark: SparkSession, sf_dir: str, dictionary: KeywordDictionary | None = None
+) -> DataFrame:
     """Give every heading its deciding keyword and section class.
 
     Case and punctuation are ignored and the last keyword wins; without one, both columns are null.
+    ``dictionary`` replaces that of the corpus.
     """
-    return classify_headings(_headings(spark, sf_dir), keywords(spark, sf_dir))
+    return classify_headings(_headings(spark, sf_dir), dictionary or keywords(spark, sf_dir))
 
 
 SECTION_CLASSES_SQL = f"""

@@ -7,7 +7,7 @@ from longfolio.functions.tokenizers import Tokenizer
 from longfolio.operators.dictionary import KeywordDictionary, load_dictionary
 from longfolio.schema import POOLED_SPLITS
 from longfolio.sources.tables import read_table
-from longfolio.sources.vocabularies import byte_pair_tokenizer, unigram_tokenizer
+from longfolio.sources.vocabularies import corpus_tokenizers
 
 
 def papers_by_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,13 +27,15 @@ def pooled_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keywords(spark: SparkSession, sf_dir: str) -> KeywordDictionary:
+    """Return the corpus's dictionary of heading keywords."""
     return load_dictionary(read_table(spark, sf_dir, "section_keywords"))
 
 
 def led_only(spark: SparkSession, sf_dir: str) -> dict[str, Tokenizer]:
-    return {"led": byte_pair_tokenizer(read_table(spark, sf_dir, "bpe_merges"))}
+    """Return the corpus's LED tokenizer under the name ``led``."""
+    return corpus_tokenizers(spark, sf_dir, ["led"])
 
 
 def both_tokenizers(spark: SparkSession, sf_dir: str) -> dict[str, Tokenizer]:
-    px = unigram_tokenizer(read_table(spark, sf_dir, "unigram_pieces"))
-    return {**led_only(spark, sf_dir), "px": px}
+    """Return the corpus's tokenizers under the names ``led`` and ``px``."""
+    return corpus_tokenizers(spark, sf_dir)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from longfolio.functions.text import as_text, join_sentences
 from longfolio.operators import statistics
-from longfolio.operators.counting import spread_over_cores, with_token_counts
+from longfolio.operators.counting import with_token_counts
+from longfolio.operators.partitioning import spread_over_cores
 from longfolio.operators.sections import classify_headings, explode_sections
 from longfolio.plans.report import report_figures, report_path, with_field_counts, write_report
 from longfolio.queries import sql_parts as sql

@@ -1,6 +1,7 @@
 """Plain texts and token counts of every paper."""
 
 import os
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,4 +106,6 @@ def _default_path(file_name: str) -> str:
     folder = os.environ.get(TOKENIZER_FOLDER_VARIABLE)
     if not folder:
         raise ValueError(f"pass the tokenizer's path or set {TOKENIZER_FOLDER_VARIABLE}")
+    # On a cluster, a path without a scheme would be looked for on the cluster's file system.
+    folder = folder if urlparse(folder).scheme else f"file:{os.path.abspath(folder)}"
     return f"{folder}/{file_name}"

@@ -1,17 +1,15 @@
 """Join the part files that Spark writes into single files, without a single-task stage."""
 
-import sys
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
+from longfolio.shipping import ship_with_tasks
 from longfolio.sources.filesystem import Entry, FileSystem
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 BLOCK_BYTES = 32 * 2**20
 """A file is copied in blocks of this size; one that fits a single block isn't worth a job."""

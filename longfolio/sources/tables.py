@@ -1,6 +1,7 @@
 """The Parquet tables of a corpus folder, read with declared schemas to save inferring them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from longfolio.schema import PAPER
 
@@ -35,6 +36,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace a table by those columns of ``rows`` that it declares, and return it as stored."""
+    columns = StructType.fromDDL(TABLE_SCHEMAS[name]).names
+    rows.select(*columns).write.mode("overwrite").parquet(table_path(folder, name))
+    return read_table(rows.sparkSession, folder, name)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

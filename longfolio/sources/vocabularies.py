@@ -3,6 +3,9 @@
 Every task needs a whole vocabulary, so its size is checked before it is fetched.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from longfolio.functions.tokenizers import (
@@ -13,6 +16,7 @@ from longfolio.functions.tokenizers import (
     UnigramTokenizer,
 )
 from longfolio.sources.filesystem import FileSystem
+from longfolio.sources.tables import read_table
 
 MAX_VOCABULARY_ENTRIES = 1_000_000
 MAX_TOKENIZER_FILE_BYTES = 128 * 2**20
@@ -20,6 +24,9 @@ MAX_TOKENIZER_FILE_BYTES = 128 * 2**20
 # LED wraps a text in a start and an end token; Pegasus-X only appends an end token.
 SPECIAL_TOKENS = {"led": 2, "px": 1}
 
+# The file in a folder of tables that tells where its tokenizers lie.
+TOKENIZER_PATHS = "tokenizer_paths.json"
+
 
 def byte_pair_tokenizer(
     merges: DataFrame, special_tokens: int = SPECIAL_TOKENS["led"]
@@ -33,9 +40,8 @@ def unigram_tokenizer(
     pieces: DataFrame, special_tokens: int = SPECIAL_TOKENS["px"]
 ) -> UnigramTokenizer:
     """Build a tokenizer from a table of ``piece`` and ``score``."""
-    return UnigramTokenizer(
-        tuple(sorted(_entries(pieces.select("piece", "score")))), special_tokens
-    )
+    scored = sorted(_entries(pieces.select("piece", "score")))
+    return UnigramTokenizer(tuple(scored), special_tokens)
 
 
 def load_tokenizer(spark: SparkSession, path: str, special_tokens: int) -> Tokenizer:
@@ -57,6 +63,28 @@ def load_tokenizers(spark: SparkSession, led_path: str, px_path: str) -> dict[st
     }
 
 
+def name_tokenizers(spark: SparkSession, folder: str, led_path: str, px_path: str) -> None:
+    """Note in a folder of tables which tokenizer files its papers are to be counted with."""
+    paths = {"led": led_path, "px": px_path}
+    absolute = {name: FileSystem(spark, path).qualified(path) for name, path in paths.items()}
+    FileSystem(spark, folder).write_text(f"{folder}/{TOKENIZER_PATHS}", json.dumps(absolute))
+
+
+def corpus_tokenizers(
+    spark: SparkSession, folder: str, names: Sequence[str] = ("led", "px")
+) -> dict[str, Tokenizer]:
+    """Load the tokenizers that a folder of tables names, or else its own vocabulary tables."""
+    fs, note = FileSystem(spark, folder), f"{folder}/{TOKENIZER_PATHS}"
+    if fs.exists(note):
+        paths = json.loads(fs.read_bytes(note))
+        return {name: load_tokenizer(spark, paths[name], SPECIAL_TOKENS[name]) for name in names}
+    own = {
+        "led": lambda: byte_pair_tokenizer(read_table(spark, folder, "bpe_merges")),
+        "px": lambda: unigram_tokenizer(read_table(spark, folder, "unigram_pieces")),
+    }
+    return {name: own[name]() for name in names}
+
+
 def _entries(vocabulary: DataFrame) -> list[tuple]:
     entries = vocabulary.limit(MAX_VOCABULARY_ENTRIES + 1).toArrow()
     if entries.num_rows > MAX_VOCABULARY_ENTRIES:

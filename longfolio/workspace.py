@@ -18,18 +18,20 @@ def shared_folder(spark: SparkSession) -> str:
     that lasts as long as the process.
     """
     context = spark.sparkContext
-    folder, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if folder:
-        if urlparse(folder).path.rstrip("/") not in (in_use or ""):
-            context.setCheckpointDir(folder)
-        return folder
-    if in_use is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        own = tempfile.mkdtemp(prefix="longfolio-")
-        atexit.register(shutil.rmtree, own, ignore_errors=True)
-        context.setCheckpointDir(own)
-    return context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _temporary_folder(spark)
+    # Spark reads the setting only as it starts, so one that came later must be passed on.
+    if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="longfolio-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

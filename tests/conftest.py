@@ -4,6 +4,7 @@
 to check the queries on.
 """
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -18,16 +19,18 @@ SCALES = os.environ.get("TEST_SCALES", "sf0.01").split(",")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # No result may depend on the session's time zone.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
+    settings = {
+        "spark.master": "local[*,2]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
+        # No result may depend on the session's time zone.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    # Started elsewhere, the Python workers can't import the package, just as on a cluster.
+    with contextlib.chdir(settings["spark.local.dir"]):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

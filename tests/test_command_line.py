@@ -10,7 +10,9 @@ from longfolio.operators import joins
 from longfolio.plans import stages
 from longfolio.plans.recipe import Recipe
 from longfolio.plans.resumable import STAGES, ResumableCuration
-from longfolio.schema import SPLITS
+from longfolio.queries import files, selection
+from longfolio.schema import PAPER, SPLITS
+from longfolio.sources.tables import read_table
 from tests import brute_force
 from tests.corpora import BAD_LINES
 from tests.helpers import as_written, assert_exact_split, assert_same_rows, read_output, write_lines
@@ -37,7 +39,7 @@ def command(spark, sample, capsys):
     """Run a command on a data root and return the path that it prints last."""
 
     def run(name, data_root, *options):
-        if name in ("count", "report", "curate", "run"):
+        if name in ("count", "report", "curate", "run", "load"):
             options += ("--led-tokenizer", f"{sample.folder}/bpe_merges.parquet")
             options += ("--px-tokenizer", f"{sample.folder}/unigram_pieces.parquet")
         main([name, "--data_root", str(data_root), *map(str, options)])
@@ -146,6 +148,18 @@ def test_any_ready_made_job_runs_by_name(spark, awkward, command, tmp_path):
     assert (tmp_path / "analysis/analysis_flat_flat_papers.txt").exists()
 
 
+def test_a_loaded_delivery_serves_the_ready_made_jobs(spark, awkward, root, command):
+    tables = str(command("load", root))
+    papers = read_table(spark, tables, "papers")
+    assert_same_rows(papers.select(*PAPER.names, "orig_split"), awkward.rows("papers"))
+    assert papers.select("line_id").distinct().count() == papers.count()
+    counted = read_table(spark, tables, "counted_papers")
+    assert_same_rows(counted.drop("line_id", "counted_at"), awkward.pooled)
+    assert files.jsonl_ingest(spark, tables).where("status = 'bad'").count() == len(SPLITS)
+    expected = selection.selection_funnel(spark, awkward.folder).collect()
+    assert_same_rows(selection.selection_funnel(spark, tables), expected)
+
+
 def test_a_stopped_curation_resumes_and_redoes_only_what_changed(
     spark, root, tokenizers, command, tmp_path, monkeypatch
 ):
