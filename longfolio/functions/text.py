@@ -1,4 +1,4 @@
-"""Turn sentence lists into plain text."""
+"""Turn sentence lists and encoded names into plain text."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +38,8 @@ def as_text(rows: DataFrame, name: str, strip_tags: bool = True) -> Column:
         sentences = column.try_cast("array<string>")
         return F.when(sentences.isNotNull(), from_list(sentences)).otherwise(from_string)
     return from_string
+
+
+def percent_decoded(name: Column | str) -> Column:
+    """Undo the percent-encoding of a path. Unlike in a web form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -77,8 +77,8 @@ def _cut_into_words(texts: pa.LargeBinaryArray) -> _Words:
     _, offsets, content = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8)[: starts[-1]]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[starts] = is_cut[_spaces_after_words(data)] = True
+    is_cut = _spaces_after_words(data)
+    is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), content])
     coded = words.dictionary_encode()
@@ -87,12 +87,13 @@ def _cut_into_words(texts: pa.LargeBinaryArray) -> _Words:
 
 
 def _spaces_after_words(utf8: np.ndarray) -> np.ndarray:
-    """Find the spaces that surely follow no white space. Missing one only makes a longer word."""
-    last = np.flatnonzero((utf8[1:] == ord(" ")) & (utf8[:-1] > ord(" ")))
+    """Mark the spaces that surely follow no white space. Missing one only makes a longer word."""
+    marks = np.zeros(len(utf8) + 1, bool)
+    here, last, second_last, third_last = utf8[3:], utf8[2:-1], utf8[1:-2], utf8[:-3]
+    marks[3:-1] = (here == ord(" ")) & (last > ord(" "))
     # White space beyond ASCII is two bytes that start with C2 or three that start with E1 to E3.
-    second_last, third_last = utf8[last - 1], utf8[last - 2]
-    doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return last[~doubtful] + 1
+    marks[3:-1] &= (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    return marks
 
 
 class _RememberedCounts(dict):

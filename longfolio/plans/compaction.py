@@ -13,7 +13,7 @@ from longfolio.schema import LINE_KEY
 from longfolio.sources.codec import STRICT_JSON, without_blank_lines
 from longfolio.sources.filesystem import protect_inputs
 from longfolio.sources.lines import read_lines_by_split, read_numbered_lines
-from longfolio.sources.sets import SET_COLUMN, set_folders
+from longfolio.sources.sets import SET_COLUMN, decoded_file_name, set_folders
 from longfolio.sources.sinks import write_set_files, write_sets
 
 
@@ -45,7 +45,8 @@ def compact_splits(spark: SparkSession, splits_root: str, output_root: str) -> l
 def read_places(spark: SparkSession, files: list[str]) -> DataFrame:
     """Tell where each paper stands: ``line_id``, ``file_name``, ``line_no`` and ``article_id``."""
     lines = read_numbered_lines(spark, files, _ids_of_line())
-    return lines.select("ids.line_id", "file_name", "line_no", "ids.article_id")
+    file_name = decoded_file_name("file_name").alias("file_name")
+    return lines.select("ids.line_id", file_name, "line_no", "ids.article_id")
 
 
 def _id_order() -> list[Column]:

@@ -22,7 +22,7 @@ def ingest(lines: DataFrame, path: str) -> DataFrame:
             "status": F.when(F.col(BAD_LINE).isNull(), "ok").otherwise("bad"),
         }
     ).drop(BAD_LINE)
-    write_partitioned(typed, path, "status", "parquet")
+    write_partitioned(typed, path, "status", format="parquet")
     return lines.sparkSession.read.schema(typed.schema).parquet(path)
 
 

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from longfolio.operators.joins import has_many_files, join_picked, pool
+from longfolio.functions.text import percent_decoded
+from longfolio.operators.joins import has_many_files, join_lookup, join_picked, pool
 from longfolio.operators.ranking import MAX_BOUNDED_K
 from longfolio.schema import LINE_KEY
 from longfolio.workspace import materialize
@@ -44,7 +45,7 @@ def fetch_lines(lines: DataFrame, picked: DataFrame, at_most: int) -> DataFrame:
         file = F.col(LINE_KEY)["file"]
         files = picked.select(file).distinct().collect()
         lines = lines.where(file.isin([digest for (digest,) in files]))
-    found = join_picked(lines, picked.select(LINE_KEY), LINE_KEY, at_most, "left_semi")
+    found = join_lookup(lines, picked.select(LINE_KEY), LINE_KEY, "left_semi")
     return join_picked(found.select(LINE_KEY, "raw_line").distinct(), picked, LINE_KEY, at_most)
 
 
@@ -78,4 +79,4 @@ def read_numbered_lines(
 
 def _file_name() -> Column:
     """Return the name of the file that is being read. Spark gives it percent-encoded."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name")
+    return percent_decoded("_metadata.file_name").alias("file_name")

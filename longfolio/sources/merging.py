@@ -12,7 +12,9 @@ from longfolio.sources.filesystem import Entry, FileSystem
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 32 * 2**20
-"""A file is copied in blocks of this size; one that fits a single block isn't worth a job."""
+
+# A file of fewer blocks is copied in less time than it takes to start a job.
+_MIN_BLOCKS_FOR_A_JOB = 4
 
 
 def merge_parts(spark: SparkSession, fs: FileSystem, targets: Mapping[str, str]) -> None:
@@ -21,13 +23,13 @@ def merge_parts(spark: SparkSession, fs: FileSystem, targets: Mapping[str, str])
     On a mounted file system tasks copy the parts to their places in the file, side by side; other
     stores are asked to concatenate them. A file gets its final name only when it is whole.
     """
-    drafts, copies = {}, []
+    drafts, copies, job_size = {}, [], _MIN_BLOCKS_FOR_A_JOB * BLOCK_BYTES
     for folder, target in targets.items():
         parts = _parts_in_order(fs, folder)
         drafts[target] = draft = f"{folder}/merged"
         if len(parts) == 1:
             drafts[target] = parts[0].path
-        elif fs.is_mounted and sum(part.size for part in parts) > BLOCK_BYTES:
+        elif fs.is_mounted and sum(part.size for part in parts) >= job_size:
             fs.concatenate([], draft)
             copies += _places_in_file(parts, fs.mounted_path(folder), fs.mounted_path(draft))
         else:

@@ -6,8 +6,10 @@ that a path can't hold, or that would hide it from readers, are percent-encoded.
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from longfolio.functions.text import percent_decoded
 from longfolio.sources.filesystem import FileSystem, newest
 
 SET_COLUMN = "_set"
@@ -25,6 +27,11 @@ def plain_name(unfinished_folder: str) -> str:
     return f"%{ord(name[0]):X}{name[1:]}" if name.startswith(_HIDING_STARTS) else name
 
 
+def decoded_file_name(file_name: Column | str) -> Column:
+    """Return the name of a set's file with the set's own name in it, not the encoded one."""
+    return F.replace(percent_decoded(file_name), F.lit(_EMPTY_NAME))
+
+
 def locate_set(spark: SparkSession, root: str, name: str) -> str:
     """Find the set ``name`` under ``root``; of a file and a folder, take the newer."""
     return newest(spark, f"{root}/{name}.txt", f"{root}/{name}")

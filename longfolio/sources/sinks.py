@@ -21,19 +21,22 @@ DEFAULT_SHARDS = 500
 # With a file open for each of a few partitions, a task need not sort, and spill, whole papers.
 _FILES_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
+# Parts may be joined into a plain file, so a cluster's default compression must not apply.
+_PLAIN_TEXT = {"format": "text", "compression": "none"}
+
 logger = logging.getLogger(__name__)
 
 
-def write_partitioned(rows: DataFrame, path: str, by: str, file_format: str) -> None:
+def write_partitioned(rows: DataFrame, path: str, by: str, **options: str) -> None:
     """Write a folder per value of ``by``, in place of all earlier ones under ``path``."""
     with overridden(rows.sparkSession, _FILES_SIDE_BY_SIDE):
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(by).format(file_format).save(path)
+        writer.partitionBy(by).save(path, **options)
 
 
 def write_folder(rows: DataFrame, path: str) -> None:
     """Write a folder of parts that, read in name order, follow the order of ``rows``."""
-    encode_lines(rows).write.mode("overwrite").text(path)
+    encode_lines(rows).write.mode("overwrite").save(path, **_PLAIN_TEXT)
 
 
 def write_file(rows: DataFrame, path: str) -> None:
@@ -97,7 +100,7 @@ def _write_parts(
     fs: FileSystem, lines: DataFrame, root: str, expected: Sequence[str]
 ) -> dict[str, str]:
     """Write ``lines`` partitioned by set and map each set's plain name to its present folder."""
-    write_partitioned(lines, root, SET_COLUMN, "text")
+    write_partitioned(lines, root, SET_COLUMN, **_PLAIN_TEXT)
     for name in expected:
         fs.make_folder(f"{root}/{UNFINISHED_SET}{name}")
     entries = fs.entries(root)
@@ -127,4 +130,4 @@ def write_shards(papers: DataFrame, root: str, shards: int = DEFAULT_SHARDS) ->
         raise ValueError("there must be at least one shard")
     lines = encode_lines(papers.withColumn("_shard", shard_of("article_id", shards)), "_shard")
     balanced = lines.withColumnRenamed("_shard", "shard").hint("rebalance", "shard")
-    write_partitioned(balanced, root, "shard", "text")
+    write_partitioned(balanced, root, "shard", **_PLAIN_TEXT)

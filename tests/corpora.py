@@ -111,6 +111,11 @@ class Corpus:
     def pooled(self) -> list[dict]:
         return [paper for paper in self.counted if paper["orig_split"] in ("val", "test")]
 
+    @property
+    def pooled_lines(self) -> list[dict]:
+        lines = self.rows("paper_lines")
+        return [line for line in lines if line["file_name"] in ("val.txt", "test.txt")]
+
 
 def write_corpus(
     folder: Path, like: Corpus, tables: dict[str, list[dict]], files: int = 1

@@ -92,8 +92,7 @@ def test_curate_corpus(spark, corpus, tmp_path):
 
 def test_curate_from_files(spark, corpus, tmp_path):
     result = preparation.curate_from_files(spark, corpus.folder, str(tmp_path), TIGHT)
-    lines = [row for row in corpus.rows("paper_lines") if row["file_name"] != "train.txt"]
-    papers, bad = sort_lines(lines)
+    papers, bad = sort_lines(corpus.pooled_lines)
     counted = [corpus.count(paper) for paper in papers]
     chosen = brute_force.selection(counted, corpus.keywords, TIGHT.budget, TIGHT.papers)
     flat = [
