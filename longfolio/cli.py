@@ -20,6 +20,7 @@ from longfolio.plans.resumable import STAGES, ResumableCuration
 from longfolio.queries import all_queries
 from longfolio.session import build_session
 from longfolio.sources.vocabularies import load_tokenizers
+from longfolio.streaming.appending import run_append
 
 
 def count(spark: SparkSession, args: Namespace) -> str:
@@ -49,6 +50,11 @@ def flatten(spark: SparkSession, args: Namespace) -> str:
     return stages.run_flatten(spark, args.data_root, args.output_root, args.strip_tags)
 
 
+def append(spark: SparkSession, args: Namespace) -> str:
+    """Flatten the files that have arrived since the last call and append them to their splits."""
+    return run_append(spark, args.data_root, args.output)
+
+
 def report(spark: SparkSession, args: Namespace) -> str:
     """Write the id counts and token statistics of one file."""
     tokenizers = _tokenizers(spark, args)
@@ -135,6 +141,7 @@ COMMANDS = {
     split: (*_SHARES, "seed", "merge"),
     clean: ("partitions", "merge"),
     flatten: ("output_root", "strip_tags"),
+    append: ("output",),
     report: ("file", "type", "text_col", "sum_col", *_TOKENIZERS),
     curate: (*_TOKENIZERS, *_SELECTION, *_SHARES, "seed"),
     run: ("output_root", *_TOKENIZERS, *_SELECTION, *_SHARES, "seed", "only"),

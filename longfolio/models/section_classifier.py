@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from longfolio.functions.text import join_sentences
 
-# Words are hashed into this many buckets, which bounds the model whatever the corpus.
+# Words are hashed into buckets, so the model takes 1 MB per class whatever the corpus.
 BUCKETS = 2**18
 MAX_CLASSES = 32
 
@@ -31,7 +31,9 @@ def _buckets(sentences: Column | str) -> Column:
 class SectionClassifier:
     """Naive Bayes on the words that a section contains.
 
-    The model is a table that counts, per class and word bucket, the sections that fill it.
+    The model is a table that counts, per class and word bucket, the sections that fill it. Grouping
+    by both spreads the training evenly; MLlib's ``NaiveBayes`` would send a dense vector from every
+    input split to one task per class.
     """
 
     def __init__(self, counts: DataFrame):
@@ -45,10 +47,12 @@ class SectionClassifier:
         return cls(filled.groupBy("section_class", "bucket").agg(F.count("*").alias("n")))
 
     def save(self, path: str) -> None:
+        """Store the model as a Parquet table."""
         self._counts.write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SectionClassifier":
+        """Read a model that :meth:`save` stored."""
         return cls(spark.read.schema(_SCHEMA).parquet(path))
 
     def predict(self, sentences: Column | str) -> Column:
@@ -74,6 +78,7 @@ class SectionClassifier:
         table = np.zeros((len(classes), BUCKETS + 1))
         table[rows, counts["bucket"].to_numpy()] = counts["n"].to_numpy()
         words, sections = table[:, :_SECTIONS], table[:, _SECTIONS:]
-        share = (words.sum(axis=1, keepdims=True) + 1) / (words.sum() + len(classes))
-        lift = (words + _SMOOTHING * share) / (share * (words.sum(axis=0) + _SMOOTHING))
-        return pa.array(classes, pa.string()), np.log(np.hstack([lift, sections]), dtype=np.float32)
+        share_of_all = (words.sum(axis=1, keepdims=True) + 1) / (words.sum() + len(classes))
+        share_of_bucket = (words + _SMOOTHING * share_of_all) / (words.sum(axis=0) + _SMOOTHING)
+        odds = np.hstack([share_of_bucket / share_of_all, sections])
+        return pa.array(classes, pa.string()), np.log(odds, dtype=np.float32)

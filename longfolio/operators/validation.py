@@ -6,22 +6,11 @@ from pyspark.sql import functions as F
 LIST_FIELDS = ("article_text", "abstract_text", "section_names")
 
 
-def _checks() -> dict[tuple[str, str], str]:
-    """Map each field and fault to the SQL condition that detects it."""
-    checks = {("article_id", "missing"): "article_id IS NULL"}
-    for field in LIST_FIELDS:
-        checks[field, "missing"] = f"{field} IS NULL"
-        checks[field, "empty"] = f"array_size({field}) = 0"
-        checks[field, "null_item"] = f"exists({field}, item -> item IS NULL)"
-    checks["sections", "misaligned"] = "array_size(sections) <> array_size(section_names)"
-    return checks
-
-
 def faults() -> Column:
     """Return a paper's flaws as a list of ``field`` and ``fault``; empty if it is sound."""
     findings = (
-        F.expr(f"IF({condition}, named_struct('field', '{field}', 'fault', '{fault}'), NULL)")
-        for (field, fault), condition in _checks().items()
+        F.when(is_present, F.struct(F.lit(field).alias("field"), F.lit(fault).alias("fault")))
+        for (field, fault), is_present in _checks().items()
     )
     return F.array_compact(F.array(*findings))
 
@@ -29,3 +18,14 @@ def faults() -> Column:
 def list_faults(papers: DataFrame) -> DataFrame:
     """Return one row per paper and flaw."""
     return papers.select("line_id", F.inline(faults()), "article_id")
+
+
+def _checks() -> dict[tuple[str, str], Column]:
+    """Map each field and fault to the condition that detects it."""
+    checks = {("article_id", "missing"): F.isnull("article_id")}
+    for field in LIST_FIELDS:
+        checks[field, "missing"] = F.isnull(field)
+        checks[field, "empty"] = F.array_size(field) == 0
+        checks[field, "null_item"] = F.exists(field, lambda item: item.isNull())
+    checks["sections", "misaligned"] = F.array_size("sections") != F.array_size("section_names")
+    return checks

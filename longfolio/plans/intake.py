@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from longfolio.operators.validation import faults
 from longfolio.schema import BAD_LINE
 from longfolio.sources.codec import parse_lines
+from longfolio.sources.jsonl import read_jsonl
 from longfolio.sources.sinks import write_partitioned, write_sets
 
 
@@ -35,7 +36,8 @@ def write_pool(lines: DataFrame, root: str) -> str:
     return f"{root}/pool"
 
 
-def separate_faulty(papers: DataFrame, root: str) -> None:
-    """Write each paper to either ``root/sound`` or ``root/faulty``."""
+def separate_faulty(papers: DataFrame, root: str) -> DataFrame:
+    """Write each paper to either ``root/sound`` or ``root/faulty``, and return the faulty ones."""
     verdict = F.when(F.size(faults()) == 0, "sound").otherwise("faulty")
     write_sets(papers, root, verdict, ["sound", "faulty"])
+    return read_jsonl(papers.sparkSession, f"{root}/faulty", papers.schema)

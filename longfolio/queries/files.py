@@ -141,9 +141,8 @@ def validate_papers(spark: SparkSession, sf_dir: str, output: str | None = None)
     A paper is faulty if it has no id, if a list of it is null, empty or holds a null, or if its
     sections and headings differ in number. One row per paper, field and fault.
     """
-    papers = read_table(spark, sf_dir, "papers")
-    separate_faulty(papers, f"{output or new_folder(spark, 'validation')}/validated")
-    return list_faults(papers)
+    root = f"{output or new_folder(spark, 'validation')}/validated"
+    return list_faults(separate_faulty(read_table(spark, sf_dir, "papers"), root))
 
 
 VALIDATE_PAPERS_SQL = """

@@ -35,6 +35,13 @@ def read_lines_by_split(spark: SparkSession, paths: Mapping[str, str]) -> DataFr
     return pool(*(read_lines(spark, [paths[s]]).withColumn("split", F.lit(s)) for s in paths))
 
 
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Stream ``file_name`` and ``raw_line`` of the files that arrive anywhere under a folder."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    text = reader.text(folder, recursiveFileLookup=True)
+    return text.select(_file_name(), F.col("value").alias("raw_line"))
+
+
 def fetch_lines(lines: DataFrame, picked: DataFrame, at_most: int) -> DataFrame:
     """Add ``raw_line`` to each of ``at_most`` rows that were ``picked``, with their ``LINE_KEY``.
 

@@ -19,7 +19,8 @@ from longfolio.sources.sets import SET_COLUMN, UNFINISHED_SET, plain_name
 DEFAULT_SHARDS = 500
 
 # With a file open for each of a few partitions, a task need not sort, and spill, whole papers.
-_FILES_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 8
 
 # Parts may be joined into a plain file, so a cluster's default compression must not apply.
 _PLAIN_TEXT = {"format": "text", "compression": "none"}
@@ -27,9 +28,15 @@ _PLAIN_TEXT = {"format": "text", "compression": "none"}
 logger = logging.getLogger(__name__)
 
 
-def write_partitioned(rows: DataFrame, path: str, by: str, **options: str) -> None:
-    """Write a folder per value of ``by``, in place of all earlier ones under ``path``."""
-    with overridden(rows.sparkSession, _FILES_SIDE_BY_SIDE):
+def write_partitioned(
+    rows: DataFrame, path: str, by: str, keep_order: bool = False, **options: str
+) -> None:
+    """Write a folder per value of ``by``, in place of all earlier ones under ``path``.
+
+    With ``keep_order``, rows that are sorted by that column first are written as they come.
+    """
+    open_files = 0 if keep_order else _OPEN_FILES
+    with overridden(rows.sparkSession, {_OPEN_FILES_SETTING: str(open_files)}):
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(by).save(path, **options)
 
@@ -59,8 +66,8 @@ def write_sets(
 
     The sets are the folders ``root/NAME``, which replace all of ``root``, or with ``merge`` the
     files ``root/NAME.txt``, which replace only their namesakes. The ``expected`` sets are written
-    even when they are empty. Bad lines form the set ``quarantine``. ``order`` sorts the lines that
-    come from one partition. If ``by`` names a column, that column doesn't become a field.
+    even when they are empty. Bad lines form the set ``quarantine``. In files, ``order`` sorts the
+    lines that come from one partition. A column that ``by`` names doesn't become a field.
     """
     name = rows[by] if isinstance(by, str) else by
     if BAD_LINE in rows.columns:
@@ -76,7 +83,8 @@ def write_sets(
 def write_set_folders(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> list[str]:
     """Write each ``raw_line`` to the folder under ``root`` that its ``SET_COLUMN`` names."""
     fs = FileSystem(lines.sparkSession, root)
-    folders = _write_parts(fs, lines, root, expected)
+    write_partitioned(lines, root, SET_COLUMN, **_PLAIN_TEXT)
+    folders = _written_sets(fs, root, expected)
     for name, folder in folders.items():
         fs.move(folder, f"{root}/{name}")
     return _announce(fs, {name: f"{root}/{name}" for name in folders})
@@ -90,17 +98,15 @@ def write_set_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -
     """
     fs = FileSystem(lines.sparkSession, root)
     with fs.staging(root) as staging:
-        folders = _write_parts(fs, lines, f"{staging}/parts", expected)
+        write_partitioned(lines, f"{staging}/parts", SET_COLUMN, keep_order=True, **_PLAIN_TEXT)
+        folders = _written_sets(fs, f"{staging}/parts", expected)
         files = {name: f"{root}/{name}.txt" for name in folders}
         merge_parts(lines.sparkSession, fs, {folders[name]: files[name] for name in folders})
     return _announce(fs, files)
 
 
-def _write_parts(
-    fs: FileSystem, lines: DataFrame, root: str, expected: Sequence[str]
-) -> dict[str, str]:
-    """Write ``lines`` partitioned by set and map each set's plain name to its present folder."""
-    write_partitioned(lines, root, SET_COLUMN, **_PLAIN_TEXT)
+def _written_sets(fs: FileSystem, root: str, expected: Sequence[str]) -> dict[str, str]:
+    """Map the plain name of each written or ``expected`` set to its unfinished folder."""
     for name in expected:
         fs.make_folder(f"{root}/{UNFINISHED_SET}{name}")
     entries = fs.entries(root)

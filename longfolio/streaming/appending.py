@@ -4,7 +4,7 @@ They keep no state. Spark's file sink logs the files of each finished batch, and
 go by that log, so they see every row exactly once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,8 @@ from longfolio.operators.selection import TOKEN_BUDGET, fits, limits_for
 from longfolio.plans.stages import count_papers, flatten
 from longfolio.schema import BAD_LINE, FLAT_LINE
 from longfolio.sources.codec import STRICT_JSON, encode_lines, parse_lines
+from longfolio.sources.filesystem import protect_inputs
+from longfolio.sources.lines import stream_lines
 from longfolio.streaming.job import StreamJob
 
 
@@ -41,6 +43,13 @@ def flat_dataset_job(lines: DataFrame, root: str) -> StreamJob:
     return StreamJob(spark, writer, root, read)
 
 
+def run_append(spark: SparkSession, data_root: str, output: str) -> str:
+    """Flatten the files that have arrived under ``data_root`` since the last call."""
+    protect_inputs(spark, [data_root], output)
+    flat_dataset_job(stream_lines(spark, data_root), output).catch_up()
+    return f"{output}/flat"
+
+
 def counted_corpus_job(
     papers: DataFrame,
     root: str,

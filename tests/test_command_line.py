@@ -141,6 +141,20 @@ def test_clean_flatten_compact_and_report(awkward, root, command):
         command("report", flat, "--file", "val", "--type", "x", "--text-col", "body")
 
 
+def test_each_arriving_file_is_appended_once(tmp_path, command):
+    incoming, papers = tmp_path / "incoming", []
+    for day in ("monday", "tuesday"):
+        (incoming / day).mkdir(parents=True)
+        paper = {"article_id": day, "article_text": ["a", "b"], "edition": 2}
+        write_lines(incoming / day / "val.txt", [paper, BAD_LINES[0]])
+        papers.append(paper | {"article_text": "a b", "abstract_text": ""})
+        flat = command("append", incoming, "--output", tmp_path / "output")
+        assert_same_rows(read_output(flat / "status=ok/split=val"), papers)
+        assert read_output(flat / "status=bad/split=val") == QUARANTINED[:1] * len(papers)
+    with pytest.raises(SystemExit, match="would change the input"):
+        command("append", incoming, "--output", incoming / "output")
+
+
 def test_any_ready_made_job_runs_by_name(spark, awkward, command, tmp_path):
     for name, rows in (("token_stats", 2), ("flat_corpus_report", 18)):
         result = command("query", awkward.folder, "--name", name, "--output", tmp_path)

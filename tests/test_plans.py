@@ -13,9 +13,12 @@ from longfolio.operators.selection import eligible, limits_for, rank_longest, wi
 from longfolio.plans.report import report_figures
 from longfolio.plans.stages import count_papers, flatten, select_samples, split_papers
 from longfolio.queries import estimates, headings, ids, preparation, selection
+from longfolio.schema import LINE_KEY
 from longfolio.sources.codec import parse_lines
+from longfolio.sources.lines import fetch_lines, read_lines_by_split
 from longfolio.sources.tables import read_table
-from tests.helpers import assert_same_rows, plan_of
+from longfolio.workspace import materialize
+from tests.helpers import assert_same_rows, plan_of, write_lines
 
 
 @pytest.fixture
@@ -104,9 +107,26 @@ def test_fetching_from_a_table_of_many_files_opens_only_those_with_a_pick(
     assert_same_rows(fetched, [(3, "3", "val", 1), (77, "77", "val", 2)])
 
 
+def test_fetching_lines_from_many_files_opens_only_those_with_a_pick(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_FILES_TO_SKIP", 3)
+    for name in "abc":
+        write_lines(tmp_path / name, [f"{name}1", f"{name}2", f"{name}2", f"{name}2"])
+    lines = read_lines_by_split(spark, {name: f"{tmp_path}/{name}" for name in "abc"})
+    picked = materialize(lines.where("raw_line = 'b2'").select(LINE_KEY).limit(2))
+    fetched = fetch_lines(lines, picked, at_most=2)
+    for name in "ac":
+        (tmp_path / name).unlink()
+    assert_same_rows(fetched.select("raw_line"), [("b2",), ("b2",)])
+
+
 @pytest.mark.parametrize(
     "query",
-    [preparation.selected_samples, preparation.curate_short_context, estimates.sampled_token_means],
+    [
+        preparation.selected_samples,
+        preparation.curate_corpus,
+        preparation.curate_short_context,
+        estimates.sampled_token_means,
+    ],
 )
 def test_skipping_files_changes_no_result(spark, awkward, monkeypatch, query):
     expected = query(spark, awkward.folder).collect()
