@@ -106,15 +106,22 @@ class _RememberedCounts(dict):
         count = self._count(text.decode(errors="replace"))
         if len(text) <= MAX_REMEMBERED_WORD_BYTES:
             if len(self) >= MAX_REMEMBERED_WORDS:
-                self.clear()
+                self._forget_later_half()
             self[text] = count
         return count
 
     def of(self, texts: np.ndarray) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, texts), np.int64, len(texts))
 
+    def _forget_later_half(self) -> None:
+        """Make room. The words that were met first are mostly the frequent ones."""
+        while len(self) > MAX_REMEMBERED_WORDS // 2:
+            self.popitem()
+
 
 class _LoadedTokenizer:
+    """A tokenizer set up in a worker, with the counts of the words that it has met."""
+
     def __init__(self, tokenizer: Tokenizer):
         count = tokenizer.load()
         self._special_tokens = tokenizer.special_tokens

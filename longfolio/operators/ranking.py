@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longfolio.functions.constants import constant
+from longfolio.session import overridden
 from longfolio.workspace import materialize
 
 MAX_BOUNDED_K = 100_000
@@ -18,6 +19,9 @@ MAX_BOUNDED_K = 100_000
 _MAX_HEATS = 1024
 _MAX_FINALISTS = 2_000_000
 
+# Up to this k, 1,000 by default, Spark cuts a ranked window to k rows before shuffling it.
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``.
@@ -59,7 +63,7 @@ def first_k(rows: DataFrame, order: Sequence[Column], k: int, name: str) -> Data
 def first_k_per_group(
     rows: DataFrame, group: str, order: Sequence[Column], k: int, name: str
 ) -> DataFrame:
-    """Keep and number the first ``k`` rows of each group.
+    """Keep, number and checkpoint the first ``k`` rows of each group.
 
     Each group is split into heats whose winners meet in a final, so its size doesn't matter.
     """
@@ -76,7 +80,8 @@ def first_k_per_group(
     for field in ([group, "_heat"], [group]):
         place = F.row_number().over(Window.partitionBy(*field).orderBy(*order))
         ranked = ranked.withColumn(name, place).where(F.col(name) <= k)
-    return ranked.drop("_heat").withColumn(name, F.col(name).cast("bigint"))
+    with overridden(rows.sparkSession, {_EARLY_CUT_SETTING: str(k)}):
+        return materialize(ranked.drop("_heat").withColumn(name, F.col(name).cast("bigint")))
 
 
 def _place_in_partition() -> Column:

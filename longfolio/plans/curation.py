@@ -123,7 +123,7 @@ def short_context_set(
     counted = with_token_counts(candidates, {"tokens": texts["body"]}, tokenizers)
     lengths = within_budget(counted, limits_for(budget)).select("split", *LENGTH_COLUMNS)
     ranked = first_k_per_group(lengths, "split", longest_first(), papers_per_split, "length_rank")
-    chosen = fetch_picked(papers, materialize(ranked), "line_id").withColumns(texts)
+    chosen = fetch_picked(papers, ranked, "line_id").withColumns(texts)
     return chosen.select(
         "line_id", "article_id", "split", "length_rank", "led_tokens", "px_tokens", *texts
     )

@@ -10,8 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Remove a checkpoint as soon as no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A batch of the default 4,096 full-length papers would take hundreds of megabytes per task.
+    # Default batches of full-length papers would take hundreds of megabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,7 +26,7 @@ _MICROSECONDS = {
 
 def without_blank_lines(lines: DataFrame) -> DataFrame:
     """Drop the lines that are null or hold only spaces and tabs."""
-    return lines.where(F.ltrim("raw_line", F.lit(" \t")) != "")
+    return lines.where(F.btrim("raw_line", F.lit(" \t")) != "")
 
 
 def parse_lines(
