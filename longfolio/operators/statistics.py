@@ -14,7 +14,7 @@ from longfolio.operators.selection import TOKEN_BUDGET
 from longfolio.schema import COUNT_COLUMNS
 from longfolio.workspace import materialize
 
-_RATIO_BANDS_PER_DOUBLING = 1024
+_BANDS_PER_DOUBLING = 1024
 
 
 def tally(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +59,7 @@ def token_statistics(
 
 def length_histogram(counted: DataFrame) -> DataFrame:
     """Count papers and tokens per tokenizer in bands whose ``upper_bound`` doubles."""
+    # The next power of two, from the number of binary digits, which unlike a logarithm is exact.
     upper_bound = F.expr("IF(tokens <= 1, 1L, shiftleft(1L, length(bin(tokens - 1))))")
     bands = (
         stack(counted, COUNT_COLUMNS)
@@ -72,41 +73,43 @@ def length_histogram(counted: DataFrame) -> DataFrame:
 
 
 def length_ratios(counted: DataFrame, body: str, summary: str, by: str) -> DataFrame:
-    """Describe, per group, how many times longer bodies are than their summaries.
-
-    Ratios have too many distinct values for one task to hold. They are put into narrow bands, and
-    only the bands in the middle of a group are sorted to find its exact median.
-    """
+    """Describe, per non-null ``by``, how many times longer bodies are than their summaries."""
     ratio = F.try_divide(body, summary).alias("ratio")
-    band = F.floor(F.log2("ratio") * _RATIO_BANDS_PER_DOUBLING)
-    ratios = counted.groupBy(by, ratio).agg(F.count("*").alias("n")).dropna(subset="ratio")
-    ratios = materialize(ratios.withColumn("band", F.struct(by, band.alias("number"))))
-
-    group = Window.partitionBy(by)
-    bands = ratios.groupBy(by, "band").agg(
-        F.sum("n").alias("size"),
-        F.sum(F.col("ratio") * F.col("n")).alias("ratio_sum"),
-        F.sum(F.when(F.col("ratio") <= 1, F.col("n")).otherwise(0)).alias("not_shorter"),
+    ratios = materialize(counted.groupBy(by, ratio).agg(F.count("*").alias("n")).dropna())
+    totals = ratios.groupBy(by).agg(
+        F.sum("n").alias("n_papers"),
+        (F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).alias("mean_ratio"),
+        F.sum(F.when(F.col("ratio") <= 1, F.col("n")).otherwise(0)).alias("n_not_shorter"),
     )
-    bands = bands.select(
-        "band",
-        "size",
-        (F.sum("size").over(group.orderBy("band")) - F.col("size")).alias("before"),
-        F.sum("size").over(group).alias("n_papers"),
-        (F.sum("ratio_sum").over(group) / F.sum("size").over(group)).alias("mean_ratio"),
-        F.sum("not_shorter").over(group).alias("n_not_shorter"),
+    medians = median_of_large_tally(ratios, "ratio", by).withColumnRenamed("median", "median_ratio")
+    described = totals.join(medians, by)
+    return described.select(by, "n_papers", "mean_ratio", "median_ratio", "n_not_shorter")
+
+
+def median_of_large_tally(tallied: DataFrame, column: str, by: str) -> DataFrame:
+    """Return each group's exact ``median`` of positive values too varied for one task to hold.
+
+    The values are put into narrow bands, and only the bands in the middle of a group are sorted.
+    """
+
+    def holds_middle(rows: str) -> Column:
+        """Tell whether so many ``rows`` after the first ``before`` include a middle one."""
+        return (F.col("group_size") / 2).between(F.col("before"), F.col("before") + F.col(rows))
+
+    group, band = Window.partitionBy(by), Window.partitionBy(by, "band")
+    values = tallied.withColumn("band", F.floor(F.log2(column) * _BANDS_PER_DOUBLING))
+    middle_bands = (
+        values.groupBy(by, "band")
+        .agg(F.sum("n").alias("band_size"))
+        .withColumn("group_size", F.sum("band_size").over(group))
+        .withColumn("before", F.sum("band_size").over(group.orderBy("band")) - F.col("band_size"))
+        .where(holds_middle("band_size"))
     )
-    earlier_in_band = F.sum("n").over(Window.partitionBy("band").orderBy("ratio")) - F.col("n")
+    earlier_in_band = F.sum("n").over(band.orderBy(column)) - F.col("n")
     return (
-        ratios.join(bands.where(_holds_middle("size")), "band")
+        values.join(middle_bands, [by, "band"])
         .withColumn("before", F.col("before") + earlier_in_band)
-        .where(_holds_middle("n"))
-        .groupBy(by, "n_papers", "mean_ratio", "n_not_shorter")
-        .agg(F.avg("ratio").alias("median_ratio"))
-        .select(by, "n_papers", "mean_ratio", "median_ratio", "n_not_shorter")
+        .where(holds_middle("n"))
+        .groupBy(by)
+        .agg(F.avg(column).alias("median"))
     )
-
-
-def _holds_middle(size: str) -> Column:
-    """Tell whether the ``size`` rows after the first ``before`` hold a middle row of the group."""
-    return (F.col("n_papers") / 2).between(F.col("before"), F.col("before") + F.col(size))

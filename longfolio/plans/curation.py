@@ -14,16 +14,16 @@ from longfolio.operators.counting import Tokenizers, with_body_counts, with_toke
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.joins import fetch_picked
 from longfolio.operators.ranking import first_k_per_group
-from longfolio.operators.sampling import random_order, shuffle
 from longfolio.operators.sections import clean_headings, keep_recognised, with_recognised
-from longfolio.operators.selection import limits_for, rank_longest, within_budget
+from longfolio.operators.selection import limits_for, within_budget
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
-from longfolio.plans.stages import read_set_lines, split_papers, tasks_for_selection
+from longfolio.plans.stages import in_position_order, pick_longest, read_set_lines, split_papers
 from longfolio.schema import (
     BAD_LINE,
     LINE_KEY,
     PAPER_LINE,
     POOLED_SPLITS,
+    POSITION,
     QUARANTINE,
     REJECTED,
     SPLITS,
@@ -50,9 +50,9 @@ def curate(
     """
     candidates = keep_recognised(clean_headings(papers, blank_punctuation), dictionary)
     chosen = _choose(with_body_counts(candidates, tokenizers), recipe, "line_id")
-    places = _places(chosen, "line_id")
+    places = chosen.select("line_id", "split", POSITION)
     _write(fetch_picked(papers.drop("split"), places, "line_id", recipe.papers), root, recipe)
-    return chosen
+    return chosen.drop(POSITION)
 
 
 def run_curate(
@@ -76,7 +76,7 @@ def run_curate(
     findings = materialize(counted.select(LINE_KEY, *LENGTH_COLUMNS, BAD_LINE))
 
     chosen = _choose(findings.where(~is_bad), recipe, LINE_KEY)
-    winners = fetch_lines(lines, _places(chosen, LINE_KEY), recipe.papers)
+    winners = fetch_lines(lines, chosen.select(LINE_KEY, "split", POSITION), recipe.papers)
     _write(require_well_formed(parse_lines(winners, PAPER_LINE)), output, recipe)
     bad_lines = findings.where(is_bad).select(BAD_LINE)
     write_sets(bad_lines, output, F.lit(QUARANTINE), expected=(), merge=True)
@@ -84,27 +84,15 @@ def run_curate(
 
 
 def _choose(candidates: DataFrame, recipe: Recipe, key: str) -> DataFrame:
-    """Rank and split the longest candidates. Checkpointing them keeps tokenizing to one pass."""
+    """Pick and split the longest candidates within the budget, evaluating them once."""
     fitting = within_budget(candidates, limits_for(recipe.budget))
-    return split_papers(materialize(rank_longest(fitting, recipe.papers, key)), recipe)
-
-
-def _places(chosen: DataFrame, key: str) -> DataFrame:
-    return chosen.select(key, "split", F.col("length_rank").alias("_rank"))
+    return split_papers(pick_longest(fitting, recipe, key), recipe)
 
 
 def _write(winners: DataFrame, root: str, recipe: Recipe) -> None:
-    """Write whole papers, shuffled and with blanked headings, as one file per split."""
-    cleaned = clean_headings(winners, blank_punctuation)
-    # As the line's key the rank can decide the order without becoming a field.
-    keyed = cleaned.drop(LINE_KEY).withColumnRenamed("_rank", LINE_KEY)
-    write_sets(
-        shuffle(keyed, LINE_KEY, recipe.seed, tasks_for_selection(recipe)),
-        root,
-        expected=(*SPLITS, REJECTED),
-        merge=True,
-        order=random_order(LINE_KEY, recipe.seed),
-    )
+    """Write whole papers, by position and with blanked headings, as one file per split."""
+    papers = in_position_order(clean_headings(winners, blank_punctuation), recipe)
+    write_sets(papers, root, expected=(*SPLITS, REJECTED), merge=True, order=[F.col(POSITION)])
 
 
 def short_context_set(

@@ -36,6 +36,7 @@ from longfolio.schema import (
     LINE_KEY,
     PAPER_LINE,
     POOLED_SPLITS,
+    POSITION,
     REJECTED,
     SPLITS,
 )
@@ -52,9 +53,6 @@ DEFAULT_PARTITIONS = 500
 COUNTED = "countedTokens"
 SELECTED = "selectedSamples"
 
-# A selected paper's line number in the output.
-POSITION = "_position"
-
 # So many full-length papers are about 100 MB.
 _SELECTED_PER_TASK = 625
 
@@ -90,25 +88,32 @@ def run_count(
     return write_counted(count_papers(papers, tokenizers), data_root, merge)
 
 
-def draw_positions(
-    counted: DataFrame, dictionary: KeywordDictionary, recipe: Recipe, key: str = "line_id"
-) -> DataFrame:
-    """Return ``key``, article id and a random :data:`POSITION` of the longest eligible papers.
+def pick_longest(candidates: DataFrame, recipe: Recipe, key: str = "line_id") -> DataFrame:
+    """Return ``key``, ids, counts, ``length_rank`` and ``POSITION`` of the longest candidates.
 
-    Only ids and counts compete. The positions keep a reader from meeting the papers by length.
+    Only ids and counts compete. The positions are random, so that a reader of the output doesn't
+    meet the papers by length. The result is checkpointed and may be used many times.
     """
-    ranked = rank_longest(eligible(counted, dictionary, recipe.budget), recipe.papers, key)
+    ranked = rank_longest(candidates, recipe.papers, key)
     order = random_order("length_rank", recipe.seed)
-    placed = with_rank_among(ranked, order, recipe.papers, POSITION)
-    return materialize(placed.select(key, "article_id", POSITION))
+    return materialize(with_rank_among(ranked, order, recipe.papers, POSITION))
+
+
+def in_position_order(
+    picked: DataFrame, recipe: Recipe, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
+    """Lay the picked papers out by ``POSITION``, over at most ``partitions`` tasks."""
+    tasks = min(partitions, math.ceil(recipe.papers / _SELECTED_PER_TASK))
+    task = ((F.col(POSITION) - 1) * tasks / recipe.papers).cast("int")
+    return picked.repartitionById(tasks, task).sortWithinPartitions(POSITION)
 
 
-def fetch_in_order(
-    counted: DataFrame, positions: DataFrame, recipe: Recipe, partitions: int = DEFAULT_PARTITIONS
+def fetch_samples(
+    counted: DataFrame, picked: DataFrame, recipe: Recipe, partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
-    """Return the whole papers that have ``positions``, in that order and without their counts."""
-    winners = fetch_picked(counted, positions, "line_id", at_most=recipe.papers)
-    return _in_position_order(winners.drop(*COUNT_FIELDS), recipe, partitions)
+    """Return the whole papers that were ``picked``, by position and without their counts."""
+    winners = fetch_picked(counted, picked.select("line_id", POSITION), "line_id", recipe.papers)
+    return in_position_order(winners, recipe, partitions).drop(POSITION, *COUNT_FIELDS)
 
 
 def select_samples(
@@ -117,8 +122,9 @@ def select_samples(
     recipe: Recipe = DEFAULT_RECIPE,
     partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
-    """Return the longest eligible papers, shuffled over at most ``partitions`` tasks."""
-    return fetch_in_order(counted, draw_positions(counted, dictionary, recipe), recipe, partitions)
+    """Return the longest eligible papers, shuffled and without their counts."""
+    picked = pick_longest(eligible(counted, dictionary, recipe.budget), recipe)
+    return fetch_samples(counted, picked, recipe, partitions)
 
 
 def write_selected(selected: DataFrame, data_root: str) -> str:
@@ -144,21 +150,10 @@ def run_select(
     deciding = StructType([field for field in COUNTED_LINE if field.name not in _TEXT_FIELDS])
     counted = require_well_formed(parse_lines(lines, deciding, keep_other_fields=False))
     counted = counted.withColumnsRenamed({field: name for name, field in COUNT_FIELDS.items()})
-    positions = draw_positions(counted, dictionary, recipe, LINE_KEY).drop("article_id")
-    winners = _in_position_order(fetch_lines(lines, positions, recipe.papers), recipe, partitions)
-    selected = require_well_formed(parse_lines(winners, COUNTED_LINE))
-    return write_selected(selected.drop(*COUNT_FIELDS.values()), data_root)
-
-
-def tasks_for_selection(recipe: Recipe) -> int:
-    """Return how many tasks should write the selected papers."""
-    return math.ceil(recipe.papers / _SELECTED_PER_TASK)
-
-
-def _in_position_order(winners: DataFrame, recipe: Recipe, partitions: int) -> DataFrame:
-    tasks = min(partitions, tasks_for_selection(recipe))
-    task = ((F.col(POSITION) - 1) * tasks / recipe.papers).cast("int")
-    return winners.repartitionById(tasks, task).sortWithinPartitions(POSITION).drop(POSITION)
+    picked = pick_longest(eligible(counted, dictionary, recipe.budget), recipe, LINE_KEY)
+    winners = fetch_lines(lines, picked.select(LINE_KEY, POSITION), recipe.papers)
+    selected = parse_lines(in_position_order(winners, recipe, partitions), COUNTED_LINE)
+    return write_selected(require_well_formed(selected).drop(*COUNT_FIELDS.values()), data_root)
 
 
 def split_papers(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from longfolio.functions.headings import strip_markup
 from longfolio.operators.sections import clean_headings
+from longfolio.operators.selection import eligible
 from longfolio.plans import stages
 from longfolio.plans.curation import SHORT_BUDGET, SHORT_PAPERS_PER_SPLIT, curate, short_context_set
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
@@ -17,7 +18,7 @@ from longfolio.queries.inputs import (
     pooled,
     pooled_lines,
 )
-from longfolio.schema import COUNT_FIELDS, COUNTED_LINE, FLAT_LINE, REJECTED, SPLITS
+from longfolio.schema import COUNT_FIELDS, COUNTED_LINE, FLAT_LINE, POSITION, REJECTED, SPLITS
 from longfolio.sources.jsonl import read_jsonl, read_splits
 from longfolio.sources.sinks import write_sets
 from longfolio.sources.tables import read_table, table_path
@@ -47,10 +48,10 @@ def selected_samples(
     has no counts. :func:`longfolio.plans.stages.run_select` does the same for a counted file.
     """
     counted = read_table(spark, sf_dir, "counted_papers")
-    positions = stages.draw_positions(counted, keywords(spark, sf_dir), recipe)
-    selected = stages.fetch_in_order(counted, positions, recipe)
+    picked = stages.pick_longest(eligible(counted, keywords(spark, sf_dir), recipe.budget), recipe)
+    selected = stages.fetch_samples(counted, picked, recipe)
     stages.write_selected(selected, output or new_folder(spark, "selected"))
-    return positions.withColumnRenamed(stages.POSITION, "position")
+    return picked.select("line_id", "article_id", F.col(POSITION).alias("position"))
 
 
 def exact_split(

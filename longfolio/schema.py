@@ -38,11 +38,13 @@ FLAT_LINE = StructType(
     ]
 )
 
-# Columns that the JSON-lines reader adds and the writers understand. They never become fields.
+# Helper columns, which never become fields: a line's undeclared fields, a line that doesn't fit the
+# schema, the digest that identifies a line, and a selected paper's place in the output.
 OTHER_FIELDS = "_other_fields"
 BAD_LINE = "_bad_line"
 LINE_KEY = "_line_key"
-READER_COLUMNS = (OTHER_FIELDS, BAD_LINE, LINE_KEY)
+POSITION = "_position"
+HELPER_COLUMNS = (OTHER_FIELDS, BAD_LINE, LINE_KEY, POSITION)
 
 # Output sets for lines that don't fit the schema and for papers without an id.
 QUARANTINE = "quarantine"

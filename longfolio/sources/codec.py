@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from longfolio.schema import BAD_LINE, OTHER_FIELDS, PAPER, READER_COLUMNS
+from longfolio.schema import BAD_LINE, HELPER_COLUMNS, OTHER_FIELDS, PAPER
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -82,7 +82,7 @@ def encode_lines(rows: DataFrame, *routing: str) -> DataFrame:
     Null fields are left out. Undeclared fields follow the columns, unless a column has taken their
     name. A bad line is encoded as its quarantine record.
     """
-    fields = [name for name in rows.columns if name not in (*routing, *READER_COLUMNS)]
+    fields = [name for name in rows.columns if name not in (*routing, *HELPER_COLUMNS)]
     own = F.to_json(F.struct(*(f"`{name}`" for name in fields)), _MICROSECONDS)
     encoded, line = {"raw_line": own}, F.col("raw_line")
     if OTHER_FIELDS in rows.columns:

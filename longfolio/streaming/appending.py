@@ -39,7 +39,7 @@ def flat_dataset_job(lines: DataFrame, root: str) -> StreamJob:
         return stored.where(F.col("status") == "ok").drop("status").fillna({"split": ""})
 
     writer = encode_lines(flat, *routes).writeStream.partitionBy(*routes)
-    writer = writer.format("text").option("path", path)
+    writer = writer.format("text").options(path=path, compression="none")
     return StreamJob(spark, writer, root, read)
 
 

@@ -2,6 +2,8 @@
 
 import statistics
 
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY
+from longfolio.operators.selection_reports import funnel
 from longfolio.queries import lengths, selection, tokens
 from tests.brute_force import figures, grouped, joined, longest, recognised, sections_of, untagged
 from tests.helpers import assert_same_rows
@@ -130,3 +132,13 @@ def test_selection_funnel(spark, corpus):
         for number, (stage, ps) in enumerate(left.items(), start=1)
     ]
     assert_same_rows(selection.selection_funnel(spark, corpus.folder), expected)
+
+
+def test_the_funnel_cuts_in_the_middle_of_equally_long_papers(spark):
+    counts = [(9, 1)] * 2 + [(8, 5)] * 4 + [(8, 2), (1, 9)]
+    papers = spark.createDataFrame(
+        [("val", ["aim"], *pair) for pair in counts],
+        "orig_split string, section_names array<string>, led_tokens bigint, px_tokens bigint",
+    )
+    last = funnel(papers, DEFAULT_DICTIONARY, k=3).where("stage = 'longest'")
+    assert_same_rows(last, [(6, "longest", 3, 26, 7)])

@@ -66,7 +66,7 @@ def test_only_ids_counts_and_headings_compete_in_the_selection(spark, sample):
     counted = read_table(spark, sample.folder, "counted_papers")
     ranked = rank_longest(eligible(counted, DEFAULT_DICTIONARY))
     assert scanned_columns(ranked) == [{*selection.LENGTHS, "section_names"}]
-    steps = re.findall(r"- (TakeOrdered|Exchange|Filter|Sort)", plan_of(ranked))
+    steps = re.findall(r"[-)] (TakeOrdered|Exchange|Filter|Sort)", plan_of(ranked))
     assert steps == ["TakeOrdered", "Exchange", "Filter", "Sort", "Filter"]
 
     fetched = plan_of(select_samples(counted))

@@ -2,6 +2,9 @@
 
 import math
 
+import pytest
+
+from longfolio.operators import joins, ranking
 from longfolio.plans.recipe import Recipe
 from longfolio.queries import preparation
 from longfolio.schema import SPLITS
@@ -90,6 +93,20 @@ def test_curate_corpus(spark, corpus, tmp_path):
             assert_unrelated(range(len(written)), [paper["line_id"] for paper in written])
 
 
+@pytest.mark.parametrize("query", [preparation.selected_samples, preparation.curate_corpus])
+def test_a_selection_too_large_to_broadcast_gives_the_same_rows_and_files(
+    spark, awkward, tmp_path, monkeypatch, query
+):
+    def run(output):
+        rows = query(spark, awkward.folder, output, TIGHT).collect()
+        return sorted(rows), {file.name: file.read_bytes() for file in output.rglob("*.txt")}
+
+    expected = run(tmp_path / "bounded")
+    for module in (joins, ranking):
+        monkeypatch.setattr(module, "MAX_BOUNDED_K", 10)
+    assert run(tmp_path / "unbounded") == expected
+
+
 def test_curate_from_files(spark, corpus, tmp_path):
     result = preparation.curate_from_files(spark, corpus.folder, str(tmp_path), TIGHT)
     papers, bad = sort_lines(corpus.pooled_lines)
