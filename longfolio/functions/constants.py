@@ -1,6 +1,8 @@
-"""Put small lists and dictionaries into a plan."""
+"""Put lists and dictionaries of a bounded size into a plan."""
 
 import json
+import zlib
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,15 @@ from pyspark.sql import functions as F
 def constant(value: list | dict, data_type: str) -> Column:
     """Return ``value`` as one literal. ``lit`` would call the JVM once for every item."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def look_up(entries: Mapping[str, str], key: Column) -> Column:
+    """Return the value of ``key`` in ``entries``, or null, in constant time.
+
+    Spark searches a map entry by entry, so the entries are hashed into many small maps.
+    """
+    buckets = [{} for _ in range(len(entries) // 4 + 1)]
+    for name, value in entries.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    bucket = (F.crc32(key) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(constant(buckets, "array<map<string,string>>"), bucket), key)

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.functions.headings import canonical_heading
+from longfolio.functions.headings import plain_words
 from longfolio.operators.dictionary import MAX_INLINE_KEYWORDS, KeywordDictionary, load_dictionary
 from longfolio.workspace import materialize
 
@@ -24,7 +24,7 @@ def grow_dictionary(
     """
     headings = materialize(
         papers.select(F.explode("section_names").alias("heading"))
-        .groupBy(canonical_heading(F.col("heading")).alias("heading"))
+        .groupBy(plain_words(F.col("heading")).alias("words"))
         .agg(F.count("*").alias("n"))
     )
     entries = seeds.selectExpr(
@@ -43,7 +43,7 @@ def grow_dictionary(
 
 def _qualifying_words(headings: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
     """Find the words outside the dictionary whose headings clearly favour one class."""
-    words = F.array_remove(F.split("heading", " "), "")
+    words = F.col("words")
     new_words = F.filter(F.array_distinct(words), lambda word: ~dictionary.is_keyword(word))
     classified = F.when(F.col("section_class").isNotNull(), F.col("n"))
     support = F.col("support")

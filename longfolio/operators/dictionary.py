@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longfolio.functions.constants import constant
+from longfolio.functions.constants import constant, look_up
 from longfolio.operators.joins import join_lookup
 from longfolio.workspace import materialize
 
@@ -42,7 +42,8 @@ SECTION_KEYWORDS = {
     "limitations": "d",
 }
 
-MAX_INLINE_KEYWORDS = 2_000
+# So many keywords add about a megabyte to a plan.
+MAX_INLINE_KEYWORDS = 50_000
 
 
 class KeywordDictionary(ABC):
@@ -64,11 +65,7 @@ class KeywordDictionary(ABC):
         """Return a value that changes when the entries do."""
 
     @abstractmethod
-    def is_keyword(self, word: Column) -> Column:
-        """Tell whether a lower-case word is in the dictionary."""
-
-    @abstractmethod
-    def class_of(self, keyword: Column | str) -> Column:
+    def class_of(self, keyword: Column) -> Column:
         """Return a keyword's class, or null for any other word."""
 
     def attach(self, rows: DataFrame, words: Column) -> DataFrame:
@@ -79,6 +76,10 @@ class KeywordDictionary(ABC):
         """Drop what :meth:`attach` added."""
         return rows
 
+    def is_keyword(self, word: Column) -> Column:
+        """Tell whether a lower-case word is in the dictionary."""
+        return self.class_of(word).isNotNull()
+
     def has_keyword(self, words: Column) -> Column:
         """Tell whether any of ``words`` is a keyword."""
         return F.exists(words, self.is_keyword)
@@ -103,7 +104,8 @@ class InlineDictionary(KeywordDictionary):
         self._entries = dict(entries)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return spark.tvf.explode(self._as_map()).toDF("keyword", "section_class")
+        entries = constant(self._entries, "map<string,string>")
+        return spark.tvf.explode(entries).toDF("keyword", "section_class")
 
     def size(self) -> int:
         return len(self._entries)
@@ -111,14 +113,8 @@ class InlineDictionary(KeywordDictionary):
     def fingerprint(self) -> tuple:
         return tuple(sorted(self._entries.items()))
 
-    def is_keyword(self, word: Column) -> Column:
-        return word.isin(list(self._entries))
-
-    def class_of(self, keyword: Column | str) -> Column:
-        return F.try_element_at(self._as_map(), keyword)
-
-    def _as_map(self) -> Column:
-        return constant(self._entries, "map<string,string>")
+    def class_of(self, keyword: Column) -> Column:
+        return look_up(self._entries, keyword)
 
 
 class JoinedDictionary(KeywordDictionary):
@@ -136,10 +132,7 @@ class JoinedDictionary(KeywordDictionary):
     def fingerprint(self) -> tuple:
         return tuple(self._table.agg(F.bit_xor(F.xxhash64("keyword", "section_class"))).first())
 
-    def is_keyword(self, word: Column) -> Column:
-        return self.class_of(word).isNotNull()
-
-    def class_of(self, keyword: Column | str) -> Column:
+    def class_of(self, keyword: Column) -> Column:
         return F.try_element_at("_entries", keyword)
 
     def attach(self, rows: DataFrame, words: Column) -> DataFrame:

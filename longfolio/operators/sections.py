@@ -55,5 +55,5 @@ def classify_headings(headings: DataFrame, dictionary: KeywordDictionary) -> Dat
     return dictionary.detach(
         dictionary.attach(headings, words)
         .withColumn("keyword", dictionary.last_keyword(words))
-        .withColumn("section_class", dictionary.class_of("keyword"))
+        .withColumn("section_class", dictionary.class_of(F.col("keyword")))
     )

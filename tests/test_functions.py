@@ -10,6 +10,7 @@ from longfolio.functions.text import as_text
 from longfolio.operators import heading_reports
 from longfolio.operators.dictionary import (
     DEFAULT_DICTIONARY,
+    MAX_INLINE_KEYWORDS,
     SECTION_KEYWORDS,
     InlineDictionary,
     load_dictionary,
@@ -104,6 +105,13 @@ def test_the_last_keyword_of_the_given_dictionary_decides(spark):
         assert_same_rows(classified.select("keyword", "section_class"), expected)
 
 
+def test_every_word_of_a_large_inline_dictionary_is_found(spark):
+    dictionary = InlineDictionary({f"é🔭{n}": str(n % 7) for n in range(MAX_INLINE_KEYWORDS)})
+    words = spark.range(2 * MAX_INLINE_KEYWORDS).withColumn("word", F.concat(F.lit("é🔭"), "id"))
+    expected = F.when(F.col("id") < MAX_INLINE_KEYWORDS, (F.col("id") % 7).cast("string"))
+    assert words.where(~dictionary.class_of(F.col("word")).eqNullSafe(expected)).isEmpty()
+
+
 def test_the_built_in_dictionary_is_that_of_the_sample_corpus(sample):
     assert SECTION_KEYWORDS == sample.keywords
 
