@@ -9,17 +9,17 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from longfolio.functions.ordering import DEFAULT_SEED, draw, share_of, unit_draw
 from longfolio.operators.partitioning import MAX_ORDERED_PARTS, tasks_to_reorder
-from longfolio.operators.ranking import with_rank
+from longfolio.operators.ranking import with_rank, with_rank_among
 
 TRAIN_SHARE = 0.8
 VAL_SHARE_OF_REST = 0.5
 
-_BUCKET_BITS = 14
+_BUCKET_BITS = 8
 
 
 def random_order(key: str, seed: int = DEFAULT_SEED) -> list[Column]:
@@ -108,18 +108,21 @@ def _among_first(
 
 
 def _keys_at(drawn: DataFrame, histogram: dict[int, int], ranks: list[int]) -> dict[int, Row]:
-    """Find the key at each rank, counted from 1, by sorting only the bucket that holds it."""
+    """Find the key at each rank, counted from 1, by sorting only the buckets that hold one."""
     buckets = sorted(histogram)
-    keys_before = [0, *accumulate(histogram[bucket] for bucket in buckets)]
-    places = {}
-    for rank in ranks:
-        index = bisect_left(keys_before, rank) - 1
-        places[rank] = buckets[index], rank - keys_before[index]
-    within_bucket = Window.partitionBy("bucket").orderBy("draw", "key")
-    candidates = (
-        drawn.where(F.col("bucket").isin([bucket for bucket, _ in places.values()]))
-        .withColumn("place", F.row_number().over(within_bucket))
-        .where(F.col("place").isin([place for _, place in places.values()]))
+    keys_up_to = list(accumulate(histogram[bucket] for bucket in buckets))
+    holders = {rank: buckets[bisect_left(keys_up_to, rank)] for rank in ranks}
+    kept = set(holders.values())
+    places = {
+        rank: rank - sum(histogram[bucket] for bucket in set(buckets) - kept if bucket < holder)
+        for rank, holder in holders.items()
+    }
+    ranked = with_rank_among(
+        drawn.where(F.col("bucket").isin(kept)),
+        order=[F.col("draw"), F.col("key")],
+        at_most=sum(histogram[bucket] for bucket in kept),
+        name="place",
     )
-    found = {(row.bucket, row.place): row for row in candidates.collect()}
-    return {rank: found[place] for rank, place in places.items()}
+    found = ranked.where(F.col("place").isin(*places.values())).collect()
+    by_place = {row.place: row for row in found}
+    return {rank: by_place[place] for rank, place in places.items()}

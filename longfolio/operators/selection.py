@@ -19,7 +19,7 @@ from longfolio.schema import COUNT_FIELDS
 TOKEN_BUDGET = 16_384
 SELECTED_PAPERS = 5_000
 
-_BANDS_PER_DOUBLING = 64
+_BANDS_PER_DOUBLING = 16
 
 
 def limits_for(budget: int) -> dict[str, int]:
@@ -53,7 +53,7 @@ def rank_longest(counted: DataFrame, k: int = SELECTED_PAPERS, key: str = "line_
 def rank_longest_fraction(counted: DataFrame, fraction: float) -> DataFrame:
     """Like :func:`rank_longest`, for a share of the papers that have both counts.
 
-    The papers are first counted in a few thousand bands of length at most. That tells in which
+    The papers are first counted in bands of length, about a thousand at most. That tells in which
     band the cut lies, so that the papers below it need not be sorted.
     """
     known = counted.dropna(subset=list(COUNT_FIELDS))

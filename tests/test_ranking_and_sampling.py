@@ -116,6 +116,12 @@ def test_a_split_depends_only_on_the_set_of_ids_and_the_seed(skewed):
     assert len(assignment(skewed, seed=43) & first) / len(first) == pytest.approx(0.66, abs=0.02)
 
 
+def test_a_split_is_the_same_when_its_buckets_are_too_large_for_one_task(skewed, monkeypatch):
+    expected = with_split(skewed).collect()
+    monkeypatch.setattr(ranking, "MAX_BOUNDED_K", 10)
+    assert_same_rows(with_split(skewed), expected)
+
+
 def test_sizes_stay_exact_when_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(sampling, "draw", lambda key, seed: F.pmod(F.xxhash64(key), F.lit(3)))
     assert_exact_split(with_split(spark.range(50).toDF("article_id")).collect())
