@@ -20,7 +20,7 @@ from longfolio.sources.sinks import write_set_files, write_sets
 def export_ordered(papers: DataFrame, root: str) -> list[str]:
     """Write each ``split`` of a table to ``root/SPLIT.txt`` and return these files."""
     ranges = papers.repartitionByRange(tasks_to_reorder(papers), "split", *_id_order())
-    return write_sets(ranges, root, merge=True, order=_id_order())
+    return list(write_sets(ranges, root, merge=True, order=_id_order()).values())
 
 
 def compact_splits(spark: SparkSession, splits_root: str, output_root: str) -> list[str]:
@@ -39,7 +39,8 @@ def compact_splits(spark: SparkSession, splits_root: str, output_root: str) -> l
         .repartitionByRange(tasks_to_reorder(lines), *order)
         .sortWithinPartitions(*order)
     )
-    return write_set_files(ordered.select(SET_COLUMN, "raw_line"), output_root, names)
+    files = write_set_files(ordered.select(SET_COLUMN, "raw_line"), output_root, names)
+    return list(files.values())
 
 
 def read_places(spark: SparkSession, files: list[str]) -> DataFrame:

@@ -41,10 +41,10 @@ from longfolio.schema import (
     SPLITS,
 )
 from longfolio.sources.codec import parse_lines, require_well_formed
-from longfolio.sources.filesystem import FileSystem, newest, protect_inputs
+from longfolio.sources.filesystem import FileSystem, protect_inputs
 from longfolio.sources.jsonl import read_papers
 from longfolio.sources.lines import fetch_lines, read_lines, read_lines_by_split
-from longfolio.sources.sets import locate_set
+from longfolio.sources.sets import locate_set, newest
 from longfolio.sources.sinks import write_file, write_sets
 from longfolio.workspace import materialize
 

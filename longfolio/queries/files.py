@@ -98,8 +98,8 @@ def split_roundtrip(spark: SparkSession, sf_dir: str, output: str | None = None)
     were.
     """
     root = f"{output or new_folder(spark, 'export')}/splits"
-    write_sets(papers_by_split(spark, sf_dir), root)
-    return read_splits(spark, root, PAPER_LINE).select("line_id", "split", *PAPER.names)
+    splits = write_sets(papers_by_split(spark, sf_dir), root)
+    return read_splits(spark, root, PAPER_LINE, splits).select("line_id", "split", *PAPER.names)
 
 
 SPLIT_ROUNDTRIP_SQL = f"SELECT line_id, orig_split AS split, {', '.join(PAPER.names)} FROM papers"

@@ -107,8 +107,8 @@ def basic_dataset(spark: SparkSession, sf_dir: str, output: str | None = None) -
     :func:`longfolio.plans.stages.run_flatten` does the same for files under a data root.
     """
     root = stages.flat_folder(output or new_folder(spark, "flat"))
-    write_sets(stages.flatten(papers_by_split(spark, sf_dir)), root)
-    written = read_splits(spark, root, FLAT_LINE)
+    splits = write_sets(stages.flatten(papers_by_split(spark, sf_dir)), root)
+    written = read_splits(spark, root, FLAT_LINE, splits)
     return written.select("line_id", "split", "article_id", "article_text", "abstract_text")
 
 
@@ -173,5 +173,5 @@ def curate_short_context(
         papers_per_split,
     )
     root = f"{output or new_folder(spark, 'short')}/short_context"
-    write_sets(chosen, root)
-    return read_splits(spark, root, chosen.drop("split").schema).select(*chosen.columns)
+    splits = write_sets(chosen, root)
+    return read_splits(spark, root, chosen.drop("split").schema, splits).select(*chosen.columns)

@@ -36,8 +36,13 @@ class FileSystem:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
     def exists(self, path: str) -> bool:
+        """Tell whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Tell whether there is a folder at ``path``."""
+        return self._fs.isDirectory(self._path(path))
+
     def modified(self, path: str) -> int:
         """Return the time of the last change, in milliseconds."""
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
@@ -65,6 +70,7 @@ class FileSystem:
         )
 
     def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
@@ -74,7 +80,7 @@ class FileSystem:
 
     def publish(self, source: str, target: str) -> None:
         """Rename a finished file over ``target``, so that nobody sees it half written."""
-        if self._fs.isDirectory(self._path(target)):
+        if self.is_folder(target):
             raise IsADirectoryError(target)
         if self.is_mounted:
             self.move(source, target)
@@ -149,15 +155,6 @@ def parent_of(path: str) -> str:
     return folder or slash or "."
 
 
-def newest(spark: SparkSession, *paths: str) -> str:
-    """Return the most recently written of several forms of the same data."""
-    fs = FileSystem(spark, paths[0])
-    found = [path for path in paths if fs.exists(path)]
-    if not found:
-        raise FileNotFoundError(f"found no input at {' or '.join(paths)}")
-    return max(found, key=fs.modified)
-
-
 def protect_inputs(spark: SparkSession, inputs: Iterable[str], *outputs: str) -> None:
     """Refuse outputs, all on one file system, that are, hold or lie inside one of the inputs."""
     fs = FileSystem(spark, outputs[0])

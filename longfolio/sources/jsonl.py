@@ -1,6 +1,6 @@
 """Read JSON-lines files as tables: plain files, a folder per split and shards."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def read_papers(
 
 
 def read_splits(
-    spark: SparkSession, root: str, schema: StructType | str, names: Sequence[str] = ()
+    spark: SparkSession, root: str, schema: StructType | str, names: Collection[str] = ()
 ) -> DataFrame:
     """Read the folders under ``root``, or only those in ``names``, as one table with a ``split``.
 

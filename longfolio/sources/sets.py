@@ -4,13 +4,14 @@ A set is either the folder of parts ``root/NAME`` or the single file ``root/NAME
 that a path can't hold, or that would hide it from readers, are percent-encoded.
 """
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from longfolio.functions.text import percent_decoded
-from longfolio.sources.filesystem import FileSystem, newest
+from longfolio.sources.filesystem import FileSystem
 
 SET_COLUMN = "_set"
 
@@ -20,6 +21,10 @@ UNFINISHED_SET = f"{SET_COLUMN}="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _HIDING_STARTS = ("_", ".")
 
+# What Spark keeps in a folder while it is writing to it, and what it leaves there afterwards.
+_UNDER_WAY = "_temporary"
+_WRITER_FILES = (_UNDER_WAY, "_SUCCESS", "._SUCCESS.crc")
+
 
 def plain_name(unfinished_folder: str) -> str:
     """Return the final name for a folder that Spark has written a set into."""
@@ -27,11 +32,31 @@ def plain_name(unfinished_folder: str) -> str:
     return f"%{ord(name[0]):X}{name[1:]}" if name.startswith(_HIDING_STARTS) else name
 
 
+def decoded_name(folder_name: str) -> str:
+    """Return the name of the set that lies in a folder."""
+    return unquote(folder_name).replace(_EMPTY_NAME, "")
+
+
 def decoded_file_name(file_name: Column | str) -> Column:
     """Return the name of a set's file with the set's own name in it, not the encoded one."""
     return F.replace(percent_decoded(file_name), F.lit(_EMPTY_NAME))
 
 
+def holds_only(fs: FileSystem, root: str, names: Sequence[str]) -> bool:
+    """Tell whether ``root`` holds nothing but these sets' folders and what their writer left."""
+    own = {*names, *_WRITER_FILES}
+    return all(e.name in own or e.name.startswith(UNFINISHED_SET) for e in fs.entries(root))
+
+
+def newest(spark: SparkSession, *paths: str) -> str:
+    """Return the most recently written of several forms of a set, which must be whole."""
+    fs = FileSystem(spark, paths[0])
+    found = max(filter(fs.exists, paths), key=fs.modified, default=None)
+    if found is None:
+        raise FileNotFoundError(f"found no input at {' or '.join(paths)}")
+    return _finished(fs, found)
+
+
 def locate_set(spark: SparkSession, root: str, name: str) -> str:
     """Find the set ``name`` under ``root``; of a file and a folder, take the newer."""
     return newest(spark, f"{root}/{name}.txt", f"{root}/{name}")
@@ -39,13 +64,18 @@ def locate_set(spark: SparkSession, root: str, name: str) -> str:
 
 def set_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """Map the name of each set that has a folder under ``root`` to that folder."""
-    folders = {}
-    for entry in FileSystem(spark, root).entries(root):
+    fs, folders = FileSystem(spark, root), {}
+    for entry in fs.entries(root):
         if entry.name.startswith(UNFINISHED_SET):
             raise FileNotFoundError(f"{root} holds no finished sets: its writer was stopped")
         if entry.is_folder and not entry.name.startswith(_HIDING_STARTS):
-            name = unquote(entry.name)
-            folders["" if name == _EMPTY_NAME else name] = entry.path
+            folders[decoded_name(entry.name)] = _finished(fs, entry.path)
     if not folders:
         raise FileNotFoundError(f"{root} holds no finished sets")
     return folders
+
+
+def _finished(fs: FileSystem, path: str) -> str:
+    if fs.is_folder(path) and fs.exists(f"{path}/{_UNDER_WAY}"):
+        raise FileNotFoundError(f"{path} is no finished set: its writer was stopped")
+    return path

@@ -14,7 +14,7 @@ from longfolio.session import overridden
 from longfolio.sources.codec import encode_lines
 from longfolio.sources.filesystem import FileSystem, parent_of
 from longfolio.sources.merging import merge_parts
-from longfolio.sources.sets import SET_COLUMN, UNFINISHED_SET, plain_name
+from longfolio.sources.sets import SET_COLUMN, UNFINISHED_SET, decoded_name, holds_only, plain_name
 
 DEFAULT_SHARDS = 500
 
@@ -61,13 +61,13 @@ def write_sets(
     expected: Sequence[str] = SPLITS,
     merge: bool = False,
     order: Sequence[Column] = (),
-) -> list[str]:
-    """Write one set of lines per value of ``by``, in a single pass, and return their paths.
+) -> dict[str, str]:
+    """Write one set of lines per value of ``by``, in a single pass; map their names to their paths.
 
-    The sets are the folders ``root/NAME``, which replace all of ``root``, or with ``merge`` the
-    files ``root/NAME.txt``, which replace only their namesakes. The ``expected`` sets are written
-    even when they are empty. Bad lines form the set ``quarantine``. In files, ``order`` sorts the
-    lines that come from one partition. A column that ``by`` names doesn't become a field.
+    The sets are the folders ``root/NAME`` or, with ``merge``, the files ``root/NAME.txt``. They
+    replace their namesakes and nothing else. The ``expected`` sets are written even when they are
+    empty. Bad lines form the set ``quarantine``. In files, ``order`` sorts the lines that come from
+    one partition. A column that ``by`` names doesn't become a field.
     """
     name = rows[by] if isinstance(by, str) else by
     if BAD_LINE in rows.columns:
@@ -80,45 +80,55 @@ def write_sets(
     return (write_set_files if merge else write_set_folders)(lines, root, expected)
 
 
-def write_set_folders(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> list[str]:
+def write_set_folders(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> dict[str, str]:
     """Write each ``raw_line`` to the folder under ``root`` that its ``SET_COLUMN`` names."""
-    fs = FileSystem(lines.sparkSession, root)
-    write_partitioned(lines, root, SET_COLUMN, **_PLAIN_TEXT)
-    folders = _written_sets(fs, root, expected)
-    for name, folder in folders.items():
-        fs.move(folder, f"{root}/{name}")
+    spark = lines.sparkSession
+    fs = FileSystem(spark, root)
+    if holds_only(fs, root, expected):
+        folders = _write_parts(fs, lines, root, expected)
+        for name, folder in folders.items():
+            fs.move(folder, f"{root}/{name}")
+    else:
+        # A partitioned write replaces its whole root. To spare what else lies there, copy each set.
+        with fs.staging(root) as staging:
+            folders = _write_parts(fs, lines, f"{staging}/parts", expected)
+            for name, folder in folders.items():
+                copier = spark.read.text(folder).write.mode("overwrite")
+                copier.save(f"{root}/{name}", **_PLAIN_TEXT)
     return _announce(fs, {name: f"{root}/{name}" for name in folders})
 
 
-def write_set_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> list[str]:
+def write_set_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> dict[str, str]:
     """Write each ``raw_line`` to the file under ``root`` that its ``SET_COLUMN`` names.
 
-    Lines sorted by that column first keep their order. Other files in ``root`` are left alone, and
-    an earlier file stays until its successor is whole.
+    Lines sorted by that column first keep their order. An earlier file stays until its successor
+    is whole.
     """
     fs = FileSystem(lines.sparkSession, root)
     with fs.staging(root) as staging:
-        write_partitioned(lines, f"{staging}/parts", SET_COLUMN, keep_order=True, **_PLAIN_TEXT)
-        folders = _written_sets(fs, f"{staging}/parts", expected)
+        folders = _write_parts(fs, lines, f"{staging}/parts", expected, keep_order=True)
         files = {name: f"{root}/{name}.txt" for name in folders}
         merge_parts(lines.sparkSession, fs, {folders[name]: files[name] for name in folders})
     return _announce(fs, files)
 
 
-def _written_sets(fs: FileSystem, root: str, expected: Sequence[str]) -> dict[str, str]:
-    """Map the plain name of each written or ``expected`` set to its unfinished folder."""
+def _write_parts(
+    fs: FileSystem, lines: DataFrame, root: str, expected: Sequence[str], keep_order: bool = False
+) -> dict[str, str]:
+    """Write ``lines`` partitioned by set and map each set's plain name to its unfinished folder."""
+    write_partitioned(lines, root, SET_COLUMN, keep_order, **_PLAIN_TEXT)
     for name in expected:
         fs.make_folder(f"{root}/{UNFINISHED_SET}{name}")
     entries = fs.entries(root)
     return {plain_name(e.name): e.path for e in entries if e.name.startswith(UNFINISHED_SET)}
 
 
-def _announce(fs: FileSystem, paths: dict[str, str]) -> list[str]:
-    """Warn of any lines that were set aside, and return the paths of all sets."""
+def _announce(fs: FileSystem, paths: dict[str, str]) -> dict[str, str]:
+    """Warn of any lines that were set aside, and key the paths by the sets' own names."""
     for name in (QUARANTINE, REJECTED):
         if name in paths and fs.total_size(paths[name]):
             logger.warning("Some lines were set aside in %s", paths[name])
-    return list(paths.values())
+    return {decoded_name(name): path for name, path in paths.items()}
 
 
 def shard_of(article_id: Column | str, shards: int = DEFAULT_SHARDS) -> Column:
