@@ -103,7 +103,7 @@ def query(spark: SparkSession, args: Namespace) -> str:
     return path
 
 
-_TOKENIZER_FILE = "a tokenizer.json, a SentencePiece .model or a Parquet vocabulary"
+_TOKENIZER_FILE = "a model's folder, its tokenizer file or a Parquet vocabulary"
 
 OPTIONS = {
     "data_root": dict(required=True, help="folder that holds the input"),
@@ -175,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     try:
         print(args.command(spark, args))
-    except (FileNotFoundError, ValueError) as error:
+    except (OSError, RuntimeError, ValueError) as error:
         raise SystemExit(f"longfolio: error: {error}") from error
 
 

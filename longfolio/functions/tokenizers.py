@@ -23,6 +23,9 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # The mark by which SentencePiece vocabularies show the start of a word.
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# The strings that LED reads as one token wherever they stand. The mask takes the space before it.
+RESERVED_TOKENS = ("<s>", "</s>", "<pad>", "<unk>", "<mask>")
+
 # Every unigram piece pays this trifle, so that the fewest pieces win among cuts of equal score.
 _PIECE_PENALTY = 2.0**-36
 
@@ -106,20 +109,32 @@ class JsonTokenizer:
     special_tokens: int = 2
     marks_start = False
 
+    @classmethod
+    def from_merges(cls, vocab: bytes, merges: bytes, special_tokens: int = 2) -> "JsonTokenizer":
+        """Build a byte-level model from the contents of ``vocab.json`` and ``merges.txt``."""
+        ids, lines = json.loads(vocab), merges.decode().splitlines()
+        pairs = [tuple(line.split()) for line in lines if line and not line.startswith("#version")]
+        model = tokenizers.ByteLevelBPETokenizer(ids, pairs)
+        model.add_special_tokens(
+            [tokenizers.AddedToken(t, lstrip=t == "<mask>") for t in RESERVED_TOKENS if t in ids]
+        )
+        return cls(model.to_str().encode(), special_tokens)
+
     def counts_by_word(self) -> bool:
-        """True for plain byte-level models; any other kind is given whole texts."""
+        """True for models built like LED's or Pegasus-X's; any other kind is given whole texts."""
         settings = json.loads(self.definition)
-        cutter = settings.get("pre_tokenizer") or {}
-        return (
-            not settings.get("normalizer")
-            and cutter.get("type") == "ByteLevel"
-            and cutter.get("use_regex", True)
-            and not cutter.get("add_prefix_space", True)
-            and not any(
-                token.get("rstrip") or " " in token["content"]
-                for token in settings.get("added_tokens", ())
-            )
-        )
+        added = settings.get("added_tokens", ())
+        if any(token.get("rstrip") or " " in token["content"] for token in added):
+            return False
+        normalizers = _steps(settings.get("normalizer"), "normalizers")
+        match _steps(settings.get("pre_tokenizer"), "pretokenizers"):
+            case [{"type": "ByteLevel", "add_prefix_space": False} as cutter]:
+                return cutter.get("use_regex", True) and not normalizers
+            case [{"type": "WhitespaceSplit"}, {"type": "Metaspace"} as marker]:
+                marks_all_alike = marker.get("prepend_scheme") != "first"
+                return marks_all_alike and all(map(_stays_within_words, normalizers))
+            case _:
+                return False
 
     def load(self) -> Callable[[str], int]:
         model = tokenizers.Tokenizer.from_buffer(self.definition)
@@ -128,6 +143,16 @@ class JsonTokenizer:
         return lambda text: len(model.encode(text, add_special_tokens=False))
 
 
+def _steps(stage: dict | None, members: str) -> list[dict]:
+    """List the steps of a stage in a ``tokenizer.json``: none, one or a sequence's members."""
+    return stage.get(members, [stage]) if stage else []
+
+
+def _stays_within_words(normalizer: dict) -> bool:
+    collapses_spaces = {"type": "Replace", "pattern": {"Regex": " {2,}"}, "content": " "}
+    return normalizer["type"] in ("Precompiled", "NFKC") or normalizer == collapses_spaces
+
+
 @dataclass(frozen=True)
 class SentencePieceTokenizer:
     """The contents of a published SentencePiece ``.model`` file."""

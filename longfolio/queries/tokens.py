@@ -84,7 +84,7 @@ def pretrained_token_counts(
 ) -> DataFrame:
     """Count every whole body and abstract with two published tokenizer files, as the models do.
 
-    Each path names a ``tokenizer.json`` or a SentencePiece ``.model``. Special tokens are included.
+    Each path names a model's folder or its tokenizer file. Special tokens are included.
     """
     tokenizers = load_tokenizers(
         spark,

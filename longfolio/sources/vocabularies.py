@@ -3,6 +3,7 @@
 Every task needs a whole vocabulary, so its size is checked before it is fetched.
 """
 
+import functools
 import json
 from collections.abc import Sequence
 
@@ -15,7 +16,7 @@ from longfolio.functions.tokenizers import (
     Tokenizer,
     UnigramTokenizer,
 )
-from longfolio.sources.filesystem import FileSystem
+from longfolio.sources.filesystem import FileSystem, parent_of
 from longfolio.sources.tables import read_table
 
 MAX_VOCABULARY_ENTRIES = 1_000_000
@@ -24,6 +25,9 @@ MAX_TOKENIZER_FILE_BYTES = 128 * 2**20
 # LED wraps a text in a start and an end token; Pegasus-X only appends an end token.
 SPECIAL_TOKENS = {"led": 2, "px": 1}
 
+# The files in which models publish their tokenizers, best first.
+PUBLISHED_FILES = ("tokenizer.json", "spiece.model", "merges.txt")
+
 # The file in a folder of tables that tells where its tokenizers lie.
 TOKENIZER_PATHS = "tokenizer_paths.json"
 
@@ -45,11 +49,21 @@ def unigram_tokenizer(
 
 
 def load_tokenizer(spark: SparkSession, path: str, special_tokens: int) -> Tokenizer:
-    """Load a ``tokenizer.json``, a SentencePiece ``.model`` or a Parquet vocabulary table."""
-    for suffix, kind in ((".json", JsonTokenizer), (".model", SentencePieceTokenizer)):
-        if path.endswith(suffix):
-            definition = FileSystem(spark, path).read_bytes(path, MAX_TOKENIZER_FILE_BYTES)
-            return kind(definition, special_tokens)
+    """Load a published tokenizer file, a model's folder that holds one, or a Parquet vocabulary.
+
+    The file is a ``.json``, a SentencePiece ``.model``, or a ``merges.txt`` beside ``vocab.json``.
+    """
+    fs = FileSystem(spark, path)
+    read = functools.partial(fs.read_bytes, max_bytes=MAX_TOKENIZER_FILE_BYTES)
+    if fs.is_folder(path):
+        path = next(filter(fs.exists, (f"{path}/{name}" for name in PUBLISHED_FILES)), path)
+    if path.endswith(".json"):
+        return JsonTokenizer(read(path), special_tokens)
+    if path.endswith(".model"):
+        return SentencePieceTokenizer(read(path), special_tokens)
+    if path.endswith("merges.txt"):
+        vocab = read(f"{parent_of(path)}/vocab.json")
+        return JsonTokenizer.from_merges(vocab, read(path), special_tokens)
     table = spark.read.parquet(path)
     build = byte_pair_tokenizer if "merge_rank" in table.columns else unigram_tokenizer
     return build(table, special_tokens)

@@ -1,6 +1,7 @@
 """Counting word by word and batch by batch gives the counts of the whole texts."""
 
 import io
+import json
 import random
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import tokenizers as tokenizer_library
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from longfolio.functions.tokenizers import (
     BytePairTokenizer,
@@ -124,6 +126,31 @@ def test_a_published_byte_level_tokenizer_agrees_with_its_library(byte_level):
     check_against(JsonTokenizer(definition), lambda text: len(model.encode(text)))
 
 
+def test_a_model_folder_with_only_vocab_and_merges_agrees_too(spark, byte_level, tmp_path):
+    model, _ = byte_level
+    model.save_model(str(tmp_path))
+    (tmp_path / "vocab.json").write_text(json.dumps(model.get_vocab()))
+    tokenizer = vocabularies.load_tokenizer(spark, str(tmp_path), special_tokens=2)
+    assert tokenizer.counts_by_word()
+    check_against(tokenizer, lambda text: len(model.encode(text)))
+
+
+@pytest.mark.parametrize(("scheme", "by_word"), [("always", True), ("first", False)])
+def test_a_published_unigram_tokenizer_agrees_with_its_library(training_text, scheme, by_word):
+    model = tokenizer_library.Tokenizer(tokenizer_library.models.Unigram())
+    one_space = normalizers.Replace(Regex(" {2,}"), " ")
+    model.normalizer = normalizers.Sequence([normalizers.NFKC(), one_space])
+    marker = pre_tokenizers.Metaspace(prepend_scheme=scheme)
+    model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), marker])
+    trainer = tokenizer_library.trainers.UnigramTrainer(
+        vocab_size=150, special_tokens=["<unk>", "<mask>"], unk_token="<unk>", show_progress=False
+    )
+    model.train_from_iterator(training_text, trainer)
+    tokenizer = JsonTokenizer(model.to_str().encode(), 1)
+    assert tokenizer.counts_by_word() == by_word
+    check_against(tokenizer, lambda text: len(model.encode(text)) + 1)
+
+
 def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts(training_text):
     model = tokenizer_library.Tokenizer(tokenizer_library.models.BPE())
     trainer = tokenizer_library.trainers.BpeTrainer(vocab_size=500, show_progress=False)
