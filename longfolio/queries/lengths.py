@@ -121,6 +121,19 @@ def section_token_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+SECTION_TOKEN_STATS_SQL = f"""
+WITH texts AS (
+    SELECT line_id, position, {sql.joined("sentences")} AS text
+    FROM (SELECT line_id, unnest(sections) AS sentences,
+                 generate_subscripts(sections, 1) AS position FROM papers)
+    WHERE sentences IS NOT NULL)
+SELECT coalesce(section_class, 'none') AS section_class, count(*) AS n_sections,
+       sum(tokens)::BIGINT AS total_tokens, median(tokens) AS median_tokens,
+       max(tokens) AS max_tokens
+FROM texts JOIN {sql.led_counts("texts")} USING (text)
+LEFT JOIN {sql.DECIDING_KEYWORDS} USING (line_id, position) GROUP BY 1"""
+
+
 def tag_token_overhead(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how many summary tokens the sentence tags cost when a flat dataset keeps them."""
     papers, tokenizers = papers_by_split(spark, sf_dir), both_tokenizers(spark, sf_dir)

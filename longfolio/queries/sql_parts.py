@@ -15,28 +15,34 @@ HEADINGS = """(
 
 
 def joined(sentences: str) -> str:
+    """The non-null sentences with single spaces between them."""
     return f"coalesce(list_aggregate({sentences}, 'string_agg', ' '), '')"
 
 
 def untagged(sentences: str) -> str:
+    """The joined sentences without their tags."""
     return f"regexp_replace({joined(sentences)}, '</?S>', '', 'g')"
 
 
 def blanked(heading: str) -> str:
+    """A heading with spaces for its punctuation marks."""
     return rf"""regexp_replace({heading}, '[.,;:!?*&()\[\]{{}}|"]', ' ', 'g')"""
 
 
 def unmarked(heading: str) -> str:
+    """A heading without its markup."""
     plain = rf"regexp_replace({heading}, '\[sec\p{{Nd}}*\]', '', 'g')"
     return rf"replace(regexp_replace({plain}, '\[sec:level\p{{Nd}}*\]', '', 'g'), '*', '')"
 
 
 def words(heading: str) -> str:
+    """The lower-cased words of a heading."""
     word = r"[^\p{Z}\x09-\x0d\x1c-\x1f\x85]+"
     return f"regexp_extract_all(lower(coalesce({heading}, '')), '{word}')"
 
 
 def recognised(heading: str) -> str:
+    """Whether a heading has a keyword."""
     known = "(SELECT coalesce(list(keyword), []) FROM section_keywords)"
     return f"list_has_any({words(heading)}, {known})"
 
@@ -83,3 +89,34 @@ PARSED_LINES = f"""(
                        AND list_has_all(['NULL', 'ARRAY'], json_type(doc, '$.sections[*]'))
                       THEN doc END AS doc
           FROM {JSON_OBJECTS}))"""
+
+
+def led_counts(texts: str) -> str:
+    """The LED ``tokens`` of each distinct ``text`` in a table, merging one pair per step."""
+    space = r"\p{Z}\x09-\x0d\x85"
+    pattern = rf"''(?:s|t|re|ve|m|ll|d)| ?\pL+| ?\pN+| ?[^{space}\pL\pN]+|[{space}]+"
+    # DuckDB's patterns can't look ahead, so all but the last space before a word are cut off first.
+    return f"""(
+    WITH RECURSIVE numbered AS MATERIALIZED (
+        SELECT text, row_number() OVER () AS text_no FROM (SELECT DISTINCT text FROM {texts})),
+    words AS (
+        SELECT text_no, unnest(regexp_extract_all(text, '[{space}]*[^{space}]*')) AS word
+        FROM numbered),
+    pieces AS (
+        SELECT text_no,
+               unnest([gap] || regexp_extract_all(word[len(gap) + 1:], '{pattern}')) AS piece
+        FROM (SELECT *, regexp_extract(word, '^([{space}]*)[{space}][^{space}]', 1) AS gap
+              FROM words)),
+    steps AS (
+        SELECT DISTINCT piece, regexp_extract_all(hex(encode(piece)), '..') AS symbols FROM pieces
+        UNION ALL
+        SELECT piece, symbols[:i - 1] || [symbols[i] || symbols[i + 1]] || symbols[i + 2:]
+        FROM (SELECT *, unnest(range(1, len(symbols))) AS i FROM steps)
+        JOIN bpe_merges ON hex(left_bytes) = symbols[i] AND hex(right_bytes) = symbols[i + 1]
+        QUALIFY row_number() OVER (PARTITION BY piece ORDER BY merge_rank, i) = 1),
+    sums AS (
+        SELECT text_no, sum(n) AS n FROM pieces
+        JOIN (SELECT piece, min(len(symbols)) AS n FROM steps GROUP BY piece) USING (piece)
+        GROUP BY text_no)
+    SELECT text, (2 + coalesce(n, 0))::BIGINT AS tokens
+    FROM numbered LEFT JOIN sums USING (text_no))"""

@@ -53,6 +53,15 @@ def bpe_token_counts(
     return _count_papers(spark, sf_dir, byte_pair_tokenizer(merges, special_tokens))
 
 
+BPE_TOKEN_COUNTS_SQL = f"""
+WITH texts AS (
+    SELECT line_id, true AS is_body, {sql.joined("article_text")} AS text FROM papers
+    UNION ALL SELECT line_id, false, {sql.joined("abstract_text")} FROM papers)
+SELECT line_id, max(tokens) FILTER (is_body) AS text_tokens,
+       max(tokens) FILTER (NOT is_body) AS summary_tokens
+FROM texts JOIN {sql.led_counts("texts")} USING (text) GROUP BY line_id"""
+
+
 def unigram_token_counts(
     spark: SparkSession,
     sf_dir: str,

@@ -17,6 +17,7 @@ STATEMENTS = {
     files.compact_export: files.COMPACT_EXPORT_SQL,
     files.validate_papers: files.VALIDATE_PAPERS_SQL,
     tokens.strip_sentence_tags: tokens.STRIP_SENTENCE_TAGS_SQL,
+    tokens.bpe_token_counts: tokens.BPE_TOKEN_COUNTS_SQL,
     headings.heading_punctuation: headings.HEADING_PUNCTUATION_SQL,
     headings.heading_markup: headings.HEADING_MARKUP_SQL,
     headings.heading_words: headings.HEADING_WORDS_SQL,
@@ -38,6 +39,7 @@ STATEMENTS = {
     ids.split_overlap: ids.SPLIT_OVERLAP_SQL,
     lengths.token_stats: lengths.TOKEN_STATS_SQL,
     lengths.token_length_histogram: lengths.TOKEN_LENGTH_HISTOGRAM_SQL,
+    lengths.section_token_stats: lengths.SECTION_TOKEN_STATS_SQL,
     streams.stream_basic_dataset: streams.FLAT_LINES_SQL,
     streams.stream_longest_eligible: streams.LONGEST_ELIGIBLE_SQL,
     streams.stream_daily_token_stats: streams.DAILY_TOKEN_STATS_SQL,
