@@ -9,6 +9,7 @@ from longfolio.functions.headings import plain_words
 from longfolio.operators.dictionary import MAX_INLINE_KEYWORDS, KeywordDictionary, load_dictionary
 from longfolio.workspace import materialize
 
+# A word joins a class if so many of its headings have it, in number and in percent.
 MIN_SUPPORT = 5
 MIN_PERCENT_OF_CLASSIFIED = 80
 MIN_PERCENT_OF_ALL = 25
@@ -32,7 +33,7 @@ def grow_dictionary(
     )
     dictionary = load_dictionary(entries, max_inline)
     for iteration in count(1):
-        learned = _qualifying_words(headings, dictionary)
+        learned = _qualifying_words(_unknown_words(headings, dictionary))
         learned = learned.withColumn("added_round", F.lit(iteration))
         entries = materialize(entries.unionByName(learned).hint("rebalance"))
         earlier, dictionary = dictionary, load_dictionary(entries, max_inline)
@@ -41,19 +42,25 @@ def grow_dictionary(
     return entries
 
 
-def _qualifying_words(headings: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
-    """Find the words outside the dictionary whose headings clearly favour one class."""
-    words = F.col("words")
-    new_words = F.filter(F.array_distinct(words), lambda word: ~dictionary.is_keyword(word))
-    classified = F.when(F.col("section_class").isNotNull(), F.col("n"))
-    support = F.col("support")
+def _unknown_words(headings: DataFrame, dictionary: KeywordDictionary) -> DataFrame:
+    """Count the headings of each word outside the dictionary by their class, null if none."""
+    unknown = F.filter("words", lambda _, index: F.get("classes", index).isNull())
     return (
-        dictionary.attach(headings, words)
-        .withColumn("section_class", dictionary.heading_class(words))
-        .select("n", "section_class", F.explode(new_words).alias("keyword"))
+        dictionary.attach(headings, F.col("words"))
+        .withColumn("classes", F.transform("words", dictionary.class_of))
+        .withColumn("section_class", F.try_element_at(F.array_compact("classes"), F.lit(-1)))
+        .withColumn("keyword", F.explode(F.array_distinct(unknown)))
         .groupBy("keyword", "section_class")
         .agg(F.sum("n").alias("n"))
-        .groupBy("keyword")
+    )
+
+
+def _qualifying_words(counts: DataFrame) -> DataFrame:
+    """Find the words whose headings clearly favour one class."""
+    classified = F.when(F.col("section_class").isNotNull(), F.col("n"))
+    support = F.col("support")
+    return (
+        counts.groupBy("keyword")
         .agg(
             F.max_by("section_class", classified).alias("section_class"),
             F.max(classified).alias("support"),

@@ -98,7 +98,7 @@ class KeywordDictionary(ABC):
 
 
 class InlineDictionary(KeywordDictionary):
-    """A small dictionary. It is a constant in the plan, so matching needs no shuffle."""
+    """A dictionary of bounded size. It is a constant in the plan, so matching needs no shuffle."""
 
     def __init__(self, entries: Mapping[str, str]):
         self._entries = dict(entries)
