@@ -3,7 +3,7 @@
 import dataclasses
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -103,12 +103,19 @@ def query(spark: SparkSession, args: Namespace) -> str:
     return path
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
 _TOKENIZER_FILE = "a model's folder, its tokenizer file or a Parquet vocabulary"
 
 OPTIONS = {
     "data_root": dict(required=True, help="folder that holds the input"),
     "output_root": dict(help="folder for the output (default: the data root)"),
-    "conf": dict(action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"),
+    "conf": dict(action="append", type=_setting, default=[], help="a Spark setting, as NAME=VALUE"),
     "partitions": dict(type=int, default=stages.DEFAULT_PARTITIONS, help="number of tasks"),
     "merge": dict(action="store_true", help="write single .txt files instead of folders"),
     "led_tokenizer": dict(required=True, help=_TOKENIZER_FILE),
@@ -170,9 +177,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("longfolio").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(
-        dict(setting.split("=", 1) for setting in args.conf)
-    )
+    spark = SparkSession.getActiveSession() or build_session(dict(args.conf))
     try:
         print(args.command(spark, args))
     except (OSError, RuntimeError, ValueError) as error:

@@ -23,7 +23,8 @@ _HIDING_STARTS = ("_", ".")
 
 # What Spark keeps in a folder while it is writing to it, and what it leaves there afterwards.
 _UNDER_WAY = "_temporary"
-_WRITER_FILES = (_UNDER_WAY, "_SUCCESS", "._SUCCESS.crc")
+_DONE = "_SUCCESS"
+_WRITER_FILES = (_UNDER_WAY, _DONE, f".{_DONE}.crc")
 
 
 def plain_name(unfinished_folder: str) -> str:
@@ -76,6 +77,6 @@ def set_folders(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def _finished(fs: FileSystem, path: str) -> str:
-    if fs.is_folder(path) and fs.exists(f"{path}/{_UNDER_WAY}"):
+    if fs.is_folder(path) and fs.exists(f"{path}/{_UNDER_WAY}") and not fs.exists(f"{path}/{_DONE}"):
         raise FileNotFoundError(f"{path} is no finished set: its writer was stopped")
     return path

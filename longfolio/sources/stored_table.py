@@ -1,4 +1,8 @@
-"""A Parquet table that changes all at once or not at all."""
+"""A Parquet table that changes all at once or not at all.
+
+Spark alone can neither merge into a Parquet folder nor overwrite one safely: a stop in between
+leaves it empty. Upserts and streams need both.
+"""
 
 import json
 from collections.abc import Sequence
@@ -33,6 +37,7 @@ class StoredTable:
         self._retired: Sequence[str] = ()
 
     def exists(self) -> bool:
+        """Tell whether the table has been created."""
         return self._fs.exists(self._manifest_path)
 
     def is_blank(self) -> bool:
@@ -87,6 +92,7 @@ class StoredTable:
         self._commit([*folders[:start], folded], schema, retired=folders[start:])
 
     def _patched(self, folders: list[str], schema: StructType) -> DataFrame:
+        """Read ``folders``, taking each article id from the last one that has it."""
         base = self._read(folders[:1], schema)
         if len(folders) < 2:
             return base

@@ -98,6 +98,11 @@ def test_identical_lines_are_written_as_often_as_they_are_chosen(
     assert read_output(curated / "train.txt") == [paper] * written
 
 
+def test_a_missing_input_is_named(tmp_path, command):
+    with pytest.raises(SystemExit, match="found no input at .*selectedSamples.txt"):
+        command("split", tmp_path)
+
+
 def test_selection_refuses_a_damaged_counted_file(tmp_path, command):
     write_lines(tmp_path / "countedTokens.txt", [{"article_id": "a"}, BAD_LINES[0]])
     with pytest.raises(PySparkException, match="bad JSON line"):
