@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Default batches of full-length papers would take hundreds of megabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A megabyte of compressed papers is worth a task; the default of four leaves cores idle.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

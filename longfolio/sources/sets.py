@@ -77,6 +77,7 @@ def set_folders(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def _finished(fs: FileSystem, path: str) -> str:
-    if fs.is_folder(path) and fs.exists(f"{path}/{_UNDER_WAY}") and not fs.exists(f"{path}/{_DONE}"):
+    begun = fs.is_folder(path) and fs.exists(f"{path}/{_UNDER_WAY}")
+    if begun and not fs.exists(f"{path}/{_DONE}"):
         raise FileNotFoundError(f"{path} is no finished set: its writer was stopped")
     return path
