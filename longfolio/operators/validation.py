@@ -10,7 +10,7 @@ def faults() -> Column:
     """Return a paper's flaws as a list of ``field`` and ``fault``; empty if it is sound."""
     findings = (
         F.when(is_present, F.struct(F.lit(field).alias("field"), F.lit(fault).alias("fault")))
-        for (field, fault), is_present in _checks().items()
+        for (field, fault), is_present in _conditions().items()
     )
     return F.array_compact(F.array(*findings))
 
@@ -20,7 +20,7 @@ def list_faults(papers: DataFrame) -> DataFrame:
     return papers.select("line_id", F.inline(faults()), "article_id")
 
 
-def _checks() -> dict[tuple[str, str], Column]:
+def _conditions() -> dict[tuple[str, str], Column]:
     """Map each field and fault to the condition that detects it."""
     checks = {("article_id", "missing"): F.isnull("article_id")}
     for field in LIST_FIELDS:
