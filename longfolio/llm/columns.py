@@ -1,6 +1,7 @@
 """Column expressions that the operators share: what a word is and how rows are told apart."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def text_or_empty(text: Column | str) -> Column:
     """Return the text, with null as the empty string."""
@@ -50,3 +53,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` and return just the columns of ``docs``, even those that it would replace."""
+    safe = [n if n in DOCUMENT_COLUMNS else f"extra_{i}" for i, n in enumerate(docs.columns)]
+    return step(docs.toDF(*safe)).select(*safe).toDF(*docs.columns)

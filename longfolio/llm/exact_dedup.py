@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longfolio.llm.columns import lower_ascii, text_or_empty, unused_name, with_computed
+from longfolio.llm.skew import DEFAULT_COUNTERS, frequent_groups, with_group_aggregates
 from longfolio.workspace import materialize
 
-# Each slice of the digest space has a summary of its own, so that no task has to merge them all.
-SLICES = 64
-DEFAULT_COUNTERS = 256
-
 
 def text_digest(text: Column | str) -> Column:
     """Return the SHA-256 of the normalised text in lower-case hex."""
@@ -36,13 +33,8 @@ def mark_copies(
     columns are ignored. ``counters`` affects only the plan, never the result.
     """
     digests = materialize(_digests(docs, id_col, text_col))
-    routed = digests.join(F.broadcast(frequent_groups(digests, counters)), "digest", "left")
-    is_frequent = F.col("group_size").isNotNull()
-    group = Window.partitionBy("digest")
-    shuffled = routed.where(~is_frequent).withColumns(
-        {"keep_id": F.max("id").over(group), "group_size": F.count("*").over(group)}
-    )
-    return shuffled.unionByName(routed.where(is_frequent)).select(
+    of_group = {"keep_id": F.max("id"), "group_size": F.count("*")}
+    return with_group_aggregates(digests, "digest", of_group, counters).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",
@@ -59,8 +51,8 @@ def drop_copies(
 ) -> DataFrame:
     """Keep exactly one whole row of every text, also of rows that repeat both id and text."""
     digest, winner, rank = (unused_name(docs, name) for name in ("digest", "winner", "rank"))
-    frequent = frequent_groups(materialize(_digests(docs, id_col, text_col)), counters)
-    winners = frequent.select(F.col("digest").alias(digest), F.col("keep_id").alias(winner))
+    digests = materialize(_digests(docs, id_col, text_col)).withColumnRenamed("digest", digest)
+    winners = frequent_groups(digests, digest, {winner: F.max("id")}, counters)
     by_id = Window.partitionBy(digest).orderBy(F.desc_nulls_last(id_col))
     return (
         with_computed(docs, digest, text_digest(text_col))
@@ -72,26 +64,5 @@ def drop_copies(
     )
 
 
-def frequent_groups(digests: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Return ``digest``, ``keep_id`` and the exact ``group_size`` of the frequent digests.
-
-    ``digests`` has ``id`` and ``digest``. Spark's ``approx_top_k`` is a mergeable Misra-Gries
-    summary (Anderson et al. 2017): it reports every digest whose share of its slice is above a few
-    in ``counters``. The result has at most ``SLICES * counters`` rows, so it may be broadcast.
-    """
-    summary = F.call_function("approx_top_k", F.col("digest"), F.lit(counters), F.lit(counters))
-    candidates = (
-        digests.groupBy(F.pmod(F.xxhash64("digest"), F.lit(SLICES)))
-        .agg(summary.alias("summary"))
-        .select(F.explode("summary.item").alias("digest"))
-    )
-    verified = (
-        digests.join(F.broadcast(candidates), "digest")
-        .groupBy("digest")
-        .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    )
-    return materialize(verified.where(F.col("group_size") > 1))
-
-
 def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
