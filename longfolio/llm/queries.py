@@ -1,14 +1,30 @@
 """Ready-made jobs that apply the operators, with production parameters, to a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from longfolio.llm.exact_dedup import mark_copies
+from longfolio.llm.jaccard import similar_groups
+from longfolio.llm.language_id import fit_languages, with_languages
+from longfolio.llm.licenses import with_licenses
 from longfolio.llm.line_dedup import delete_repeated_runs
+from longfolio.llm.lm_scoring import fit_language_model, score_documents
 from longfolio.llm.mixing import Mix, Mixture, cycled_weights
-from longfolio.sources.tables import read_table
+from longfolio.llm.packing import pack
+from longfolio.llm.pieces import cut_pieces
+from longfolio.llm.search import quantized, top_k
+from longfolio.llm.shingles import Similarity
+from longfolio.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from longfolio.sources.tables import read_table, table_path
 
 MIXTURE = Mixture(cycled_weights([5, 2, 1]), share=1.5, max_epochs=2)
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
 EXACT_COPIES_SQL = """
 WITH digests AS (
     SELECT doc_id, sha256(translate(coalesce(text, ''),
@@ -21,6 +37,23 @@ FROM digests
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS weights
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scores AS (
+    SELECT q.vec_id AS query_id, d.vec_id, coalesce(list_sum(list_transform(
+        list_zip(q.weights, d.weights), lambda pair: pair[1] * pair[2])), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER best)::INTEGER AS rank, vec_id, score
+FROM scores
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 5
+"""
+
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document which of its exact copies stays, and how many there are."""
@@ -36,3 +69,72 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how many words of every document a mix of 150% of the corpus takes."""
     return Mix(read_table(spark, folder, "documents"), MIXTURE).usage()
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """List every license text with its coverage and span; other documents get a row of nulls."""
+    scanned = with_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    matches = scanned.select("doc_id", F.inline_outer("licenses"))
+    return matches.withColumnsRenamed({"start": "span_start", "end": "span_end"})
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model that has learned from nine tenths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 10)
+    scores = score_documents(docs, fit_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find for every 50th embedding the five others with the highest quantized inner product."""
+    embeddings = spark.read.parquet(table_path(folder, "embeddings"))
+    vectors = embeddings.select("vec_id", quantized("embedding", 256).alias("weights"))
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, learning from three quarters of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    labels = read_labels(spark, folder).where(~held_out)
+    return judge_toxicity(docs.select("doc_id", "text", "lang"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens and tell where each piece lies."""
+    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document, learning from four fifths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    predicted = with_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are linked by 90% of their three-word shingles."""
+    return similar_groups(read_table(spark, folder, "documents"), Similarity(words=3, percent=90))
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize with the file in ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    return cut_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``doc_id`` and ``toxic`` of the labelled documents."""
+    return spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Tell whether the CRC-32 of ``doc_id``, as text, leaves the remainder ``fold``."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
