@@ -30,7 +30,8 @@ class Words(NamedTuple):
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
         """Hash every word, or its first ``max_bytes``, to 64 bits, eight bytes at a time."""
         lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        # No word holds a space, so with spaces turned into zeros the padding is unambiguous.
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data ^ 32, strides=(1,))
         hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
         long = np.flatnonzero(lengths > 8)
         chunks = (lengths[long] - 1) // 8
