@@ -148,7 +148,7 @@ def _score_but_for_rare_words(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, gru = shared.value
-        base = np.log10((words.counts + BASE_SMOOTHING) / base_total)
+        base = np.append(np.log10((words.counts[:-1] + BASE_SMOOTHING) / base_total), 0)
         terms = np.sign(words.counts), base, np.log10(words.shares)
         for batch in batches:
             parts = [words.look_up(batch["text"][p]) for p in slices(batch["text"], SLICE_BYTES)]
