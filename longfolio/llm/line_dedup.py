@@ -1,10 +1,11 @@
 """Delete runs of lines that came earlier in the corpus, found by winnowing.
 
-A window is the shortest run from some line on that is long enough to count. Its smallest line hash
-is its fingerprint, so two texts that share a window share a fingerprint (Schleimer et al. 2003).
-Only these lines are shuffled, each with the hashes of its neighbours. Every position is joined to
-the earliest position of its fingerprint, never to all of them, and the match is extended both ways.
-The matches of neighbouring fingerprints overlap, and so chain into runs of any length.
+A window is the shortest run, from some line on or up to some line, that is long enough to count.
+Its smallest line hash is its fingerprint, so texts that share a window share a fingerprint
+(Schleimer et al. 2003). Only these lines are shuffled, each with the hashes of its neighbours.
+Every position is joined to the earliest position of its fingerprint, never to all of them, and the
+match is extended both ways. The matches of neighbouring fingerprints overlap, and so chain into
+runs of any length.
 """
 
 from dataclasses import dataclass
@@ -101,9 +102,12 @@ def fingerprints(
     lines, windows, reach = F.col("lines"), F.col("windows"), at_least.lines - 1
     rows = with_computed(rows, "windows", _windows(lines, at_least))
 
+    def starting_at(start: Column, left: int) -> Column:
+        return F.filter(F.get(windows, start), lambda window: window["left"] == left)
+
     def choosers(i: Column) -> Column:
-        over = F.array(*(F.get(windows, i - step) for step in range(reach + 1)))
-        return F.filter(over, lambda window, step: window["left"] == step)
+        by_start = F.array(*(starting_at(i - left, left) for left in range(reach + 1)))
+        return F.flatten(F.array_compact(by_start))
 
     def around(i: Column, field: str, steps: range) -> Column:
         return F.array(*(F.get(lines, i + step)[field] for step in steps)).cast("array<bigint>")
@@ -118,8 +122,8 @@ def fingerprints(
             choosers(i).alias("windows"),
         )
 
-    minima = F.transform(windows, lambda window, start: start + window["left"])
-    return rows.select(F.inline(F.transform(F.array_distinct(F.array_compact(minima)), position)))
+    minima = F.transform(windows, lambda own, start: F.transform(own["left"], lambda n: start + n))
+    return rows.select(F.inline(F.transform(F.array_distinct(F.flatten(minima)), position)))
 
 
 def _hashed_lines(text: Column, at_least: RunLength) -> Column:
@@ -135,26 +139,30 @@ def _hashed_lines(text: Column, at_least: RunLength) -> Column:
 
 
 def _windows(lines: Column, at_least: RunLength) -> Column:
-    """Describe the window that starts at each line, or give null where the text ends too soon.
+    """List for each line the windows that start there.
 
-    ``left`` and ``right`` count its lines on either side of its minimum; ``content`` hashes all.
+    ``left`` and ``right`` count a window's lines on either side of its minimum; ``content`` hashes
+    them all. The windows inside any long enough run cover all its lines.
     """
 
-    def hashes_from(_: Column, start: Column) -> Column:
-        words, lengths = F.lit(0), []
-        for length in range(1, at_least.lines + 1):
-            words = words + F.get(lines, start + length - 1)["words"]
-            enough = 0 if length == at_least.lines else at_least.words
-            lengths.append(F.when(words >= enough, length))
-        return F.slice(lines, start + 1, F.coalesce(*lengths))["hash"]
-
     def describe(hashes: Column) -> Column:
         right = (F.array_position(F.reverse(hashes), F.array_min(hashes)) - 1).cast("int")
         left = F.size(hashes) - 1 - right
-        fields = left.alias("left"), right.alias("right"), F.xxhash64(hashes).alias("content")
-        return F.when(hashes.isNotNull(), F.struct(*fields))
+        content = F.xxhash64(hashes)
+        return F.struct(left.alias("left"), right.alias("right"), content.alias("content"))
+
+    def is_enough(words: list[Column]) -> Column:
+        return sum(words, F.lit(0)) >= (0 if len(words) == at_least.lines else at_least.words)
+
+    def starting_at(_: Column, start: Column) -> Column:
+        words, runs = [], []
+        for length in range(1, at_least.lines + 1):
+            words.append(F.get(lines, start + length - 1)["words"])
+            is_window = is_enough(words) & ~(is_enough(words[:-1]) & is_enough(words[1:]))
+            runs.append(F.when(is_window, F.slice(lines, start + 1, length)["hash"]))
+        return F.transform(F.array_compact(F.array(*runs)), describe)
 
-    return F.transform(F.transform(lines, hashes_from), describe)
+    return F.transform(lines, starting_at)
 
 
 def _extend_against_earliest(positions: DataFrame) -> DataFrame:
