@@ -3,8 +3,8 @@
 A sequence is filled greedily, always with the longest piece that fits. If a gap is left, its
 shortest piece is exchanged for the two unpacked pieces that fill the widened gap best.
 
-Pieces are dealt out at random into pools of bounded size, which tasks pack independently. Every pool
-has the length distribution of the whole corpus, so it costs at most about one sequence more.
+Pieces are dealt out at random into pools of bounded size, which tasks pack independently. Every
+pool has the length distribution of the whole corpus, so it costs at most about one sequence more.
 """
 
 from bisect import bisect_right, insort
@@ -37,6 +37,7 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = DEFAULT_POOL_PIECE
     ``capacity`` is an error, since only cutting could mend it.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    plain = [name if name == "length" else f"column_{n}" for n, name in enumerate(pieces.columns)]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
@@ -49,15 +50,14 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = DEFAULT_POOL_PIECE
             placed = pool.append_column("sequence_id", [sequences])
             yield from placed.append_column("offset", [offsets]).to_batches()
 
-    columns = (F.col("`" + name.replace("`", "``") + "`") for name in pieces.columns)
     # Round-robin dealing spreads even identical rows. The sort makes a retried task pack alike.
-    dealt = pieces.hint("rebalance").sortWithinPartitions(F.xxhash64(*columns))
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    return dealt.mapInArrow(place, schema)
+    dealt = pieces.toDF(*plain).hint("rebalance").sortWithinPartitions(F.xxhash64(*plain))
+    schema = StructType([*dealt.schema]).add("sequence_id", "long").add("offset", "long")
+    return dealt.mapInArrow(place, schema).toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Return per ``sequence_id`` its ``ids``, and the ``documents`` and ``lengths`` of its pieces."""
+    """Return per ``sequence_id`` its ``ids``, and its pieces' ``documents`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", id_col, "ids")))
     return (
         placed.groupBy("sequence_id")
