@@ -1,14 +1,27 @@
 """Choose numbers of tasks from the size of a file scan, so that no setting has to fit it."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from longfolio.functions.constants import constant
+from longfolio.functions.ordering import DEFAULT_SEED, unit_draw
 
 # Part files are numbered with five digits; beyond that their names no longer sort by number.
 MAX_ORDERED_PARTS = 100_000
 
+_SAMPLES_PER_RANGE = 20
+
+logger = logging.getLogger(__name__)
+
 
 def spread(scan: DataFrame, partitions: int) -> DataFrame:
     """Deal a scan out to ``partitions`` tasks, unless it has that many splits, as large ones do."""
-    return scan if _splits(scan) >= partitions else scan.repartition(partitions)
+    splits = _splits(scan)
+    if splits > partitions:
+        logger.info("Keeping the input's %d splits rather than shuffling to %d", splits, partitions)
+    return scan if splits >= partitions else scan.repartition(partitions)
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:
@@ -21,6 +34,34 @@ def tasks_to_reorder(scan: DataFrame) -> int:
     return min(max(_splits(scan), _cores(scan)), MAX_ORDERED_PARTS)
 
 
+def ordered_parts(requested: int) -> int:
+    """Return the requested number of ordered parts or, with a warning, the most there can be."""
+    if requested > MAX_ORDERED_PARTS:
+        logger.warning("Only %d parts, not %d, can be kept in order", MAX_ORDERED_PARTS, requested)
+    return min(requested, MAX_ORDERED_PARTS)
+
+
+def range_of(key: Column, like: DataFrame, ranges: int) -> Column:
+    """Return in which of so many about equal ``ranges`` a struct ``key`` lies, counted from 0.
+
+    Spark's own range partitioning samples the very rows that it moves, and so reads them twice.
+    Here the sample, twenty keys a range, comes from ``like``, of which only the key's columns are
+    read.
+    """
+    keys = like.select(key.alias("key"))
+    share = ranges * _SAMPLES_PER_RANGE / max(1, keys.count())
+    drawn = keys.where(unit_draw("key", DEFAULT_SEED) < share)
+    (sample,) = drawn.agg(F.sort_array(F.collect_set("key"))).first()
+    starts = [sample[len(sample) * n // ranges].asDict() for n in range(1, ranges) if sample]
+    starts = constant(starts, f"array<{keys.schema['key'].dataType.simpleString()}>")
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(starts, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = F.lit([2**bit for bit in reversed(range(ranges.bit_length()))])
+    return F.aggregate(steps, F.lit(0), bisect)
+
+
 def _splits(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 

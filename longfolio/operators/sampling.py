@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from longfolio.functions.ordering import DEFAULT_SEED, draw, share_of, unit_draw
-from longfolio.operators.partitioning import MAX_ORDERED_PARTS, tasks_to_reorder
+from longfolio.operators.partitioning import ordered_parts, tasks_to_reorder
 from longfolio.operators.ranking import with_rank, with_rank_among
 
 TRAIN_SHARE = 0.8
@@ -42,7 +42,7 @@ def shuffle(
     The hash is uniform, so equal ranges of it make equal partitions. That saves the extra read of
     the input in which a global sort samples its ranges.
     """
-    partitions = min(partitions or tasks_to_reorder(rows), MAX_ORDERED_PARTS)
+    partitions = ordered_parts(partitions or tasks_to_reorder(rows))
     partition = F.least((unit_draw(key, seed) * partitions).cast("int"), F.lit(partitions - 1))
     return rows.repartitionById(partitions, partition).sortWithinPartitions(random_order(key, seed))
 
@@ -75,14 +75,19 @@ def split_by_id(
     Rows that share an id share a split, so no paper leaks from one into another. The result
     depends only on the set of ids. Rows without an id get a null split.
     """
-    has_id = F.col("article_id").isNotNull()
+    ids = papers.select("article_id").dropna().distinct()
+    return split_in_sizes(ids, lambda n: split_sizes(n, train_share, val_share_of_rest)[:2], seed)
+
+
+def split_in_sizes(
+    ids: DataFrame, train_and_val: Callable[[int], Sequence[int]], seed: int = DEFAULT_SEED
+) -> Column:
+    """Split distinct ``ids``; from their number, ``train_and_val`` gives these two sizes."""
     in_train, in_train_or_val = _among_first(
-        papers.where(has_id).select("article_id").distinct(),
-        seed,
-        lambda total: list(accumulate(split_sizes(total, train_share, val_share_of_rest)[:2])),
+        ids.select("article_id"), seed, lambda total: list(accumulate(train_and_val(total)))
     )
     split = F.when(in_train, "train").when(in_train_or_val, "val").otherwise("test")
-    return F.when(has_id, split).alias("split")
+    return F.when(F.col("article_id").isNotNull(), split).alias("split")
 
 
 def _among_first(

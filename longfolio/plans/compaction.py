@@ -8,36 +8,36 @@ of its own, and these are joined in order.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longfolio.operators.partitioning import tasks_to_reorder
+from longfolio.operators.partitioning import range_of, tasks_to_reorder
 from longfolio.schema import LINE_KEY
 from longfolio.sources.codec import STRICT_JSON, without_blank_lines
 from longfolio.sources.filesystem import protect_inputs
 from longfolio.sources.lines import read_lines_by_split, read_numbered_lines
 from longfolio.sources.sets import SET_COLUMN, decoded_file_name, set_folders
-from longfolio.sources.sinks import write_set_files, write_sets
+from longfolio.sources.sinks import write_set_files
 
 
-def export_ordered(papers: DataFrame, root: str) -> list[str]:
-    """Write each ``split`` of a table to ``root/SPLIT.txt`` and return these files."""
-    ranges = papers.repartitionByRange(tasks_to_reorder(papers), "split", *_id_order())
-    return list(write_sets(ranges, root, merge=True, order=_id_order()).values())
-
-
-def compact_splits(spark: SparkSession, splits_root: str, output_root: str) -> list[str]:
+def compact_splits(
+    spark: SparkSession, splits_root: str, output_root: str, ids: DataFrame | None = None
+) -> list[str]:
     """Turn each folder under ``splits_root`` into ``output_root/NAME.txt``; return these files.
 
-    The parts may be in any order. Their lines are copied verbatim.
+    The parts may be in any order. Their lines are copied verbatim. Finding even ranges takes a pass
+    of its own, unless ``ids`` has the lines' ``split``, ``article_id`` and ``line_id`` in a form
+    that is cheaper to read.
     """
     folders = set_folders(spark, splits_root)
     names = [folder.rpartition("/")[2] for folder in folders.values()]
     protect_inputs(spark, folders.values(), *(f"{output_root}/{name}.txt" for name in names))
     lines = without_blank_lines(read_lines_by_split(spark, folders))
-    order = [SET_COLUMN, *_id_order(), LINE_KEY]
-    ordered = (
-        lines.select(F.col("split").alias(SET_COLUMN), "raw_line", LINE_KEY, _ids_of_line())
-        .select("*", "ids.*")
-        .repartitionByRange(tasks_to_reorder(lines), *order)
-        .sortWithinPartitions(*order)
+    keyed = lines.select("split", "raw_line", LINE_KEY, _ids_of_line()).select("*", "ids.*")
+    tasks = tasks_to_reorder(lines)
+    if ids is None:
+        ranged = keyed.repartitionByRange(tasks, "split", *_id_order(), LINE_KEY)
+    else:
+        ranged = keyed.repartitionById(tasks, range_of(F.struct("split", *_id_order()), ids, tasks))
+    ordered = ranged.withColumnRenamed("split", SET_COLUMN).sortWithinPartitions(
+        SET_COLUMN, *_id_order(), LINE_KEY
     )
     files = write_set_files(ordered.select(SET_COLUMN, "raw_line"), output_root, names)
     return list(files.values())
@@ -51,7 +51,7 @@ def read_places(spark: SparkSession, files: list[str]) -> DataFrame:
 
 
 def _id_order() -> list[Column]:
-    return [F.asc_nulls_last("article_id"), F.asc("line_id")]
+    return [F.isnull("article_id"), F.col("article_id"), F.col("line_id")]
 
 
 def _ids_of_line() -> Column:

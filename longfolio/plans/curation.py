@@ -17,7 +17,13 @@ from longfolio.operators.ranking import first_k_per_group
 from longfolio.operators.sections import clean_headings, keep_recognised, with_recognised
 from longfolio.operators.selection import limits_for, within_budget
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
-from longfolio.plans.stages import in_position_order, pick_longest, read_set_lines, split_papers
+from longfolio.plans.stages import (
+    in_position_order,
+    pick_longest,
+    read_set_lines,
+    selection_tasks,
+    split_papers,
+)
 from longfolio.schema import (
     BAD_LINE,
     LINE_KEY,
@@ -91,7 +97,8 @@ def _choose(candidates: DataFrame, recipe: Recipe, key: str) -> DataFrame:
 
 def _write(winners: DataFrame, root: str, recipe: Recipe) -> None:
     """Write whole papers, by position and with blanked headings, as one file per split."""
-    papers = in_position_order(clean_headings(winners, blank_punctuation), recipe)
+    tasks = selection_tasks(winners.sparkSession, root)
+    papers = in_position_order(clean_headings(winners, blank_punctuation), recipe, tasks)
     write_sets(papers, root, expected=(*SPLITS, REJECTED), merge=True, order=[F.col(POSITION)])
 
 

@@ -1,13 +1,14 @@
 """Take in a delivery: type its lines, pool its files and set flawed papers aside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longfolio.operators.validation import faults
-from longfolio.schema import BAD_LINE
-from longfolio.sources.codec import parse_lines
+from longfolio.schema import BAD_LINE, QUARANTINE
+from longfolio.sources.codec import STRICT_JSON, origin_of, parse_lines, screen_lines
 from longfolio.sources.jsonl import read_jsonl
-from longfolio.sources.sinks import write_partitioned, write_sets
+from longfolio.sources.sets import SET_COLUMN
+from longfolio.sources.sinks import replace_sets, write_partitioned, write_sets
 
 
 def ingest(lines: DataFrame, path: str) -> DataFrame:
@@ -30,10 +31,19 @@ def ingest(lines: DataFrame, path: str) -> DataFrame:
 def write_pool(lines: DataFrame, root: str) -> str:
     """Pool lines of files whose fields differ into ``root/pool``, and return that folder.
 
-    Fields are matched by name, and each line keeps whatever further fields it has.
+    Each line keeps all its fields as they were spelled, and tells where it came from in a new one.
+    Bad lines go to ``root/quarantine``.
     """
-    write_sets(parse_lines(lines), root, F.lit("pool"), ["pool"])
-    return f"{root}/pool"
+    name = F.when(F.col(BAD_LINE).isNull(), "pool").otherwise(QUARANTINE).alias(SET_COLUMN)
+    routed = screen_lines(lines).select(name, "raw_line")
+    return replace_sets(routed, root, ["pool", QUARANTINE])["pool"]
+
+
+def read_pool(spark: SparkSession, folder: str, fields: str) -> DataFrame:
+    """Return each pooled line's ``line_id`` and ``file_name``, then ``fields``, given as DDL."""
+    own = F.from_json("value", fields, STRICT_JSON).alias("own")
+    lines = spark.read.text(folder).select(origin_of("value").alias("origin"), own)
+    return lines.select("origin.*", "own.*")
 
 
 def separate_faulty(papers: DataFrame, root: str) -> DataFrame:

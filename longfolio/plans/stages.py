@@ -44,6 +44,7 @@ from longfolio.sources.codec import parse_lines, require_well_formed
 from longfolio.sources.filesystem import FileSystem, protect_inputs
 from longfolio.sources.jsonl import read_papers
 from longfolio.sources.lines import fetch_lines, read_lines, read_lines_by_split
+from longfolio.sources.merging import can_join_parts
 from longfolio.sources.sets import locate_set, newest
 from longfolio.sources.sinks import write_file, write_sets
 from longfolio.workspace import materialize
@@ -68,11 +69,11 @@ def write_counted(counted: DataFrame, data_root: str, merge: bool = False) -> st
     """Write the counted corpus, with the counts under the names that they have in files."""
     folder = f"{data_root}/counted"
     write_sets(counted.withColumnsRenamed(COUNT_FIELDS), folder, F.lit(COUNTED), [COUNTED], merge)
-    if not merge:
-        return f"{folder}/{COUNTED}"
-    target = f"{data_root}/{COUNTED}.txt"
-    FileSystem(counted.sparkSession, data_root).publish(f"{folder}/{COUNTED}.txt", target)
-    return target
+    fs, merged = FileSystem(counted.sparkSession, data_root), f"{COUNTED}.txt"
+    # The file is also written unasked, to replace one that an earlier run has merged.
+    if fs.exists(f"{folder}/{merged}"):
+        fs.publish(f"{folder}/{merged}", f"{data_root}/{merged}")
+    return f"{data_root}/{merged}" if merge else f"{folder}/{COUNTED}"
 
 
 def run_count(
@@ -108,6 +109,11 @@ def in_position_order(
     return picked.repartitionById(tasks, task).sortWithinPartitions(POSITION)
 
 
+def selection_tasks(spark: SparkSession, root: str, partitions: int = DEFAULT_PARTITIONS) -> int:
+    """Return how many tasks may write a selection's files: one, if parts can't be joined."""
+    return partitions if can_join_parts(spark, root) else 1
+
+
 def fetch_samples(
     counted: DataFrame, picked: DataFrame, recipe: Recipe, partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
@@ -134,6 +140,12 @@ def write_selected(selected: DataFrame, data_root: str) -> str:
     return path
 
 
+def write_picked(counted: DataFrame, picked: DataFrame, data_root: str, recipe: Recipe) -> str:
+    """Fetch the papers that were ``picked`` and write them as the selection."""
+    tasks = selection_tasks(counted.sparkSession, data_root)
+    return write_selected(fetch_samples(counted, picked, recipe, tasks), data_root)
+
+
 def run_select(
     spark: SparkSession,
     data_root: str,
@@ -152,7 +164,8 @@ def run_select(
     counted = counted.withColumnsRenamed({field: name for name, field in COUNT_FIELDS.items()})
     picked = pick_longest(eligible(counted, dictionary, recipe.budget), recipe, LINE_KEY)
     winners = fetch_lines(lines, picked.select(LINE_KEY, POSITION), recipe.papers)
-    selected = parse_lines(in_position_order(winners, recipe, partitions), COUNTED_LINE)
+    ordered = in_position_order(winners, recipe, selection_tasks(spark, data_root, partitions))
+    selected = parse_lines(ordered, COUNTED_LINE)
     return write_selected(require_well_formed(selected).drop(*COUNT_FIELDS.values()), data_root)
 
 

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from longfolio.operators.joins import pool
 from longfolio.operators.validation import list_faults
-from longfolio.plans.compaction import export_ordered, read_places
-from longfolio.plans.intake import ingest, separate_faulty, write_pool
+from longfolio.plans.compaction import compact_splits, read_places
+from longfolio.plans.intake import ingest, read_pool, separate_faulty, write_pool
+from longfolio.plans.sharding import read_sharded_lines, shard_lines
 from longfolio.queries import sql_parts as sql
 from longfolio.queries.inputs import papers_by_split, pooled_lines
 from longfolio.schema import PAPER, PAPER_LINE
+from longfolio.sources.filesystem import FileSystem
 from longfolio.sources.jsonl import read_jsonl, read_shards, read_splits
+from longfolio.sources.lines import split_of_file
 from longfolio.sources.profile import profile_fields
 from longfolio.sources.sinks import DEFAULT_SHARDS, write_folder, write_sets, write_shards
 from longfolio.sources.tables import read_table
-from longfolio.workspace import new_folder
+from longfolio.workspace import new_folder, shared_folder
 
 
 def jsonl_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -64,11 +67,8 @@ def pool_splits(spark: SparkSession, sf_dir: str, output: str | None = None) ->
     """
     root = f"{output or new_folder(spark, 'pool')}/pooled"
     folder = write_pool(pooled_lines(spark, sf_dir), root)
-    shown = (
-        "line_id bigint, file_name string, article_id string, section_names array<string>, "
-        "labels string, subject string, edition string"
-    )
-    return read_jsonl(spark, folder, shown)
+    declared = "article_id string, section_names array<string>, labels string"
+    return read_pool(spark, folder, f"{declared}, subject string, edition string")
 
 
 POOL_SPLITS_SQL = f"""
@@ -117,13 +117,31 @@ def sharded_export(
     return read_shards(spark, root, PAPER_LINE).select("line_id", "article_id", "shard")
 
 
+def shard_from_files(
+    spark: SparkSession, sf_dir: str, output: str | None = None, shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """Spread each split's raw lines over shards by article id and return the written lines.
+
+    No field is lost or respelled, and bad lines are quarantined.
+    :func:`longfolio.plans.sharding.run_shard` does the same for files under a data root.
+    """
+    root = f"{output or new_folder(spark, 'export')}/sharded"
+    lines = read_table(spark, sf_dir, "paper_lines")
+    shard_lines(lines.withColumn("split", split_of_file("file_name")), root, shards)
+    return read_sharded_lines(spark, root)
+
+
 def compact_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the papers in parts, merge them into an ordered file per split and locate each row.
 
-    Lines are ordered by article id, then line id; ``line_no`` is counted in the finished file.
-    :func:`longfolio.plans.compaction.compact_splits` merges parts that other jobs have written.
+    The parts are unsorted and lie in the shared folder until they are merged. Lines are ordered by
+    article id, then line id; ``line_no`` is counted in the finished file.
     """
-    merged = export_ordered(papers_by_split(spark, sf_dir), output or new_folder(spark, "compact"))
+    papers, shared = papers_by_split(spark, sf_dir), shared_folder(spark)
+    output = output or new_folder(spark, "compact")
+    with FileSystem(spark, shared).staging(shared) as staging:
+        splits = write_sets(papers, f"{staging}/parts", expected=())
+        merged = compact_splits(spark, f"{staging}/parts", output, papers) if splits else []
     return read_places(spark, merged)
 
 

@@ -49,8 +49,7 @@ def selected_samples(
     """
     counted = read_table(spark, sf_dir, "counted_papers")
     picked = stages.pick_longest(eligible(counted, keywords(spark, sf_dir), recipe.budget), recipe)
-    selected = stages.fetch_samples(counted, picked, recipe)
-    stages.write_selected(selected, output or new_folder(spark, "selected"))
+    stages.write_picked(counted, picked, output or new_folder(spark, "selected"), recipe)
     return picked.select("line_id", "article_id", F.col(POSITION).alias("position"))
 
 

@@ -1,15 +1,17 @@
 """Decode and encode JSON lines without losing a line or a field.
 
 Decoding keeps a line that doesn't fit the schema in the ``BAD_LINE`` column, and the fields that
-the schema doesn't declare in ``OTHER_FIELDS``. Encoding puts both back, so a file-to-file job needs
-one pass and no schema inference.
+the schema doesn't declare, as the very text they had, in ``OTHER_FIELDS``. Encoding puts both back,
+so a file-to-file job needs one pass and no schema inference.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
-from longfolio.schema import BAD_LINE, HELPER_COLUMNS, OTHER_FIELDS, PAPER
+from longfolio.schema import BAD_LINE, HELPER_COLUMNS, LINE_ID, OTHER_FIELDS, PAPER
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -17,6 +19,18 @@ STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 
+BEYOND_LIMITS = "beyond the limits of the JSON parser"
+
+# Spark's parser has these limits and no setting for them.
+_MAX_NAME_LENGTH, _MAX_NUMBER_LENGTH, _MAX_DEPTH = 50_000, 1_000, 998
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A bracket, a comma, or all that lies between these. A list without nesting stays in one piece.
+_PIECE = rf'(?:{_STRING}|[^"\[\]{{}},]++|\[(?:{_STRING}|[^"\[\]{{}}]++)*+\])++|[\[\]{{}},]'
+
+_SEAL = "_seal"
+
 # Spark's default formats would cut timestamps to milliseconds.
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -37,37 +51,49 @@ def parse_lines(
     A line is bad unless it is exactly one JSON object whose declared fields are absent, null or
     of their type; only in a string's place is another value accepted, as its text. A bad line has
     null fields and stands verbatim, with its origin, in ``BAD_LINE``.
+
+    A ``line_id`` is never a flaw: one that isn't an integer counts as undeclared. Where ``lines``
+    have a column of that name, the line's own field is carried on with a further underscore.
     """
-    raw = F.col("raw_line")
-    parsed = with_json_object(without_blank_lines(lines), "_fields", raw, schema)
-    is_bad = F.col("_fields").isNull()
+    raw, fields = F.col("raw_line"), F.col("_fields")
+    lenient = [StructField(f.name, VariantType()) if f == LINE_ID else f for f in schema]
+    parsed = with_json_object(without_blank_lines(lines), "_fields", raw, StructType(lenient))
+    values = {f.name: _integer(fields[f.name]) if f == LINE_ID else fields[f.name] for f in schema}
     origin = [name for name in ("line_id", "file_name") if name in lines.columns]
-    added = {BAD_LINE: F.when(is_bad, F.struct(*origin, raw))}
+    reason = F.when(_is_beyond_limits(raw), BEYOND_LIMITS).alias("reason")
+    added = {BAD_LINE: F.when(fields.isNull(), F.struct(*origin, raw, reason))}
+
+    def is_other(name: Column) -> Column:
+        odd_line_id = (name == "line_id") & values.get("line_id", F.lit(None)).isNull()
+        return ~name.isin(schema.names) | odd_line_id
+
     if keep_other_fields:
-        added[OTHER_FIELDS] = F.when(~is_bad, _undeclared_fields(raw, schema.names))
-    return parsed.withColumns(added).select("*", "_fields.*").drop("raw_line", "_fields")
+        others = F.when(fields.isNotNull(), _members(raw, is_other))
+        added[OTHER_FIELDS] = _making_room(others, "line_id") if "line_id" in origin else others
+    return parsed.withColumns(added | values).drop("raw_line", "_fields")
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
-    """Add ``text`` decoded as a struct or map; null unless it is exactly one such object."""
-    # ``from_json`` ignores whatever follows an object, but not if an outer object goes on after it.
-    envelope = StructType().add("line", data_type).add("end", "boolean").add("error", "string")
-    enveloped = F.concat(F.lit('{"line":'), text, F.lit(',"end":true}'))
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, data_type: StructType | MapType
+) -> DataFrame:
+    """Add ``text`` decoded as a struct or a map of strings; null unless it is exactly one object.
+
+    ``from_json`` ignores whatever follows an object. So the text is parsed as the middle one of
+    three objects. The outer two hold its hash, which it can't contain and so can't imitate.
+    """
+    is_struct = isinstance(data_type, StructType)
+    sealed_type = StructType([*data_type]).add(_SEAL, "string") if is_struct else data_type
+    envelope = StructType().add("objects", ArrayType(sealed_type)).add("error", "string")
+    seal = F.format_string(f'{{"{_SEAL}":"%s"}}', _SEAL)
+    enveloped = F.concat(F.lit('{"objects":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
     decoded = F.from_json(enveloped, envelope, STRICT_JSON | {"columnNameOfCorruptRecord": "error"})
     # Filters don't move below a generator, so none of them can cause a text to be parsed again.
-    parsed = rows.withColumn(name, F.explode(F.array(decoded)))
-    is_whole = F.col(f"{name}.end") & F.col(f"{name}.error").isNull()
-    return parsed.withColumn(name, F.when(is_whole, F.col(f"{name}.line")))
-
-
-def _undeclared_fields(raw: Column, declared: list[str]) -> Column:
-    """Return a line's further fields as ``map<string, variant>``, or null if it has none."""
-    has_more = F.exists(F.json_object_keys(raw), lambda name: ~name.isin(declared))
-    # A variant can't hold an object that repeats a name. Such a line's values are kept as text.
-    typed = F.from_json(raw, "map<string,variant>", STRICT_JSON)
-    as_text = F.from_json(raw, "map<string,string>", STRICT_JSON)
-    fields = F.coalesce(typed, as_text.cast("map<string,variant>"))
-    return F.when(has_more, F.map_filter(fields, lambda name, _: ~name.isin(declared)))
+    sealed = rows.withColumn(_SEAL, F.xxhash64(text).cast("string"))
+    parsed = sealed.withColumn(name, F.explode(F.array(decoded)))
+    first, middle, last = (F.get(f"{name}.objects", place) for place in range(3))
+    is_whole = (first[_SEAL] == F.col(_SEAL)) & (last[_SEAL] == F.col(_SEAL))
+    is_sound = is_whole & F.col(f"{name}.error").isNull()
+    return parsed.withColumn(name, F.when(is_sound, middle)).drop(_SEAL)
 
 
 def require_well_formed(parsed: DataFrame) -> DataFrame:
@@ -79,23 +105,122 @@ def require_well_formed(parsed: DataFrame) -> DataFrame:
 def encode_lines(rows: DataFrame, *routing: str) -> DataFrame:
     """Return the ``routing`` columns and, as ``raw_line``, one JSON object of all the others.
 
-    Null fields are left out. Undeclared fields follow the columns, unless a column has taken their
-    name. A bad line is encoded as its quarantine record.
+    Null fields are left out. Undeclared fields follow the columns, unless a column that isn't null
+    has taken their name. A bad line is encoded as its quarantine record.
     """
-    fields = [name for name in rows.columns if name not in (*routing, *HELPER_COLUMNS)]
-    own = F.to_json(F.struct(*(f"`{name}`" for name in fields)), _MICROSECONDS)
+    names = [name for name in rows.columns if name not in (*routing, *HELPER_COLUMNS)]
+    columns = {name: F.col(f"`{name}`") for name in names}
+    own = F.to_json(F.struct(*columns.values()), _MICROSECONDS)
     encoded, line = {"raw_line": own}, F.col("raw_line")
     if OTHER_FIELDS in rows.columns:
-        others = F.map_filter(OTHER_FIELDS, lambda name, _: ~name.isin(fields))
-        encoded[OTHER_FIELDS] = F.to_json(others)
-        line = _joined_objects(line, F.col(OTHER_FIELDS))
+        written = F.array_compact(F.array(*(F.when(c.isNotNull(), n) for n, c in columns.items())))
+        others = F.filter(OTHER_FIELDS, lambda other: ~F.array_contains(written, other["name"]))
+        encoded[OTHER_FIELDS] = F.concat_ws(",", others["text"])
+        line = _with_members(line, F.col(OTHER_FIELDS))
     if BAD_LINE in rows.columns:
         line = F.coalesce(F.to_json(BAD_LINE), line)
     return rows.withColumns(encoded).select(*routing, line.alias("raw_line"))
 
 
-def _joined_objects(first: Column, second: Column) -> Column:
-    """Make one encoded object of two; the second may be null."""
-    both = F.concat(F.left(first, F.length(first) - 1), F.lit(","), F.substr(second, F.lit(2)))
-    only_first = second.isNull() | (second == "{}")
-    return F.when(only_first, first).when(first == "{}", second).otherwise(both)
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_lines`, but keep as ``raw_line`` what a job that only moves lines writes.
+
+    That is a bad line's quarantine record, and otherwise the line itself. Lines that have a
+    ``line_id`` column get it and their ``file_name`` in a new first field, ``_origin``. If the line
+    has a field of that name, the new one takes more underscores.
+    """
+    parsed = parse_lines(lines.withColumn("_text", F.col("raw_line")), keep_other_fields=False)
+    line = _on_one_line(F.col("_text"))
+    if "line_id" in lines.columns:
+        rivals = F.filter(F.json_object_keys("_text"), lambda name: name.rlike(r"\A_+origin\z"))
+        name = F.concat(F.lit("_"), F.coalesce(F.array_min(rivals), F.lit("origin")))
+        origin = F.format_string('{"%s":%s', name, F.to_json(F.struct("line_id", "file_name")))
+        comma = F.when(F.col("_text").contains('"'), ",").otherwise("")
+        line = F.concat(origin, comma, F.substr(line, F.lit(2)))
+    return parsed.withColumn("raw_line", F.coalesce(F.to_json(BAD_LINE), line)).drop("_text")
+
+
+def origin_of(line: Column | str) -> Column:
+    """Return the ``line_id`` and ``file_name`` that :func:`screen_lines` has put into a line."""
+    origin = F.regexp_extract(line, rf'\A\{{"_+origin":(\{{(?:{_STRING}|[^"}}])*+\}})', 1)
+    return F.from_json(origin, "line_id bigint, file_name string")
+
+
+def _on_one_line(json: Column) -> Column:
+    """Trim well-formed JSON and drop its line breaks, which can only stand between tokens."""
+    return F.btrim(F.replace(F.replace(json, F.lit("\n")), F.lit("\r")), F.lit(" \t"))
+
+
+def _integer(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def _members(raw: Column, is_wanted: Callable[[Column], Column]) -> Column:
+    """Return ``name`` and verbatim ``text`` of an object's wanted members; null if it has none."""
+
+    def advance(state: Column, piece: Column) -> Column:
+        depth, place = state["depth"] + _nesting(piece), state["place"] + 1
+        is_cut = (state["depth"] * depth == 0) | ((depth == 1) & (piece == ","))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def split(pieces: Column, names: Column) -> Column:
+        def member(cuts: Column, name: Column, n: Column) -> Column:
+            text = F.array_join(F.slice(pieces, cuts[n] + 1, cuts[n + 1] - cuts[n] - 1), "")
+            return F.when(is_wanted(name), _member(name, _on_one_line(text)))
+
+        def finish(state: Column) -> Column:
+            return F.transform(names, lambda name, n: member(state["cuts"], name, n))
+
+        start = F.expr("struct(0 AS depth, 0 AS place, CAST(array() AS array<int>) AS cuts)")
+        return F.array_compact(F.aggregate(pieces, start, advance, finish))
+
+    def if_any(names: Column) -> Column:
+        pieces = F.regexp_extract_all(_on_one_line(raw), F.lit(_PIECE), 0)
+        return F.when(F.exists(names, is_wanted), _given(pieces, lambda found: split(found, names)))
+
+    return _given(F.json_object_keys(raw), if_any)
+
+
+def _making_room(members: Column, taken: str) -> Column:
+    """Put one more underscore before the name ``taken``, however many it has."""
+
+    def renamed(member: Column) -> Column:
+        name = F.concat(F.lit("_"), member["name"])
+        moved = _member(name, F.concat(F.lit('"_'), F.substr(member["text"], F.lit(2))))
+        return F.when(member["name"].rlike(rf"\A_*{taken}\z"), moved).otherwise(member)
+
+    return F.transform(members, renamed)
+
+
+def _member(name: Column, text: Column) -> Column:
+    return F.struct(name.alias("name"), text.alias("text"))
+
+
+def _with_members(encoded: Column, members: Column) -> Column:
+    """Append members, which may be none, to an encoded object."""
+    comma = F.when(encoded == "{}", "").otherwise(",")
+    longer = F.concat(F.left(encoded, F.length(encoded) - 1), comma, members, F.lit("}"))
+    return F.when(members == "", encoded).otherwise(longer)
+
+
+def _is_beyond_limits(raw: Column) -> Column:
+    """Tell whether a line has a name, a number or a nesting that the parser would refuse."""
+    names = F.regexp_extract_all(raw, F.lit(rf"({_STRING})\s*:|{_STRING}|\".*"), 1)
+    bare = F.regexp_replace(raw, rf"{_STRING}|\".*", "")
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > _MAX_DEPTH, depth).otherwise(depth + _nesting(bracket))
+
+    depth = F.aggregate(F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0), F.lit(0), descend)
+    long_name = F.exists(names, lambda name: F.length(name) - 2 > _MAX_NAME_LENGTH)
+    return long_name | bare.rlike(rf"[\d.]{{{_MAX_NUMBER_LENGTH + 1}}}") | (depth > _MAX_DEPTH)
+
+
+def _nesting(piece: Column) -> Column:
+    return F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -130,23 +130,27 @@ class FileSystem:
                 stream.write(text.encode())
             self.publish(draft, path)
 
+    def create_empty(self, path: str) -> None:
+        """Make a file without content."""
+        self._fs.create(self._path(path)).close()
+
+    def can_concatenate(self, path: str) -> bool:
+        """Tell whether the store joins files by itself, as HDFS does by relinking their blocks."""
+        capable = self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+        return capable and not self.is_mounted
+
     def concatenate(self, parts: list[str], target: str) -> None:
-        """Join the files ``parts``, which may get used up, into a new file in their folder.
-
-        HDFS only relinks their blocks. Stores that can't have the bytes streamed through.
-        """
-        joined = self._path(target)
-        if parts and self._fs.hasPathCapability(joined, "fs.capability.paths.concat"):
-            sources = self._gateway.new_array(self._path, len(parts))
-            for index, part in enumerate(parts):
-                sources[index] = self._path(part)
-            self._fs.create(joined).close()
-            self._fs.concat(joined, sources)
-            return
-        with closing(self._fs.create(joined)) as output:
-            for part in parts:
-                with closing(self._fs.open(self._path(part))) as stream:
-                    stream.transferTo(output)
+        """Have the store join the files ``parts``, using them up, into a new file beside them."""
+        if not self.can_concatenate(target):
+            raise OSError(
+                f"the store {self._fs.getUri().toString()} can't join the parts of several tasks "
+                "into one file; write folders there, or write to HDFS or a shared mount"
+            )
+        sources = self._gateway.new_array(self._path, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = self._path(part)
+        self.create_empty(target)
+        self._fs.concat(self._path(target), sources)
 
 
 def parent_of(path: str) -> str:

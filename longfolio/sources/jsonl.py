@@ -1,6 +1,7 @@
 """Read JSON-lines files as tables: plain files, a folder per split and shards."""
 
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,10 @@ def read_splits(
 
 def read_shards(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read shard folders as one table with a ``shard`` column."""
-    # Spark would start a task for every folder just to list it.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with overridden(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+    with listing_many_folders(spark):
         return read_jsonl(spark, root, StructType([*schema]).add("shard", "integer"))
+
+
+def listing_many_folders(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark, for the length of a block, from starting a task per folder just to list it."""
+    return overridden(spark, {_LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)})

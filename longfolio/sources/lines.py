@@ -9,6 +9,7 @@ from longfolio.functions.text import percent_decoded
 from longfolio.operators.joins import has_many_files, join_lookup, join_picked, pool
 from longfolio.operators.ranking import MAX_BOUNDED_K
 from longfolio.schema import LINE_KEY
+from longfolio.sources.sets import decoded_file_name
 from longfolio.workspace import materialize
 
 MAX_BROADCAST_BLOCKS = 2_000_000
@@ -36,10 +37,21 @@ def read_lines_by_split(spark: SparkSession, paths: Mapping[str, str]) -> DataFr
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Stream ``file_name`` and ``raw_line`` of the files that arrive anywhere under a folder."""
+    """Stream ``split``, ``file_name`` and ``raw_line`` of the files that arrive under a folder.
+
+    A part file belongs to the split that its folder names, and any other to the one that it names.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     text = reader.text(folder, recursiveFileLookup=True)
-    return text.select(_file_name(), F.col("value").alias("raw_line"))
+    parent = percent_decoded(F.element_at(F.split("_metadata.file_path", "/"), -2))
+    is_part = F.col("_metadata.file_name").startswith("part-")
+    split = F.when(is_part, decoded_file_name(parent)).otherwise(split_of_file(_file_name()))
+    return text.select(split.alias("split"), _file_name(), F.col("value").alias("raw_line"))
+
+
+def split_of_file(file_name: Column | str) -> Column:
+    """Return the split that a file holds: its name without a final ``.txt``."""
+    return F.regexp_replace(file_name, r"\.txt\z", "")
 
 
 def fetch_lines(lines: DataFrame, picked: DataFrame, at_most: int) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Join the part files that Spark writes into single files, without a single-task stage."""
+"""Join the part files that Spark writes into single files.
 
-from collections.abc import Mapping
+At every size the bytes are moved by tasks or by the store itself, never by the process that submits
+the job. A store that allows neither can't have a file joined from several parts.
+"""
+
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from longfolio.shipping import ship_with_tasks
@@ -13,29 +17,36 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 32 * 2**20
 
-# A file of fewer blocks is copied in less time than it takes to start a job.
-_MIN_BLOCKS_FOR_A_JOB = 4
+
+def can_join_parts(spark: SparkSession, location: str) -> bool:
+    """Tell whether the store at ``location`` can make one file from the parts of several tasks."""
+    fs = FileSystem(spark, location)
+    return fs.is_mounted or fs.can_concatenate(location)
 
 
 def merge_parts(spark: SparkSession, fs: FileSystem, targets: Mapping[str, str]) -> None:
     """Turn each staging folder in ``targets`` into the file it maps to, parts in task order.
 
-    On a mounted file system tasks copy the parts to their places in the file, side by side; other
-    stores are asked to concatenate them. A file gets its final name only when it is whole.
+    On a mounted file system, which Spark's own writer already needs all executors to share, tasks
+    copy the parts to their places side by side. Other stores are asked to concatenate them. Files
+    get their final names only once all of them have the length of their parts.
     """
-    drafts, copies, job_size = {}, [], _MIN_BLOCKS_FOR_A_JOB * BLOCK_BYTES
+    drafts, sizes, places = {}, {}, []
     for folder, target in targets.items():
         parts = _parts_in_order(fs, folder)
-        drafts[target] = draft = f"{folder}/merged"
+        drafts[target], sizes[target] = f"{folder}/merged", sum(part.size for part in parts)
         if len(parts) == 1:
             drafts[target] = parts[0].path
-        elif fs.is_mounted and sum(part.size for part in parts) >= job_size:
-            fs.concatenate([], draft)
-            copies += _places_in_file(parts, fs.mounted_path(folder), fs.mounted_path(draft))
+        elif parts and not fs.is_mounted:
+            fs.concatenate([part.path for part in parts], drafts[target])
         else:
-            fs.concatenate([part.path for part in parts], draft)
-    if copies:
-        _copy_side_by_side(spark, copies)
+            fs.create_empty(drafts[target])
+            places += _places_in_file(parts, fs.mounted_path(folder), "merged")
+    if places:
+        _copy_side_by_side(spark, places)
+    for target, draft in drafts.items():
+        if (size := fs.total_size(draft)) != sizes[target]:
+            raise OSError(f"{target} came out with {size:,} bytes instead of {sizes[target]:,}")
     for target, draft in drafts.items():
         fs.publish(draft, target)
 
@@ -45,8 +56,8 @@ def _parts_in_order(fs: FileSystem, folder: str) -> list[Entry]:
     return sorted(parts, key=lambda part: (int(part.name.split("-")[1]), len(part.name), part.name))
 
 
-def _places_in_file(parts: list[Entry], folder: str, file: str) -> list[dict]:
-    places, offset = [], 0
+def _places_in_file(parts: list[Entry], folder: str, name: str) -> list[dict]:
+    places, offset, file = [], 0, f"{folder}/{name}"
     for part in parts:
         places.append(dict(part=f"{folder}/{part.name}", size=part.size, file=file, offset=offset))
         offset += part.size
@@ -66,14 +77,19 @@ def _copy_side_by_side(spark: SparkSession, places: list[dict]) -> None:
         .withColumn("start", F.greatest("offset", "block"))
         .withColumn("end", F.least("end", F.col("block") + BLOCK_BYTES))
     )
-    blocks = sum(place["size"] for place in places) // BLOCK_BYTES
-    tasks = min(blocks, spark.sparkContext.defaultParallelism)
-    pieces.repartition(tasks, "file", "block").foreach(_copy_piece)
-
-
-def _copy_piece(piece: Row) -> None:
-    """Write one piece at its place. A retried task just writes the same bytes again."""
-    with open(piece.part, "rb") as part, open(piece.file, "r+b") as file:
-        part.seek(piece.start - piece.offset)
-        file.seek(piece.start)
-        file.write(part.read(piece.end - piece.start))
+    total = sum(place["size"] for place in places)
+    tasks = min(total // BLOCK_BYTES + 1, spark.sparkContext.defaultParallelism)
+    tallies = pieces.repartition(tasks, "file", "block").mapInArrow(_copy_pieces, "bytes bigint")
+    if (copied := sum(row.bytes for row in tallies.collect())) != total:
+        raise OSError(f"the tasks copied {copied:,} bytes instead of {total:,}")
+
+
+def _copy_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write pieces at their places and count their bytes. A retry just writes the same again."""
+    copied = 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with open(piece["part"], "rb") as part, open(piece["file"], "r+b") as file:
+            part.seek(piece["start"] - piece["offset"])
+            file.seek(piece["start"])
+            copied += file.write(part.read(piece["end"] - piece["start"]))
+    yield pa.record_batch({"bytes": [copied]})

@@ -4,7 +4,8 @@ A set is either the folder of parts ``root/NAME`` or the single file ``root/NAME
 that a path can't hold, or that would hide it from readers, are percent-encoded.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
@@ -24,7 +25,10 @@ _HIDING_STARTS = ("_", ".")
 # What Spark keeps in a folder while it is writing to it, and what it leaves there afterwards.
 _UNDER_WAY = "_temporary"
 _DONE = "_SUCCESS"
-_WRITER_FILES = (_UNDER_WAY, _DONE, f".{_DONE}.crc")
+
+# The list of the folders and files in a root that are sets, and so not somebody else's.
+_RECORD = "_sets.json"
+_WRITER_FILES = (_UNDER_WAY, _DONE, f".{_DONE}.crc", _RECORD)
 
 
 def plain_name(unfinished_folder: str) -> str:
@@ -33,6 +37,12 @@ def plain_name(unfinished_folder: str) -> str:
     return f"%{ord(name[0]):X}{name[1:]}" if name.startswith(_HIDING_STARTS) else name
 
 
+def encoded_name(spark: SparkSession, name: str | None) -> str:
+    """Return the name of the folder in which a set lies."""
+    paths = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return plain_name(paths.getPartitionPathString(SET_COLUMN, name))
+
+
 def decoded_name(folder_name: str) -> str:
     """Return the name of the set that lies in a folder."""
     return unquote(folder_name).replace(_EMPTY_NAME, "")
@@ -43,7 +53,23 @@ def decoded_file_name(file_name: Column | str) -> Column:
     return F.replace(percent_decoded(file_name), F.lit(_EMPTY_NAME))
 
 
-def holds_only(fs: FileSystem, root: str, names: Sequence[str]) -> bool:
+def recorded_sets(fs: FileSystem, root: str) -> tuple[list[str], list[str]]:
+    """Name the sets written under ``root`` that still lie there as folders, and as files."""
+    if not fs.exists(f"{root}/{_RECORD}"):
+        return [], []
+    record = json.loads(fs.read_bytes(f"{root}/{_RECORD}"))
+    present = {entry.name for entry in fs.entries(root)}
+    folders = [name for name in record["folders"] if name in present]
+    return folders, [name for name in record["files"] if f"{name}.txt" in present]
+
+
+def record_sets(fs: FileSystem, root: str, folders: Iterable[str], files: Iterable[str]) -> None:
+    """Note which sets have been written under ``root`` in which form."""
+    record = {"folders": sorted(folders), "files": sorted(files)}
+    fs.write_text(f"{root}/{_RECORD}", json.dumps(record))
+
+
+def holds_only(fs: FileSystem, root: str, names: Collection[str]) -> bool:
     """Tell whether ``root`` holds nothing but these sets' folders and what their writer left."""
     own = {*names, *_WRITER_FILES}
     return all(e.name in own or e.name.startswith(UNFINISHED_SET) for e in fs.entries(root))

@@ -14,7 +14,16 @@ from longfolio.session import overridden
 from longfolio.sources.codec import encode_lines
 from longfolio.sources.filesystem import FileSystem, parent_of
 from longfolio.sources.merging import merge_parts
-from longfolio.sources.sets import SET_COLUMN, UNFINISHED_SET, decoded_name, holds_only, plain_name
+from longfolio.sources.sets import (
+    SET_COLUMN,
+    UNFINISHED_SET,
+    decoded_name,
+    encoded_name,
+    holds_only,
+    plain_name,
+    record_sets,
+    recorded_sets,
+)
 
 DEFAULT_SHARDS = 500
 
@@ -29,7 +38,7 @@ logger = logging.getLogger(__name__)
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, by: str, keep_order: bool = False, **options: str
+    rows: DataFrame, path: str, by: str | list[str], keep_order: bool = False, **options: str
 ) -> None:
     """Write a folder per value of ``by``, in place of all earlier ones under ``path``.
 
@@ -64,10 +73,10 @@ def write_sets(
 ) -> dict[str, str]:
     """Write one set of lines per value of ``by``, in a single pass; map their names to their paths.
 
-    The sets are the folders ``root/NAME`` or, with ``merge``, the files ``root/NAME.txt``. They
-    replace their namesakes and nothing else. The ``expected`` sets are written even when they are
-    empty. Bad lines form the set ``quarantine``. In files, ``order`` sorts the lines that come from
-    one partition. A column that ``by`` names doesn't become a field.
+    The sets are the folders ``root/NAME`` or, with ``merge``, the files ``root/NAME.txt``; see
+    :func:`replace_sets`. The ``expected`` sets are written even when they are empty. Bad lines form
+    the set ``quarantine``. In files, ``order`` sorts the lines that come from one partition. A
+    column that ``by`` names doesn't become a field.
     """
     name = rows[by] if isinstance(by, str) else by
     if BAD_LINE in rows.columns:
@@ -77,25 +86,50 @@ def write_sets(
     if order:
         routed = routed.sortWithinPartitions(SET_COLUMN, *order)
     lines = encode_lines(routed.drop(by) if isinstance(by, str) else routed, SET_COLUMN)
-    return (write_set_files if merge else write_set_folders)(lines, root, expected)
+    return replace_sets(lines, root, expected, merge)
 
 
-def write_set_folders(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> dict[str, str]:
-    """Write each ``raw_line`` to the folder under ``root`` that its ``SET_COLUMN`` names."""
+def replace_sets(
+    lines: DataFrame, root: str, expected: Sequence[str] = (), merge: bool = False
+) -> dict[str, str]:
+    """Write each ``raw_line`` to the set that its ``SET_COLUMN`` names, leaving nothing stale.
+
+    A record in ``root`` tells what earlier calls wrote there. All of that is written anew: a form,
+    folders or files, that isn't asked for this time, and a set that has no lines any more. Apart
+    from the sets' namesakes, nothing else in ``root`` is touched.
+    """
+    fs = FileSystem(lines.sparkSession, root)
+    old_folders, old_files = recorded_sets(fs, root)
+    folders = files = {}
+    if old_folders or not merge:
+        folders = _write_set_folders(lines, root, [*expected, *old_folders])
+        record_sets(fs, root, folders, old_files)
+    if old_files or merge:
+        files = write_set_files(lines, root, [*expected, *old_files])
+        record_sets(fs, root, folders, files)
+    paths = files if merge else folders
+    for name in (QUARANTINE, REJECTED):
+        if name in paths and _has_lines(fs, paths[name]):
+            logger.warning("Some lines were set aside in %s", paths[name])
+    return {decoded_name(name): path for name, path in paths.items()}
+
+
+def _write_set_folders(lines: DataFrame, root: str, expected: Sequence[str]) -> dict[str, str]:
+    """Write every line once, to the folder of its set; map the folders' names to their paths."""
     spark = lines.sparkSession
     fs = FileSystem(spark, root)
     if holds_only(fs, root, expected):
-        folders = _write_parts(fs, lines, root, expected)
-        for name, folder in folders.items():
+        names = _write_parts(fs, lines, root, expected)
+        for name, folder in names.items():
             fs.move(folder, f"{root}/{name}")
     else:
-        # A partitioned write replaces its whole root. To spare what else lies there, copy each set.
-        with fs.staging(root) as staging:
-            folders = _write_parts(fs, lines, f"{staging}/parts", expected)
-            for name, folder in folders.items():
-                copier = spark.read.text(folder).write.mode("overwrite")
-                copier.save(f"{root}/{name}", **_PLAIN_TEXT)
-    return _announce(fs, {name: f"{root}/{name}" for name in folders})
+        # A partitioned write replaces its whole root. To spare the rest, each set gets its own.
+        found = lines.select(SET_COLUMN).distinct().collect()
+        names = sorted({*expected, *(encoded_name(spark, name) for (name,) in found)})
+        for name in names:
+            own = lines.where(F.coalesce(SET_COLUMN, F.lit("")) == decoded_name(name))
+            own.drop(SET_COLUMN).write.mode("overwrite").save(f"{root}/{name}", **_PLAIN_TEXT)
+    return {name: f"{root}/{name}" for name in names}
 
 
 def write_set_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -> dict[str, str]:
@@ -109,7 +143,7 @@ def write_set_files(lines: DataFrame, root: str, expected: Sequence[str] = ()) -
         folders = _write_parts(fs, lines, f"{staging}/parts", expected, keep_order=True)
         files = {name: f"{root}/{name}.txt" for name in folders}
         merge_parts(lines.sparkSession, fs, {folders[name]: files[name] for name in folders})
-    return _announce(fs, files)
+    return files
 
 
 def _write_parts(
@@ -117,33 +151,37 @@ def _write_parts(
 ) -> dict[str, str]:
     """Write ``lines`` partitioned by set and map each set's plain name to its unfinished folder."""
     write_partitioned(lines, root, SET_COLUMN, keep_order, **_PLAIN_TEXT)
-    for name in expected:
-        fs.make_folder(f"{root}/{UNFINISHED_SET}{name}")
     entries = fs.entries(root)
-    return {plain_name(e.name): e.path for e in entries if e.name.startswith(UNFINISHED_SET)}
+    folders = {plain_name(e.name): e.path for e in entries if e.name.startswith(UNFINISHED_SET)}
+    for name in sorted(set(expected) - set(folders)):
+        folders[name] = f"{root}/{UNFINISHED_SET}{name}"
+        fs.make_folder(folders[name])
+    return folders
 
 
-def _announce(fs: FileSystem, paths: dict[str, str]) -> dict[str, str]:
-    """Warn of any lines that were set aside, and key the paths by the sets' own names."""
-    for name in (QUARANTINE, REJECTED):
-        if name in paths and fs.total_size(paths[name]):
-            logger.warning("Some lines were set aside in %s", paths[name])
-    return {decoded_name(name): path for name, path in paths.items()}
+def _has_lines(fs: FileSystem, path: str) -> bool:
+    if fs.is_folder(path):
+        return any(entry.size for entry in fs.entries(path) if entry.name.startswith("part-"))
+    return fs.total_size(path) > 0
 
 
 def shard_of(article_id: Column | str, shards: int = DEFAULT_SHARDS) -> Column:
     """Return the shard, from 0, that holds an id. All null ids share one."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
     return F.pmod(F.xxhash64(article_id), F.lit(shards)).cast("int")
 
 
 def write_shards(papers: DataFrame, root: str, shards: int = DEFAULT_SHARDS) -> None:
-    """Write folders ``root/shard=N`` so that all rows of an article id lie in one of them.
+    """Write folders ``root/shard=N`` so that all rows of an article id lie in one of them."""
+    lines = encode_lines(papers.withColumn("_shard", shard_of("article_id", shards)), "_shard")
+    write_balanced(lines.withColumnRenamed("_shard", "shard"), root, ["shard"])
 
-    Rebalancing cuts an oversized shard into several tasks and files, so a very frequent id doesn't
+
+def write_balanced(lines: DataFrame, root: str, by: Sequence[str]) -> None:
+    """Write each ``raw_line`` to a folder per value of the columns ``by``, in few files.
+
+    Rebalancing cuts an oversized folder into several tasks and files, so a very frequent id doesn't
     hold up the job.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    lines = encode_lines(papers.withColumn("_shard", shard_of("article_id", shards)), "_shard")
-    balanced = lines.withColumnRenamed("_shard", "shard").hint("rebalance", "shard")
-    write_partitioned(balanced, root, "shard", **_PLAIN_TEXT)
+    write_partitioned(lines.hint("rebalance", *by), root, list(by), **_PLAIN_TEXT)

@@ -8,14 +8,20 @@ from pyspark import TaskContext
 from longfolio.operators.sampling import shuffle, with_random_position
 from longfolio.operators.selection import rank_longest
 from longfolio.plans import stages
-from longfolio.plans.compaction import export_ordered
+from longfolio.plans.compaction import compact_splits
 from longfolio.plans.curation import curate
 from longfolio.plans.recipe import Recipe
 from longfolio.queries.inputs import papers_by_split
-from longfolio.sources.sinks import write_file, write_shards
+from longfolio.sources.sinks import write_file, write_sets, write_shards
 from longfolio.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
+
+def export_and_compact(papers, root, _):
+    write_sets(papers, f"{root}/parts")
+    compact_splits(papers.sparkSession, f"{root}/parts", root, ids=papers)
+
+
 JOBS = {
     "count": lambda papers, root, tokenizers: stages.write_counted(
         stages.count_papers(papers, tokenizers), root
@@ -25,7 +31,7 @@ JOBS = {
     ),
     "split": lambda papers, root, _: stages.write_splits(stages.split_papers(papers), root),
     "shuffle": lambda papers, root, _: write_file(shuffle(papers), f"{root}/shuffled.txt"),
-    "export": lambda papers, root, _: export_ordered(papers, root),
+    "export": export_and_compact,
     "shard": lambda papers, root, _: write_shards(papers, root, shards=5),
 }
 
@@ -60,8 +66,12 @@ def test_retried_tasks_write_what_undisturbed_ones_do(spark, awkward, tokenizers
 
 @pytest.mark.parametrize("rank", [with_random_position, lambda rows: rank_longest(rows, 50)])
 def test_ranks_are_the_same_after_all_shuffle_files_are_lost(spark, awkward, rank):
+    # The environment can override spark.local.dir, so the session is asked for its own folders.
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+
     def shuffle_files():
-        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*"))
+        return {file for folder in folders for file in folder.rglob("shuffle_*")}
 
     earlier = shuffle_files()
     ranked = rank(read_table(spark, awkward.folder, "counted_papers").repartition(5))
