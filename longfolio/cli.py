@@ -17,8 +17,10 @@ from longfolio.plans.loading import load_tables
 from longfolio.plans.recipe import Recipe
 from longfolio.plans.report import run_report
 from longfolio.plans.resumable import STAGES, ResumableCuration
+from longfolio.plans.sharding import run_shard
 from longfolio.queries import all_queries
 from longfolio.session import build_session
+from longfolio.sources.sinks import DEFAULT_SHARDS
 from longfolio.sources.vocabularies import load_tokenizers
 from longfolio.streaming.appending import run_append
 
@@ -85,11 +87,16 @@ def compact(spark: SparkSession, args: Namespace) -> str:
     return "\n".join(compact_splits(spark, args.data_root, args.output_root or args.data_root))
 
 
+def shard(spark: SparkSession, args: Namespace) -> str:
+    """Spread the lines of train, val and test over shards, keeping an article id's together."""
+    return run_shard(spark, args.data_root, args.shards)
+
+
 def load(spark: SparkSession, args: Namespace) -> str:
     """Load train, val and test into the Parquet tables that the ready-made jobs read."""
     folder = f"{args.output_root or args.data_root}/tables"
-    tokenizer_paths = args.led_tokenizer, args.px_tokenizer
-    load_tables(spark, args.data_root, folder, *tokenizer_paths, _dictionary(spark, args))
+    settings = args.led_tokenizer, args.px_tokenizer, _dictionary(spark, args)
+    load_tables(spark, args.data_root, folder, *settings, *_special_tokens(args))
     return folder
 
 
@@ -111,6 +118,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 _TOKENIZER_FILE = "a model's folder, its tokenizer file or a Parquet vocabulary"
+_SPECIAL_TOKENS = "tokens added to every text (default: as the tokenizer defines)"
 
 OPTIONS = {
     "data_root": dict(required=True, help="folder that holds the input"),
@@ -120,6 +128,9 @@ OPTIONS = {
     "merge": dict(action="store_true", help="write single .txt files instead of folders"),
     "led_tokenizer": dict(required=True, help=_TOKENIZER_FILE),
     "px_tokenizer": dict(required=True, help=_TOKENIZER_FILE),
+    "led_special_tokens": dict(type=int, help=_SPECIAL_TOKENS),
+    "px_special_tokens": dict(type=int, help=_SPECIAL_TOKENS),
+    "shards": dict(type=int, default=DEFAULT_SHARDS, help="number of shards in each split"),
     "keywords": dict(help="Parquet table of keyword and section_class (default: built in)"),
     "budget": dict(type=int, default=Recipe.budget, help="most tokens a paper may have"),
     "papers": dict(type=int, default=Recipe.papers, help="number of papers to select"),
@@ -138,7 +149,7 @@ OPTIONS = {
     "only": dict(choices=STAGES, help="run just this stage"),
 }
 
-_TOKENIZERS = ("led_tokenizer", "px_tokenizer")
+_TOKENIZERS = ("led_tokenizer", "px_tokenizer", "led_special_tokens", "px_special_tokens")
 _SELECTION = ("keywords", "budget", "papers")
 _SHARES = ("train_share", "val_share_of_rest")
 
@@ -153,6 +164,7 @@ COMMANDS = {
     curate: (*_TOKENIZERS, *_SELECTION, *_SHARES, "seed"),
     run: ("output_root", *_TOKENIZERS, *_SELECTION, *_SHARES, "seed", "only"),
     compact: ("output_root",),
+    shard: ("shards",),
     load: ("output_root", *_TOKENIZERS, "keywords"),
     query: ("name", "output"),
 }
@@ -185,7 +197,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _tokenizers(spark: SparkSession, args: Namespace) -> Tokenizers:
-    return load_tokenizers(spark, args.led_tokenizer, args.px_tokenizer)
+    return load_tokenizers(spark, args.led_tokenizer, args.px_tokenizer, *_special_tokens(args))
+
+
+def _special_tokens(args: Namespace) -> tuple[int | None, int | None]:
+    return args.led_special_tokens, args.px_special_tokens
 
 
 def _dictionary(spark: SparkSession, args: Namespace) -> KeywordDictionary:

@@ -109,6 +109,12 @@ class JsonTokenizer:
     special_tokens: int = 2
     marks_start = False
 
+    @classmethod
+    def as_published(cls, definition: bytes) -> "JsonTokenizer":
+        """Take the number of special tokens from the file itself."""
+        model = tokenizers.Tokenizer.from_buffer(definition)
+        return cls(definition, model.num_special_tokens_to_add(is_pair=False))
+
     @classmethod
     def from_merges(cls, vocab: bytes, merges: bytes, special_tokens: int = 2) -> "JsonTokenizer":
         """Build a byte-level model from the contents of ``vocab.json`` and ``merges.txt``."""

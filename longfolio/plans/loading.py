@@ -18,6 +18,8 @@ def load_tables(
     led_path: str,
     px_path: str,
     dictionary: KeywordDictionary = DEFAULT_DICTIONARY,
+    led_special_tokens: int | None = None,
+    px_special_tokens: int | None = None,
 ) -> None:
     """Write ``paper_lines``, ``papers``, ``counted_papers`` and ``section_keywords`` to ``folder``.
 
@@ -25,7 +27,7 @@ def load_tables(
     ``papers`` holds the well-formed ones, and ``counted_papers`` those of val and test, counted.
     """
     delivery = read_set_lines(spark, data_root, SPLITS, folder)
-    name_tokenizers(spark, folder, led_path, px_path)
+    name_tokenizers(spark, folder, led_path, px_path, led_special_tokens, px_special_tokens)
     tokenizers = corpus_tokenizers(spark, folder)
     write_table(dictionary.table(spark), folder, "section_keywords")
 

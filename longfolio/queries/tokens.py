@@ -1,8 +1,5 @@
 """Plain texts and token counts of every paper."""
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 
 from longfolio.functions.text import as_text
@@ -13,13 +10,13 @@ from longfolio.sources.tables import read_table
 from longfolio.sources.vocabularies import (
     SPECIAL_TOKENS,
     byte_pair_tokenizer,
+    default_tokenizer_path,
     load_tokenizer,
     load_tokenizers,
     unigram_tokenizer,
 )
 
-# Where published tokenizers are looked for when no path is given: a folder and the files in it.
-TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+# The published tokenizers that are looked for in ``TOKENIZER_DIR`` when no path is given.
 DEFAULT_LED_FILE = "byte_bpe_50k.json"
 DEFAULT_PX_FILE = "piece_bpe_32k.model"
 
@@ -84,21 +81,29 @@ def sentencepiece_token_counts(
     special_tokens: int = SPECIAL_TOKENS["px"],
 ) -> DataFrame:
     """Count every whole body and abstract with one published SentencePiece model."""
-    path = model_path or _default_path(DEFAULT_PX_FILE)
+    path = model_path or default_tokenizer_path(DEFAULT_PX_FILE)
     return _count_papers(spark, sf_dir, load_tokenizer(spark, path, special_tokens))
 
 
 def pretrained_token_counts(
-    spark: SparkSession, sf_dir: str, led_path: str | None = None, px_path: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    led_path: str | None = None,
+    px_path: str | None = None,
+    led_special_tokens: int | None = None,
+    px_special_tokens: int | None = None,
 ) -> DataFrame:
     """Count every whole body and abstract with two published tokenizer files, as the models do.
 
-    Each path names a model's folder or its tokenizer file. Special tokens are included.
+    Each path names a model's folder or its tokenizer file. A count includes the special tokens that
+    the file adds, or as many as are given instead.
     """
     tokenizers = load_tokenizers(
         spark,
-        led_path or _default_path(DEFAULT_LED_FILE),
-        px_path or _default_path(DEFAULT_PX_FILE),
+        led_path or default_tokenizer_path(DEFAULT_LED_FILE),
+        px_path or default_tokenizer_path(DEFAULT_PX_FILE),
+        led_special_tokens,
+        px_special_tokens,
     )
     counted = with_field_counts(read_table(spark, sf_dir, "papers"), tokenizers, strip_tags=False)
     names = (f"{model}_{field}" for model in tokenizers for field in ("text", "summary"))
@@ -109,12 +114,3 @@ def _count_papers(spark: SparkSession, sf_dir: str, tokenizer: Tokenizer) -> Dat
     papers = read_table(spark, sf_dir, "papers")
     counted = with_field_counts(papers, {"n": tokenizer}, strip_tags=False)
     return counted.selectExpr("line_id", "n_text AS text_tokens", "n_summary AS summary_tokens")
-
-
-def _default_path(file_name: str) -> str:
-    folder = os.environ.get(TOKENIZER_FOLDER_VARIABLE)
-    if not folder:
-        raise ValueError(f"pass the tokenizer's path or set {TOKENIZER_FOLDER_VARIABLE}")
-    # On a cluster, a path without a scheme would be looked for on the cluster's file system.
-    folder = folder if urlparse(folder).scheme else f"file:{os.path.abspath(folder)}"
-    return f"{folder}/{file_name}"

@@ -5,7 +5,10 @@ Every task needs a whole vocabulary, so its size is checked before it is fetched
 
 import functools
 import json
+import os
 from collections.abc import Sequence
+from dataclasses import replace
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +25,8 @@ from longfolio.sources.tables import read_table
 MAX_VOCABULARY_ENTRIES = 1_000_000
 MAX_TOKENIZER_FILE_BYTES = 128 * 2**20
 
-# LED wraps a text in a start and an end token; Pegasus-X only appends an end token.
+# LED wraps a text in a start and an end token; Pegasus-X only appends an end token. These numbers
+# apply to the kinds of vocabulary that don't say what they add.
 SPECIAL_TOKENS = {"led": 2, "px": 1}
 
 # The files in which models publish their tokenizers, best first.
@@ -31,67 +35,112 @@ PUBLISHED_FILES = ("tokenizer.json", "spiece.model", "merges.txt")
 # The file in a folder of tables that tells where its tokenizers lie.
 TOKENIZER_PATHS = "tokenizer_paths.json"
 
+# The environment variable that names the folder of the tokenizer files that jobs use by default.
+TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+
 
 def byte_pair_tokenizer(
-    merges: DataFrame, special_tokens: int = SPECIAL_TOKENS["led"]
+    merges: DataFrame,
+    special_tokens: int = SPECIAL_TOKENS["led"],
+    max_entries: int = MAX_VOCABULARY_ENTRIES,
 ) -> BytePairTokenizer:
     """Build a tokenizer from a table of ``merge_rank``, ``left_bytes`` and ``right_bytes``."""
-    ranked = sorted(_entries(merges.select("merge_rank", "left_bytes", "right_bytes")))
+    ranked = sorted(_entries(merges.select("merge_rank", "left_bytes", "right_bytes"), max_entries))
     return BytePairTokenizer(tuple((left, right) for _, left, right in ranked), special_tokens)
 
 
 def unigram_tokenizer(
-    pieces: DataFrame, special_tokens: int = SPECIAL_TOKENS["px"]
+    pieces: DataFrame,
+    special_tokens: int = SPECIAL_TOKENS["px"],
+    max_entries: int = MAX_VOCABULARY_ENTRIES,
 ) -> UnigramTokenizer:
     """Build a tokenizer from a table of ``piece`` and ``score``."""
-    scored = sorted(_entries(pieces.select("piece", "score")))
+    scored = sorted(_entries(pieces.select("piece", "score"), max_entries))
     return UnigramTokenizer(tuple(scored), special_tokens)
 
 
-def load_tokenizer(spark: SparkSession, path: str, special_tokens: int) -> Tokenizer:
+def load_tokenizer(
+    spark: SparkSession,
+    path: str,
+    special_tokens: int | None = None,
+    max_bytes: int = MAX_TOKENIZER_FILE_BYTES,
+    max_entries: int = MAX_VOCABULARY_ENTRIES,
+) -> Tokenizer:
     """Load a published tokenizer file, a model's folder that holds one, or a Parquet vocabulary.
 
     The file is a ``.json``, a SentencePiece ``.model``, or a ``merges.txt`` beside ``vocab.json``.
+    Unless ``special_tokens`` is given, a ``.json`` file adds those that it defines, merges add two
+    and pieces one. A file over ``max_bytes`` or a table over ``max_entries`` is refused.
     """
     fs = FileSystem(spark, path)
-    read = functools.partial(fs.read_bytes, max_bytes=MAX_TOKENIZER_FILE_BYTES)
+    read = functools.partial(fs.read_bytes, max_bytes=max_bytes)
     if fs.is_folder(path):
         path = next(filter(fs.exists, (f"{path}/{name}" for name in PUBLISHED_FILES)), path)
     if path.endswith(".json"):
-        return JsonTokenizer(read(path), special_tokens)
-    if path.endswith(".model"):
-        return SentencePieceTokenizer(read(path), special_tokens)
-    if path.endswith("merges.txt"):
+        tokenizer = JsonTokenizer.as_published(read(path))
+    elif path.endswith(".model"):
+        tokenizer = SentencePieceTokenizer(read(path), SPECIAL_TOKENS["px"])
+    elif path.endswith("merges.txt"):
         vocab = read(f"{parent_of(path)}/vocab.json")
-        return JsonTokenizer.from_merges(vocab, read(path), special_tokens)
-    table = spark.read.parquet(path)
-    build = byte_pair_tokenizer if "merge_rank" in table.columns else unigram_tokenizer
-    return build(table, special_tokens)
-
-
-def load_tokenizers(spark: SparkSession, led_path: str, px_path: str) -> dict[str, Tokenizer]:
-    """Load the pair of tokenizers that the curation jobs count with."""
+        tokenizer = JsonTokenizer.from_merges(vocab, read(path), SPECIAL_TOKENS["led"])
+    else:
+        table = spark.read.parquet(path)
+        build = byte_pair_tokenizer if "merge_rank" in table.columns else unigram_tokenizer
+        tokenizer = build(table, max_entries=max_entries)
+    if special_tokens is None:
+        return tokenizer
+    return replace(tokenizer, special_tokens=special_tokens)
+
+
+def load_tokenizers(
+    spark: SparkSession,
+    led_path: str,
+    px_path: str,
+    led_special_tokens: int | None = None,
+    px_special_tokens: int | None = None,
+    **limits: int,
+) -> dict[str, Tokenizer]:
+    """Load the pair of tokenizers that the curation jobs count with; see :func:`load_tokenizer`."""
     return {
-        "led": load_tokenizer(spark, led_path, SPECIAL_TOKENS["led"]),
-        "px": load_tokenizer(spark, px_path, SPECIAL_TOKENS["px"]),
+        "led": load_tokenizer(spark, led_path, led_special_tokens, **limits),
+        "px": load_tokenizer(spark, px_path, px_special_tokens, **limits),
     }
 
 
-def name_tokenizers(spark: SparkSession, folder: str, led_path: str, px_path: str) -> None:
+def default_tokenizer_path(file_name: str) -> str:
+    """Return the path of a file in the folder that ``TOKENIZER_DIR`` names."""
+    folder = os.environ.get(TOKENIZER_FOLDER_VARIABLE)
+    if not folder:
+        raise ValueError(f"pass the tokenizer's path or set {TOKENIZER_FOLDER_VARIABLE}")
+    # On a cluster, a path without a scheme would be looked for on the cluster's file system.
+    folder = folder if urlparse(folder).scheme else f"file:{os.path.abspath(folder)}"
+    return f"{folder}/{file_name}"
+
+
+def name_tokenizers(
+    spark: SparkSession,
+    folder: str,
+    led_path: str,
+    px_path: str,
+    led_special_tokens: int | None = None,
+    px_special_tokens: int | None = None,
+) -> None:
     """Note in a folder of tables which tokenizer files its papers are to be counted with."""
     paths = {"led": led_path, "px": px_path}
-    absolute = {name: FileSystem(spark, path).qualified(path) for name, path in paths.items()}
-    FileSystem(spark, folder).write_text(f"{folder}/{TOKENIZER_PATHS}", json.dumps(absolute))
+    note = {name: FileSystem(spark, path).qualified(path) for name, path in paths.items()}
+    note["special_tokens"] = {"led": led_special_tokens, "px": px_special_tokens}
+    FileSystem(spark, folder).write_text(f"{folder}/{TOKENIZER_PATHS}", json.dumps(note))
 
 
 def corpus_tokenizers(
     spark: SparkSession, folder: str, names: Sequence[str] = ("led", "px")
 ) -> dict[str, Tokenizer]:
     """Load the tokenizers that a folder of tables names, or else its own vocabulary tables."""
-    fs, note = FileSystem(spark, folder), f"{folder}/{TOKENIZER_PATHS}"
-    if fs.exists(note):
-        paths = json.loads(fs.read_bytes(note))
-        return {name: load_tokenizer(spark, paths[name], SPECIAL_TOKENS[name]) for name in names}
+    fs, path = FileSystem(spark, folder), f"{folder}/{TOKENIZER_PATHS}"
+    if fs.exists(path):
+        note = json.loads(fs.read_bytes(path))
+        overrides = note.get("special_tokens", {})
+        return {name: load_tokenizer(spark, note[name], overrides.get(name)) for name in names}
     own = {
         "led": lambda: byte_pair_tokenizer(read_table(spark, folder, "bpe_merges")),
         "px": lambda: unigram_tokenizer(read_table(spark, folder, "unigram_pieces")),
@@ -99,8 +148,8 @@ def corpus_tokenizers(
     return {name: own[name]() for name in names}
 
 
-def _entries(vocabulary: DataFrame) -> list[tuple]:
-    entries = vocabulary.limit(MAX_VOCABULARY_ENTRIES + 1).toArrow()
-    if entries.num_rows > MAX_VOCABULARY_ENTRIES:
-        raise ValueError(f"a vocabulary may have at most {MAX_VOCABULARY_ENTRIES:,} entries")
+def _entries(vocabulary: DataFrame, max_entries: int) -> list[tuple]:
+    entries = vocabulary.limit(max_entries + 1).toArrow()
+    if entries.num_rows > max_entries:
+        raise ValueError(f"a vocabulary may have at most {max_entries:,} entries")
     return list(zip(*(column.to_numpy().tolist() for column in entries.columns)))

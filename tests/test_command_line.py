@@ -109,7 +109,7 @@ def test_selection_refuses_a_damaged_counted_file(tmp_path, command):
         command("select", tmp_path)
 
 
-def test_clean_flatten_compact_and_report(awkward, root, command):
+def test_clean_flatten_compact_and_report(awkward, root, command, caplog):
     papers = awkward.rows("papers")
     cleaned = command("clean", root, "--partitions", 4, "--merge")
     rows = read_sets(cleaned, ".txt")
@@ -142,8 +142,50 @@ def test_clean_flatten_compact_and_report(awkward, root, command):
         assert report == folder / f"analysis/analysis_x_{file}"
         longest = max(awkward.led(form(summary)) for summary in summaries)
         assert report.read_text().splitlines()[5] == f"LED: Max Summary Tokens:{longest}"
-    with pytest.raises(SystemExit, match="has the field body"):
-        command("report", flat, "--file", "val", "--type", "x", "--text-col", "body")
+    options = "--file", "val", "--type", "x", "--sum-col", "gist", "--led-special-tokens", 5
+    assert "LED: Max Summary Tokens:5\n" in command("report", flat, *options).read_text()
+    assert "No line of val has the field gist" in caplog.text
+
+
+def test_reruns_leave_no_test_paper_in_an_earlier_train_file(root, command):
+    command("count", root, "--partitions", 2, "--merge")
+    counted = command("count", root, "--partitions", 2, "--led-special-tokens", 9)
+    assert_same_rows(read_output(root / "countedTokens.txt"), read_output(counted))
+    command("select", root)
+    first = read_sets(command("split", root, "--merge", "--seed", 1), ".txt")
+    splits = command("split", root, "--seed", 42)
+    assert_same_rows(read_sets(splits, ".txt"), read_sets(splits))
+    assert read_sets(splits, ".txt") != first
+
+
+def test_a_line_id_that_is_no_integer_passes_through_every_stage(tmp_path, command):
+    paper = {"article_id": "a", "section_names": ["aim"], "line_id": "L7"}
+    for split in SPLITS:
+        write_lines(tmp_path / f"{split}.txt", [paper])
+    command("run", tmp_path)
+    assert read_output(tmp_path / "splits/train") == [paper] * 2
+    assert [p["line_id"] for p in read_output(tmp_path / "processed/basic/train")] == ["L7"] * 2
+    assert read_output(command("curate", tmp_path) / "train.txt") == [paper] * 2
+    assert read_output(command("clean", tmp_path, "--partitions", 1) / "val") == [paper]
+
+
+def test_sharding_copies_each_splits_lines_and_replaces_earlier_shards(awkward, root, command):
+    command("shard", root, "--shards", 5)
+    sharded = command("shard", root, "--shards", 2)
+    for split, papers in brute_force.grouped(awkward.rows("papers"), "orig_split").items():
+        first, second = map(read_output, sharded.glob(f"status=ok/split={split}/shard=*"))
+        assert_same_rows(first + second, [as_written(paper, INTERNAL) for paper in papers])
+        assert not {p.get("article_id") for p in first} & {p.get("article_id") for p in second}
+    assert read_output(sharded / "status=bad/split=val/shard=0") == QUARANTINED[:1]
+
+
+def test_appended_part_files_go_to_the_split_of_their_folder(tmp_path, command):
+    for split in ("train", "val"):
+        (tmp_path / "in" / split).mkdir(parents=True)
+        write_lines(tmp_path / "in" / split / "part-00000.txt", [{"article_id": split}])
+    flat = command("append", tmp_path / "in", "--output", tmp_path / "output")
+    found = {f.name: [p["article_id"] for p in read_output(f)] for f in flat.glob("status=ok/*")}
+    assert found == {"split=train": ["train"], "split=val": ["val"]}
 
 
 def test_each_arriving_file_is_appended_once(tmp_path, command):

@@ -73,6 +73,15 @@ def byte_level(training_text):
     return model, definition
 
 
+@pytest.fixture(scope="module")
+def published(sample, tmp_path_factory):
+    """A folder with the sample corpus's tokenizer files."""
+    folder = tmp_path_factory.mktemp("published")
+    for file in sample.rows("tokenizer_files"):
+        (folder / file["file_name"]).write_bytes(file["content"])
+    return folder
+
+
 def train_sentencepiece(training_text, **options):
     file = io.BytesIO()
     sentencepiece.SentencePieceTrainer.train(
@@ -214,7 +223,27 @@ def test_invalid_utf8_counts_as_the_replacement_character(spark, sample, tokeniz
     assert row == (sample.led("a \ufffd b"), sample.px("a \ufffd b"))
 
 
-def test_an_oversized_vocabulary_is_refused(spark, sample, monkeypatch):
-    monkeypatch.setattr(vocabularies, "MAX_VOCABULARY_ENTRIES", 10)
-    with pytest.raises(ValueError, match="at most 10"):
-        vocabularies.byte_pair_tokenizer(read_table(spark, sample.folder, "bpe_merges"))
+def test_the_limits_on_a_vocabulary_are_the_callers(spark, sample, published):
+    with pytest.raises(ValueError, match="at most 10 entries"):
+        vocabularies.load_tokenizer(spark, f"{sample.folder}/bpe_merges.parquet", max_entries=10)
+    with pytest.raises(ValueError, match="larger than 10 bytes"):
+        vocabularies.load_tokenizer(spark, f"{published}/led.json", max_bytes=10)
+
+
+@pytest.mark.parametrize(("name", "added"), [("bare.json", 0), ("px.json", 1), ("led.json", 2)])
+def test_a_file_adds_its_own_special_tokens_unless_overridden(
+    spark, awkward, published, name, added
+):
+    path = f"{published}/{name}"
+    model = tokenizer_library.Tokenizer.from_file(path)
+    model.no_truncation()
+    model.no_padding()
+    own = {
+        paper["line_id"]: len(model.encode(brute_force.joined(paper["article_text"])))
+        for paper in awkward.rows("papers")
+    }
+    counted = tokens.pretrained_token_counts(spark, awkward.folder, path, path, px_special_tokens=7)
+    assert_same_rows(
+        counted.select("line_id", "led_text_tokens", "px_text_tokens"),
+        [(line_id, count, count - added + 7) for line_id, count in own.items()],
+    )
