@@ -1,6 +1,6 @@
 """Add token counts to a table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 
@@ -9,17 +9,36 @@ from longfolio.functions.tokenizers import Tokenizer
 from longfolio.functions.tokens import token_counts
 
 Tokenizers = Mapping[str, Tokenizer]
+CountingStep = Callable[[DataFrame], DataFrame]
+
+
+def token_counter(texts: Mapping[str, Column], tokenizers: Tokenizers) -> CountingStep:
+    """Return a step that adds or replaces a column ``{tokenizer}_{text}`` for each such pair.
+
+    The tokenizers are broadcast once, however many tables or batches the step is applied to.
+    """
+    names = [f"{model}_{text}" for text in texts for model in tokenizers]
+    counts = token_counts(texts, tokenizers)
+
+    def add_counts(rows: DataFrame) -> DataFrame:
+        counted = rows.withColumn("_counts", counts)
+        return counted.drop(*names).select("*", "_counts.*").drop("_counts")
+
+    return add_counts
+
+
+def body_counter(tokenizers: Tokenizers) -> CountingStep:
+    """Return a step that adds ``led_tokens`` and ``px_tokens`` of the whole body, tags included."""
+    return token_counter({"tokens": join_sentences("article_text")}, tokenizers)
 
 
 def with_token_counts(
     rows: DataFrame, texts: Mapping[str, Column], tokenizers: Tokenizers
 ) -> DataFrame:
-    """Add or replace a column ``{tokenizer}_{text}`` for each tokenizer and text."""
-    names = [f"{model}_{text}" for text in texts for model in tokenizers]
-    counted = rows.withColumn("_counts", token_counts(texts, tokenizers))
-    return counted.drop(*names).select("*", "_counts.*").drop("_counts")
+    """Apply a :func:`token_counter` to one table."""
+    return token_counter(texts, tokenizers)(rows)
 
 
 def with_body_counts(papers: DataFrame, tokenizers: Tokenizers) -> DataFrame:
-    """Add ``led_tokens`` and ``px_tokens``: the length of the whole body, tags included."""
-    return with_token_counts(papers, {"tokens": join_sentences("article_text")}, tokenizers)
+    """Apply a :func:`body_counter` to one table."""
+    return body_counter(tokenizers)(papers)

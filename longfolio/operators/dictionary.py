@@ -136,8 +136,6 @@ class JoinedDictionary(KeywordDictionary):
         return F.try_element_at("_entries", keyword)
 
     def attach(self, rows: DataFrame, words: Column) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError(f"a stream can match at most {MAX_INLINE_KEYWORDS:,} keywords")
         keyed = rows.withColumn("_wording", F.sha2(F.concat_ws(" ", words), 256))
         wanted = keyed.select("_wording", F.explode(words).alias("keyword")).distinct()
         found = (

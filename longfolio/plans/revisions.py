@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.operators.counting import Tokenizers
+from longfolio.functions.headings import blank_punctuation
+from longfolio.operators.counting import CountingStep
 from longfolio.operators.joins import fits_broadcast
-from longfolio.plans.stages import count_papers
+from longfolio.operators.sections import clean_headings
 from longfolio.sources.sinks import write_folder
 from longfolio.sources.stored_table import StoredTable
 
@@ -27,7 +28,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def merge_revisions(
-    table: StoredTable, revisions: DataFrame, tokenizers: Tokenizers, rejects_path: str
+    table: StoredTable, revisions: DataFrame, count: CountingStep, rejects_path: str
 ) -> None:
     """Merge ``revisions`` into ``table``; those without an id go to ``rejects_path``.
 
@@ -44,7 +45,7 @@ def merge_revisions(
             # A small batch then costs a scan of the stored ids, but no shuffle of them.
             known = known.join(F.broadcast(revised), "article_id", "left_semi")
         winners = _newer_than(winners, known)
-    table.upsert(count_papers(winners, tokenizers))
+    table.upsert(count(clean_headings(winners, blank_punctuation)))
 
 
 def _newer_than(revisions: DataFrame, known: DataFrame) -> DataFrame:

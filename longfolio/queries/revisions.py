@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from longfolio.operators.counting import body_counter
 from longfolio.plans.revisions import merge_revisions
 from longfolio.plans.stages import count_papers
 from longfolio.queries.inputs import both_tokenizers
@@ -20,7 +21,7 @@ def counted_corpus_upsert(spark: SparkSession, sf_dir: str, output: str | None =
     if not table.exists():
         table.replace(count_papers(read_table(spark, sf_dir, "papers"), tokenizers))
     revisions = read_table(spark, sf_dir, "paper_revisions")
-    merge_revisions(table, revisions, tokenizers, f"{root}/rejected")
+    merge_revisions(table, revisions, body_counter(tokenizers), f"{root}/rejected")
     return table.read().selectExpr(
         "IF(revision_id IS NULL, 'paper', 'revision') AS origin",
         "coalesce(revision_id, line_id) AS row_id",

@@ -25,7 +25,8 @@ class StoredTable:
     which costs only its own rows; when there are too many, the newest are folded together.
 
     One writer at a time is assumed. A replaced folder stays for one more commit, for the sake of
-    readers, and is then removed if this object wrote it. :meth:`unused_folders` lists the others.
+    readers. It is then removed if this object made it; one from an earlier run takes the next rows
+    instead, so restarts don't pile up copies.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_patches: int = MAX_PATCHES):
@@ -34,7 +35,6 @@ class StoredTable:
         self._manifest_path = f"{path}/_manifest.json"
         self._max_patches = max_patches
         self._fs = FileSystem(spark, path)
-        self._retired: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Tell whether the table has been created."""
@@ -110,17 +110,26 @@ class StoredTable:
         return self._spark.read.schema(schema).parquet(*(f"{self._path}/{f}" for f in folders))
 
     def _write(self, rows: DataFrame, number: int) -> str:
-        folder = self._fs.make_own_folder(self._path, f"rows-{number:06d}")
-        rows.write.mode("append").parquet(folder)
+        prefix = f"rows-{number:06d}"
+        unused = self.unused_folders() if self.exists() else []
+        resting = [f"{self._path}/{folder}" for folder in self._retired()]
+        spare = (f for f in unused if f.startswith(f"{self._path}/{prefix}") and f not in resting)
+        folder = next(spare, None) or self._fs.make_own_folder(self._path, prefix)
+        rows.write.mode("overwrite").parquet(folder)
         return folder.rpartition("/")[2]
 
     def _manifest(self) -> tuple[list[str], StructType]:
         manifest = json.loads(self._fs.read_bytes(self._manifest_path))
         return manifest["folders"], StructType.fromJson(manifest["schema"])
 
+    def _retired(self) -> list[str]:
+        """Return the folders that the last commit replaced, which readers may still be using."""
+        manifest = json.loads(self._fs.read_bytes(self._manifest_path)) if self.exists() else {}
+        return manifest.get("retired", [])
+
     def _commit(self, folders: list[str], schema: StructType, retired: Sequence[str] = ()) -> None:
-        manifest = {"folders": folders, "schema": schema.jsonValue()}
+        rested = self._retired()
+        manifest = {"folders": folders, "schema": schema.jsonValue(), "retired": list(retired)}
         self._fs.write_text(self._manifest_path, json.dumps(manifest))
-        for folder in self._retired:
+        for folder in rested:
             self._fs.discard_if_own(f"{self._path}/{folder}")
-        self._retired = retired

@@ -1,34 +1,35 @@
 """Streams that prepare each paper on its own and append it.
 
-They keep no state. Spark's file sink logs the files of each finished batch, and the readers here
-go by that log, so they see every row exactly once.
+They keep no state. A batch that is run again either isn't logged twice by Spark's file sink or
+replaces its own folder, so the readers here see every row exactly once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from longfolio.operators.counting import Tokenizers
+from longfolio.functions.headings import blank_punctuation
+from longfolio.operators.counting import Tokenizers, body_counter
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
-from longfolio.operators.sections import with_recognised
+from longfolio.operators.sections import clean_headings, with_recognised
 from longfolio.operators.selection import TOKEN_BUDGET, fits, limits_for
-from longfolio.plans.stages import count_papers, flatten
+from longfolio.plans.stages import flatten
 from longfolio.schema import BAD_LINE, FLAT_LINE
 from longfolio.sources.codec import STRICT_JSON, encode_lines, parse_lines
-from longfolio.sources.filesystem import protect_inputs
-from longfolio.sources.lines import stream_lines
+from longfolio.sources.filesystem import FileSystem, protect_inputs
+from longfolio.sources.lines import split_of_file, stream_lines
 from longfolio.streaming.job import StreamJob
 
 
 def flat_dataset_job(lines: DataFrame, root: str) -> StreamJob:
     """Parse and flatten raw lines into ``root/flat/status=ok/split=NAME``.
 
-    The split is the name of the line's file. Bad lines are quarantined under ``status=bad``.
+    Lines without a ``split`` go by their file's name. Bad lines are quarantined in ``status=bad``.
     """
     spark, path = lines.sparkSession, f"{root}/flat"
     routes = {
         "status": F.when(F.col(BAD_LINE).isNull(), "ok").otherwise("bad"),
-        "split": F.regexp_replace("file_name", r"\.txt\z", ""),
+        "split": F.col("split") if "split" in lines.columns else split_of_file("file_name"),
     }
     flat = flatten(parse_lines(lines)).withColumns(routes).drop("file_name")
 
@@ -59,13 +60,18 @@ def counted_corpus_job(
 ) -> StreamJob:
     """Append papers to the Parquet table ``root/counted``, counted and marked as ``eligible``.
 
-    The dictionary must be an inline one; joining a large one would make the stream stateful.
+    Each batch is matched as a plain table, so the dictionary may be of any size.
     """
-    spark, path = papers.sparkSession, f"{root}/counted"
-    counted = (
-        with_recognised(count_papers(papers, tokenizers), dictionary)
-        .withColumn("eligible", fits(limits_for(budget)) & F.col("recognised"))
-        .drop("recognised")
-    )
-    writer = counted.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, root, lambda: spark.read.schema(counted.schema).parquet(path))
+    spark, path, count = papers.sparkSession, f"{root}/counted", body_counter(tokenizers)
+    schema = count(papers).withColumn("eligible", F.lit(True)).schema
+    FileSystem(spark, path).make_folder(path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        counted = count(with_recognised(clean_headings(batch, blank_punctuation), dictionary))
+        marked = counted.withColumn("eligible", fits(limits_for(budget)) & F.col("recognised"))
+        marked.drop("recognised").write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    def read() -> DataFrame:
+        return spark.read.schema(schema).parquet(path).drop("batch")
+
+    return StreamJob(spark, papers.writeStream.foreachBatch(append), root, read)

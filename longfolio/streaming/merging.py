@@ -6,7 +6,7 @@ Merging a batch twice gives the same table as merging it once, which makes resta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.operators.counting import Tokenizers
+from longfolio.operators.counting import Tokenizers, body_counter
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.joins import join_picked
 from longfolio.operators.selection import eligible, rank_longest
@@ -15,6 +15,7 @@ from longfolio.plans.revisions import merge_revisions
 from longfolio.schema import COUNT_FIELDS
 from longfolio.sources.stored_table import StoredTable
 from longfolio.streaming.job import StreamJob
+from longfolio.workspace import materialize
 
 
 def longest_eligible_job(
@@ -26,17 +27,19 @@ def longest_eligible_job(
     """Keep the longest eligible papers so far, with their ``length_rank``, in ``root/selection``.
 
     A paper that has dropped out can never return, so the selection itself is all the state needed.
+    A batch that brings no new winner writes nothing.
     """
     table = _open_table(counted, f"{root}/selection", "length_rank")
 
+    def not_in(rows: DataFrame, held: DataFrame) -> DataFrame:
+        return join_picked(rows, held.select("line_id"), "line_id", recipe.papers, "left_anti")
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        papers = batch
-        if not table.is_blank():
-            held = table.read().drop("length_rank")
-            held_lines = held.select("line_id")
-            unseen = join_picked(batch, held_lines, "line_id", recipe.papers, how="left_anti")
-            papers = held.unionByName(unseen)
+        held = table.read().drop("length_rank")
+        papers = held.unionByName(not_in(batch, held))
         ranked = rank_longest(eligible(papers, dictionary, recipe.budget), recipe.papers)
+        if not table.is_blank() and not_in(ranked := materialize(ranked), held).isEmpty():
+            return
         selection = join_picked(papers, ranked, "line_id", at_most=recipe.papers)
         table.replace(selection.hint("rebalance"))
 
@@ -50,9 +53,10 @@ def revision_upsert_job(revisions: DataFrame, root: str, tokenizers: Tokenizers)
     Revisions without an id go to ``root/rejected``, in a folder per batch.
     """
     table = _open_table(revisions, f"{root}/papers", *COUNT_FIELDS)
+    count = body_counter(tokenizers)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_revisions(table, batch, tokenizers, f"{root}/rejected/batch={batch_id}")
+        merge_revisions(table, batch, count, f"{root}/rejected/batch={batch_id}")
 
     writer = revisions.writeStream.foreachBatch(merge)
     return StreamJob(revisions.sparkSession, writer, root, table.read)

@@ -3,9 +3,6 @@
 None has a watermark: a row counts however late it comes.
 """
 
-from collections.abc import Iterator, Mapping
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,40 +38,46 @@ def daily_token_stats_job(counted: DataFrame, root: str, budget: int = TOKEN_BUD
             F.count_if(F.col("tokens") > budget).alias("over_budget"),
         )
     )
-    return _keep_current(totals, root, _LITTLE_STATE)
+    spark = counted.sparkSession
+    table = StoredTable(spark, f"{root}/totals").create_if_missing(totals.schema)
+    writer = totals.writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda current, _: table.replace(current))
+    return StreamJob(spark, writer, root, table.read, _LITTLE_STATE)
 
 
 def id_counts_job(papers: DataFrame, root: str) -> StreamJob:
     """Track the exact numbers of rows, ids and distinct ids per ``split``.
 
-    Exactness takes a state row for every id, so the state is kept on disk. Spark's deduplication
-    has no partial step; thinning out each task's ids first keeps a very frequent id from flooding
-    its state partition.
+    One aggregation keeps a state row for every id and, under the null id, one for the whole split.
+    Its partial step thins out a very frequent id before the shuffle, and its state lies on disk. An
+    id is new if it was first seen at the time of the present batch.
     """
-
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    has_id = F.col("article_id").isNotNull()
-    ids = papers.where(has_id).select("split", "article_id")
-    new_ids = ids.mapInArrow(distinct_per_batch, ids.schema).dropDuplicates()
-    events = papers.select("split", has_id.alias("has_id")).unionByName(
-        new_ids.select("split", F.lit(True).alias("is_new_id")), allowMissingColumns=True
-    )
-    totals = events.groupBy("split").agg(
-        F.count("has_id").alias("n_rows"),
-        F.count_if("has_id").alias("total_entries"),
-        F.count("is_new_id").alias("distinct_ids"),
+    spark, has_id = papers.sparkSession, F.col("article_id").isNotNull()
+    keys = F.array_distinct(F.array(F.lit(None), "article_id"))
+    changed = (
+        papers.select("split", has_id.alias("has_id"), F.explode(keys).alias("article_id"))
+        .withColumn("now", F.current_timestamp())
+        .groupBy("split", "article_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("has_id").alias("total_entries"),
+            (has_id & (F.min("now") == F.max("now"))).cast("bigint").alias("distinct_ids"),
+        )
+        .drop("article_id")
     )
-    return _keep_current(totals, root, _STATE_ON_DISK)
+    schema = changed.withColumn("batch", F.lit(0).cast("bigint")).schema
+    table = StoredTable(spark, f"{root}/totals").create_if_missing(schema)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = table.read().unionByName(batch, allowMissingColumns=True)
+        # A batch that is run again finds its new ids counted already.
+        stored = F.max(F.when(F.col("batch") == batch_id, F.col("distinct_ids")))
+        totals = rows.groupBy("split").agg(
+            F.max("n_rows").alias("n_rows"),
+            F.max("total_entries").alias("total_entries"),
+            F.coalesce(stored, F.sum("distinct_ids")).alias("distinct_ids"),
+        )
+        table.replace(totals.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
-def _keep_current(totals: DataFrame, root: str, settings: Mapping[str, str]) -> StreamJob:
-    """Store all totals after each batch. A repeated batch stores the same totals again."""
-    spark = totals.sparkSession
-    table = StoredTable(spark, f"{root}/totals").create_if_missing(totals.schema)
-    writer = totals.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda current, _: table.replace(current))
-    return StreamJob(spark, writer, root, table.read, settings)
+    writer = changed.writeStream.outputMode("update").foreachBatch(add)
+    return StreamJob(spark, writer, root, lambda: table.read().drop("batch"), _STATE_ON_DISK)

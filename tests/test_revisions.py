@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from longfolio.operators.counting import body_counter
 from longfolio.plans.revisions import merge_revisions
 from longfolio.queries.revisions import counted_corpus_upsert
 from longfolio.sources.filesystem import FileSystem
@@ -36,7 +37,7 @@ def test_untouched_rows_keep_their_stored_counts(spark, awkward, tokenizers, tmp
     marked = dict.fromkeys(["led_tokens", "px_tokens"], F.lit(-1).cast("bigint"))
     table.replace(read_table(spark, awkward.folder, "papers").withColumns(marked))
     revisions = read_table(spark, awkward.folder, "paper_revisions")
-    merge_revisions(table, revisions, tokenizers, f"{tmp_path}/rejected")
+    merge_revisions(table, revisions, body_counter(tokenizers), f"{tmp_path}/rejected")
     kinds = table.read().selectExpr("revision_id IS NULL", "led_tokens = -1").distinct()
     assert_same_rows(kinds, [(True, True), (False, False)])
 
@@ -78,3 +79,13 @@ def test_small_patches_never_rewrite_a_large_base_and_empty_ones_leave_no_trace(
         table.upsert(versions(spark, ("a", version)))
     assert list(tmp_path.glob("rows-000000-*")) == base
     assert_same_rows(table.read().groupBy("version").count(), [(0, 5_000), (3, 1)])
+
+
+def test_restarts_reuse_replaced_folders_but_not_the_one_that_readers_may_hold(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(versions(spark, ("a", 0)))
+    for version in range(1, 7):
+        table = StoredTable(spark, str(tmp_path))
+        earlier = table.read()
+        table.replace(earlier.withColumn("version", F.col("version") + 1))
+        assert_same_rows(earlier.union(table.read()), [("a", version - 1), ("a", version)])
+    assert len(list(tmp_path.glob("rows-*"))) == 3

@@ -4,10 +4,13 @@ import random
 
 import pytest
 
+from longfolio.functions import tokens
+from longfolio.operators.dictionary import MAX_INLINE_KEYWORDS, load_dictionary
 from longfolio.plans.recipe import Recipe
 from longfolio.queries import ids, streams
-from longfolio.sources.tables import stream_table
-from longfolio.streaming.merging import longest_eligible_job
+from longfolio.sources.tables import read_table, stream_table
+from longfolio.streaming.appending import counted_corpus_job
+from longfolio.streaming.merging import longest_eligible_job, revision_upsert_job
 from tests import brute_force
 from tests.corpora import add_file, write_corpus
 from tests.helpers import as_written, assert_same_rows, read_output, sort_lines
@@ -78,3 +81,32 @@ def test_later_batches_push_papers_out_of_the_selection(spark, awkward, tmp_path
     expected = brute_force.selection(awkward.rows("counted_papers"), awkward.keywords, k=20)
     assert_same_rows(job.catch_up(), expected)
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+
+
+def test_a_batch_without_a_new_winner_writes_nothing(spark, awkward, tmp_path):
+    arrivals, output, rows = tmp_path / "arrivals", tmp_path / "out", awkward.rows("counted_papers")
+    write_corpus(arrivals, awkward, {"counted_papers": rows})
+    expected = streams.stream_longest_eligible(spark, str(arrivals), str(output)).collect()
+    stored = set(output.glob("selection/*/part-*"))
+    add_file(arrivals, awkward, "counted_papers", [rows[0] | {"line_id": 1, "led_tokens": None}])
+    assert_same_rows(streams.stream_longest_eligible(spark, str(arrivals), str(output)), expected)
+    assert set(output.glob("selection/*/part-*")) == stored
+
+
+def test_a_stream_matches_a_dictionary_too_large_to_inline(spark, awkward, tokenizers, tmp_path):
+    filler = spark.range(MAX_INLINE_KEYWORDS).selectExpr("'filler' || id", "'m'")
+    keywords = read_table(spark, awkward.folder, "section_keywords")
+    dictionary = load_dictionary(keywords.union(filler))
+    papers = stream_table(spark, awkward.folder, "papers").where("orig_split <> 'train'")
+    counted = counted_corpus_job(papers, str(tmp_path), tokenizers, dictionary).catch_up()
+    assert_same_rows(counted, counted_and_marked(awkward))
+
+
+def test_tokenizers_are_broadcast_once_for_all_batches(
+    spark, awkward, tokenizers, tmp_path, monkeypatch
+):
+    sent, broadcast = [], tokens.broadcast_with_code
+    monkeypatch.setattr(tokens, "broadcast_with_code", lambda v: sent.append(v) or broadcast(v))
+    revisions = stream_table(spark, awkward.folder, "paper_revisions", files_per_batch=1)
+    revision_upsert_job(revisions, str(tmp_path), tokenizers).catch_up()
+    assert len(sent) == 1 and len(list(tmp_path.glob("rejected/batch=*"))) == 3
