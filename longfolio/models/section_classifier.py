@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longfolio.functions.text import join_sentences
+from longfolio.operators.joins import MAX_BROADCAST_BYTES, join_lookup
+from longfolio.workspace import materialize
 
 # Words are hashed into buckets, so the model takes 1 MB per class whatever the corpus.
 BUCKETS = 2**18
-MAX_CLASSES = 32
 
 # One more bucket, which every section fills once, counts the sections of a class.
 _SECTIONS = BUCKETS
@@ -55,30 +56,63 @@ class SectionClassifier:
         """Read a model that :meth:`save` stored."""
         return cls(spark.read.schema(_SCHEMA).parquet(path))
 
-    def predict(self, sentences: Column | str) -> Column:
-        """Return the likeliest class of a section; null if the model has seen no class."""
-        classes, weights = self._weights()
-        if not len(classes):
-            return F.lit(None).cast("string")
-        shared = self._counts.sparkSession.sparkContext.broadcast(weights)
-
-        def likeliest(buckets: pa.Array) -> pa.Array:
-            filled, starts = buckets.flatten().to_numpy(), buckets.offsets.to_numpy()[:-1]
-            scores = [np.add.reduceat(w[filled], starts - starts[0]) for w in shared.value]
-            return classes.take(np.argmax(scores, axis=0))
-
-        return F.arrow_udf(likeliest, "string")(_buckets(sentences))
-
-    def _weights(self) -> tuple[pa.Array, np.ndarray]:
-        """Return the classes and, for each, the log odds that every bucket adds."""
-        counts = self._counts.limit(MAX_CLASSES * (BUCKETS + 1) + 1).toArrow()
-        classes, rows = np.unique(counts["section_class"].to_numpy(), return_inverse=True)
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"a model may have at most {MAX_CLASSES} classes")
-        table = np.zeros((len(classes), BUCKETS + 1))
-        table[rows, counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-        words, sections = table[:, :_SECTIONS], table[:, _SECTIONS:]
-        share_of_all = (words.sum(axis=1, keepdims=True) + 1) / (words.sum() + len(classes))
-        share_of_bucket = (words + _SMOOTHING * share_of_all) / (words.sum(axis=0) + _SMOOTHING)
-        odds = np.hstack([share_of_bucket / share_of_all, sections])
-        return pa.array(classes, pa.string()), np.log(odds, dtype=np.float32)
+    def with_predictions(
+        self, sections: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> DataFrame:
+        """Add ``predicted_class``, the likeliest for ``sentences``; null if no class is known.
+
+        A model that fits ``max_broadcast_bytes`` is broadcast, and a larger one joined by bucket.
+        Ties go to the class that sorts first.
+        """
+        classes = self._counts.where(F.col("bucket") == _SECTIONS).count()
+        if not classes:
+            return sections.withColumn("predicted_class", F.lit(None).cast("string"))
+        if classes * (BUCKETS + 1) * np.float32().nbytes <= max_broadcast_bytes:
+            return sections.withColumn("predicted_class", _by_broadcast(self._weights(classes)))
+        return _by_join(sections, self._weights(classes), max_broadcast_bytes)
+
+    def _weights(self, classes: int) -> DataFrame:
+        """Return the log odds that a bucket adds to each class that it was seen with.
+
+        What smoothing gives an unseen pair is the same for all classes, and so is left out.
+        """
+        is_word = F.col("bucket") != _SECTIONS
+        words = F.sum(F.when(is_word, F.col("n")).otherwise(0))
+        (total,) = self._counts.agg(words).first()
+        share = ((words + 1) / (total + classes)).alias("share")
+        shares = self._counts.groupBy("section_class").agg(share)
+        odds = F.when(is_word, 1 + F.col("n") / (_SMOOTHING * F.col("share"))).otherwise(F.col("n"))
+        weight = F.log(odds).cast("float").alias("weight")
+        return self._counts.join(shares, "section_class").select("section_class", "bucket", weight)
+
+
+def _by_broadcast(weights: DataFrame) -> Column:
+    entries = weights.toArrow()
+    names, rows = np.unique(entries["section_class"].to_numpy(), return_inverse=True)
+    table = np.zeros((len(names), BUCKETS + 1), np.float32)
+    table[rows, entries["bucket"].to_numpy()] = entries["weight"].to_numpy()
+    classes = pa.array(names, pa.string())
+    shared = weights.sparkSession.sparkContext.broadcast(table)
+
+    def likeliest(buckets: pa.Array) -> pa.Array:
+        filled, starts = buckets.flatten().to_numpy(), buckets.offsets.to_numpy()[:-1]
+        scores = [np.add.reduceat(w[filled], starts - starts[0], dtype=float) for w in shared.value]
+        return classes.take(np.argmax(scores, axis=0))
+
+    return F.arrow_udf(likeliest, "string")(_buckets("sentences"))
+
+
+def _by_join(sections: DataFrame, weights: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Score each distinct text once; the joins salt frequent buckets and frequent texts."""
+    keyed = sections.withColumn("_text", F.unhex(F.md5(join_sentences("sentences"))))
+    filled = keyed.select("_text", F.explode(_buckets("sentences")).alias("bucket")).distinct()
+    likeliest = F.min(F.struct(-F.col("score"), "section_class"))["section_class"]
+    predictions = (
+        join_lookup(filled, materialize(weights), "bucket", "inner", max_broadcast_bytes)
+        .groupBy("_text", "section_class")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("_text")
+        .agg(likeliest.alias("predicted_class"))
+    )
+    joined = join_lookup(keyed, materialize(predictions), "_text", "left", max_broadcast_bytes)
+    return joined.drop("_text")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from longfolio.functions.ordering import DEFAULT_SEED, unit_draw
 from longfolio.functions.text import join_sentences
 from longfolio.operators.counting import Tokenizers, with_body_counts
-from longfolio.operators.joins import fetch_picked
-from longfolio.operators.ranking import first_k_per_group
+from longfolio.operators.joins import fetch_picked, join_lookup
 from longfolio.operators.reshaping import aggregate_into_rows
 from longfolio.workspace import materialize
 
@@ -20,18 +19,19 @@ from longfolio.workspace import materialize
 # chance.
 _BASE_WEIGHT = 8
 
+_BANDS_PER_DOUBLING = 1024
+
 
 def sampled_token_means(
     papers: DataFrame,
     tokenizers: Tokenizers,
     share: float = 0.1,
     min_sample: int = 1_000,
-    max_sample: int = 10_000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Estimate each ``split``'s mean body length from ``share`` of it, within the given bounds."""
-    size = F.least(F.greatest(F.col("n_papers") * share, F.lit(min_sample)), F.lit(max_sample))
-    sample = materialize(_priority_sample(papers, size, max_sample, seed))
+    """Estimate each ``split``'s mean body length from ``share`` of it, or ``min_sample`` papers."""
+    size = F.greatest(F.col("n_papers") * share, F.lit(min_sample))
+    sample = materialize(_priority_sample(papers, size, seed))
     bodies = fetch_picked(papers.select("line_id", "article_text"), sample, "line_id")
     lines = (
         {
@@ -45,23 +45,39 @@ def sampled_token_means(
     return aggregate_into_rows(with_body_counts(bodies, tokenizers), lines, by=["split"])
 
 
-def _priority_sample(papers: DataFrame, size: Column, max_size: int, seed: int) -> DataFrame:
-    """Draw ``size`` papers per split; each ``stands_for`` some number of papers left out."""
+def _priority_sample(papers: DataFrame, size: Column, seed: int) -> DataFrame:
+    """Draw up to ``size`` papers per split; each ``stands_for`` some number of papers left out.
+
+    Nothing is ranked. A histogram of the priorities, in bands a thousandth wide, gives each split
+    the threshold above which they fill its sample; the windows see only these bands.
+    """
     weight = F.octet_length(join_sentences("article_text")) + _BASE_WEIGHT
     weights = materialize(papers.select("line_id", "split", weight.alias("weight")))
-    totals = weights.groupBy("split").agg(
-        F.count("*").alias("n_papers"), F.sum("weight").alias("total_weight")
-    )
     entrants = weights.withColumn("priority", F.col("weight") / unit_draw("line_id", seed))
-    order = [F.desc("priority"), F.asc("line_id")]
-    drawn = F.col("place") <= size
-    best_left_out = F.max(F.when(~drawn, F.col("priority"))).over(Window.partitionBy("split"))
+    band = F.floor(F.log2("priority") * _BANDS_PER_DOUBLING)
+    bands = entrants.groupBy("split", band).agg(
+        F.count("*").alias("n"), F.sum("weight").alias("weight"), F.max("priority").alias("best")
+    )
+    split = Window.partitionBy("split")
+    running = {
+        "n_papers": F.sum("n").over(split),
+        "so_far": F.sum("n").over(split.orderBy(F.desc("best"))),
+    }
+    is_left_out = (F.col("so_far") > size) & (F.col("so_far") > F.col("n"))
+    thresholds = (
+        bands.withColumns(running)
+        .groupBy("split", "n_papers")
+        .agg(
+            F.sum("weight").alias("total_weight"),
+            F.zeroifnull(F.max(F.when(is_left_out, F.col("best")))).alias("threshold"),
+        )
+    )
+    stands_for = F.greatest(F.col("threshold") / F.col("weight") - 1, F.lit(0.0))
     return (
-        first_k_per_group(entrants, "split", order, max_size + 1, "place")
-        .join(totals, "split")
-        .withColumn("stands_for", F.greatest(best_left_out / F.col("weight") - 1, F.lit(0.0)))
-        .where(drawn)
-        .drop("priority", "place")
+        join_lookup(entrants, materialize(thresholds), "split", "inner")
+        .where(F.col("priority") > F.col("threshold"))
+        .withColumn("stands_for", stands_for)
+        .drop("priority", "threshold")
     )
 
 

@@ -33,7 +33,7 @@ def approx_frequent_headings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sampled_token_means(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Estimate each split's mean body length under both tokenizers from a sample.
 
-    A tenth of each split is tokenized, but no fewer than 1,000 papers and no more than 10,000.
+    Up to a tenth of each split is tokenized, or up to 1,000 papers if that is more.
     """
     papers = papers_by_split(spark, sf_dir)
     return sampled_means.sampled_token_means(papers, both_tokenizers(spark, sf_dir), seed=seed)

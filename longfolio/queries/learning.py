@@ -48,12 +48,9 @@ def section_class_model(spark: SparkSession, sf_dir: str, output: str | None = N
         for papers in _train_and_rest(spark, sf_dir)
     )
     SectionClassifier.fit(train).save(path)
-    return rest.select(
-        "line_id",
-        "position",
-        F.col("section_class").alias("heading_class"),
-        SectionClassifier.load(spark, path).predict("sentences").alias("predicted_class"),
-    )
+    predicted = SectionClassifier.load(spark, path).with_predictions(rest)
+    heading_class = F.col("section_class").alias("heading_class")
+    return predicted.select("line_id", "position", heading_class, "predicted_class")
 
 
 def keyword_expansion(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

@@ -97,3 +97,10 @@ def test_a_small_sample_is_close_and_the_same_under_any_partitioning(spark, samp
     )
     check_means(first, sample, lambda n: 100)
     assert [row.mean_tokens for row in first] == pytest.approx([row.mean_tokens for row in second])
+
+
+def test_a_tenth_is_drawn_however_large_a_split_is(spark, tokenizers):
+    body = "array(repeat('the ', 1 + id % 9)) AS article_text"
+    papers = spark.range(300_000).selectExpr("id AS line_id", "'train' AS split", body)
+    for row in sampled_token_means(papers, tokenizers).collect():
+        assert 29_900 <= row.n_sampled <= 30_000

@@ -5,13 +5,14 @@ import math
 import statistics
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from longfolio.models.keyword_growth import grow_dictionary
 from longfolio.models.section_classifier import SectionClassifier
 from longfolio.models.token_estimator import TokenEstimator
-from longfolio.operators.dictionary import load_dictionary
-from longfolio.operators.sections import keep_recognised
+from longfolio.operators.dictionary import DEFAULT_DICTIONARY, load_dictionary
+from longfolio.operators.sections import classify_headings, explode_sections, keep_recognised
 from longfolio.queries import learning
 from longfolio.sources.tables import read_table
 from tests.brute_force import blanked, heading_class, joined, recognised, sections_of, words
@@ -69,8 +70,27 @@ def test_a_classifier_separates_plain_classes_and_abstains_when_untrained(spark)
     )
     for training, expected in ((sections, ["m", "m", "r", "r"]), (sections.limit(0), [None] * 4)):
         model = SectionClassifier.fit(training.union(training).union(training))
-        predicted = sections.select(model.predict("sentences"))
-        assert [row[0] for row in predicted.collect()] == expected
+        predicted = model.with_predictions(sections).collect()
+        assert [row.predicted_class for row in predicted] == expected
+
+
+@pytest.mark.parametrize("classes", [33, 200])
+def test_a_classifier_may_have_any_number_of_classes(spark, classes):
+    sections = spark.range(3 * classes).selectExpr(
+        f"array('about topic' || id % {classes}) AS sentences",
+        f"'class' || id % {classes} AS section_class",
+    )
+    rows = SectionClassifier.fit(sections).with_predictions(sections).collect()
+    assert len(rows) == 3 * classes
+    assert all(row.predicted_class == row.section_class for row in rows)
+
+
+def test_joined_weights_predict_what_broadcast_ones_do(spark, sample):
+    papers = read_table(spark, sample.folder, "papers")
+    sections = classify_headings(explode_sections(papers), DEFAULT_DICTIONARY)
+    model, shown = SectionClassifier.fit(sections), ("line_id", "position", "predicted_class")
+    by_join = model.with_predictions(sections, max_broadcast_bytes=0).select(*shown)
+    assert_same_rows(by_join, model.with_predictions(sections).select(*shown).collect())
 
 
 def grown_by_hand(corpus):
