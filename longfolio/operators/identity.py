@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from longfolio.functions.text import join_sentences
 
 
-def id_counts(papers: DataFrame, *by: str) -> DataFrame:
-    """Count rows, rows with an id and distinct ids, overall or per group."""
-    return papers.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count("article_id").alias("total_entries"),
-        F.count_distinct("article_id").alias("distinct_ids"),
+def id_counts(papers: DataFrame) -> DataFrame:
+    """Count rows, rows with an id and distinct ids per ``split`` and for ``all``, in one scan."""
+    tallies = papers.groupBy("article_id", "split").agg(F.count("*").alias("n"))
+    figures = (
+        F.zeroifnull(F.sum("n")).alias("n_rows"),
+        F.zeroifnull(F.sum(F.when(F.isnotnull("article_id"), F.col("n")))).alias("total_entries"),
     )
+    per_split = tallies.groupBy("split").agg(*figures, F.count("article_id").alias("distinct_ids"))
+    overall = tallies.agg(*figures, F.count_distinct("article_id").alias("distinct_ids"))
+    return per_split.unionByName(overall.withColumn("split", F.lit("all")))
 
 
 def repeated_ids(papers: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The 18-line report of a corpus: its id counts and the token statistics of both models."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
+from longfolio.functions.constants import constant
 from longfolio.functions.text import as_text
 from longfolio.operators.counting import Tokenizers, with_token_counts
 from longfolio.operators.statistics import describe_tally, tally
 from longfolio.schema import PAPER, SPLITS
 from longfolio.sources.filesystem import FileSystem
 from longfolio.sources.jsonl import read_jsonl, read_splits
-from longfolio.workspace import materialize
+
+logger = logging.getLogger(__name__)
 
 
 class ReportLine(NamedTuple):
@@ -106,10 +109,10 @@ def report_path(root: str, report_type: str, file_name: str) -> str:
 
 def write_report(figures: DataFrame, path: str) -> DataFrame:
     """Write the 18 lines and return the figures, which then need not be computed again."""
-    figures = materialize(figures)
-    text = format_report(figures.take(len(REPORT_LINES)))
-    FileSystem(figures.sparkSession, path).write_text(path, text)
-    return figures
+    spark, rows = figures.sparkSession, figures.collect()
+    FileSystem(spark, path).write_text(path, format_report(rows))
+    known = constant([row.asDict() for row in rows], f"array<{figures.schema.simpleString()}>")
+    return spark.tvf.inline(known)
 
 
 def run_report(
@@ -130,7 +133,7 @@ def run_report(
     corpus = read_jsonl(spark, f"{data_root}/{file_name}", schema)
     for name in (text_column, summary_column):
         if corpus.where(corpus[name].isNotNull()).isEmpty() and not corpus.isEmpty():
-            raise ValueError(f"no line of {file_name} has the field {name}")
+            logger.warning("No line of %s has the field %s; it counts as empty", file_name, name)
     path = report_path(data_root, report_type, file_name)
     write_report(report_figures(corpus, tokenizers, text_column, summary_column), path)
     return path

@@ -1,7 +1,6 @@
 """Audit the article ids of a corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from longfolio.operators import identity
 from longfolio.queries import sql_parts as sql
@@ -10,9 +9,7 @@ from longfolio.queries.inputs import papers_by_split
 
 def id_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare entries with distinct ids, per split and for ``all``, to see whether ids repeat."""
-    papers = papers_by_split(spark, sf_dir)
-    overall = identity.id_counts(papers).withColumn("split", F.lit("all"))
-    return identity.id_counts(papers, "split").unionByName(overall)
+    return identity.id_counts(papers_by_split(spark, sf_dir))
 
 
 SPLIT_ID_COUNTS_SQL = """

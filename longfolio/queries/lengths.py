@@ -11,7 +11,6 @@ from longfolio.operators.sections import classify_headings, explode_sections
 from longfolio.plans.report import report_figures, report_path, with_field_counts, write_report
 from longfolio.queries import sql_parts as sql
 from longfolio.queries.inputs import both_tokenizers, keywords, led_only, papers_by_split
-from longfolio.sources.lines import read_numbered_lines
 from longfolio.sources.tables import read_table
 from longfolio.workspace import new_folder
 
@@ -33,8 +32,9 @@ def report_lines(spark: SparkSession, sf_dir: str, output: str | None = None) ->
     """Write the report on the papers and return the text of its file, line by line."""
     root = output or new_folder(spark, "report")
     corpus_report(spark, sf_dir, root)
-    lines = read_numbered_lines(spark, [report_path(root, "corpus", "papers.txt")])
-    return lines.select("line_no", F.col("raw_line").alias("line"))
+    file = spark.read.text(report_path(root, "corpus", "papers.txt"), wholetext=True)
+    lines = file.select(F.posexplode(F.regexp_extract_all("value", F.lit("(.*)\n"))))
+    return lines.select((F.col("pos") + 1).cast("bigint"), "col").toDF("line_no", "line")
 
 
 def flat_corpus_report(

@@ -85,6 +85,13 @@ def test_ids_are_aggregated_before_every_shuffle(spark, sample):
         assert below_shuffles and all("Aggregate" in step for step in below_shuffles)
 
 
+def test_both_levels_of_id_counts_come_from_one_scan(spark, sample):
+    counts = ids.id_counts(spark, sample.folder)
+    counts.collect()
+    final_plan = plan_of(counts).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, sample):
     parsed = parse_lines(read_table(spark, sample.folder, "paper_lines"), keep_other_fields=False)
     assert plan_of(parsed.where("article_id IS NOT NULL")).count("from_json") == 1
