@@ -19,6 +19,7 @@ _MODULES = (
     "ids",
     "lengths",
     "revisions",
+    "releases",
     "streams",
     "estimates",
     "learning",
