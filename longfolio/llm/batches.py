@@ -36,7 +36,8 @@ class Words(NamedTuple):
         long = np.flatnonzero(lengths > 8)
         chunks = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, chunks), 8 * (ranks(chunks) + 1)
-        rest = eights[self.starts[word] + skipped] & _LOW_BYTES[(lengths[word] - skipped).clip(0, 8)]
+        masks = _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        rest = eights[self.starts[word] + skipped] & masks
         rest = mix(mix(rest) + skipped.astype(np.uint64))
         hashes[long] += segment_sums(rest, bounds_of(chunks))
         return hashes
@@ -103,7 +104,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Return where segments of these lengths start when laid end to end, and where the last ends."""
+    """Return where segments that lie end to end start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

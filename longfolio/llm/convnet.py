@@ -78,7 +78,7 @@ class ConvNet:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def fit(self, windows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> None:
-        """Learn by backpropagation. Example ``i`` pools windows ``bounds[i]`` to ``bounds[i + 1]``."""
+        """Learn by backpropagation. An example pools the windows between two ``bounds``."""
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
         dense = [Adam(w) for w in (self.filters, self.filter_bias, self.output, self.output_bias)]
         sparse, counts = Adam(self.embeddings), np.diff(bounds)

@@ -130,8 +130,9 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _cells(sets: DataFrame, nodes: DataFrame, block_sets: int) -> DataFrame:
     """Return ``band``, ``anchor``, ``node`` and the cell's number of ``blocks``.
 
-    A key's anchor is the smallest node that has it. Sets that share a key share its anchor, and near
-    copies, which share hundreds of keys, have only a few anchors. Anchors have no row of their own.
+    A key's anchor is the smallest node that has it. Sets that share a key share its anchor, and
+    near copies, which share hundreds of keys, have only a few anchors. Anchors have no row of their
+    own.
     """
     keys = sets.select(F.explode("keys").alias("key"), F.col("row").alias("node"))
     anchored = with_group_aggregates(keys, "key", {"anchor": F.min("node")})

@@ -36,7 +36,7 @@ _MATCH_FIELDS = {"license": pa.string(), "coverage": "double", "start": "int64",
 
 
 class Alignment(NamedTuple):
-    """Document words ``first`` to ``last`` match the template words that are bits of ``matched``."""
+    """Document words ``first`` to ``last`` match the template words that ``matched`` flags."""
 
     score: int = 0
     matched: int = 0

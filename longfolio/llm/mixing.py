@@ -66,8 +66,8 @@ class Mix:
 
     The null source is a source like any other. Null and empty texts have size 0 and are never
     taken, nor is a source without a positive weight. Rows that repeat id, source and text each
-    count and are each taken. An empty table gives an empty mix. The same rows and seed give the same
-    mix, however they are partitioned.
+    count and are each taken. An empty table gives an empty mix. The same rows and seed give the
+    same mix, however they are partitioned.
     """
 
     def __init__(
@@ -126,7 +126,7 @@ class Mix:
         return self._pieces().select(*columns)
 
     def usage(self) -> DataFrame:
-        """Return per row its id, ``size``, ``source_size``, ``target``, ``taken``, ``first_slot``."""
+        """Tell for each row its ``size``, its source's size and target, and what is ``taken``."""
         taken = self._pieces().groupBy("row").agg(
             F.sum("tokens").alias("taken"), F.min("slot").alias("first_slot")
         )

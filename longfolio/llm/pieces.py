@@ -26,7 +26,7 @@ _PROBE = "One two\tthree,\n\n4  5 (six) é . a's"
 
 
 class Encoder:
-    """Turns texts into ids. If the tokenizer drops white space, a worker encodes a word only once."""
+    """Turns texts into ids. If the tokenizer drops white space, a worker encodes a word once."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -95,9 +95,10 @@ def cut_pieces(
 ) -> DataFrame:
     """Return id, ``piece`` (from 0), ``start``, ``length`` and ``ids`` of every piece.
 
-    A document is its ids by a ``tokenizer.json`` file, then ``end_id``; a null or empty text is that
-    id alone. Only a document of more than ``max_tokens`` is cut. ``ids`` holds little-endian 32-bit
-    numbers. Every row is cut by itself, repeats and null ids included; other columns are ignored.
+    A document is its ids by a ``tokenizer.json`` file, then ``end_id``; a null or empty text is
+    that id alone. Only a document of more than ``max_tokens`` is cut. ``ids`` holds little-endian
+    32-bit numbers. Every row is cut by itself, repeats and null ids included; other columns are
+    ignored.
     """
     if max_tokens < 1:
         raise ValueError("a piece needs at least one token")

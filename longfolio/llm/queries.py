@@ -1,7 +1,5 @@
 """Ready-made jobs that apply the operators, with production parameters, to a folder of tables."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from longfolio.llm.search import quantized, top_k
 from longfolio.llm.shingles import Similarity
 from longfolio.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from longfolio.sources.tables import read_table, table_path
+from longfolio.sources.vocabularies import default_tokenizer_path
 
 MIXTURE = Mixture(cycled_weights([5, 2, 1]), share=1.5, max_epochs=2)
 
@@ -106,9 +105,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens and tell where each piece lies."""
-    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_path)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -124,9 +123,9 @@ def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     return similar_groups(read_table(spark, folder, "documents"), Similarity(words=3, percent=90))
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize with the file in ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``."""
-    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+def training_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Tokenize and cut for training, by default with ``TOKENIZER_FILE`` in ``TOKENIZER_DIR``."""
+    path = tokenizer_path or default_tokenizer_path(TOKENIZER_FILE)
     return cut_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 

@@ -23,8 +23,8 @@ def sample_texts(rows: DataFrame, bound: SampleBound) -> pa.Table:
     """Fetch a random sample of the distinct, whole ``text`` and ``label`` pairs of ``rows``.
 
     Labels get equal shares as far as their rows last. The sample and its order depend only on the
-    pairs, not on ids, repeats or partitioning. Texts are chosen by hash and size, so only the chosen
-    ones are shuffled.
+    pairs, not on ids, repeats or partitioning. Texts are chosen by hash and size, so only the
+    chosen ones are shuffled.
     """
     keyed = rows.select("text", "label", F.xxhash64("text", "label").alias("key"))
     sizes = materialize(keyed.select("key", "label", F.octet_length("text").alias("n")).distinct())

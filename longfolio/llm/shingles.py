@@ -18,7 +18,7 @@ BANDS = 64
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their shingles of ``words`` words have a Jaccard index of ``percent`` or more."""
+    """Texts link if their shingles of ``words`` words reach a Jaccard index of ``percent``."""
 
     words: int = 5
     percent: int = 80

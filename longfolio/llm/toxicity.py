@@ -137,7 +137,7 @@ def with_verdicts(
     score_col: str = "score",
     default: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Add the language's ``threshold``, or else ``default``, and ``rejected``: the score reaches it.
+    """Add the language's ``threshold``, or ``default``, and ``rejected``: the score reaches it.
 
     All rows stay, and so do all columns but namesakes of these two.
     """
