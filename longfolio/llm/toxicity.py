@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longfolio.llm.batches import find_words, mix, slices
@@ -63,16 +63,7 @@ def fit_toxicity(
     # The empty text is always an example of a harmless one.
     texts = pa.array([*rows["text"].to_pylist(), ""])
     labels = np.array([*rows["label"].to_pylist(), False], np.int64)
-    parts = [_hashed_words(texts[part]) for part in slices(texts)]
-    symbols = np.concatenate([symbols for symbols, _ in parts])
-    bounds = np.cumsum(np.concatenate([[0], *(np.diff(bounds) for _, bounds in parts)]))
-
-    shape = (BUCKETS, settings.dimensions)
-    embeddings = np.random.default_rng(settings.seed).standard_normal(shape, np.float32) * 0.01
-    embeddings[:, 0] = _evidence(symbols, bounds, labels)
-    network = ConvNet(embeddings, 2, settings)
-    network.fit(*network.windows(symbols, bounds), labels)
-    return network
+    return _fit_network(texts, labels, settings)
 
 
 def toxicity_score(network: ConvNet, text: Column | str = "text") -> Column:
@@ -104,10 +95,11 @@ def calibrate(
     default: float = DEFAULT_THRESHOLD,
     min_per_class: int = 20,
 ) -> DataFrame:
-    """Return ``lang`` and the ``threshold`` that misjudges the fewest of all its labelled rows.
+    """Return ``lang`` and a ``threshold`` that misjudges few of all its labelled rows.
 
-    Thresholds are multiples of 0.05, and ties go to the one nearest ``default``. The null language
-    and languages with fewer than ``min_per_class`` toxic or harmless rows get no row.
+    Of the multiples of 0.05 whose errors are within a standard error of the fewest, that nearest
+    ``default`` is taken, so that a few wrong labels move nothing. The null language and languages
+    with fewer than ``min_per_class`` toxic or harmless rows get no row.
     """
     step = F.floor(F.col(score_col) * _THRESHOLD_STEPS).alias("step")
     tallies = (
@@ -125,9 +117,14 @@ def calibrate(
             F.least(*(F.sum(rows * kind.cast("int")) for kind in (toxic, ~toxic))).alias("fewer"),
         )
     )
-    merit = F.struct("errors", F.abs(F.col("threshold") - default), "threshold")
-    enough = cuts.where(F.col("fewer") >= min_per_class)
-    return materialize(enough.groupBy("lang").agg(F.min_by("threshold", merit).alias("threshold")))
+    fewest = F.min("errors").over(Window.partitionBy("lang"))
+    nearness = F.struct(F.abs(F.col("threshold") - default), "threshold")
+    return materialize(
+        cuts.withColumn("is_good", F.col("errors") <= fewest + F.sqrt(fewest))
+        .where(F.col("is_good") & (F.col("fewer") >= min_per_class))
+        .groupBy("lang")
+        .agg(F.min_by("threshold", nearness).alias("threshold"))
+    )
 
 
 def with_verdicts(
@@ -166,6 +163,19 @@ def judge_toxicity(
     return with_verdicts(docs.withColumn("score", score), thresholds)
 
 
+def _fit_network(texts: pa.Array, labels: np.ndarray, settings: ConvSettings) -> ConvNet:
+    parts = [_hashed_words(texts[part]) for part in slices(texts)]
+    symbols = np.concatenate([symbols for symbols, _ in parts])
+    bounds = np.cumsum(np.concatenate([[0], *(np.diff(bounds) for _, bounds in parts)]))
+
+    shape = (BUCKETS, settings.dimensions)
+    embeddings = np.random.default_rng(settings.seed).standard_normal(shape, np.float32) * 0.01
+    embeddings[:, 0] = _evidence(symbols, bounds, labels)
+    network = ConvNet(embeddings, 2, settings)
+    network.fit(*network.windows(symbols, bounds), labels)
+    return network
+
+
 def _is_toxic(label_col: str) -> Column:
     return F.col(label_col).cast("int") != 0
 
