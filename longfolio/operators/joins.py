@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from longfolio.operators.ranking import MAX_BOUNDED_K
+from longfolio.schema import unused_name
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-MIN_FILES_TO_SKIP = 2_000
-"""With fewer files than this, a few thousand picks lie in nearly all of them."""
+MIN_BYTES_TO_SKIP = 2**30
+"""A smaller table is read whole in about the time it takes to find out which files to skip."""
 
 _BYTES_PER_VALUE = 24
 _BYTES_PER_NESTED_CHARACTER = 16
@@ -61,8 +62,9 @@ def join_lookup(
     is_hot = key_hash.isin([row.hash for row in sizes.orderBy(F.desc("count")).take(_HOT_KEYS)])
     own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    salted_lookup = lookup.distinct().withColumn("_salt", F.explode(all_salts))
-    return rows.withColumn("_salt", own_salt).join(salted_lookup, [key, "_salt"], how).drop("_salt")
+    salt = unused_name(rows, "_salt")
+    salted_lookup = lookup.distinct().withColumn(salt, F.explode(all_salts))
+    return rows.withColumn(salt, own_salt).join(salted_lookup, [key, salt], how).drop(salt)
 
 
 def exclude_ids(
@@ -96,7 +98,7 @@ def fetch_picked(
     A few thousand papers lie in a small part of a large table's files. A scan of the stored ``key``
     alone finds these files, and texts are read from no others. ``picked`` should be materialized.
     """
-    path = _file_path(rows) if has_many_files(rows) else None
+    path = _file_path(rows) if is_large_scan(rows) else None
     if path is not None and _is_small(picked, at_most):
         located = rows.select(key, path.alias("_file"))
         files = located.join(F.broadcast(picked), key, "left_semi").select("_file").distinct()
@@ -104,9 +106,9 @@ def fetch_picked(
     return join_picked(rows, picked, key, at_most)
 
 
-def has_many_files(rows: DataFrame) -> bool:
-    """Tell whether it pays to find out which files hold the wanted rows."""
-    return len(rows.inputFiles()) >= MIN_FILES_TO_SKIP
+def is_large_scan(rows: DataFrame) -> bool:
+    """Tell from the size of their files whether it pays to find those that hold the wanted rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= MIN_BYTES_TO_SKIP
 
 
 def _is_small(picked: DataFrame, at_most: int | None) -> bool:

@@ -7,9 +7,10 @@ lies, by a comparison. Papers are never joined or shuffled, and a very frequent
 
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from longfolio.functions.ordering import DEFAULT_SEED, draw, share_of, unit_draw
@@ -79,6 +80,21 @@ def split_by_id(
     return split_in_sizes(ids, lambda n: split_sizes(n, train_share, val_share_of_rest)[:2], seed)
 
 
+def split_of_few(
+    train_share: float = TRAIN_SHARE,
+    val_share_of_rest: float = VAL_SHARE_OF_REST,
+    seed: int = DEFAULT_SEED,
+) -> Column:
+    """Like :func:`split_by_id`, in one window, for a table known to have a bounded size."""
+    has_id, order = F.col("article_id").isNotNull(), random_order("article_id", seed)
+    place = F.dense_rank().over(Window.partitionBy(has_id).orderBy(*order))
+    total = place - 1 + F.dense_rank().over(Window.partitionBy(has_id).orderBy(*map(F.desc, order)))
+    train = F.bround(total * Decimal(str(train_share)))
+    val = F.bround((total - train).cast("int") * Decimal(str(val_share_of_rest)))
+    split = F.when(place <= train, "train").when(place <= train + val, "val").otherwise("test")
+    return F.when(has_id, split)
+
+
 def split_in_sizes(
     ids: DataFrame, train_and_val: Callable[[int], Sequence[int]], seed: int = DEFAULT_SEED
 ) -> Column:

@@ -13,7 +13,8 @@ from longfolio.functions.text import as_text
 from longfolio.operators.counting import Tokenizers, with_body_counts, with_token_counts
 from longfolio.operators.dictionary import DEFAULT_DICTIONARY, KeywordDictionary
 from longfolio.operators.joins import fetch_picked
-from longfolio.operators.ranking import first_k_per_group
+from longfolio.operators.ranking import MAX_BOUNDED_K, first_k_per_group
+from longfolio.operators.sampling import split_of_few
 from longfolio.operators.sections import clean_headings, keep_recognised, with_recognised
 from longfolio.operators.selection import limits_for, within_budget
 from longfolio.plans.recipe import DEFAULT_RECIPE, Recipe
@@ -92,7 +93,11 @@ def run_curate(
 def _choose(candidates: DataFrame, recipe: Recipe, key: str) -> DataFrame:
     """Pick and split the longest candidates within the budget, evaluating them once."""
     fitting = within_budget(candidates, limits_for(recipe.budget))
-    return split_papers(pick_longest(fitting, recipe, key), recipe)
+    picked = pick_longest(fitting, recipe, key)
+    if recipe.papers > MAX_BOUNDED_K:
+        return split_papers(picked, recipe)
+    split = split_of_few(recipe.train_share, recipe.val_share_of_rest, recipe.seed)
+    return picked.withColumn("split", F.coalesce(split, F.lit(REJECTED)))
 
 
 def _write(winners: DataFrame, root: str, recipe: Recipe) -> None:

@@ -1,5 +1,6 @@
 """The fields of a paper and the column names that the jobs share."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 SPLITS = ("train", "val", "test")
@@ -49,3 +50,11 @@ HELPER_COLUMNS = (OTHER_FIELDS, BAD_LINE, LINE_KEY, POSITION)
 # Output sets for lines that don't fit the schema and for papers without an id.
 QUARANTINE = "quarantine"
 REJECTED = "rejected"
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """Return a name for a helper column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from longfolio.functions.text import percent_decoded
-from longfolio.operators.joins import has_many_files, join_lookup, join_picked, pool
+from longfolio.operators.joins import is_large_scan, join_lookup, join_picked, pool
 from longfolio.operators.ranking import MAX_BOUNDED_K
 from longfolio.schema import LINE_KEY
 from longfolio.sources.sets import decoded_file_name
@@ -60,7 +60,7 @@ def fetch_lines(lines: DataFrame, picked: DataFrame, at_most: int) -> DataFrame:
     No line is parsed, and of many files only those with a pick are opened. A line comes back as
     often as it was picked, however many copies it has. ``picked`` should be materialized.
     """
-    if at_most <= MAX_BOUNDED_K and has_many_files(lines):
+    if at_most <= MAX_BOUNDED_K and is_large_scan(lines):
         file = F.col(LINE_KEY)["file"]
         files = picked.select(file).distinct().collect()
         lines = lines.where(file.isin([digest for (digest,) in files]))

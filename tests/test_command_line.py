@@ -86,11 +86,11 @@ def test_selection_ignores_the_order_of_lines_and_lets_copies_compete(tmp_path,
 
 
 @pytest.mark.parametrize(("papers", "written"), [(4, 4), (100, 6)])
-@pytest.mark.parametrize("many_files", [1, joins.MIN_FILES_TO_SKIP])
+@pytest.mark.parametrize("large_scan", [0, joins.MIN_BYTES_TO_SKIP])
 def test_identical_lines_are_written_as_often_as_they_are_chosen(
-    tmp_path, command, monkeypatch, papers, written, many_files
+    tmp_path, command, monkeypatch, papers, written, large_scan
 ):
-    monkeypatch.setattr(joins, "MIN_FILES_TO_SKIP", many_files)
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SKIP", large_scan)
     paper = {"article_id": "a", "article_text": ["x"], "section_names": ["aim"]}
     for name in ("val.txt", "test.txt"):
         write_lines(tmp_path / name, [paper] * 3)

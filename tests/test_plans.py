@@ -100,7 +100,7 @@ def test_filtering_parsed_lines_does_not_parse_them_again(spark, sample):
 def test_fetching_from_a_table_of_many_files_opens_only_those_with_a_pick(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(joins, "MIN_FILES_TO_SKIP", 5)
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SKIP", 0)
     texts = spark.range(100, numPartitions=10).selectExpr("id AS line_id", "string(id) AS text")
     texts.write.parquet(f"{tmp_path}/a table")
     rows = spark.read.parquet(f"{tmp_path}/a table").withColumn("split", F.lit("val"))
@@ -115,7 +115,7 @@ def test_fetching_from_a_table_of_many_files_opens_only_those_with_a_pick(
 
 
 def test_fetching_lines_from_many_files_opens_only_those_with_a_pick(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "MIN_FILES_TO_SKIP", 3)
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SKIP", 0)
     for name in "abc":
         write_lines(tmp_path / name, [f"{name}1", f"{name}2", f"{name}2", f"{name}2"])
     lines = read_lines_by_split(spark, {name: f"{tmp_path}/{name}" for name in "abc"})
@@ -137,5 +137,5 @@ def test_fetching_lines_from_many_files_opens_only_those_with_a_pick(spark, tmp_
 )
 def test_skipping_files_changes_no_result(spark, awkward, monkeypatch, query):
     expected = query(spark, awkward.folder).collect()
-    monkeypatch.setattr(joins, "MIN_FILES_TO_SKIP", 1)
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SKIP", 0)
     assert_same_rows(query(spark, awkward.folder), expected)

@@ -201,3 +201,10 @@ def test_the_median_ratio_is_found_within_and_across_bands(spark):
     counted = spark.createDataFrame(rows, "name string, body bigint, summary bigint")
     medians = length_ratios(counted, "body", "summary", "name").select("name", "median_ratio")
     assert_same_rows(medians, [(name, brute_force.figures(b)[1] / 2) for name, b in groups.items()])
+
+
+@pytest.mark.parametrize(("ids", "train_share"), [(25, 0.8), (35, 0.8), (5, 0.7), (9, 1 / 3)])
+def test_a_small_table_is_split_in_one_window_just_as_a_large_one_is(spark, ids, train_share):
+    papers = spark.range(-2, 2 * ids).selectExpr("IF(id < 0, NULL, string(id div 2)) AS article_id")
+    expected = papers.withColumn("split", sampling.split_by_id(papers, train_share)).collect()
+    assert_same_rows(papers.withColumn("split", sampling.split_of_few(train_share)), expected)
