@@ -5,6 +5,8 @@ All but the last return the columns that they were given, further ones included.
 docstrings say what becomes of nulls, empty texts and repeated rows; an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from longfolio.llm.packing import pack
 from longfolio.llm.queries import MIXTURE, SEQUENCE_TOKENS, read_labels, training_pieces
 from longfolio.llm.shingles import Similarity
 from longfolio.llm.toxicity import judge_toxicity
+from longfolio.session import build_session
 from longfolio.workspace import new_folder
 
 
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)

@@ -47,14 +47,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """Return a name for a helper column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` and return just the columns of ``docs``, even those that it would replace."""
     safe = [n if n in DOCUMENT_COLUMNS else f"extra_{i}" for i, n in enumerate(docs.columns)]

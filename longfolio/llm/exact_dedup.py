@@ -11,8 +11,9 @@ largest id of a group stays, and a null id loses to any other. An empty table gi
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from longfolio.llm.columns import lower_ascii, text_or_empty, unused_name, with_computed
+from longfolio.llm.columns import lower_ascii, text_or_empty, with_computed
 from longfolio.llm.skew import DEFAULT_COUNTERS, frequent_groups, with_group_aggregates
+from longfolio.schema import unused_name
 from longfolio.workspace import materialize
 
 

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longfolio.llm.batches import binary_array, mix, segment_sums, slices
-from longfolio.llm.columns import document_key, unused_name
+from longfolio.llm.columns import document_key
 from longfolio.llm.components import connected_components
 from longfolio.llm.shingles import BANDS, Similarity, band_keys, link_tile, shingle_sets
 from longfolio.llm.skew import with_group_aggregates
 from longfolio.operators.joins import join_lookup
+from longfolio.schema import unused_name
 from longfolio.shipping import ship_with_tasks
 from longfolio.workspace import materialize
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.llm.columns import WHITESPACE, document_key, unused_name, with_computed
+from longfolio.llm.columns import WHITESPACE, document_key, with_computed
+from longfolio.schema import unused_name
 from longfolio.workspace import materialize
 
 

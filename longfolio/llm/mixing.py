@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from longfolio.llm.columns import document_key, uniform, unused_name, word_count
+from longfolio.llm.columns import document_key, uniform, word_count
 from longfolio.operators.joins import fits_broadcast
+from longfolio.schema import unused_name
 from longfolio.workspace import materialize
 
 # Neighbouring Fibonacci numbers: their ratio is the golden one, and products stay exact in a long.

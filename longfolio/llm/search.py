@@ -14,7 +14,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from longfolio.shipping import ship_with_tasks
@@ -71,8 +71,10 @@ def top_k(
         hits = [query_ids[query], ids[rows[query, place]], scores[query, place]]
         return pa.table(hits, ["query_id", "id", "score"])
 
-    asking = _dealt(queries, "group", groups, "shard", shards).groupBy("group", "shard")
-    stored = _dealt(documents, "shard", shards, "group", groups).groupBy("group", "shard")
+    # A range of ids stays together. It has about a block's rows, so the parts come out even.
+    id_range = F.xxhash64(F.expr(f"id div {block_rows}"))
+    asking = _dealt(queries.withColumn("group", F.pmod(id_range, F.lit(groups))), "shard", shards)
+    stored = _dealt(documents.withColumn("shard", F.pmod(id_range, F.lit(shards))), "group", groups)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
         asking.cogroup(stored)
@@ -128,10 +130,10 @@ def _vectors(rows: DataFrame, id_col: str, weights_col: str) -> DataFrame:
     return materialize(whole.groupBy("id").agg(F.max("weights").alias("weights")))
 
 
-def _dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    """Put each row in one of its side's parts, and send it to every part of the other side."""
-    placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+def _dealt(rows: DataFrame, other_side: str, parts: int) -> GroupedData:
+    """Send each row to every part of the other side."""
+    numbers = F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")
+    return rows.withColumn(other_side, F.explode(numbers)).groupBy("group", "shard")
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from longfolio.llm import queries
+from longfolio.llm.__main__ import main
 from longfolio.llm.line_dedup import RunLength
 from longfolio.llm.shingles import Similarity
 from tests.helpers import assert_same_rows
@@ -110,3 +111,8 @@ def test_packed_pieces_have_the_tokenizers_ids_and_waste_little(spark, folder, d
     placed = queries.packed_pieces(spark, folder).collect()
     assert_same_rows([row[:5] for row in placed], expected)
     assert assert_gapless(placed, 4096) <= 1.01 * sum(row.length for row in placed) / 4096
+
+
+def test_a_job_runs_from_the_command_line(spark, folder, docs, tmp_path):
+    main(["exact_dedup", folder, f"{tmp_path}/result"])
+    assert len(pd.read_parquet(tmp_path / "result")) == len(docs)
