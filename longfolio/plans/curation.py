@@ -36,8 +36,9 @@ from longfolio.schema import (
     SPLITS,
 )
 from longfolio.sources.codec import parse_lines, require_well_formed
+from longfolio.sources.filesystem import FileSystem
 from longfolio.sources.lines import fetch_lines
-from longfolio.sources.sinks import write_sets
+from longfolio.sources.sinks import warn_if_filled, write_file, write_sets
 from longfolio.workspace import materialize
 
 SHORT_BUDGET = 1_024
@@ -85,8 +86,9 @@ def run_curate(
     chosen = _choose(findings.where(~is_bad), recipe, LINE_KEY)
     winners = fetch_lines(lines, chosen.select(LINE_KEY, "split", POSITION), recipe.papers)
     _write(require_well_formed(parse_lines(winners, PAPER_LINE)), output, recipe)
-    bad_lines = findings.where(is_bad).select(BAD_LINE)
-    write_sets(bad_lines, output, F.lit(QUARANTINE), expected=(), merge=True)
+    bad_lines, quarantine = findings.where(is_bad).select(BAD_LINE), f"{output}/{QUARANTINE}.txt"
+    write_file(bad_lines.coalesce(selection_tasks(spark, output)), quarantine)
+    warn_if_filled(FileSystem(spark, output), quarantine)
     return output
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
+from longfolio.functions.binding import given
 from longfolio.schema import BAD_LINE, HELPER_COLUMNS, LINE_ID, OTHER_FIELDS, PAPER
 
 STRICT_JSON = {
@@ -177,9 +178,9 @@ def _members(raw: Column, is_wanted: Callable[[Column], Column]) -> Column:
 
     def if_any(names: Column) -> Column:
         pieces = F.regexp_extract_all(_on_one_line(raw), F.lit(_PIECE), 0)
-        return F.when(F.exists(names, is_wanted), _given(pieces, lambda found: split(found, names)))
+        return F.when(F.exists(names, is_wanted), given(pieces, lambda found: split(found, names)))
 
-    return _given(F.json_object_keys(raw), if_any)
+    return given(F.json_object_keys(raw), if_any)
 
 
 def _making_room(members: Column, taken: str) -> Column:
@@ -219,8 +220,3 @@ def _is_beyond_limits(raw: Column) -> Column:
 
 def _nesting(piece: Column) -> Column:
     return F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]

@@ -108,9 +108,8 @@ def replace_sets(
         files = write_set_files(lines, root, [*expected, *old_files])
         record_sets(fs, root, folders, files)
     paths = files if merge else folders
-    for name in (QUARANTINE, REJECTED):
-        if name in paths and _has_lines(fs, paths[name]):
-            logger.warning("Some lines were set aside in %s", paths[name])
+    for name in {QUARANTINE, REJECTED} & set(paths):
+        warn_if_filled(fs, paths[name])
     return {decoded_name(name): path for name, path in paths.items()}
 
 
@@ -159,10 +158,14 @@ def _write_parts(
     return folders
 
 
-def _has_lines(fs: FileSystem, path: str) -> bool:
+def warn_if_filled(fs: FileSystem, path: str) -> None:
+    """Log a warning if a file or folder for lines that are set aside holds any."""
     if fs.is_folder(path):
-        return any(entry.size for entry in fs.entries(path) if entry.name.startswith("part-"))
-    return fs.total_size(path) > 0
+        size = sum(entry.size for entry in fs.entries(path) if entry.name.startswith("part-"))
+    else:
+        size = fs.total_size(path)
+    if size:
+        logger.warning("Some lines were set aside in %s", path)
 
 
 def shard_of(article_id: Column | str, shards: int = DEFAULT_SHARDS) -> Column:

@@ -23,7 +23,6 @@ from longfolio.functions.tokens import BatchCounter
 from longfolio.operators.counting import with_token_counts
 from longfolio.queries import tokens
 from longfolio.sources import vocabularies
-from longfolio.sources.tables import read_table
 from tests import brute_force
 from tests.corpora import GAPS, WORDS
 from tests.helpers import assert_same_rows
