@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from longfolio.functions.binding import given
 from longfolio.llm.columns import WHITESPACE, document_key, with_computed
 from longfolio.schema import unused_name
 from longfolio.workspace import materialize
@@ -50,7 +51,7 @@ def delete_repeated_runs(
     cuts = (
         repeated_spans(docs, at_least, id_col, text_col)
         .groupBy(F.col("document").alias(key))
-        .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias(spans))
+        .agg(F.collect_set(F.struct("first", "last")).alias(spans))
     )
     lines = F.split(text_col, "\n")
     is_cut = F.col(spans).isNotNull()
@@ -59,7 +60,8 @@ def delete_repeated_runs(
         text_col: F.when(is_cut, F.array_join(kept, "\n")).otherwise(F.col(text_col)),
         "deleted_lines": F.when(is_cut, F.size(lines) - F.size(kept)).otherwise(0),
     }
-    cut = joined.withColumn(kept, F.when(is_cut, _outside(lines, F.col(spans))))
+    spared = given(lines, lambda all_lines: _outside(all_lines, F.col(spans)))
+    cut = joined.withColumn(kept, F.when(is_cut, spared))
     return cut.withColumns(changes).drop(key, spans, kept)
 
 
@@ -203,14 +205,7 @@ def _span(left: Column, right: Column) -> list[Column]:
 
 
 def _outside(lines: Column, spans: Column) -> Column:
-    """Keep the lines outside all spans, in time that is linear but for one sort."""
+    """Keep the lines outside all spans, in linear time."""
     doomed = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))
-    spared = F.array_except(F.sequence(F.lit(0), F.array_max(spans["last"])), doomed)
-    verdicts = F.sort_array(
-        F.concat(
-            F.transform(F.array_distinct(doomed), lambda number: number * 2 + 1),
-            F.transform(spared, lambda number: number * 2),
-        )
-    )
-    kept = F.zip_with(lines, verdicts, lambda line, v: F.when(v.isNull() | (v % 2 == 0), line))
-    return F.array_compact(kept)
+    spared = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), doomed)
+    return F.transform(spared, lambda number: lines[number])
