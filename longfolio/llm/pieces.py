@@ -55,6 +55,9 @@ class Encoder:
 
     @cached_property
     def _works_by_word(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.content.split() != [token.content] for token in added):
+            return False
         by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
         return np.array_equal(self._ids(_PROBE), by_word)
 

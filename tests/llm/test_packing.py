@@ -74,6 +74,13 @@ def test_remembered_words_give_the_ids_of_whole_texts():
     check()
 
 
+def test_a_token_that_spans_words_is_not_cut():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.add_tokens(["new york"])
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array(["new york"]))
+    assert ids.tolist() == [tokenizer.token_to_id("new york")]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
 def test_sequences_give_back_every_piece_of_every_row(spark, name):
     rng, tokenizer = random.Random(8), Tokenizer.from_file(tokenizer_path(name))
