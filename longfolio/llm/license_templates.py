@@ -88,6 +88,7 @@ DEFAULT_TEMPLATES = (
     Template("MPL-2.0", _MPL),
     Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}", spdx) for spdx, _, _ in _NAMES),
     *(
         Template(spdx, f"{lead_in} {name}.", required)
         for spdx, name, required in _NAMES
