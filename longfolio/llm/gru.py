@@ -9,10 +9,11 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
-from longfolio.llm.batches import segment_sums, spans
+from longfolio.llm.batches import bounds_of, segment_sums, spans
 from longfolio.llm.optimizer import Adam
 from longfolio.shipping import ship_with_tasks
 
@@ -20,10 +21,13 @@ ship_with_tasks(__name__)
 
 END = 0
 
+_SCORING_LANES = 512
+_CACHED_VALUES = 2**15
+
 
 @dataclass(frozen=True)
 class GruSettings:
-    """The size of the state and the embeddings, and the steps and lanes of a window."""
+    """The size of the state and the embeddings, and a window's steps and its lanes in training."""
 
     hidden: int = 16
     window: int = 16
@@ -56,16 +60,19 @@ class Gru:
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return the natural log probability of each whole document, which must end in ``END``."""
         lengths = np.diff(bounds)
-        lanes = int(np.clip(len(symbols) // lengths.max(), 1, self.settings.lanes))
+        lanes = int(np.clip(len(symbols) // lengths.max(), 1, _SCORING_LANES))
         places, steps = _deal_to_lanes(lengths, lanes)
         laid = np.zeros(lanes * steps, symbols.dtype)
         laid[places] = symbols
         found = np.zeros((lanes, steps), np.float32)
         state = np.zeros((self.settings.hidden, lanes), self.weights.dtype)
-        for window, inputs, targets in self._windows(laid.reshape(lanes, steps)):
+        # A very long document leaves few lanes; longer windows then keep the arrays large.
+        length = self.settings.window * (_SCORING_LANES // lanes)
+        for window, inputs, targets in _windows(laid.reshape(lanes, steps), length):
             states, _ = self._recur(inputs, state)
-            found[:, window] = self._predict(states, targets)[0].reshape(targets.shape).T
-            state = states[:-1, -1]
+            output = self._output(states, targets)
+            found[:, window] = output.log_probabilities().reshape(targets.shape).T
+            state = states[-1, :, :-1].T.copy()
         return np.add.reduceat(found.ravel()[places], bounds[:-1], dtype=np.float64)
 
     def learn(self, symbols: np.ndarray, optimizer: Adam, rate: float, lanes: int) -> None:
@@ -73,93 +80,143 @@ class Gru:
         lanes = int(np.clip(len(symbols) // (4 * self.settings.window), 1, lanes))
         state = np.zeros((self.settings.hidden, lanes), self.weights.dtype)
         laid = np.resize(symbols, (lanes, math.ceil(len(symbols) / lanes)))
-        for _, inputs, targets in self._windows(laid):
+        for _, inputs, targets in _windows(laid, self.settings.window):
             gradient, state = self.gradient(inputs, targets, state)
             optimizer.step(gradient, rate)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple:
         """Differentiate a window's mean loss as far back as ``state``; also give the next state."""
         size, gradient = self.settings.hidden, np.zeros_like(self.weights)
-        embeddings, entry, _, recurrence, _, _ = self._parts(self.weights)
-        to_embeddings, to_entry, to_bias, to_recurrence, _, _ = self._parts(gradient)
+        _, entry, _, recurrence, _, _ = self._parts(self.weights)
+        to_embeddings, to_entry, to_bias, to_recurrence, *to_output = self._parts(gradient)
         states, trace = self._recur(inputs, state)
-        _, of_states = self._predict(states, targets, gradient)
-        of_gates = np.empty((len(inputs), 3 * size, inputs.shape[1]), state.dtype)
-        carried = np.zeros_like(state)
+        of_states = self._output(states, targets).backpropagate(*to_output)
+        of_states = of_states.reshape(*inputs.shape, size)
+        of_embedded, carried, to_both = np.empty_like(of_states), np.zeros_like(state), 0
+        of_gates = np.empty((3 * size, inputs.shape[1]), state.dtype)
+        of_reset, of_update, of_candidate = np.split(of_gates, 3)
         for step in reversed(range(len(inputs))):
-            earlier, gates, recalled, candidate, goes_on = trace[step]
-            total, here = carried + of_states[:, step], of_gates[step]
-            kept = total * gates[size:]
-            here[2 * size :] = (total - kept) * (1 - candidate * candidate)
-            here[size : 2 * size] = total * (earlier - candidate)
-            here[:size] = here[2 * size :] * recalled
-            here[: 2 * size] *= gates * (1 - gates)
-            through_state = here.copy()
-            through_state[2 * size :] *= gates[:size]
-            to_recurrence += through_state @ earlier.T
-            carried = (kept + recurrence.T @ through_state) * goes_on
-        to_entry += (of_gates @ embeddings.take(inputs, axis=0)).sum(axis=0)
-        to_bias[:, 0] = of_gates.sum(axis=0).sum(axis=1)
-        cells = (inputs.astype(np.int64) * size)[:, :, None] + np.arange(size)
-        np.add.at(to_embeddings.ravel(), cells.ravel(), (of_gates.mT @ entry).ravel())
-        return gradient / inputs.size, states[:-1, -1]
+            embedded, earlier, gates, recalled, candidate, goes_on = trace[step]
+            carried += of_states[step].T
+            kept = carried * gates[size:]
+            np.multiply(carried - kept, 1 - candidate * candidate, out=of_candidate)
+            np.multiply(carried, earlier - candidate, out=of_update)
+            np.multiply(of_candidate, recalled, out=of_reset)
+            of_gates[: 2 * size] *= gates * (1 - gates)
+            to_both += of_gates @ embedded
+            np.matmul(of_gates.T, entry, out=of_embedded[step])
+            of_candidate *= gates[:size]
+            to_recurrence += of_gates @ earlier.T
+            carried = (kept + recurrence.T @ of_gates) * goes_on
+        to_entry[:], to_bias[:] = to_both[:, :-1], to_both[:, -1:]
+        cells = np.arange(to_embeddings.size).reshape(-1, size).take(inputs, axis=0)
+        np.add.at(to_embeddings.ravel(), cells.ravel(), of_embedded.ravel())
+        return gradient / inputs.size, states[-1, :, :-1].T.copy()
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum([math.prod(shape) for shape in self._shapes])
-        return [part.reshape(s) for part, s in zip(np.split(flat, ends[:-1]), self._shapes)]
-
-    def _windows(self, laid: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        steps = np.ascontiguousarray(np.insert(laid, 0, END, axis=1).T)
-        for start in range(0, laid.shape[1], self.settings.window):
-            window = slice(start, start + self.settings.window)
-            yield window, steps[:-1][window], steps[1:][window]
+        ends = list(accumulate(map(math.prod, self._shapes), initial=0))
+        return [flat[a:b].reshape(shape) for a, b, shape in zip(ends, ends[1:], self._shapes)]
 
     def _recur(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """Return the states by unit, step and lane, with a last unit of ones, and what made them."""
+        """Return the states by step, lane and unit, each with a final 1, and what made them."""
         size = self.settings.hidden
         embeddings, entry, bias, recurrence, _, _ = self._parts(self.weights)
-        entering = entry @ embeddings.take(inputs, axis=0).mT
-        entering += bias
-        states, trace = np.ones((size + 1, *inputs.shape), state.dtype), []
+        embeddings, entry = np.insert(embeddings, size, 1, axis=1), np.hstack([entry, bias])
+        states, trace = np.ones((*inputs.shape, size + 1), state.dtype), []
         for step, goes_on in enumerate((inputs != END).astype(state.dtype)):
-            earlier = state * goes_on
-            recalled = recurrence @ earlier
-            gates = 0.5 * np.tanh(0.5 * (entering[step, : 2 * size] + recalled[: 2 * size])) + 0.5
-            candidate = np.tanh(entering[step, 2 * size :] + gates[:size] * recalled[2 * size :])
-            states[:-1, step] = state = candidate + gates[size:] * (earlier - candidate)
-            trace.append((earlier, gates, recalled[2 * size :], candidate, goes_on))
+            earlier, embedded = state * goes_on, embeddings.take(inputs[step], axis=0)
+            entering, recalled = entry @ embedded.T, recurrence @ earlier
+            gates, candidate = entering[: 2 * size], entering[2 * size :]
+            gates += recalled[: 2 * size]
+            _sigmoid_in_place(gates)
+            candidate += gates[:size] * recalled[2 * size :]
+            np.tanh(candidate, out=candidate)
+            state = candidate + gates[size:] * (earlier - candidate)
+            states[step, :, :-1] = state.T
+            trace.append((embedded, earlier, gates, recalled[2 * size :], candidate, goes_on))
         return states, trace
 
-    def _predict(self, states: np.ndarray, targets: np.ndarray, gradient=None) -> tuple:
-        """Return log P(class) + log P(symbol | class) of the targets, and the states' gradient."""
-        of_classes, of_symbols = self._parts(self.weights)[-2:]
-        to_classes, to_symbols = (None, None) if gradient is None else self._parts(gradient)[-2:]
-        flat, wanted = states.reshape(len(states), -1), targets.ravel()
-        classes = self._class_of[wanted]
-        found, of_states = _softmax(of_classes, flat, classes, to_classes)
-        for number in np.flatnonzero(np.diff(self._class_bounds) > 1):
-            own, at = slice(*self._class_bounds[number : number + 2]), np.nonzero(classes == number)[0]
-            to_own = None if gradient is None else to_symbols[own]
-            inner, back = _softmax(of_symbols[own], flat.take(at, 1), wanted[at] - own.start, to_own)
-            found[at] += inner
-            if gradient is not None:
-                of_states[:, at] += back
-        return found, None if gradient is None else of_states.reshape(-1, *targets.shape)
-
-
-def _softmax(weights: np.ndarray, states: np.ndarray, targets: np.ndarray, gradient) -> tuple:
-    """Return the targets' log probabilities; with a ``gradient`` to add to, also the states'."""
-    logits, hits = weights @ states, (targets, np.arange(len(targets)))
-    logits -= logits.max(axis=0)
-    odds = np.exp(logits)
-    totals = odds.sum(axis=0)
-    found = logits[hits] - np.log(totals)
-    if gradient is None:
-        return found, None
-    odds *= 1 / totals
-    odds[hits] -= 1
-    gradient += odds @ states.T
-    return found, weights[:, :-1].T @ odds
+    def _output(self, states: np.ndarray, targets: np.ndarray) -> "_FactoredSoftmax":
+        flat, wanted = states.reshape(-1, states.shape[2]), targets.ravel()
+        weights = self._parts(self.weights)[-2:]
+        return _FactoredSoftmax(*weights, self._class_bounds, flat, self._class_of[wanted], wanted)
+
+
+class _FactoredSoftmax:
+    """A softmax over the classes for all states, and one within each class for its own targets."""
+
+    def __init__(self, of_classes, of_symbols, class_bounds, states, classes, symbols):
+        inner = np.flatnonzero((np.diff(class_bounds) > 1)[classes])
+        self._inner = inner = inner[np.argsort(classes[inner], kind="stable")]
+        gathered, ranks = states.take(inner, axis=0), symbols[inner] - class_bounds[classes[inner]]
+        cuts = classes[inner].searchsorted(np.arange(len(class_bounds)))
+        self._members, self._layers = [], [(of_classes, states, classes)]
+        for number in np.flatnonzero(np.diff(cuts)):
+            own, rows = slice(*class_bounds[number : number + 2]), slice(*cuts[number : number + 2])
+            self._members.append(own)
+            self._layers.append((of_symbols[own], gathered[rows], ranks[rows]))
+
+        # All logits lie in one array, so that one call serves all layers.
+        heights, widths = np.array([(len(w), len(rows)) for w, rows, _ in self._layers]).T
+        starts = bounds_of(heights * widths)
+        self._all, self._odds = np.empty(starts[-1], states.dtype), []
+        for (weights, rows, _), start, end in zip(self._layers, starts, starts[1:]):
+            logits = np.matmul(weights, rows.T, out=self._all[start:end].reshape(len(weights), -1))
+            logits -= logits.max(axis=0)
+            self._odds.append(logits)
+        targets = np.concatenate([classes, ranks])
+        self._hits = spans(starts[:-1], widths) + targets * np.repeat(widths, widths)
+        self._target_logits = self._all[self._hits]
+        _exp_in_place(self._all)
+
+    def log_probabilities(self) -> np.ndarray:
+        """Return log P(class) + log P(symbol | class) of every target."""
+        totals = np.concatenate([odds.sum(axis=0) for odds in self._odds])
+        found, within = np.split(self._target_logits - np.log(totals), [self._odds[0].shape[1]])
+        found[self._inner] += within
+        return found
+
+    def backpropagate(self, to_classes: np.ndarray, to_symbols: np.ndarray) -> np.ndarray:
+        """Fill in the gradients of the weights and return that of the states, using up the odds."""
+        for odds in self._odds:
+            odds *= 1 / odds.sum(axis=0)
+        self._all[self._hits] -= 1
+        gradients, backward = [to_classes, *(to_symbols[own] for own in self._members)], []
+        for (weights, rows, _), errors, gradient in zip(self._layers, self._odds, gradients):
+            np.matmul(errors, rows, out=gradient)
+            backward.append(errors.T @ weights[:, :-1])
+        of_states, within = backward[0], np.concatenate([backward[0][:0], *backward[1:]])
+        of_states[self._inner] = of_states.take(self._inner, axis=0) + within
+        return of_states
+
+
+def _windows(laid: np.ndarray, length: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Cut lanes of symbols into windows; give each one's steps, inputs and targets."""
+    steps = np.ascontiguousarray(np.insert(laid, 0, END, axis=1).T)
+    for start in range(0, laid.shape[1], length):
+        window = slice(start, start + length)
+        yield window, steps[:-1][window], steps[1:][window]
+
+
+def _exp_in_place(values: np.ndarray) -> None:
+    """Exponentiate values up to 0 to within 0.0001, as a short series to the power of 256.
+
+    These twelve passes are vectorised on every processor; on ARM, ``np.exp`` is not.
+    """
+    for start in range(0, len(values), _CACHED_VALUES):
+        part = values[start : start + _CACHED_VALUES]
+        part *= 1 / 256
+        part *= part * 0.5 + 1
+        part += 1
+        for _ in range(8):
+            np.square(part, out=part)
+
+
+def _sigmoid_in_place(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
 
 
 def _deal_to_lanes(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, int]:

@@ -1,6 +1,7 @@
 """The token counts of a whole corpus, and the bounded part of them that tasks carry along.
 
-A token is a word between ASCII white space, lower-cased from A to Z, or the end of a text.
+A token is a word between ASCII white space, lower-cased from A to Z, or the end of a text. Words
+travel as 64-bit hashes; among a billion different words, two share one with a chance of 3%.
 """
 
 from collections.abc import Iterator
@@ -12,21 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.llm.batches import slices, split_words
+from longfolio.llm.batches import find_words, slices
 from longfolio.shipping import ship_with_tasks
 from longfolio.workspace import materialize
 
 ship_with_tasks(__name__)
 
-END_TOKEN = ""
-SLICE_BYTES = 4 * 2**20
-
-# Longer words are looked up by join however frequent they are, which bounds a lexicon's bytes.
-_MAX_WORD_BYTES = 64
+END_TOKEN = 0
 
 
 class Tokens(NamedTuple):
-    """A batch of texts: each token's entry in a lexicon, the texts' bounds, and their rare words."""
+    """A batch of texts: each token's lexicon entry, the texts' bounds, and their rare words."""
 
     entries: np.ndarray
     bounds: np.ndarray
@@ -37,11 +34,11 @@ class Lexicon:
     """The end token and the most frequent words, then one entry for all other, "rare" words.
 
     The first ``shortlist`` entries are symbols of their own, in classes of growing size. The others
-    share one symbol, and class, per band of counts; the rare words have the last. ``shares`` is each
-    entry's probability given its symbol.
+    share one symbol, and class, per band of counts; the rare words have the last. ``shares`` is
+    each entry's probability given its symbol.
     """
 
-    def __init__(self, words: pa.Array, counts: np.ndarray, rare_tokens: int, shortlist: int):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, rare_tokens: int, shortlist: int):
         self.words, self.counts = words, np.append(counts, 0)
         own = min(shortlist, len(words))
         _, bands = np.unique(np.frexp(counts[own:])[1] // 2, return_inverse=True)
@@ -56,23 +53,22 @@ class Lexicon:
 
     def look_up(self, texts: pa.Array) -> Tokens:
         """Find every token of the texts; a null text is only an end."""
-        words, bounds = split_words(pc.ascii_lower(texts))
-        entries = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        tokens, bounds = _tokens_of(texts)
+        entries = pc.index_in(tokens, pa.array(self.words)).fill_null(len(self.words)).to_numpy()
         rare = np.flatnonzero(entries == len(self.words))
-        rare_words = pa.ListArray.from_arrays(rare.searchsorted(bounds), words.take(rare))
-        return Tokens(np.insert(entries, bounds[1:], 0), bounds + np.arange(len(bounds)), rare_words)
+        rare_words = pa.ListArray.from_arrays(rare.searchsorted(bounds), tokens[rare])
+        return Tokens(entries, bounds, rare_words)
 
     def symbols_of(self, texts: pa.Array) -> np.ndarray:
         """Return the symbols of all texts, end to end."""
-        parts = (self.look_up(texts[part]) for part in slices(texts, SLICE_BYTES))
-        return np.concatenate([self.symbols[tokens.entries] for tokens in parts])
+        return self.symbols[self.look_up(texts).entries]
 
 
 class TokenCounts:
-    """The exact ``count`` of every ``word`` in the column ``text``, as a ``table`` and in sums."""
+    """The ``count`` of every ``word`` in the column ``text``, as a ``table`` and in sums."""
 
     def __init__(self, texts: DataFrame):
-        partial = texts.mapInArrow(_count_batches, "word string, count bigint")
+        partial = texts.mapInArrow(_count_batches, "word bigint, count bigint")
         self.table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
         # N tokens have at most sqrt(2 N) different counts.
         spectrum = self.table.groupBy("count").agg(F.count("*").alias("words")).toArrow()
@@ -84,18 +80,22 @@ class TokenCounts:
     def lexicon(self, max_words: int, shortlist: int) -> Lexicon:
         """Fetch at most ``max_words`` of the most frequent words. Those seen once stay rare."""
         too_rare = int(self._counts[np.cumsum(self._words) > max_words].max(initial=1))
-        is_frequent = (F.col("count") > too_rare) & (F.octet_length("word") <= _MAX_WORD_BYTES)
-        rows = self.table.where(is_frequent | (F.col("word") == END_TOKEN)).toArrow()
-        is_end = pc.field("word") == END_TOKEN
-        words = rows.filter(~is_end).sort_by([("count", "descending"), ("word", "ascending")])
-        counts = np.insert(words["count"].to_numpy(), 0, sum(rows.filter(is_end)["count"].to_numpy()))
-        names = pa.array([END_TOKEN, *words["word"].to_pylist()], pa.string())
-        return Lexicon(names, counts, self.tokens - int(counts.sum()), shortlist)
+        rows = self.table.where((F.col("count") > too_rare) | (F.col("word") == END_TOKEN))
+        words, counts = (column.to_numpy() for column in rows.toArrow().columns)
+        if not len(words):
+            words, counts = np.array([END_TOKEN]), np.array([0])
+        order = np.lexsort((words, -counts, words != END_TOKEN))
+        return Lexicon(words[order], counts[order], self.tokens - int(counts.sum()), shortlist)
+
+
+def _tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the tokens of all texts, end to end, and the texts' bounds among them."""
+    parts = (find_words(pc.ascii_lower(texts[part])) for part in slices(texts, 2**18))
+    tokens = np.concatenate([np.insert(w.hashes(), w.bounds[1:], END_TOKEN) for w in parts])
+    return tokens.view(np.int64), np.insert(np.flatnonzero(tokens == END_TOKEN) + 1, 0, 0)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch["text"]
-        parts = [split_words(pc.ascii_lower(texts[p]))[0] for p in slices(texts, SLICE_BYTES)]
-        counted = pc.value_counts(pa.chunked_array([*parts, pa.repeat(END_TOKEN, len(texts))]))
-        yield from pa.table(counted.flatten(), ["word", "count"]).to_batches(2**16)
+        counted = np.unique(_tokens_of(batch["text"])[0], return_counts=True)
+        yield from pa.table(list(counted), ["word", "count"]).to_batches(2**16)

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.llm.batches import bounds_of, segment_sums, slices
+from longfolio.llm.batches import segment_sums
 from longfolio.llm.columns import text_or_empty
 from longfolio.llm.gru import Gru, GruSettings
-from longfolio.llm.lexicon import SLICE_BYTES, Lexicon, TokenCounts
+from longfolio.llm.lexicon import Lexicon, TokenCounts
 from longfolio.llm.optimizer import Adam
 from longfolio.llm.samples import SampleBound, sample_texts
 from longfolio.shipping import broadcast_with_code, ship_with_tasks
@@ -60,13 +60,14 @@ def fit_language_model(
     docs: DataFrame, text_col: str = "text", settings: LmSettings = LmSettings()
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train the network on all of them, ``epochs`` times."""
-    texts = docs.select(F.make_valid_utf8(text_or_empty(text_col)).alias("text"))
+    texts = docs.select(text_or_empty(text_col).alias("text"))
     counts = TokenCounts(texts)
     lexicon = counts.lexicon(settings.lexicon_words, settings.shortlist)
     network = Gru(lexicon.class_bounds, lexicon.symbol_counts, settings.network)
     sample = sample_texts(texts.withColumn("label", F.lit(0)), settings.warm_start)
     if len(sample):
-        symbols, optimizer = lexicon.symbols_of(sample["text"].combine_chunks()), Adam(network.weights)
+        symbols = lexicon.symbols_of(sample["text"].combine_chunks())
+        optimizer = Adam(network.weights)
         for rate in _WARM_RATES:
             network.learn(symbols, optimizer, rate, _WARM_LANES)
     for _ in range(settings.epochs if counts.tokens else 0):
@@ -77,21 +78,22 @@ def fit_language_model(
 def score_documents(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return per row its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
+    """Return per row its id, ``n_tokens``, ``n_known``, ``train_tokens`` and two scores.
 
     ``score`` is the model's log10 probability of all words and the end; ``base_score`` is that of
     unigrams smoothed by 0.1. Unknown words are rare words: together they are as likely as the words
     seen once, and each is taken as one of as many as are known.
 
-    A null text is an empty one. Every row is scored by itself, null ids and repeats included, and
-    other columns are ignored. A model that has seen nothing knows no token but gives finite scores.
+    A null text is an empty one, and a long one is scored whole. Every row is scored by itself, null
+    ids and repeats included; other columns are ignored, and an empty table stays empty. A model
+    that has seen nothing knows no token but gives finite scores.
     """
     counts = model.counts
     base_total = counts.tokens + BASE_SMOOTHING * (counts.distinct + 1)
     unknown_count = counts.seen_once + 1
     rare_total = counts.tokens - int(model.lexicon.counts.sum()) + unknown_count
 
-    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     partial = _score_but_for_rare_words(texts, model.lexicon, model.network, base_total)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     count = F.col("count").cast("double")
@@ -151,23 +153,19 @@ def _score_but_for_rare_words(
         base = np.append(np.log10((words.counts[:-1] + BASE_SMOOTHING) / base_total), 0)
         terms = np.sign(words.counts), base, np.log10(words.shares)
         for batch in batches:
-            parts = [words.look_up(batch["text"][p]) for p in slices(batch["text"], SLICE_BYTES)]
-            known, bases, shares = (
-                np.concatenate([segment_sums(term[part.entries], part.bounds) for part in parts])
-                for term in terms
-            )
-            lengths = np.concatenate([np.diff(part.bounds) for part in parts])
-            symbols = np.concatenate([words.symbols[part.entries] for part in parts])
+            entries, bounds, rare_words = words.look_up(batch["text"])
+            known, bases, shares = (segment_sums(term[entries], bounds) for term in terms)
+            of_symbols = gru.log_likelihoods(words.symbols[entries], bounds) / math.log(10)
             columns = {
                 "id": batch["id"],
-                "n_tokens": lengths,
+                "n_tokens": np.diff(bounds),
                 "known": known,
                 "base": bases,
-                "score": shares + gru.log_likelihoods(symbols, bounds_of(lengths)) / math.log(10),
-                "rare_words": pa.concat_arrays([part.rare_words for part in parts]),
+                "score": of_symbols + shares,
+                "rare_words": rare_words,
             }
             yield pa.record_batch(columns)
 
     sums = "n_tokens bigint, known bigint, base double, score double"
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(score, f"id {id_type}, {sums}, rare_words array<string>")
+    return texts.mapInArrow(score, f"id {id_type}, {sums}, rare_words array<bigint>")

@@ -55,10 +55,11 @@ def test_gradients_equal_finite_differences():
 
 def test_likelihoods_depend_neither_on_windows_nor_on_neighbours():
     rng = np.random.default_rng(1)
-    texts = [np.append(rng.integers(1, 6, length), END) for length in (0, 40, 7, 25, 1, 30)]
+    texts = [np.append(rng.integers(1, 6, length), END) for length in (0, 2000, 7, 1250, 1, 1500)]
     alone = [small_network(100).log_likelihoods(t, np.array([0, len(t)]))[0] for t in texts]
     bounds = np.cumsum([0, *map(len, texts)])
-    assert small_network().log_likelihoods(np.concatenate(texts), bounds) == pytest.approx(alone)
+    together = small_network().log_likelihoods(np.concatenate(texts), bounds)
+    assert together == pytest.approx(alone, rel=1e-9)
 
 
 def test_the_probabilities_of_the_next_symbol_sum_to_one():
