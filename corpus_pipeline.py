@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages with Parquet between them.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, further ones included. The operators'
-docstrings say what becomes of nulls, empty texts and repeated rows; an empty table stays empty.
+All but the last return the columns that they were given, further ones of any name included. Every
+stage reads whole texts, however long, and turns an empty table into an empty table.
 """
 
 from argparse import ArgumentParser
@@ -23,13 +23,21 @@ from longfolio.workspace import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop those that reach their language's threshold."""
+    """Learn from the labelled documents and drop those that reach their language's threshold.
+
+    Null and empty texts stay, a null language has the default threshold, and repeated rows share
+    their verdict.
+    """
     labels = read_labels(spark, sf_dir)
     return keeping_columns(docs, lambda rows: judge_toxicity(rows, labels).where("NOT rejected"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, renew ``n_chars``, and drop what loses all its words."""
+    """Delete repeated runs of lines, renew ``n_chars``, and drop what loses all its words.
+
+    A run stays in the smallest id, null first. Null and empty texts lose nothing and stay. Rows
+    that repeat both id and text count as one document and are cut alike.
+    """
     untouched = F.col("deleted_lines") == 0
 
     def cut(rows: DataFrame) -> DataFrame:
@@ -41,17 +49,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that are linked by 80% of their five-word shingles."""
+    """Keep the first of the documents that are linked by 80% of their five-word shingles.
+
+    First means the smallest id, null first. Texts without words link with nothing and stay. Of rows
+    that repeat both id and text, one stays.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows, none to two, as the mix takes it."""
+    """Give each document as many rows, none to two, as the mix takes it.
+
+    Repeats keep their ``doc_id``. The null source is weighed last, texts without words are never
+    taken, and repeated rows each count.
+    """
     return keeping_columns(docs, lambda rows: Mix(rows, MIXTURE).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces' ids with their places in the sequences."""
+    """Tokenize every row, and return its pieces' ids with their places in the sequences.
+
+    A null or empty text is just the end token. Repeated rows and null ids are packed like any
+    other, and further columns are left behind.
+    """
     return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 

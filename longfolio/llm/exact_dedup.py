@@ -4,8 +4,9 @@ Misra-Gries summaries name the digests that may be frequent. An exact aggregatio
 picks their winners, which are broadcast, so their copies are settled where they are read. Only the
 other digests, all of small groups, are shuffled.
 
-Texts are equal if they are identical after lower-casing A to Z; a null text is an empty one. The
-largest id of a group stays, and a null id loses to any other. An empty table gives an empty result.
+Texts are equal if they are identical after lower-casing A to Z; a null text is an empty one, and a
+long one is hashed whole. The largest id of a group stays, and a null id loses to any other. An
+empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, Window

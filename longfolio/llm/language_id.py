@@ -75,7 +75,8 @@ def with_languages(docs: DataFrame, model: LanguageIdentifier, text_col: str = "
     """Add ``lang_pred`` and its probability as ``score``; these replace their namesakes.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if the model has
-    learned no language. Ties go to the language that sorts first. All rows stay, repeats included.
+    learned no language. Ties go to the language that sorts first. A long text is read whole. All
+    rows stay, repeats included; an empty table stays empty.
     """
     shared = broadcast_with_code(model)
 

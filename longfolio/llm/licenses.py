@@ -54,8 +54,8 @@ def with_licenses(
 
     A match has ``license``, ``coverage`` (the share of the template's words that are aligned) and
     the characters from ``start``, counted from 0, up to ``end``. Of overlapping matches the best
-    aligned stays, and on a tie the earlier template. A null or empty text has no matches. All rows
-    stay, repeats included.
+    aligned stays, and on a tie the earlier template. A null or empty text has no matches, and a
+    long one is scanned whole. All rows stay, repeats included; an empty table stays empty.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"templates of more than {MAX_TEMPLATE_BYTES:,} bytes can't be broadcast")

@@ -44,8 +44,9 @@ def delete_repeated_runs(
     alike. Lines end at line feeds and are compared without the white space around them. Blank lines
     are skipped in matching and go only if they lie inside a deleted match.
 
-    All rows and columns stay, but for an earlier ``deleted_lines``. A null text stays null, and a
-    text that loses all its lines becomes empty.
+    All rows and columns stay, but for an earlier ``deleted_lines``, so an empty table stays empty.
+    Texts of any length are read whole. A null text stays null, and one that loses all its lines
+    becomes empty.
     """
     key, spans, kept = (unused_name(docs, name) for name in ("key", "spans", "kept"))
     cuts = (

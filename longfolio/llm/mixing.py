@@ -66,9 +66,10 @@ class Mix:
     """The mix of a table of documents, whose ``size`` in tokens is by default their words.
 
     The null source is a source like any other. Null and empty texts have size 0 and are never
-    taken, nor is a source without a positive weight. Rows that repeat id, source and text each
-    count and are each taken. An empty table gives an empty mix. The same rows and seed give the
-    same mix, however they are partitioned.
+    taken, nor is a source without a positive weight. A long text simply spans many blocks. Rows
+    that repeat id, source and text each count and are each taken, and further columns play no part.
+    An empty table gives an empty mix. The same rows and seed give the same mix, however they are
+    partitioned.
     """
 
     def __init__(
