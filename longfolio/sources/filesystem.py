@@ -25,7 +25,7 @@ class FileSystem:
         self._gateway = context._gateway
         self._settings = context._jsc.hadoopConfiguration()
         self._path = self._hadoop("fs.Path")
-        self._fs = self._path(location).getFileSystem(self._settings)
+        self._fs = self._path(str(location)).getFileSystem(self._settings)
         self._own_folders: set[str] = set()
         self.is_mounted = self._fs.getUri().getScheme() == "file"
         if self.is_mounted:
