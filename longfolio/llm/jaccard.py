@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.llm.batches import binary_array, mix, segment_sums, slices
+from longfolio.llm.batches import binary_array, mix, segment_sums, slices, text_bytes
 from longfolio.llm.columns import document_key
 from longfolio.llm.components import connected_components
 from longfolio.llm.shingles import BANDS, Similarity, band_keys, link_tile, shingle_sets
@@ -37,6 +37,9 @@ _BLOCK_SHINGLES = 2**21
 _CELL = ["band", "anchor"]
 _TILE = [*_CELL, "low", "high"]
 
+# Flags of a node in a large cell. Two nodes that have one in common need not be compared.
+_IN_LARGEST, _NEVER_SMALLER, _KINDS = 1, 2, 4
+
 
 def similar_groups(
     docs: DataFrame,
@@ -99,8 +102,9 @@ def _members(
     cells = _cells(sets, nodes, block_sets)
     shingles = _shingles_of(cells, nodes, texts, similarity)
     roots = connected_components(_links(_diagonal_tiles(cells), shingles, similarity))
-    open_tiles = materialize(_open_tiles(cells, roots, block_sets))
-    if not open_tiles.isEmpty():
+    unsettled = materialize(_unsettled_cells(cells, roots))
+    if not unsettled.isEmpty():
+        open_tiles = _open_tiles(_with_kinds(unsettled, shingles, similarity), block_sets)
         roots = connected_components(roots.union(_links(open_tiles, shingles, similarity)))
 
     group = F.coalesce("root", "node").alias("group")
@@ -141,7 +145,7 @@ def _cells(sets: DataFrame, nodes: DataFrame, block_sets: int) -> DataFrame:
         anchored.where(F.col("node") != F.col("anchor"))
         .select(F.pmod("key", F.lit(BANDS)).cast("int").alias("band"), "anchor", "node")
         .distinct()
-        .join(nodes.select("node"), "node")
+        .join(nodes, "node", "left_semi")
     )
     blocks = members.groupBy(_CELL).agg(_blocks(F.count("*"), block_sets).alias("blocks"))
     return materialize(members.join(materialize(blocks), _CELL))
@@ -162,8 +166,9 @@ def _shingles_of(
                 yield pa.record_batch({"node": batch["node"][part], "shingles": found})
 
     involved = cells.select(F.explode(F.array("anchor", "node")).alias("node")).distinct()
-    wanted = join_lookup(texts, materialize(nodes.join(involved, "node")), "document", "inner")
-    distinct = wanted.select("node", "text").dropDuplicates(["node"])
+    wanted = materialize(nodes.join(involved, "node", "left_semi"))
+    fetched = join_lookup(texts, wanted, "document", "inner")
+    distinct = fetched.select("node", "text").dropDuplicates(["node"])
     return materialize(distinct.mapInArrow(shingle, "node bigint, shingles binary"))
 
 
@@ -175,28 +180,81 @@ def _diagonal_tiles(cells: DataFrame) -> DataFrame:
     return blocks.union(anchors).withColumns({"low": block, "high": block, "label": F.col("node")})
 
 
-def _open_tiles(cells: DataFrame, roots: DataFrame, block_sets: int) -> DataFrame:
-    """Tile the pairs that the diagonal tiles of large cells have left open.
+def _unsettled_cells(cells: DataFrame, roots: DataFrame) -> DataFrame:
+    """Return the nodes of the large cells that the diagonal tiles have left in several components.
 
-    Such a pair has a stray: a node outside the cell's largest component. The strays fill the first
-    blocks, and each of these is tiled with itself and all later ones.
+    Each has its component as ``label``, and ``in_largest`` if that is the cell's largest.
     """
     large = cells.where(F.col("blocks") > 1).join(roots, "node", "left")
     labelled = materialize(large.select(*_CELL, "node", F.coalesce("root", "node").alias("label")))
+    largest = F.max(F.struct("count", "label"))["label"].alias("largest")
     counts = labelled.groupBy(*_CELL, "label").count()
-    plans = counts.groupBy(_CELL).agg(
-        F.max(F.struct("count", "label"))["label"].alias("largest"),
-        _blocks(F.sum("count") - F.max("count"), block_sets).alias("stray_blocks"),
-        _blocks(F.max("count"), block_sets).alias("other_blocks"),
+    divided = counts.groupBy(_CELL).agg(largest, F.count("*").alias("labels")).where("labels > 1")
+    in_largest = (F.col("label") == F.col("largest")).alias("in_largest")
+    return labelled.join(materialize(divided), _CELL).select(*labelled.columns, in_largest)
+
+
+def _with_kinds(unsettled: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the nodes that can link with none in their cell, and give the others a ``kind``.
+
+    Texts from one template fill a cell without being alike enough to link. But only the shingles
+    that a set shares with any other can overlap, and that bound settles most of them unpaired. The
+    smaller set of a link lies in the band, and would also link if the other were of its own size.
+    """
+    open_sets = shingles.join(unsettled, "node", "left_semi")
+    measured = materialize(unsettled.join(_shared_shingles(open_sets), "node"))
+    size, shared = F.col("size"), F.col("shared")
+    may_be_smaller = similarity.holds(shared, 2 * size) & (size < F.pow(2.0, "band"))
+    least = measured.where(may_be_smaller).groupBy(_CELL).agg(F.min(size).alias("least"))
+    in_largest = F.when(F.col("in_largest"), _IN_LARGEST).otherwise(0)
+    kind = in_largest + F.when(may_be_smaller, 0).otherwise(_NEVER_SMALLER)
+    possible = measured.join(materialize(least), _CELL).where(
+        (size >= F.col("least")) & similarity.holds(shared, size + F.greatest("least", shared))
+    )
+    return materialize(possible.select(*_CELL, "node", "label", kind.alias("kind")))
+
+
+def _shared_shingles(shingles: DataFrame) -> DataFrame:
+    """Return each node's ``size``, and how many of its shingles are ``shared`` with another."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["shingles"], 8 * _BLOCK_SHINGLES):
+                data, bounds = text_bytes(batch["shingles"][part])
+                found = np.unique_all(data.view(np.int64))
+                owners = bounds.searchsorted(8 * found.indices, "right") - 1
+                columns = found.values, found.counts, batch["node"][part].take(owners)
+                yield pa.record_batch(list(columns), ["shingle", "sets", "node"])
+
+    private = (
+        shingles.mapInArrow(tally, "shingle bigint, sets bigint, node bigint")
+        .groupBy("shingle")
+        .agg(F.sum("sets").alias("sets"), F.min("node").alias("node"))
+        .where(F.col("sets") == 1)
+        .groupBy("node")
+        .count()
     )
-    strays, others, block = F.col("stray_blocks"), F.col("other_blocks"), F.col("block")
-    is_stray = F.col("label") != F.col("largest")
-    own = F.when(is_stray, _block_of("node", strays)).otherwise(strays + _block_of("node", others))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
+    sizes = shingles.select("node", (F.octet_length("shingles") / 8).cast("bigint").alias("size"))
+    shared = (F.col("size") - F.zeroifnull("count")).alias("shared")
+    return sizes.join(private, "node", "left").select("node", "size", shared)
+
+
+def _open_tiles(nodes: DataFrame, block_sets: int) -> DataFrame:
+    """Cut each kind of a cell into blocks, and tile every two blocks whose kinds share no flag."""
+    kind, per_kind = F.col("kind"), F.col("per_kind")
+    counts = F.array(*(_blocks(F.count_if(kind == other), block_sets) for other in range(_KINDS)))
+    plans = materialize(nodes.groupBy(_CELL).agg(counts.alias("per_kind")))
+
+    def is_partner(block: Column) -> Column:
+        exists = F.floor(block / _KINDS) < per_kind[block % _KINDS]
+        return exists & (kind.bitwiseAND(block % _KINDS) == 0)
+
+    own = _block_of("node", per_kind[kind]) * _KINDS + kind
+    partners = F.filter(F.sequence(F.lit(0), F.array_max(per_kind) * _KINDS - 1), is_partner)
     return (
-        labelled.join(materialize(plans.where(strays > 0)), _CELL)
+        nodes.join(plans, _CELL)
         .select(*_CELL, "node", "label", own.alias("block"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from longfolio.llm import jaccard
 from longfolio.llm.components import connected_components
 from longfolio.llm.jaccard import drop_near_duplicates, similar_groups
 from longfolio.llm.shingles import Similarity, band_keys, bitmap_signatures, shingle_sets
@@ -87,6 +88,18 @@ def test_a_common_line_makes_no_common_key():
     assert len(np.unique(keys)) == len(keys)
 
 
+def test_texts_from_one_template_are_not_tiled_with_one_another(spark, monkeypatch):
+    rng = random.Random(18)
+    template = prose(rng, 200)
+    texts = [f"{template} {prose(rng, 30 + n % 20)}" for n in range(300)] + [template]
+    tiled, open_tiles = [], jaccard._open_tiles
+    monkeypatch.setattr(jaccard, "_open_tiles", lambda *a: tiled.append(open_tiles(*a)) or tiled[0])
+    found = similar_groups(documents(spark, texts), block_sets=10)
+    assert_same_rows(found, brute_force(texts, Similarity()))
+    placed = tiled[0].select("band", "anchor", "node")
+    assert placed.count() < 1.5 * placed.distinct().count()
+
+
 def test_differing_bits_never_exceed_the_difference_and_come_close_to_it():
     hashes, bounds = shingle_sets(pa.array(families(11, [120, 120])), 3)
     sets = np.split(hashes, bounds[1:-1])
