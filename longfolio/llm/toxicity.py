@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from longfolio.llm.batches import find_words, mix, slices
+from longfolio.llm.batches import bounds_of, find_words, mix, slices
 from longfolio.llm.columns import text_or_empty
 from longfolio.llm.convnet import ConvNet, ConvSettings
 from longfolio.llm.samples import SampleBound, sample_texts
@@ -62,7 +62,7 @@ def fit_toxicity(
     text = F.make_valid_utf8(text_or_empty(text_col)).alias("text")
     rows = sample_texts(labelled.select(text, _is_toxic(label_col).alias("label")).dropna(), sample)
     # The empty text is always an example of a harmless one.
-    texts = pa.array([*rows["text"].to_pylist(), ""])
+    texts = pa.chunked_array([*rows["text"].chunks, [""]], pa.string())
     labels = np.array([*rows["label"].to_pylist(), False], np.int64)
     return _fit_network(texts, labels, settings)
 
@@ -164,16 +164,16 @@ def judge_toxicity(
     return with_verdicts(docs.withColumn("score", score), thresholds)
 
 
-def _fit_network(texts: pa.Array, labels: np.ndarray, settings: ConvSettings) -> ConvNet:
-    parts = [_hashed_words(texts[part]) for part in slices(texts)]
-    symbols = np.concatenate([symbols for symbols, _ in parts])
-    bounds = np.cumsum(np.concatenate([[0], *(np.diff(bounds) for _, bounds in parts)]))
-
-    shape = (BUCKETS, settings.dimensions)
-    embeddings = np.random.default_rng(settings.seed).standard_normal(shape, np.float32) * 0.01
-    embeddings[:, 0] = _evidence(symbols, bounds, labels)
-    network = ConvNet(embeddings, 2, settings)
-    network.fit(*network.windows(symbols, bounds), labels)
+def _fit_network(texts: pa.ChunkedArray, labels: np.ndarray, settings: ConvSettings) -> ConvNet:
+    random, shape = np.random.default_rng(settings.seed), (BUCKETS, settings.dimensions)
+    network = ConvNet(random.standard_normal(shape, np.float32) * 0.01, 2, settings)
+    parts = [network.windows(*_hashed_words(texts[p].combine_chunks())) for p in slices(texts)]
+    bounds = bounds_of(np.concatenate([np.diff(bounds) for _, bounds in parts]))
+    windows = np.concatenate([parts.pop(0)[0] for _ in range(len(parts))])
+    buckets, evidence = _evidence(windows, bounds, labels)
+    network.embeddings[:, 0] = 0
+    network.embeddings[buckets, 0] = evidence
+    network.fit(windows, bounds, labels)
     return network
 
 
@@ -189,17 +189,18 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(buckets, 1), words.bounds
 
 
-def _evidence(symbols: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Return for each bucket a lower confidence bound on its log odds ratio of being in toxic text.
+def _evidence(windows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tuple:
+    """Return the buckets of toxic texts, and lower confidence bounds on their log odds ratios.
 
     Max pooling sends gradients only to the strongest of a text's thousands of words, so from a
     random start it would rarely meet the few that matter. This start shows it where to look.
     """
     texts_with = np.zeros((2, BUCKETS), np.float32)
     for start, end, label in zip(bounds, bounds[1:], labels):
-        texts_with[label, np.unique(symbols[start:end])] += 1
-    present = texts_with + 0.5
-    absent = np.bincount(labels, minlength=2).astype(np.float32)[:, None] - texts_with + 0.5
+        texts_with[label, np.unique(windows[start:end])] += 1
+    buckets = 1 + np.flatnonzero(texts_with[1, 1:])
+    present = texts_with[:, buckets] + 0.5
+    absent = np.bincount(labels, minlength=2).astype(np.float32)[:, None] + 1 - present
     log_odds = np.log(present / absent)
     error = np.sqrt((1 / present + 1 / absent).sum(axis=0))
-    return np.maximum(log_odds[1] - log_odds[0] - 2 * error, 0) * (texts_with[1] > 0)
+    return buckets, np.maximum(log_odds[1] - log_odds[0] - 2 * error, 0)
