@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longfolio.llm.batches import binary_array, mix, segment_sums, slices, text_bytes
+from longfolio.llm.batches import mix, segment_sums, slices
 from longfolio.llm.columns import document_key
 from longfolio.llm.components import connected_components
 from longfolio.llm.shingles import BANDS, Similarity, band_keys, link_tile, shingle_sets
@@ -51,9 +51,10 @@ def similar_groups(
     """Return per row its id, ``n_shingles`` and ``component_id``, the smallest id that it reaches.
 
     Words lie between ASCII white space and are lower-cased from A to Z. A text with too few words
-    is a single shingle. A null text, or one without words, has none and links with nothing.
-    Repeated rows each get a row, a null id is never the smallest, and other columns are ignored.
-    ``block_sets``, the side of a tile, affects only the plan.
+    is a single shingle, and a long one is read whole. A null text, or one without words, has none
+    and links with nothing. Repeated rows each get a row, a null id is never the smallest, other
+    columns are ignored, and an empty table stays empty. ``block_sets``, the side of a tile, affects
+    only the plan.
     """
     members = _members(docs, similarity, id_col, text_col, block_sets)
     named = with_group_aggregates(members, "group", {"component_id": F.min("document.id")})
@@ -97,15 +98,16 @@ def _members(
     rows = with_group_aggregates(materialize(narrow), "digest", {"node": F.min("row")})
     node = F.when(has_words, F.col("node")).otherwise(F.col("row"))
     rows = materialize(rows.withColumn("node", node).drop("digest"))
-    nodes = rows.where(F.col("node") == F.col("row")).select("node", "document")
+    nodes = rows.where(F.col("node") == F.col("row")).select("node", "document", "n_shingles")
 
     cells = _cells(sets, nodes, block_sets)
-    shingles = _shingles_of(cells, nodes, texts, similarity)
-    roots = connected_components(_links(_diagonal_tiles(cells), shingles, similarity))
+    candidates = _texts_in(cells, nodes, texts)
+    roots = connected_components(_links(_diagonal_tiles(cells), candidates, similarity))
     unsettled = materialize(_unsettled_cells(cells, roots))
     if not unsettled.isEmpty():
-        open_tiles = _open_tiles(_with_kinds(unsettled, shingles, similarity), block_sets)
-        roots = connected_components(roots.union(_links(open_tiles, shingles, similarity)))
+        left = materialize(join_lookup(candidates, unsettled.select("node"), "node", "left_semi"))
+        open_tiles = _open_tiles(_with_kinds(unsettled, left, similarity), block_sets)
+        roots = connected_components(roots.union(_links(open_tiles, left, similarity)))
 
     group = F.coalesce("root", "node").alias("group")
     return materialize(rows.join(roots, "node", "left").select("document", "n_shingles", group))
@@ -115,17 +117,15 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each ``text`` by its set's size, a 128-bit ``digest`` and its ``keys``."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                hashes, bounds = shingle_sets(batch["text"][part], similarity.words)
-                sums = np.stack([segment_sums(h, bounds) for h in (hashes, mix(hashes))], axis=1)
-                columns = {
-                    "document": batch["document"][part],
-                    "n_shingles": np.diff(bounds),
-                    "digest": [pair.tobytes().hex() for pair in sums],
-                    "keys": band_keys(hashes, bounds, similarity),
-                }
-                yield pa.record_batch(columns)
+        for rows, hashes, bounds in _shingled(batches, similarity):
+            sums = np.stack([segment_sums(h, bounds) for h in (hashes, mix(hashes))], axis=1)
+            columns = {
+                "document": rows["document"],
+                "n_shingles": np.diff(bounds),
+                "digest": [pair.tobytes().hex() for pair in sums],
+                "keys": band_keys(hashes, bounds, similarity),
+            }
+            yield pa.record_batch(columns)
 
     document = texts.schema["document"].dataType.simpleString()
     schema = f"document {document}, n_shingles bigint, digest string, keys array<bigint>"
@@ -151,25 +151,15 @@ def _cells(sets: DataFrame, nodes: DataFrame, block_sets: int) -> DataFrame:
     return materialize(members.join(materialize(blocks), _CELL))
 
 
-def _shingles_of(
-    cells: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Return ``node`` and its sorted ``shingles`` for the nodes in cells.
+def _texts_in(cells: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Return ``node``, ``n_shingles`` and ``text`` of the nodes in cells; most are in none.
 
-    Most documents are in none, so reading their texts again costs less than storing all sets.
+    Texts travel in place of their sets, which take twice the bytes and are quickly made again.
     """
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                found = binary_array(*shingle_sets(batch["text"][part], similarity.words))
-                yield pa.record_batch({"node": batch["node"][part], "shingles": found})
-
     involved = cells.select(F.explode(F.array("anchor", "node")).alias("node")).distinct()
     wanted = materialize(nodes.join(involved, "node", "left_semi"))
     fetched = join_lookup(texts, wanted, "document", "inner")
-    distinct = fetched.select("node", "text").dropDuplicates(["node"])
-    return materialize(distinct.mapInArrow(shingle, "node bigint, shingles binary"))
+    return materialize(fetched.drop("document").dropDuplicates(["node"]))
 
 
 def _diagonal_tiles(cells: DataFrame) -> DataFrame:
@@ -194,16 +184,15 @@ def _unsettled_cells(cells: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.join(materialize(divided), _CELL).select(*labelled.columns, in_largest)
 
 
-def _with_kinds(unsettled: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_kinds(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop the nodes that can link with none in their cell, and give the others a ``kind``.
 
     Texts from one template fill a cell without being alike enough to link. But only the shingles
     that a set shares with any other can overlap, and that bound settles most of them unpaired. The
     smaller set of a link lies in the band, and would also link if the other were of its own size.
     """
-    open_sets = shingles.join(unsettled, "node", "left_semi")
-    measured = materialize(unsettled.join(_shared_shingles(open_sets), "node"))
-    size, shared = F.col("size"), F.col("shared")
+    measured = materialize(unsettled.join(_shared_shingles(texts, similarity), "node"))
+    size, shared = F.col("n_shingles"), F.col("shared")
     may_be_smaller = similarity.holds(shared, 2 * size) & (size < F.pow(2.0, "band"))
     least = measured.where(may_be_smaller).groupBy(_CELL).agg(F.min(size).alias("least"))
     in_largest = F.when(F.col("in_largest"), _IN_LARGEST).otherwise(0)
@@ -214,29 +203,25 @@ def _with_kinds(unsettled: DataFrame, shingles: DataFrame, similarity: Similarit
     return materialize(possible.select(*_CELL, "node", "label", kind.alias("kind")))
 
 
-def _shared_shingles(shingles: DataFrame) -> DataFrame:
-    """Return each node's ``size``, and how many of its shingles are ``shared`` with another."""
+def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return how many of each node's ``n_shingles`` are ``shared`` with any other of the nodes."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["shingles"], 8 * _BLOCK_SHINGLES):
-                data, bounds = text_bytes(batch["shingles"][part])
-                found = np.unique_all(data.view(np.int64))
-                owners = bounds.searchsorted(8 * found.indices, "right") - 1
-                columns = found.values, found.counts, batch["node"][part].take(owners)
-                yield pa.record_batch(list(columns), ["shingle", "sets", "node"])
+        for rows, hashes, bounds in _shingled(batches, similarity):
+            found = np.unique_all(hashes.view(np.int64))
+            owners = rows["node"].take(bounds.searchsorted(found.indices, "right") - 1)
+            yield pa.record_batch({"shingle": found.values, "sets": found.counts, "node": owners})
 
     private = (
-        shingles.mapInArrow(tally, "shingle bigint, sets bigint, node bigint")
+        texts.mapInArrow(tally, "shingle bigint, sets bigint, node bigint")
         .groupBy("shingle")
         .agg(F.sum("sets").alias("sets"), F.min("node").alias("node"))
         .where(F.col("sets") == 1)
         .groupBy("node")
         .count()
     )
-    sizes = shingles.select("node", (F.octet_length("shingles") / 8).cast("bigint").alias("size"))
-    shared = (F.col("size") - F.zeroifnull("count")).alias("shared")
-    return sizes.join(private, "node", "left").select("node", "size", shared)
+    shared = (F.col("n_shingles") - F.zeroifnull("count")).alias("shared")
+    return texts.join(private, "node", "left").select("node", "n_shingles", shared)
 
 
 def _open_tiles(nodes: DataFrame, block_sets: int) -> DataFrame:
@@ -258,25 +243,36 @@ def _open_tiles(nodes: DataFrame, block_sets: int) -> DataFrame:
     )
 
 
-def _links(tiles: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the sets of each tile, and link every ``label`` to the smallest that it reaches."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, tile in groupby(rows, itemgetter(*_TILE)):
+        members = (
+            row | {"set": hashes[start:end]}
+            for rows, hashes, bounds in _shingled(batches, similarity)
+            for row, start, end in zip(rows.to_pylist(), bounds, bounds[1:])
+        )
+        for _, tile in groupby(members, itemgetter(*_TILE)):
             tile = list(tile)
-            sets = [np.frombuffer(row["shingles"], np.uint64) for row in tile]
             labels = np.array([row["label"] for row in tile], np.int64)
             first_side = sum(row["block"] == row["low"] for row in tile)
-            roots = link_tile(sets, labels, first_side, similarity)
+            roots = link_tile([row["set"] for row in tile], labels, first_side, similarity)
             if (moved := roots != labels).any():
                 yield pa.record_batch({"node": labels[moved], "root": roots[moved]})
 
-    filled = tiles.join(shingles, "node").select(*_TILE, "block", "label", "shingles")
+    filled = tiles.join(texts, "node").select(*_TILE, "block", "label", "text")
     ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "label")
     return ordered.mapInArrow(compare, "node bigint, root bigint")
 
 
+def _shingled(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
+    """Give, a slice at a time, the rows without their ``text``, its shingles and their bounds."""
+    for batch in batches:
+        for part in slices(batch["text"]):
+            sets = shingle_sets(batch["text"][part], similarity.words)
+            yield batch[part].drop_columns("text"), *sets
+
+
 def _blocks(sets: Column, block_sets: int) -> Column:
     per_block = F.least(F.lit(block_sets), F.ceil(_BLOCK_SHINGLES / F.pow(2.0, "band")))
     return F.ceil(sets / per_block).cast("int")
