@@ -4,11 +4,12 @@ At every size the bytes are moved by tasks or by the store itself, never by the
 the job. A store that allows neither can't have a file joined from several parts.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from longfolio.shipping import ship_with_tasks
 from longfolio.sources.filesystem import Entry, FileSystem
@@ -17,6 +18,25 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 32 * 2**20
 
+_DRAFT = "merged"
+
+
+class _Piece(NamedTuple):
+    """So many bytes of a ``part``, after those ``skipped``, belong at a ``place`` in ``file``."""
+
+    part: str
+    file: str
+    skipped: int
+    place: int
+    size: int
+
+    def copy(self) -> int:
+        """Write the bytes and return their number. A retried task just writes the same again."""
+        with open(self.part, "rb") as part, open(self.file, "r+b") as file:
+            part.seek(self.skipped)
+            file.seek(self.place)
+            return file.write(part.read(self.size))
+
 
 def can_join_parts(spark: SparkSession, location: str) -> bool:
     """Tell whether the store at ``location`` can make one file from the parts of several tasks."""
@@ -31,19 +51,19 @@ def merge_parts(spark: SparkSession, fs: FileSystem, targets: Mapping[str, str])
     copy the parts to their places side by side. Other stores are asked to concatenate them. Files
     get their final names only once all of them have the length of their parts.
     """
-    drafts, sizes, places = {}, {}, []
+    drafts, sizes, blocks = {}, {}, []
     for folder, target in targets.items():
         parts = _parts_in_order(fs, folder)
-        drafts[target], sizes[target] = f"{folder}/merged", sum(part.size for part in parts)
+        drafts[target], sizes[target] = f"{folder}/{_DRAFT}", sum(part.size for part in parts)
         if len(parts) == 1:
             drafts[target] = parts[0].path
         elif parts and not fs.is_mounted:
             fs.concatenate([part.path for part in parts], drafts[target])
         else:
             fs.create_empty(drafts[target])
-            places += _places_in_file(parts, fs.mounted_path(folder), "merged")
-    if places:
-        _copy_side_by_side(spark, places)
+            blocks += _pieces_by_block(parts, fs.mounted_path(folder))
+    if blocks:
+        _copy_side_by_side(spark, blocks)
     for target, draft in drafts.items():
         if (size := fs.total_size(draft)) != sizes[target]:
             raise OSError(f"{target} came out with {size:,} bytes instead of {sizes[target]:,}")
@@ -56,40 +76,31 @@ def _parts_in_order(fs: FileSystem, folder: str) -> list[Entry]:
     return sorted(parts, key=lambda part: (int(part.name.split("-")[1]), len(part.name), part.name))
 
 
-def _places_in_file(parts: list[Entry], folder: str, name: str) -> list[dict]:
-    places, offset, file = [], 0, f"{folder}/{name}"
-    for part in parts:
-        places.append(dict(part=f"{folder}/{part.name}", size=part.size, file=file, offset=offset))
-        offset += part.size
-    return places
+def _pieces_by_block(parts: list[Entry], folder: str) -> list[list[_Piece]]:
+    """Cut the parts where the file's blocks end.
 
-
-def _copy_side_by_side(spark: SparkSession, places: list[dict]) -> None:
-    """Cut the parts where the file's blocks end, and give all pieces of a block to one task.
-
-    No two machines then write to the same page, which a network file system could mix up.
+    With each block left to one task, no two machines write to the same page, which a network file
+    system could mix up.
     """
-    pieces = (
-        spark.createDataFrame(pa.Table.from_pylist(places))
-        .withColumn("end", F.col("offset") + F.col("size"))
-        .withColumn("first", F.col("offset") - F.col("offset") % BLOCK_BYTES)
-        .withColumn("block", F.explode(F.sequence("first", F.col("end") - 1, F.lit(BLOCK_BYTES))))
-        .withColumn("start", F.greatest("offset", "block"))
-        .withColumn("end", F.least("end", F.col("block") + BLOCK_BYTES))
-    )
-    total = sum(place["size"] for place in places)
-    tasks = min(total // BLOCK_BYTES + 1, spark.sparkContext.defaultParallelism)
-    tallies = pieces.repartition(tasks, "file", "block").mapInArrow(_copy_pieces, "bytes bigint")
+    blocks, start = defaultdict(list), 0
+    for part in parts:
+        end, files = start + part.size, (f"{folder}/{part.name}", f"{folder}/{_DRAFT}")
+        for block in range(start - start % BLOCK_BYTES, end, BLOCK_BYTES):
+            place = max(start, block)
+            size = min(end, block + BLOCK_BYTES) - place
+            blocks[block].append(_Piece(*files, place - start, place, size))
+        start = end
+    return list(blocks.values())
+
+
+def _copy_side_by_side(spark: SparkSession, blocks: list[list[_Piece]]) -> None:
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = (number for batch in batches for number in batch["id"].to_pylist())
+        copied = sum(piece.copy() for number in numbers for piece in blocks[number])
+        yield pa.record_batch({"bytes": [copied]})
+
+    tasks = min(len(blocks), spark.sparkContext.defaultParallelism)
+    tallies = spark.range(len(blocks), numPartitions=tasks).mapInArrow(copy, "bytes bigint")
+    total = sum(piece.size for block in blocks for piece in block)
     if (copied := sum(row.bytes for row in tallies.collect())) != total:
         raise OSError(f"the tasks copied {copied:,} bytes instead of {total:,}")
-
-
-def _copy_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write pieces at their places and count their bytes. A retry just writes the same again."""
-    copied = 0
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        with open(piece["part"], "rb") as part, open(piece["file"], "r+b") as file:
-            part.seek(piece["start"] - piece["offset"])
-            file.seek(piece["start"])
-            copied += file.write(part.read(piece["end"] - piece["start"]))
-    yield pa.record_batch({"bytes": [copied]})
