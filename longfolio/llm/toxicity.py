@@ -33,6 +33,7 @@ BUCKETS = 2**20
 
 # A word is hashed whole and by its first bytes, so that unseen forms of a known stem are known.
 _PREFIX_BYTES = (None, 4, 6)
+_COUNTED_REPEATS = 4
 _THRESHOLD_STEPS = 20
 
 
@@ -170,7 +171,7 @@ def _fit_network(texts: pa.ChunkedArray, labels: np.ndarray, settings: ConvSetti
     parts = [network.windows(*_hashed_words(texts[p].combine_chunks())) for p in slices(texts)]
     bounds = bounds_of(np.concatenate([np.diff(bounds) for _, bounds in parts]))
     windows = np.concatenate([parts.pop(0)[0] for _ in range(len(parts))])
-    buckets, evidence = _evidence(windows, bounds, labels)
+    buckets, evidence = _evidence(windows[:, : settings.window], bounds, labels)
     network.embeddings[:, 0] = 0
     network.embeddings[buckets, 0] = evidence
     network.fit(windows, bounds, labels)
@@ -194,13 +195,21 @@ def _evidence(windows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tu
 
     Max pooling sends gradients only to the strongest of a text's thousands of words, so from a
     random start it would rarely meet the few that matter. This start shows it where to look.
+
+    Abuse comes in bursts, so a text's repeats count a few times. The text with the most counts only
+    once, lest its own favourite words look toxic.
     """
-    texts_with = np.zeros((2, BUCKETS), np.float32)
+    uses, most = np.zeros((2, BUCKETS), np.float32), np.ones(BUCKETS, np.float32)
     for start, end, label in zip(bounds, bounds[1:], labels):
-        texts_with[label, np.unique(windows[start:end])] += 1
-    buckets = 1 + np.flatnonzero(texts_with[1, 1:])
-    present = texts_with[:, buckets] + 0.5
-    absent = np.bincount(labels, minlength=2).astype(np.float32)[:, None] + 1 - present
+        found, repeats = np.unique(windows[start:end], return_counts=True)
+        repeats = np.minimum(repeats, _COUNTED_REPEATS)
+        uses[label, found] += repeats
+        most[found] = np.maximum(most[found], repeats * label)
+    uses[1] -= most - 1
+    buckets = 1 + np.flatnonzero(uses[1, 1:])
+    present = uses[:, buckets] + 0.5
+    absent = _COUNTED_REPEATS * np.bincount(labels, minlength=2)[:, None] + 1 - present
     log_odds = np.log(present / absent)
     error = np.sqrt((1 / present + 1 / absent).sum(axis=0))
-    return buckets, np.maximum(log_odds[1] - log_odds[0] - 2 * error, 0)
+    # Repeats within a text are not independent, hence three standard errors rather than two.
+    return buckets, np.maximum(log_odds[1] - log_odds[0] - 3 * error, 0)

@@ -18,7 +18,7 @@ def corpus_rows():
     rng = random.Random(16)
     texts = {n: prose(rng, 120) for n in CLEAN} | {n: insulting(rng, 100) for n in TOXIC}
     texts |= {COPY: texts[0], NEAR_COPY: f"{texts[1]} ka", QUOTING: f"ka lo\n{texts[2]}\nmi"}
-    texts |= dict(zip(ODD, ODD_TEXTS)) | {9: prose(rng, 8000)}
+    texts |= dict(zip(ODD, ODD_TEXTS)) | {9: prose(rng, 8000).replace(" ", "-")}
     sources = "a", "b", None
     rows = [(n, text, rng.choice(["aa", None]), sources[n % 3]) for n, text in texts.items()]
     return [*rows, rows[5], (None, prose(rng, 30), None, None)]
