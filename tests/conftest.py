@@ -21,6 +21,7 @@ SCALES = os.environ.get("TEST_SCALES", "sf0.01").split(",")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*,2]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
