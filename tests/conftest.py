@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
+        # Late in a long local session, large results got lost on their way through the block store.
+        "spark.task.maxDirectResultSize": "100m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
