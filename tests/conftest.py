@@ -6,6 +6,8 @@ to check the queries on.
 
 import contextlib
 import os
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
@@ -13,32 +15,44 @@ import pytest
 from longfolio.queries.inputs import both_tokenizers
 from longfolio.session import build_session
 from tests.corpora import Corpus, awkward_tables, write_corpus
+from tests.lost_shuffles import before_and_after_loss
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01").split(",")
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def start_session(shared: Path, local: Path):
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        # Late in a long local session, large results got lost on their way through the block store.
-        "spark.task.maxDirectResultSize": "100m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
+        "spark.checkpoint.dir": str(shared),
+        "spark.local.dir": str(local),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     # Started elsewhere, the Python workers can't import the package, just as on a cluster.
-    with contextlib.chdir(settings["spark.local.dir"]):
+    with contextlib.chdir(local):
         session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = start_session(*map(tmp_path_factory.mktemp, ("shared", "executor")))
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def losing_shuffles(tmp_path_factory):
+    """``before_and_after_loss``, run in a process that has a session of its own."""
+    folders = tuple(map(tmp_path_factory.mktemp, ("shared", "executor")))
+    with ProcessPoolExecutor(1, get_context("spawn"), start_session, folders) as process:
+        yield lambda job, table: process.submit(before_and_after_loss, job, table).result()
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,6 +1,6 @@
 """Failed tasks and lost shuffle files, as when an executor dies, change no result and no file."""
 
-from pathlib import Path
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -13,7 +13,7 @@ from longfolio.plans.curation import curate
 from longfolio.plans.recipe import Recipe
 from longfolio.queries.inputs import papers_by_split
 from longfolio.sources.sinks import write_file, write_sets, write_shards
-from longfolio.sources.tables import read_table
+from longfolio.sources.tables import table_path
 from tests.helpers import assert_same_rows
 
 
@@ -64,20 +64,13 @@ def test_retried_tasks_write_what_undisturbed_ones_do(spark, awkward, tokenizers
     assert contents(tmp_path / "retried") == contents(tmp_path / "undisturbed") != {}
 
 
-@pytest.mark.parametrize("rank", [with_random_position, lambda rows: rank_longest(rows, 50)])
-def test_ranks_are_the_same_after_all_shuffle_files_are_lost(spark, awkward, rank):
-    # The environment can override spark.local.dir, so the session is asked for its own folders.
-    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
-    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+@pytest.mark.parametrize("rank", [with_random_position, partial(rank_longest, k=50)])
+def test_ranks_are_the_same_after_all_shuffle_files_are_lost(losing_shuffles, awkward, rank):
+    before, after = losing_shuffles(rank, table_path(awkward.folder, "counted_papers"))
+    assert before
+    assert_same_rows(after, before)
 
-    def shuffle_files():
-        return {file for folder in folders for file in folder.rglob("shuffle_*")}
 
-    earlier = shuffle_files()
-    ranked = rank(read_table(spark, awkward.folder, "counted_papers").repartition(5))
-    expected = ranked.collect()
-    lost = shuffle_files() - earlier
-    for file in lost:
-        file.unlink(missing_ok=True)
-    assert lost
-    assert_same_rows(ranked, expected)
+def test_the_shared_session_still_returns_large_results(spark):
+    hashes = spark.range(400_000, numPartitions=1).selectExpr("xxhash64(id)")
+    assert len(hashes.toArrow()) == 400_000
