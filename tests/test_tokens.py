@@ -1,12 +1,10 @@
 """Counting word by word and batch by batch gives the counts of the whole texts."""
 
-import io
 import json
-import random
+import os
 
 import pyarrow as pa
 import pytest
-import sentencepiece
 import tokenizers as tokenizer_library
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,10 +24,16 @@ from longfolio.sources import vocabularies
 from tests import brute_force
 from tests.corpora import GAPS, WORDS
 from tests.helpers import assert_same_rows
+from tests.piece_models import piece_model
 
 FRAGMENTS = [*WORDS, *GAPS, *GAPS, "'", "s", "<mask>"]
 FRAGMENTS += ["\x85", "\u1680", "\u2003", "\u3000", "—", "\x7f", "\ufeff", "\u200b"]
 
+# A vocabulary that is made up for the tests. Most characters beyond Latin-1 are unknown to it.
+CHARACTERS = sorted({c for c in "".join(FRAGMENTS) if c.isprintable() and " " < c <= "\xff"})
+STEMS = {*CHARACTERS, *(word[:end] for word in WORDS if word.isalpha() for end in range(2, 9))}
+PIECES = {"▁", *STEMS, *(f"▁{stem}" for stem in STEMS)}
+
 texts = st.lists(
     st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6
 )
@@ -53,17 +57,15 @@ def check_against(tokenizer, count_whole_text):
 
 
 @pytest.fixture(scope="module")
-def training_text():
-    rng = random.Random(1)
-    return ["".join(rng.choices(FRAGMENTS, k=30)).replace("\0", "") for _ in range(400)]
-
-
-@pytest.fixture(scope="module")
-def byte_level(training_text):
-    """A small tokenizer built like LED's, with limits that counting must ignore."""
-    model = tokenizer_library.ByteLevelBPETokenizer()
+def byte_level():
+    """A public vocabulary in a tokenizer built like LED's, with limits that counting ignores."""
+    path = f"{os.environ['TOKENIZER_DIR']}/{tokens.DEFAULT_LED_FILE}"
+    public = json.loads(tokenizer_library.Tokenizer.from_file(path).to_str())["model"]
+    merges = map(tuple, public["merges"])
+    # The public vocabulary leaves spaces single, which would hide how their runs are cut.
+    vocab = public["vocab"] | {"ĠĠ": len(public["vocab"])}
+    model = tokenizer_library.ByteLevelBPETokenizer(vocab, [*merges, ("Ġ", "Ġ")])
     mask = tokenizer_library.AddedToken("<mask>", lstrip=True)
-    model.train_from_iterator(training_text, 600, show_progress=False)
     model.add_special_tokens(["<s>", "</s>", mask])
     model.post_processor = tokenizer_library.processors.RobertaProcessing(("</s>", 2), ("<s>", 0))
     model.enable_truncation(4)
@@ -81,20 +83,6 @@ def published(sample, tmp_path_factory):
     return folder
 
 
-def train_sentencepiece(training_text, **options):
-    file = io.BytesIO()
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=iter(training_text),
-        model_writer=file,
-        vocab_size=400 if options.get("byte_fallback") else 120,
-        hard_vocab_limit=False,
-        character_coverage=0.99,
-        minloglevel=2,
-        **options,
-    )
-    return sentencepiece.SentencePieceProcessor(model_proto=file.getvalue()), file.getvalue()
-
-
 @pytest.mark.parametrize("name", ["led", "px"])
 def test_vocabulary_tables_agree_with_brute_force(sample, tokenizers, name):
     check_against(tokenizers[name], sample.counters[name])
@@ -144,54 +132,54 @@ def test_a_model_folder_with_only_vocab_and_merges_agrees_too(spark, byte_level,
 
 
 @pytest.mark.parametrize(("scheme", "by_word"), [("always", True), ("first", False)])
-def test_a_published_unigram_tokenizer_agrees_with_its_library(training_text, scheme, by_word):
-    model = tokenizer_library.Tokenizer(tokenizer_library.models.Unigram())
+def test_a_published_unigram_tokenizer_agrees_with_its_library(scheme, by_word):
+    scored = [(piece, -5 - n / 1024) for n, piece in enumerate(["<unk>", *sorted(PIECES)])]
+    model = tokenizer_library.Tokenizer(tokenizer_library.models.Unigram(scored, 0, False))
     one_space = normalizers.Replace(Regex(" {2,}"), " ")
     model.normalizer = normalizers.Sequence([normalizers.NFKC(), one_space])
     marker = pre_tokenizers.Metaspace(prepend_scheme=scheme)
     model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), marker])
-    trainer = tokenizer_library.trainers.UnigramTrainer(
-        vocab_size=150, special_tokens=["<unk>", "<mask>"], unk_token="<unk>", show_progress=False
-    )
-    model.train_from_iterator(training_text, trainer)
+    model.add_special_tokens(["<unk>", "<mask>"])
     tokenizer = JsonTokenizer(model.to_str().encode(), 1)
     assert tokenizer.counts_by_word() == by_word
     check_against(tokenizer, lambda text: len(model.encode(text)) + 1)
 
 
-def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts(training_text):
-    model = tokenizer_library.Tokenizer(tokenizer_library.models.BPE())
-    trainer = tokenizer_library.trainers.BpeTrainer(vocab_size=500, show_progress=False)
-    model.train_from_iterator(training_text, trainer)
+def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts():
+    merges = [(character, " ") for character in CHARACTERS]
+    vocab = {token: n for n, token in enumerate([" ", *CHARACTERS, *map("".join, merges)])}
+    model = tokenizer_library.Tokenizer(tokenizer_library.models.BPE(vocab, merges))
     tokenizer = JsonTokenizer(model.to_str().encode(), 0)
     assert not tokenizer.counts_by_word()
     check_against(tokenizer, lambda text: len(model.encode(text)))
 
 
 @pytest.mark.parametrize(
-    "options",
+    ("pieces", "options"),
     [
-        {},
-        {"split_by_whitespace": False},
-        {"add_dummy_prefix": False},
-        {"treat_whitespace_as_suffix": True},
-        {"remove_extra_whitespaces": False, "allow_whitespace_only_pieces": True},
-        {
-            "model_type": "bpe",
-            "byte_fallback": True,
-            "normalization_rule_name": "identity",
-            "remove_extra_whitespaces": False,
-            "allow_whitespace_only_pieces": True,
-        },
+        (PIECES, {}),
+        (PIECES | {f"{a}▁{b}" for a in CHARACTERS for b in CHARACTERS}, {}),
+        (PIECES, {"add_dummy_prefix": False}),
+        ({"▁", *STEMS, *(f"{stem}▁" for stem in STEMS)}, {"marks_end": True}),
+        (PIECES | {"▁▁", "▁▁▁"}, {"remove_extra_whitespaces": False}),
+        (
+            PIECES | {"▁▁", "▁▁▁"},
+            {
+                "model_type": "bpe",
+                "byte_fallback": True,
+                "rule_name": "identity",
+                "remove_extra_whitespaces": False,
+            },
+        ),
     ],
 )
-def test_published_sentencepiece_models_agree_with_their_library(training_text, options):
-    model, definition = train_sentencepiece(training_text, **options)
+def test_published_sentencepiece_models_agree_with_their_library(pieces, options):
+    model, definition = piece_model(pieces, **options)
     check_against(SentencePieceTokenizer(definition), lambda text: len(model.encode(text)) + 1)
 
 
-def test_queries_with_published_files(spark, awkward, byte_level, training_text, tmp_path):
-    (led, led_file), (px, px_file) = byte_level, train_sentencepiece(training_text)
+def test_queries_with_published_files(spark, awkward, byte_level, tmp_path):
+    (led, led_file), (px, px_file) = byte_level, piece_model(PIECES)
     (tmp_path / "led.json").write_bytes(led_file)
     (tmp_path / "px.model").write_bytes(px_file)
     expected = []
