@@ -19,24 +19,38 @@ from tests.llm.rows import assert_clashes_kept, documents, with_clashes
 from tests.llm.test_jaccard import families
 from tests.test_failures import failing_once
 
+
+def mixed(docs):
+    return Mix(docs, MIXTURE).documents()
+
+
+def packed(docs):
+    return pack(training_pieces(docs), 4096)
+
+
 NATIVE = {
     "mark_copies": mark_copies,
     "drop_copies": drop_copies,
     "delete_repeated_runs": delete_repeated_runs,
-    "mix": lambda docs: Mix(docs, MIXTURE).documents(),
+    "mix": mixed,
 }
 OPERATORS = NATIVE | {
     "similar_groups": similar_groups,
     "score_documents": lambda docs: score_documents(docs, fit_language_model(docs)),
-    "pack": lambda docs: pack(training_pieces(docs), 4096),
+    "pack": packed,
 }
 
 
 @pytest.fixture(scope="module")
-def docs(spark, tmp_path_factory):
+def table(spark, tmp_path_factory):
     path = f"{tmp_path_factory.mktemp('scale')}/documents"
     documents(spark, families(17, lengths=[5, 70, 120], members=12)).write.parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+@pytest.fixture(scope="module")
+def docs(spark, table):
+    return spark.read.parquet(table)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -51,6 +65,13 @@ def test_plans_are_sound_and_retried_tasks_change_nothing(docs, monkeypatch, nam
     assert_same_rows(OPERATORS[name](failing_once(docs)), result.collect())
 
 
+@pytest.mark.parametrize("operator", [drop_copies, delete_repeated_runs, mixed, packed])
+def test_lost_shuffle_files_change_nothing(losing_shuffles, table, operator):
+    before, after = losing_shuffles(operator, table)
+    assert before
+    assert_same_rows(after, before)
+
+
 def test_filtering_on_licenses_scans_once_and_shuffles_nothing(docs):
     licensed = with_licenses(docs).where(F.size("licenses") > 0)
     steps = re.findall(r"\w+EvalPython|Exchange|FileScan", plan_of(licensed))
