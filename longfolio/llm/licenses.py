@@ -146,8 +146,12 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 def align(template: Sequence[int], words: Sequence[int], diagonal: int, band: int) -> Alignment:
     """Find the best local alignment (Smith-Waterman) within ``band`` words of a diagonal.
 
-    On the diagonal, template word ``i`` faces document word ``diagonal + i``.
+    On the diagonal, template word ``i`` faces document word ``diagonal + i``. A verbatim copy
+    there, the usual case, has the highest possible score and needs no search.
     """
+    size = len(template)
+    if diagonal >= 0 and words[diagonal : diagonal + size] == template:
+        return Alignment(_MATCH * size, 2**size - 1, diagonal, diagonal + size - 1)
     best = nothing = Alignment()
     above = {}
     for i, wanted in enumerate(template):

@@ -28,6 +28,10 @@ def test_every_template_is_found_as_itself_with_its_span():
         assert text[match["start"] : match["end"]] == template.text.rstrip("./")
 
 
+def test_a_short_notice_is_found_each_time_that_it_follows_itself():
+    assert [match["start"] for match in scan("All rights reserved. " * 3)] == [0, 21, 42]
+
+
 def test_a_reflowed_and_edited_text_is_found_with_its_coverage():
     wording = DEFAULT_TEMPLATES[0].text.upper().split()
     edited = [*wording[:10], "ALSO", "NOW", *wording[10:30], *wording[34:50], "X", *wording[51:]]
