@@ -6,10 +6,13 @@ from the highest bound down, scores each through its forward index, and stops at
 below its k-th best score.
 
 Spark pairs bounded shards of the documents with bounded groups of the queries, and merges the k
-best of each pair. Neither side is broadcast or collected.
+best of each pair. Neither side is broadcast or collected. A query first searches just the shard of
+its own id's neighbours. The k-th score there is its floor in all shards, so that one with nothing
+for it is passed over on its bounds alone.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -65,16 +68,22 @@ def top_k(
         query_ids, ids = asking["id"].to_numpy(), stored["id"].to_numpy()
         own = pc.index_in(asking["id"], stored["id"].combine_chunks()).fill_null(-1).to_numpy()
         asked, weights = _matrices(asking["weights"], stored["weights"])
-        index = BlockIndex(weights, block_rows)
-        rows, scores, _ = index.search(asked, k, own if skip_own_id else np.full(len(own), -1))
+        excluded = own if skip_own_id else np.full(len(own), -1)
+        floors = asking["floor"].fill_null(_NO_SCORE).to_numpy()
+        rows, scores, _ = BlockIndex(weights, block_rows).search(asked, k, excluded, floors)
         query, place = np.nonzero(scores != _NO_SCORE)
         hits = [query_ids[query], ids[rows[query, place]], scores[query, place]]
         return pa.table(hits, ["query_id", "id", "score"])
 
     # A range of ids stays together. It has about a block's rows, so the parts come out even.
     id_range = F.xxhash64(F.expr(f"id div {block_rows}"))
+    home = F.pmod(id_range, F.lit(shards))
+    documents = documents.withColumn("shard", home)
+    queries = queries.withColumns({"shard": home, "floor": F.lit(None).cast("bigint")})
+    if shards > 1:
+        queries = _with_floors(queries, documents, search_shard, k, math.ceil(groups / shards))
     asking = _dealt(queries.withColumn("group", F.pmod(id_range, F.lit(groups))), "shard", shards)
-    stored = _dealt(documents.withColumn("shard", F.pmod(id_range, F.lit(shards))), "group", groups)
+    stored = _dealt(documents, "group", groups)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
         asking.cogroup(stored)
@@ -93,31 +102,37 @@ class BlockIndex:
         self._forward = weights.take(self._members, axis=0, mode="clip")
         self._extremes = np.hstack([self._forward.max(axis=1), self._forward.min(axis=1)])
 
-    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray) -> tuple:
+    def search(
+        self, queries: np.ndarray, k: int, excluded: np.ndarray, floors: np.ndarray | None = None
+    ) -> tuple:
         """Return each query's ``k`` best rows, their scores, and the number of blocks scored.
 
-        All queries take their next block together. Each may exclude one row.
+        All queries take their next block together. Each may exclude one row, and all rows that
+        score below its floor.
         """
+        needed = np.full(len(queries), _NO_SCORE) if floors is None else floors.copy()
         signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
         bounds = _integers(signed @ self._extremes.T)
         rows = np.zeros((len(queries), k), np.int64)
         scores = np.full((len(queries), k), _NO_SCORE)
         active, scored = np.arange(len(queries)), 0
         for next_blocks in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, next_blocks[active]] >= scores[active, -1]]
+            active = active[bounds[active, next_blocks[active]] >= needed[active]]
             if not len(active):
                 break
             scored += len(active)
             members = self._members[next_blocks[active]]
             found = _integers(self._forward[next_blocks[active]] @ queries[active, :, None])[..., 0]
             found[(members >= self._rows) | (members == excluded[active, None])] = _NO_SCORE
-            better = found.max(axis=1) >= scores[active, -1]
+            found[found < needed[active, None]] = _NO_SCORE
+            better = found.max(axis=1) != _NO_SCORE
             changed = active[better]
             all_rows = np.hstack([rows[changed], members[better]])
             all_scores = np.hstack([scores[changed], found[better]])
             best = np.lexsort((all_rows, ~all_scores))[:, :k]
             rows[changed] = np.take_along_axis(all_rows, best, axis=1)
             scores[changed] = np.take_along_axis(all_scores, best, axis=1)
+            needed[changed] = np.maximum(needed[changed], scores[changed, -1])
         return rows, scores, scored
 
 
@@ -130,6 +145,20 @@ def _vectors(rows: DataFrame, id_col: str, weights_col: str) -> DataFrame:
     return materialize(whole.groupBy("id").agg(F.max("weights").alias("weights")))
 
 
+def _with_floors(
+    queries: DataFrame, documents: DataFrame, search: Callable, k: int, groups: int
+) -> DataFrame:
+    """Set each query's ``floor`` to its k-th score in its own ``shard``; null if there is none."""
+    grouped = queries.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
+    paired = grouped.groupBy("group", "shard").cogroup(_dealt(documents, "group", groups))
+    floors = (
+        paired.applyInArrow(search, _HITS)
+        .groupBy(F.col("query_id").alias("id"))
+        .agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    )
+    return materialize(queries.drop("floor").join(floors, "id", "left"))
+
+
 def _dealt(rows: DataFrame, other_side: str, parts: int) -> GroupedData:
     """Send each row to every part of the other side."""
     numbers = F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")

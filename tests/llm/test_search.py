@@ -46,6 +46,22 @@ def test_most_blocks_of_clustered_documents_are_never_scored():
     assert scored <= 2 * len(queries)
 
 
+def test_a_floor_from_another_shard_spares_all_blocks_and_keeps_ties():
+    rng = np.random.default_rng(1)
+    weights, queries = rng.integers(0, 10, (3200, 50)), rng.integers(0, 10, (20, 50))
+    index, none = BlockIndex(weights, 32), np.full(len(queries), -1)
+    rows, scores, scored = index.search(queries, 5, none)
+    assert scored == 100 * len(queries)
+    assert index.search(queries, 5, none, floors=10 * queries.sum(axis=1))[2] == 0
+    assert (index.search(queries, 5, none, floors=scores[:, -1])[0] == rows).all()
+
+
+def test_shards_with_fewer_than_k_rows_set_no_floor(spark):
+    rows = [(n, [n % 7 - 3, n % 4]) for n in range(24)]
+    found = search(spark, rows, rows[:12], 5, block_rows=1, shard_rows=3)
+    assert_same_rows(found, brute_force(rows, rows[:12], 5))
+
+
 def test_odd_rows_take_no_part_or_count_once(spark):
     rows = [(1, [1, 1]), (1, [1, 1]), (2, [1, 0]), (2, [3, 0]), (3, None), (4, [None]), (None, [9])]
     assert_same_rows(search(spark, rows, rows, 5), [(1, 1, 2, 3), (2, 1, 1, 3)])
