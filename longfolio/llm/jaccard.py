@@ -5,13 +5,14 @@ would take quadratic time: it falls into cells of sets that share a key, and the
 Cells are cut into tiles of bounded size. There, bit counts of hashed bitmap signatures bound each
 overlap from above, and the few pairs that pass are intersected as sorted arrays.
 
-Pairs are never listed. Equal sets are one node, a tile reports only which nodes it has connected,
-and nodes that are known to be connected are not compared again.
+Equal sets are one node, so copies are never paired. Groups need no pairs at all: a tile reports
+only which nodes it has connected, and nodes that are known to be connected are not compared again.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from longfolio.llm.batches import mix, segment_sums, slices
 from longfolio.llm.columns import document_key
 from longfolio.llm.components import connected_components
-from longfolio.llm.shingles import BANDS, Similarity, band_keys, link_tile, shingle_sets
+from longfolio.llm.shingles import BANDS, Similarity, band_keys, link_tile, shingle_sets, tile_links
 from longfolio.llm.skew import with_group_aggregates
 from longfolio.operators.joins import join_lookup
 from longfolio.schema import unused_name
@@ -41,6 +42,18 @@ _TILE = [*_CELL, "low", "high"]
 _IN_LARGEST, _NEVER_SMALLER, _KINDS = 1, 2, 4
 
 
+class Links(NamedTuple):
+    """All links of a corpus. Documents with equal sets go by their smallest id, the ``set_id``.
+
+    ``members`` has per row its id, ``n_shingles``, ``set_id`` and ``n_links``, the number of other
+    rows that it links with. ``pairs`` has ``set_id``, the larger ``other_id``, ``overlap`` and
+    ``jaccard`` for every two different sets that link.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def similar_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -83,10 +96,63 @@ def drop_near_duplicates(
     return single.union(repeated.dropDuplicates([key])).drop(key)
 
 
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_sets: int = DEFAULT_BLOCK_SETS,
+) -> Links:
+    """Return every link with its similarity, and every row's number of links.
+
+    Odd rows count as in :func:`similar_groups`; repeated rows link with one another, and a set that
+    has only null ids has a null ``set_id``, which comes first. Copies cost nothing, but the links
+    among different near copies can grow with the square of their number. Where only the groups
+    matter, use that function.
+    """
+    rows, cells, texts = _candidates(docs, similarity, id_col, text_col, block_sets)
+    nodes = cells.select(*_CELL, F.explode(F.array("anchor", "node")).alias("node")).distinct()
+    apart = nodes.withColumns({"label": F.col("node"), "in_largest": F.lit(False)})
+    tiles = _open_tiles(_with_kinds(apart, texts, similarity), block_sets)
+    found = materialize(_overlaps(tiles, texts, similarity).distinct())
+
+    of_set = F.struct(F.min("document.id").alias("id"), F.count("*").alias("copies"))
+    sets = materialize(rows.groupBy("node").agg(of_set.alias("own")))
+    named = materialize(found.join(sets, "node").join(sets.toDF("other", "partner"), "other"))
+    pairs = named.select(
+        F.least("own", "partner")["id"].alias("set_id"),
+        F.greatest("own", "partner")["id"].alias("other_id"),
+        "overlap",
+        (F.col("overlap") / F.col("union")).alias("jaccard"),
+    )
+    ends = named.select("node", "partner.copies").union(named.select("other", "own.copies"))
+    linked = sets.join(ends.groupBy("node").agg(F.sum("copies").alias("linked")), "node", "left")
+    n_links = (F.col("own.copies") - 1 + F.zeroifnull("linked")).alias("n_links")
+    counts = materialize(linked.select("node", F.col("own.id").alias("set_id"), n_links))
+    columns = F.col("document.id").alias(id_col), "n_shingles", "set_id", "n_links"
+    return Links(join_lookup(rows, counts, "node", "inner").select(*columns), pairs)
+
+
 def _members(
     docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, block_sets: int
 ) -> DataFrame:
     """Return ``document``, ``n_shingles`` and a number for its ``group``, for every row."""
+    rows, cells, candidates = _candidates(docs, similarity, id_col, text_col, block_sets)
+    roots = connected_components(_links(_diagonal_tiles(cells), candidates, similarity))
+    unsettled = materialize(_unsettled_cells(cells, roots))
+    if not unsettled.isEmpty():
+        left = materialize(join_lookup(candidates, unsettled.select("node"), "node", "left_semi"))
+        open_tiles = _open_tiles(_with_kinds(unsettled, left, similarity), block_sets)
+        roots = connected_components(roots.union(_links(open_tiles, left, similarity)))
+
+    group = F.coalesce("root", "node").alias("group")
+    return materialize(rows.join(roots, "node", "left").select("document", "n_shingles", group))
+
+
+def _candidates(
+    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, block_sets: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return every row with its ``node``, the cells of nodes that may link, and their texts."""
     texts = docs.select(
         document_key(id_col, text_col).alias("document"), F.col(text_col).alias("text")
     )
@@ -101,16 +167,7 @@ def _members(
     nodes = rows.where(F.col("node") == F.col("row")).select("node", "document", "n_shingles")
 
     cells = _cells(sets, nodes, block_sets)
-    candidates = _texts_in(cells, nodes, texts)
-    roots = connected_components(_links(_diagonal_tiles(cells), candidates, similarity))
-    unsettled = materialize(_unsettled_cells(cells, roots))
-    if not unsettled.isEmpty():
-        left = materialize(join_lookup(candidates, unsettled.select("node"), "node", "left_semi"))
-        open_tiles = _open_tiles(_with_kinds(unsettled, left, similarity), block_sets)
-        roots = connected_components(roots.union(_links(open_tiles, left, similarity)))
-
-    group = F.coalesce("root", "node").alias("group")
-    return materialize(rows.join(roots, "node", "left").select("document", "n_shingles", group))
+    return rows, cells, _texts_in(cells, nodes, texts)
 
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -247,22 +304,47 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     """Compare the sets of each tile, and link every ``label`` to the smallest that it reaches."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (
-            row | {"set": hashes[start:end]}
-            for rows, hashes, bounds in _shingled(batches, similarity)
-            for row, start, end in zip(rows.to_pylist(), bounds, bounds[1:])
-        )
-        for _, tile in groupby(members, itemgetter(*_TILE)):
-            tile = list(tile)
-            labels = np.array([row["label"] for row in tile], np.int64)
-            first_side = sum(row["block"] == row["low"] for row in tile)
-            roots = link_tile([row["set"] for row in tile], labels, first_side, similarity)
+        for sets, labels, first_side in _whole_tiles(batches, similarity):
+            roots = link_tile(sets, labels, first_side, similarity)
             if (moved := roots != labels).any():
                 yield pa.record_batch({"node": labels[moved], "root": roots[moved]})
 
+    return _filled(tiles, texts).mapInArrow(compare, "node bigint, root bigint")
+
+
+def _overlaps(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """List each tile's links: ``node``, a larger ``other``, their ``overlap`` and ``union``."""
+    names = ["node", "other", "overlap", "union"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets, labels, first_side in _whole_tiles(batches, similarity):
+            links = [
+                (*sorted((labels[a], labels[b])), overlap, len(sets[a]) + len(sets[b]) - overlap)
+                for a, b, overlap in tile_links(sets, labels, first_side, similarity)
+            ]
+            if links:
+                yield pa.record_batch(list(np.array(links, np.int64).T), names)
+
+    return _filled(tiles, texts).mapInArrow(compare, ", ".join(f"{n} bigint" for n in names))
+
+
+def _filled(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bring the texts of each tile together, those of its lower block first."""
     filled = tiles.join(texts, "node").select(*_TILE, "block", "label", "text")
-    ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "label")
-    return ordered.mapInArrow(compare, "node bigint, root bigint")
+    return filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "label")
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
+    """Give, a tile at a time, its sets, their labels and how many lie in its lower block."""
+    members = (
+        row | {"set": hashes[start:end]}
+        for rows, hashes, bounds in _shingled(batches, similarity)
+        for row, start, end in zip(rows.to_pylist(), bounds, bounds[1:])
+    )
+    for _, tile in groupby(members, itemgetter(*_TILE)):
+        tile = list(tile)
+        labels = np.array([row["label"] for row in tile], np.int64)
+        yield [row["set"] for row in tile], labels, sum(row["block"] == row["low"] for row in tile)
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:

@@ -1,6 +1,6 @@
 """What the tasks of the Jaccard join compute: shingle sets, their keys, and the links in a tile."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,10 +83,24 @@ def link_tile(
     """Return for each set of a tile the smallest of the ``labels`` that links connect it to.
 
     The ``first_side`` sets are compared with the rest or, if there is no rest, with one another.
-    Sets with equal labels are connected already and are not compared. Every bit in which two
-    signatures differ is a shingle in only one set, which bounds the overlap (Sandes et al. 2020).
+    Sets with equal labels are connected already and are not compared.
     """
-    sizes, labels = np.array([len(shingles) for shingles in sets]), labels.copy()
+    labels = labels.copy()
+    for one, other, _ in tile_links(sets, labels, first_side, similarity):
+        low, high = sorted((labels[one], labels[other]))
+        labels[labels == high] = low
+    return labels
+
+
+def tile_links(
+    sets: Sequence[np.ndarray], labels: np.ndarray, first_side: int, similarity: Similarity
+) -> Iterator[tuple[int, int, int]]:
+    """Yield the places and the overlap of linked sets whose ``labels`` differ at that moment.
+
+    Every bit in which two signatures differ is a shingle in only one set, which bounds the overlap
+    (Sandes et al. 2020).
+    """
+    sizes = np.array([len(shingles) for shingles in sets])
     bitmaps = bitmap_signatures(sets, max(64, 4 << int(sizes.max()).bit_length()))
     for one in range(first_side):
         start = first_side if first_side < len(sets) else one + 1
@@ -95,12 +109,10 @@ def link_tile(
         summed = sizes[others] + sizes[one]
         at_most = np.minimum((summed - differing) // 2, np.minimum(sizes[others], sizes[one]))
         for other in others[similarity.holds(at_most, summed)]:
-            low, high = sorted((labels[one], labels[other]))
-            if low != high:
+            if labels[one] != labels[other]:
                 overlap = _overlap(sets[one], sets[other])
                 if similarity.holds(overlap, sizes[one] + sizes[other]):
-                    labels[labels == high] = low
-    return labels
+                    yield one, other, overlap
 
 
 def bitmap_signatures(sets: Sequence[np.ndarray], bits: int) -> np.ndarray:

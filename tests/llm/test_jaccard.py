@@ -1,6 +1,7 @@
 """The tiled join finds exactly the groups that comparing all pairs would."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from longfolio.llm import jaccard
 from longfolio.llm.components import connected_components
-from longfolio.llm.jaccard import drop_near_duplicates, similar_groups
+from longfolio.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
 from longfolio.llm.shingles import Similarity, band_keys, bitmap_signatures, shingle_sets
 from tests.helpers import assert_same_rows
 from tests.llm.rows import (
@@ -73,6 +74,26 @@ def test_groups_equal_brute_force(spark, similarity, block_sets):
     assert_same_rows(found, brute_force(texts, similarity))
 
 
+@pytest.mark.parametrize(("similarity", "block_sets"), [(Similarity(3, 90), 64), (Similarity(), 3)])
+def test_pairs_and_numbers_of_links_equal_brute_force(spark, similarity, block_sets):
+    texts = [*families(block_sets), *ODD_TEXTS * 2]
+    sets, links = [shingles(text, similarity.words) for text in texts], all_links(texts, similarity)
+    first = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    ends = Counter(end for link in links for end in link)
+    found = similar_pairs(with_clashes(documents(spark, texts)), similarity, block_sets=block_sets)
+    assert_same_rows(found.members, [(n, len(s), first[n], ends[n]) for n, s in enumerate(sets)])
+    distinct = [(i, j, len(sets[i] & sets[j])) for i, j in links if (first[i], first[j]) == (i, j)]
+    assert 0 < len(distinct) < len(links)
+    assert_same_rows(found.pairs, [(i, j, n, n / len(sets[i] | sets[j])) for i, j, n in distinct])
+
+
+def test_null_ids_and_repeated_rows_link_like_any_other(spark):
+    rows = [(None, "a b c d"), (7, "a b c d e"), (7, "a b c d e"), (8, None), (8, None)]
+    found = similar_pairs(documents(spark, rows), Similarity(1, 80))
+    assert_same_rows(found.members, [(None, 4, None, 2), *[(7, 5, 7, 2), (8, 0, 8, 0)] * 2])
+    assert_same_rows(found.pairs, [(None, 7, 4, 0.8)])
+
+
 @pytest.mark.parametrize("percent", [10, 50, 80, 90, 100])
 def test_linked_sets_always_share_a_key(percent):
     texts, similarity = families(percent), Similarity(2, percent)
@@ -127,6 +148,7 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert similar_groups(documents(spark, [])).collect() == []
+    assert [table.collect() for table in similar_pairs(documents(spark, []))] == [[], []]
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
