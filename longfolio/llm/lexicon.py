@@ -65,11 +65,10 @@ class Lexicon:
 
 
 class TokenCounts:
-    """The ``count`` of every ``word`` in the column ``text``, as a ``table`` and in sums."""
+    """A stored ``table`` with the ``count`` of every ``word``, and its sums."""
 
-    def __init__(self, texts: DataFrame):
-        partial = texts.mapInArrow(_count_batches, "word bigint, count bigint")
-        self.table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    def __init__(self, table: DataFrame):
+        self.table = table
         # N tokens have at most sqrt(2 N) different counts.
         spectrum = self.table.groupBy("count").agg(F.count("*").alias("words")).toArrow()
         spectrum = spectrum.sort_by([("count", "descending")])
@@ -77,6 +76,12 @@ class TokenCounts:
         self.tokens, self.distinct = int(self._counts @ self._words), int(self._words.sum())
         self.seen_once = int(self._words[self._counts == 1].sum())
 
+    @classmethod
+    def of_texts(cls, texts: DataFrame) -> "TokenCounts":
+        """Count all tokens in the column ``text``."""
+        partial = texts.mapInArrow(_count_batches, "word bigint, count bigint")
+        return cls(materialize(partial.groupBy("word").agg(F.sum("count").alias("count"))))
+
     def lexicon(self, max_words: int, shortlist: int) -> Lexicon:
         """Fetch at most ``max_words`` of the most frequent words. Those seen once stay rare."""
         too_rare = int(self._counts[np.cumsum(self._words) > max_words].max(initial=1))

@@ -54,6 +54,14 @@ class LanguageModel:
     counts: TokenCounts
     lexicon: Lexicon
     network: Gru
+    settings: LmSettings
+
+    @classmethod
+    def untrained(cls, counts: TokenCounts, settings: LmSettings) -> "LanguageModel":
+        """Choose the lexicon, and start a network that is close to the unigrams of ``counts``."""
+        lexicon = counts.lexicon(settings.lexicon_words, settings.shortlist)
+        network = Gru(lexicon.class_bounds, lexicon.symbol_counts, settings.network)
+        return cls(counts, lexicon, network, settings)
 
 
 def fit_language_model(
@@ -61,18 +69,17 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train the network on all of them, ``epochs`` times."""
     texts = docs.select(text_or_empty(text_col).alias("text"))
-    counts = TokenCounts(texts)
-    lexicon = counts.lexicon(settings.lexicon_words, settings.shortlist)
-    network = Gru(lexicon.class_bounds, lexicon.symbol_counts, settings.network)
+    model = LanguageModel.untrained(TokenCounts.of_texts(texts), settings)
+    lexicon, network = model.lexicon, model.network
     sample = sample_texts(texts.withColumn("label", F.lit(0)), settings.warm_start)
     if len(sample):
         symbols = lexicon.symbols_of(sample["text"].combine_chunks())
         optimizer = Adam(network.weights)
         for rate in _WARM_RATES:
             network.learn(symbols, optimizer, rate, _WARM_LANES)
-    for _ in range(settings.epochs if counts.tokens else 0):
+    for _ in range(settings.epochs if model.counts.tokens else 0):
         network.weights = _averaged_epoch(texts, lexicon, network, settings.rate)
-    return LanguageModel(counts, lexicon, network)
+    return model
 
 
 def score_documents(
