Score each block for many queries at once in nearest_vectors

Symptom: nearest_vectors spent over half of its CPU in the Python search, the part that grows with queries times documents.
Evidence: Every query took its own copy of each block that it visited and multiplied it alone; on 51,282 vectors that made 171 Python CPU seconds a GB of 317 in all.
Fix: Queries still visit blocks by falling bound, but in growing waves, and one matrix product scores a block for all that are due at it, in floats wherever these are exact; only a wave's best blocks are merged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 120 -> 112 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1427 -> 270 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 106 -> 8 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 0.6 GB of input CPU 118 -> 119 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,7 +3,8 @@
 Documents are cut into blocks of neighbouring ids, and each block knows its extreme weight of every
 term. Summed under a query's weights, these bound all of the block's scores. A query visits blocks
 from the highest bound down, scores each through its forward index, and stops at the first bound
-below its k-th best score.
+below its k-th best score. That score is renewed after 1, 4, 16 and so on blocks. Within such a
+wave, a block is scored at once for all the queries that visit it.
 
 Spark pairs bounded shards of the documents with bounded groups of the queries, and merges the k
 best of each pair. Neither side is broadcast or collected. A query first searches just the shard of
@@ -28,6 +29,11 @@ ship_with_tasks(__name__)
 DEFAULT_BLOCK_ROWS = 32
 DEFAULT_SHARD_ROWS = 8192
 
+_WAVE_GROWTH = 4
+
+# Only floats have fast matrix products, so they come first.
+_EXACT_BELOW = {np.float32: 2**24, np.float64: 2**52, np.int64: 2**62}
+
 _NO_SCORE = np.iinfo(np.int64).min
 _HITS = "query_id bigint, id bigint, score bigint"
 
@@ -107,34 +113,70 @@ class BlockIndex:
     ) -> tuple:
         """Return each query's ``k`` best rows, their scores, and the number of blocks scored.
 
-        All queries take their next block together. Each may exclude one row, and all rows that
-        score below its floor.
+        All queries take their next wave of blocks together. Each may exclude one row, and all rows
+        that score below its floor.
         """
-        needed = np.full(len(queries), _NO_SCORE) if floors is None else floors.copy()
-        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
-        bounds = _integers(signed @ self._extremes.T)
+        lowest = np.full(len(queries), _NO_SCORE + 1)
+        needed = lowest if floors is None else np.maximum(lowest, floors)
+        bounds = self._bounds(queries)
+        tops = np.full(bounds.shape, _NO_SCORE)
         rows = np.zeros((len(queries), k), np.int64)
         scores = np.full((len(queries), k), _NO_SCORE)
-        active, scored = np.arange(len(queries)), 0
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, next_blocks[active]] >= needed[active]]
-            if not len(active):
-                break
-            scored += len(active)
-            members = self._members[next_blocks[active]]
-            found = _integers(self._forward[next_blocks[active]] @ queries[active, :, None])[..., 0]
-            found[(members >= self._rows) | (members == excluded[active, None])] = _NO_SCORE
-            found[found < needed[active, None]] = _NO_SCORE
-            better = found.max(axis=1) != _NO_SCORE
-            changed = active[better]
-            all_rows = np.hstack([rows[changed], members[better]])
-            all_scores = np.hstack([scores[changed], found[better]])
-            best = np.lexsort((all_rows, ~all_scores))[:, :k]
-            rows[changed] = np.take_along_axis(all_rows, best, axis=1)
-            scores[changed] = np.take_along_axis(all_scores, best, axis=1)
-            needed[changed] = np.maximum(needed[changed], scores[changed, -1])
+        scored = 0
+        for cutoff in _wave_cutoffs(bounds):
+            due = bounds >= np.maximum(cutoff, needed)
+            if not due.any():
+                continue
+            scored += np.count_nonzero(due)
+            bounds[due] = _NO_SCORE
+            for block in np.flatnonzero(due.any(axis=1)):
+                asking = np.flatnonzero(due[block])
+                tops[block, asking] = self._top_scores(block, queries.take(asking, axis=0))
+            # The k best rows lie in the k best blocks, and one more may owe its place to the
+            # excluded row. Of equal blocks argmax takes the first, which has the smaller rows.
+            for _ in range(k + 1):
+                highest = tops.max(axis=0)
+                changed = np.flatnonzero(highest >= needed)
+                if not len(changed):
+                    break
+                blocks = (tops == highest)[:, changed].argmax(axis=0)
+                tops[blocks, changed] = _NO_SCORE
+                members = self._members[blocks]
+                found = _integers(self._forward[blocks] @ queries[changed, :, None])[..., 0]
+                found[(members >= self._rows) | (members == excluded[changed, None])] = _NO_SCORE
+                found[found < needed[changed, None]] = _NO_SCORE
+                rows[changed], scores[changed] = _best(
+                    np.hstack([rows[changed], members]), np.hstack([scores[changed], found]), k
+                )
+                needed[changed] = np.maximum(needed[changed], scores[changed, -1])
         return rows, scores, scored
 
+    def _bounds(self, queries: np.ndarray) -> np.ndarray:
+        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        return _integers(self._extremes @ signed.T)
+
+    def _top_scores(self, block: int, queries: np.ndarray) -> np.ndarray:
+        """Return each query's best score in a block, from one matrix product."""
+        return _integers((self._forward[block] @ queries.T).max(axis=0))
+
+
+def _wave_cutoffs(bounds: np.ndarray) -> np.ndarray:
+    """Return for each wave the lowest bound that each query visits in it.
+
+    Short waves first raise the score that a block must promise. Long ones then bring many queries
+    to the same block at once.
+    """
+    ends = [1]
+    while ends[-1] < len(bounds):
+        ends.append(min(ends[-1] * _WAVE_GROWTH, len(bounds)))
+    return np.sort(bounds, axis=0)[[-end for end in ends]]
+
+
+def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keep each query's ``k`` highest scores and their rows; ties go to the smaller row."""
+    best = np.lexsort((rows, ~scores))[:, :k]
+    return np.take_along_axis(rows, best, axis=1), np.take_along_axis(scores, best, axis=1)
+
 
 def _vectors(rows: DataFrame, id_col: str, weights_col: str) -> DataFrame:
     named = rows.select(
@@ -175,7 +217,7 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
         matrix[np.arange(terms) < length[:, None]] = pc.list_flatten(column).to_numpy()
         largest *= max(1.0, float(matrix.max()), -float(matrix.min()))
         matrices.append(matrix)
-    exact = np.float32 if largest < 2**24 else np.int64 if largest < 2**62 else object
+    exact = next((kind for kind, limit in _EXACT_BELOW.items() if largest < limit), object)
     return [matrix.astype(exact) for matrix in matrices]
 
 

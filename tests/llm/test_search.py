@@ -56,6 +56,43 @@ def test_a_floor_from_another_shard_spares_all_blocks_and_keeps_ties():
     assert (index.search(queries, 5, none, floors=scores[:, -1])[0] == rows).all()
 
 
+def test_the_queries_that_visit_a_block_share_one_read_of_it():
+    fetched = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, blocks):
+            fetched.append(np.size(blocks))
+            return np.asarray(self)[blocks]
+
+    rng = np.random.default_rng(2)
+    weights, queries = (rng.integers(-9, 10, (rows, 32)) for rows in (8192, 500))
+    index = BlockIndex(weights, 32)
+    index._forward = index._forward.view(Watched)
+    _, _, scored = index.search(queries, 5, np.full(len(queries), -1))
+    assert scored == 256 * len(queries)
+    assert sum(fetched) < scored / 5
+
+
+@pytest.mark.parametrize("k", [1, 5, 400])
+@pytest.mark.parametrize("spread", [0, 1, 50])
+def test_ties_and_excluded_rows_are_settled_across_many_blocks(spread, k):
+    weights = np.random.default_rng(spread).integers(-spread, spread + 1, (301, 4))
+    weights[::5] = weights[0]
+    everyone = np.arange(len(weights))
+    rows, scores, _ = BlockIndex(weights, 3).search(weights, k, excluded=everyone)
+    ranks = range(min(k, len(weights) - 1))
+    found = [(n, rank + 1, rows[n, rank], scores[n, rank]) for n in everyone for rank in ranks]
+    numbered = list(enumerate(weights.tolist()))
+    assert found == list(brute_force(numbered, numbered, k))
+
+
+@pytest.mark.parametrize("size", [2**11, 2**13, 2**25, 2**27])
+def test_large_scores_that_differ_by_one_are_told_apart(spark, size):
+    rows = [(n, [size + 1, n]) for n in range(1, 40)]
+    found = search(spark, rows[:1], rows, 3, block_rows=1)
+    assert_same_rows(found, brute_force(rows[:1], rows, 3))
+
+
 def test_shards_with_fewer_than_k_rows_set_no_floor(spark):
     rows = [(n, [n % 7 - 3, n % 4]) for n in range(24)]
     found = search(spark, rows, rows[:12], 5, block_rows=1, shard_rows=3)
@@ -69,6 +106,15 @@ def test_odd_rows_take_no_part_or_count_once(spark):
     assert_same_rows(own, [(1, 1, 2, 3), (1, 2, 1, 2)])
 
 
+def test_odd_rows_are_treated_alike_in_every_shard(spark):
+    sound = [(n, [n % 5 - 2, n % 3][: n % 4]) for n in range(60)]
+    lesser = [(n, [-9]) for n, vector in sound if vector]
+    broken = [(n, vector) for n in range(50, 70) for vector in (None, [99, None], [None])]
+    rows = [*broken, *sound, *sound[::2], *lesser, (None, [9, 9]), (None, None)]
+    found = search(spark, rows, rows, 3, block_rows=2, shard_rows=25)
+    assert_same_rows(found, brute_force(sound, sound, 3))
+
+
 def test_scores_beyond_64_bits_are_clamped(spark):
     rows = [(1, [2**62]), (2, [2**62]), (3, [1])]
     assert_same_rows(search(spark, rows[:1], rows, 5), [(1, 1, 2, 2**63 - 1), (1, 2, 3, 2**62)])
