Compute each vector's weights once in nearest_vectors

Symptom: Reading the documents was the costliest JVM stage of nearest_vectors.
Evidence: Spark pushed top_k's filter on null weights below the caller's projection, so the plan quantized every vector twice, once to test it and once to use it.
Fix: The test now stands inside the aggregate that picks an id's greatest vector, and ids left without a vector are dropped afterwards.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 120 -> 112 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1427 -> 270 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 106 -> 8 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 0.6 GB of input CPU 118 -> 119 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -183,8 +183,10 @@ def _vectors(rows: DataFrame, id_col: str, weights_col: str) -> DataFrame:
         F.col(id_col).cast("bigint").alias("id"),
         F.col(weights_col).cast("array<bigint>").alias("weights"),
     )
-    whole = named.where(F.col("id").isNotNull() & F.forall("weights", F.isnotnull))
-    return materialize(whole.groupBy("id").agg(F.max("weights").alias("weights")))
+    # As a filter, this test would get a copy of whatever expression computes the weights.
+    whole = F.when(F.forall("weights", F.isnotnull), F.col("weights"))
+    greatest = named.where(F.isnotnull("id")).groupBy("id").agg(F.max(whole).alias("weights"))
+    return materialize(greatest.where(F.isnotnull("weights")))
 
 
 def _with_floors(

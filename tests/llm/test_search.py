@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from longfolio.llm.search import BlockIndex, quantized, top_k
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.rows import with_clashes
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
@@ -125,6 +125,18 @@ def test_an_empty_side_gives_no_rows(spark):
     assert search(spark, [(1, [1])], [], 5).collect() == []
 
 
+def test_each_side_computes_its_weights_once(spark, monkeypatch):
+    embeddings = [(1, [0.5]), (2, [0.25]), (3, [math.nan])]
+    rows = spark.createDataFrame(embeddings, "vec_id bigint, v array<float>")
+    vectors = rows.select("vec_id", quantized("v", 8).alias("weights"))
+    plans, checkpoint = [], type(rows).checkpoint
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "checkpoint", lambda r: plans.append(plan_of(r)) or checkpoint(r))
+        found = top_k(vectors, vectors, 5)
+    assert [plan.count("FLOOR(") for plan in plans] == [1, 1]
+    assert_same_rows(found, [(1, 1, 2, 8), (2, 1, 1, 8)])
+
+
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf]]
     rows = spark.createDataFrame([(vector,) for vector in vectors], "v array<float>")
