@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from longfolio.functions.constants import constant
@@ -13,6 +13,9 @@ MAX_ORDERED_PARTS = 100_000
 
 _SAMPLES_PER_RANGE = 20
 
+# Sampling takes one pass unless a split has over so many times the rows of the average one.
+_MAX_UNEVENNESS = 3
+
 logger = logging.getLogger(__name__)
 
 
@@ -49,9 +52,7 @@ def range_of(key: Column, like: DataFrame, ranges: int) -> Column:
     read.
     """
     keys = like.select(key.alias("key"))
-    share = ranges * _SAMPLES_PER_RANGE / max(1, keys.count())
-    drawn = keys.where(unit_draw("key", DEFAULT_SEED) < share)
-    (sample,) = drawn.agg(F.sort_array(F.collect_set("key"))).first()
+    sample = _sample(keys, ranges * _SAMPLES_PER_RANGE)
     starts = [sample[len(sample) * n // ranges].asDict() for n in range(1, ranges) if sample]
     starts = constant(starts, f"array<{keys.schema['key'].dataType.simpleString()}>")
 
@@ -62,6 +63,34 @@ def range_of(key: Column, like: DataFrame, ranges: int) -> Column:
     return F.aggregate(steps, F.lit(0), bisect)
 
 
+def _sample(keys: DataFrame, size: int) -> list[Row]:
+    """Return, in their own order, the ``size`` keys with the lowest pseudo-random draws.
+
+    The more keys there are, the lower a draw must be. Rather than wait for a count, each task
+    guesses their number, on the low side, from the rows that it has read so far. Only a very long
+    split guesses too high and drops keys that belong in the sample; that takes a second pass.
+    """
+    # The lower 33 bits of Spark's row id are the row's index in its partition.
+    read_so_far = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    drawn = _lowest_draws(keys, size, read_so_far * _splits(keys) / _MAX_UNEVENNESS)
+    highest = max(row.draw for row in drawn) if len(drawn) == size else 1
+    if any(row.chance < highest for row in drawn):
+        total = sum(1 / min(row.chance, highest) for row in drawn)
+        drawn = _lowest_draws(keys, size, F.lit(total / _MAX_UNEVENNESS))
+    return [row.key for row in drawn]
+
+
+def _lowest_draws(keys: DataFrame, size: int, guess: Column) -> list[Row]:
+    """Return ``key``, ``draw`` and the ``chance`` that ``guess`` left the keys of its split."""
+    columns = {"draw": unit_draw("key", DEFAULT_SEED), "chance": size / guess}
+    is_low = F.col("draw") < F.col("chance")
+    likely = keys.withColumns({**columns, "split": F.spark_partition_id()}).where(is_low)
+    # A split's last guess is its best, so its earlier keys are held to that too.
+    final_chance = F.min("chance").over(Window.partitionBy("split"))
+    lowest = likely.withColumn("chance", final_chance).where(is_low).orderBy("draw").limit(size)
+    return lowest.agg(F.sort_array(F.collect_list(F.struct("key", *columns)))).first()[0]
+
+
 def _splits(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
